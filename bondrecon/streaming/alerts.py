@@ -1,0 +1,130 @@
+"""Alerts raised by the main broker's quotes as they arrive."""
+
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from bondrecon.defaults import PRICE_TOLERANCE
+from bondrecon.functions.cusip import cusip_key, has_cusip
+from bondrecon.functions.dates import as_instant
+from bondrecon.functions.prices import has_moved, price_change
+from bondrecon.operators.latest import greatest_per_key
+from bondrecon.operators.skew import skew_join
+from bondrecon.operators.windows import SLICE, SlicedWindow
+from bondrecon.plans.book.active import Book
+from bondrecon.plans.feeds.daily import priced
+from bondrecon.plans.reconciliation.mismatches import PRINCIPAL, booked_values
+from bondrecon.storage.scratch import cached
+from bondrecon.storage.table import Table
+from bondrecon.streaming.job import StreamJob, Streams
+
+# A busy bond's observations are compared in parallel, in slices of this many seconds.
+_SLICE_SECONDS = 60
+
+
+class PrincipalAlerts(StreamJob):
+    """Alerts once per bond, booked principal and differing notional, however often that recurs.
+
+    The booked principals are stored at the first start and then stand still.
+    """
+
+    inputs = ("quotes_swissre",)
+
+    def __init__(self, spark: SparkSession, folder: str, book: Book):
+        super().__init__(spark, folder)
+        self.book = book
+        self.principals = Table(spark, f"{folder}/principals")
+        self.alerts = Table(spark, f"{folder}/alerts")
+
+    def plan(self, streams: Streams) -> DataStreamWriter:
+        if not self.principals.exists():
+            self.principals.replace(booked_values(self.book, PRINCIPAL))
+        return streams["quotes_swissre"].writeStream.foreachBatch(self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the conflicts that one batch is the first to show."""
+        notionals = (
+            batch.where(has_cusip())
+            .groupBy(cusip_key(), PRINCIPAL.quoted)
+            .agg(F.min("received_at").alias("first_received_at"))
+        )
+        conflict = ["instrument_id", *PRINCIPAL]
+        conflicts = (
+            skew_join(notionals, self.principals.read(), ["cusip_key"])
+            .where(F.col(PRINCIPAL.booked) != F.col(PRINCIPAL.quoted))
+            .select(*conflict, "first_received_at")
+        )
+        raised = self.alerts.read(like=conflicts)
+        self.alerts.append(conflicts.join(raised, conflict, "anti"), load=batch_id)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read()
+
+
+class PriceAlerts(StreamJob):
+    """Alerts when a price is more than ``tolerance`` away from the bond's previously received one.
+
+    A bond's quotes of one instant are one observation, at their highest price. The next batch may
+    still add to the newest instant, so its observations stay open in ``last_prices``: their alerts
+    show in ``read`` at once, and are appended to ``alerts`` when a later quote has settled them.
+    """
+
+    inputs = ("quotes_swissre",)
+
+    def __init__(self, spark: SparkSession, folder: str, tolerance: Decimal = PRICE_TOLERANCE):
+        super().__init__(spark, folder)
+        self.tolerance = tolerance
+        self.alerts = Table(spark, f"{folder}/alerts")
+        self.last_prices = Table(spark, f"{folder}/last_prices")
+
+    def plan(self, streams: Streams) -> DataStreamWriter:
+        return streams["quotes_swissre"].writeStream.foreachBatch(self.apply)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Continue each bond's series with one batch.
+
+        The last prices are written second, so a batch that stops halfway is repeated from the
+        same starting point.
+        """
+        with cached(self._observations(batch)) as series:
+            is_settled = F.col("received_at") < series.agg(F.max("received_at")).scalar()
+            self.alerts.append(self._open_alerts(series.where(is_settled)), load=batch_id)
+            last = greatest_per_key(
+                series, ["cusip_key"], ["received_at", "prev_mid_price", "curr_mid_price"]
+            )
+            self.last_prices.replace(last.withColumn("settled", is_settled), load=batch_id)
+
+    def read(self) -> DataFrame:
+        alerts = self.alerts.read()
+        if self.last_prices.last_load() != self.alerts.last_load():
+            return alerts
+        return alerts.union(self._open_alerts(self.last_prices.read()))
+
+    def _observations(self, batch: DataFrame) -> DataFrame:
+        """The stored and the newly arrived observations, each with the price before it."""
+        arrived = priced(batch).select(
+            "cusip_key",
+            "received_at",
+            F.lit(None).cast(batch.schema["mid_price"].dataType).alias("prev_mid_price"),
+            F.col("mid_price").alias("curr_mid_price"),
+            F.lit(False).alias("settled"),
+        )
+        observations = (
+            arrived.unionByName(self.last_prices.read(like=arrived))
+            .groupBy("cusip_key", "received_at")
+            .agg(*(F.max(c).alias(c) for c in ("prev_mid_price", "curr_mid_price", "settled")))
+            .withColumn(SLICE, F.floor(F.unix_seconds(as_instant("received_at")) / _SLICE_SECONDS))
+        )
+        linked = SlicedWindow(["cusip_key"], ["received_at"]).with_previous(
+            observations, "before", F.col("curr_mid_price")
+        )
+        linked = linked.withColumn("prev_mid_price", F.coalesce("prev_mid_price", "before"))
+        return linked.select(*arrived.columns)
+
+    def _open_alerts(self, observations: DataFrame) -> DataFrame:
+        prices = ("curr_mid_price", "prev_mid_price")
+        return observations.where(~F.col("settled") & has_moved(*prices, self.tolerance)).select(
+            "cusip_key", "received_at", "prev_mid_price", "curr_mid_price", price_change(*prices)
+        )

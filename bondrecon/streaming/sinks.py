@@ -1,0 +1,29 @@
+"""Writing the updates of a streaming aggregation to a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from bondrecon.operators.latest import greatest_per_key
+from bondrecon.operators.stacking import stack
+from bondrecon.storage.table import Table
+
+
+def upsert_into(
+    table: Table, aggregated: DataFrame, keys: Sequence[str], keep: Column | None = None
+) -> DataStreamWriter:
+    """Replace the stored row of each updated key, or remove it if the update fails ``keep``."""
+    values = [name for name in aggregated.columns if name not in keys]
+
+    def apply(updates: DataFrame, batch_id: int) -> None:
+        if table.has_applied(batch_id):
+            # Spark commits its state only if the batch is computed, even a repeated one.
+            updates.write.format("noop").mode("append").save()
+            return
+        versions = stack({True: updates, False: table.read(like=updates)}, "is_update")
+        current = greatest_per_key(versions, keys, ["is_update", *values]).drop("is_update")
+        table.replace(current if keep is None else current.where(keep), load=batch_id)
+
+    return aggregated.writeStream.outputMode("update").foreachBatch(apply)
