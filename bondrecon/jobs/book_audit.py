@@ -34,7 +34,7 @@ def run_book_audit(
     sheets = tables.read("quotes_swissre", needs=[PRINCIPAL.quoted])
     market_data = tables.read("quotes_bloomberg", needs=[SPREAD.quoted])
 
-    with cached(book.rows()) as rows:
+    with cached(book.counted_rows()) as rows:
         reports = {
             "ActiveCAT": active_bonds(rows),
             "MissingCUSIP": missing_cusip(book.instruments, rules),

@@ -1,7 +1,7 @@
 """All three report jobs for one date, in a run that can be restarted."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
@@ -35,19 +35,20 @@ def run_reports(
     output: str,
     run_date: date | None = None,
     *,
+    jobs: Iterable[str] = tuple(REPORT_JOBS),
     rerun: bool = False,
     fmt: str = "parquet",
     progress: Callable[[str, str], None] = _log_progress,
 ) -> dict[str, str]:
-    """Bring every job's bundle for ``run_date`` to completion; return their folders by job.
+    """Bring each job's bundle for ``run_date`` to completion; return their folders by job.
 
     Each job has its archive at ``output/<job>``. Complete bundles are left untouched unless
     ``rerun`` is set, so after a failure the same call finishes the run.
     """
     run_date = resolve_run_date(run_date)
     locations = {}
-    for name, job in REPORT_JOBS.items():
-        archive = ReportArchive(spark, f"{output}/{name}")
+    for name in jobs:
+        job, archive = REPORT_JOBS[name], ReportArchive(spark, f"{output}/{name}")
         if rerun or not archive.is_complete(run_date):
             job(spark, source, archive.root, run_date, fmt=fmt, progress=partial(progress, name))
         else:

@@ -6,8 +6,11 @@ WITH offers AS (
     WHERE outcome = 'loaded'
 )
 SELECT cusip_key, indication_date, mid_price, received_at,
-       CASE WHEN stored THEN 'kept' WHEN bool_or(stored) OVER pair THEN 'updated' ELSE 'inserted' END
-           AS outcome
+       CASE
+           WHEN stored THEN 'kept'
+           WHEN bool_or(stored) OVER pair THEN 'updated'
+           ELSE 'inserted'
+       END AS outcome
 FROM offers
 WHERE cusip_key <> '' AND indication_date IS NOT NULL
 WINDOW pair AS (PARTITION BY cusip_key, indication_date)

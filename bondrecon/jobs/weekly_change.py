@@ -30,7 +30,7 @@ def run_weekly_change(
     fmt: str = "parquet",
     progress: Progress | None = None,
 ) -> str:
-    """Write the week's ``changes``, ``summary`` and chart ``series``; return the bundle's folder."""
+    """Write the week's ``changes``, ``summary`` and chart ``series``; return their folder."""
     run_date = resolve_run_date(run_date)
     sheets = open_source(spark, source).read("quotes_swissre", needs=ROW_ORDER)
     with cached(weekly_changes(sheets, run_date, tolerance=tolerance)) as changes:

@@ -18,7 +18,8 @@ def peer_groups(bonds: DataFrame, groups: int = 8, seed: int = 1) -> DataFrame:
     """Each bond's ``peer_group`` and its ``squared_distance`` to that group's mean.
 
     Bonds are clustered by k-means on the standardised logarithms of their principal, spread and
-    expected loss, which must all be positive. There are fewer groups only with fewer distinct bonds.
+    expected loss, and left out unless all three are positive. There are fewer ``groups`` only
+    with fewer distinct bonds.
     """
     logs = (F.log(column).alias(axis) for axis, column in _MEASURES.items())
     measured = bonds.select("instrument_id", *logs).dropna()

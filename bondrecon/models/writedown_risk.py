@@ -86,7 +86,7 @@ def writedown_risk(feed: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     )
     is_scored = F.col("cutoff") == F.lit(cutoff)
     scored = RISK.train_and_score(
-        LogisticRegression(regParam=0.01),
+        LogisticRegression(regParam=0.01, tol=1e-4),
         training=examples.where(~is_scored),
         rows=examples.where(is_scored),
         model_path=model_path,

@@ -13,5 +13,5 @@ def value_counts(df: DataFrame, column: str, *within: str) -> DataFrame:
         df.where(F.isnotnull(column))
         .groupBy(*within, column)
         .agg(F.count("*").alias("row_count"))
-        .orderBy(*within, F.desc("row_count"))
+        .orderBy(*within, F.desc("row_count"), column)
     )

@@ -29,8 +29,9 @@ _GROWTHS = [
 def similar_texts(sought: DataFrame, known: DataFrame, max_block: int = 32) -> DataFrame:
     """All pairs of a ``sought`` and a ``known`` text within two edits, with their ``distance``.
 
-    Both inputs have a single column of distinct, non-null texts. ``max_block`` is the number of
-    known texts above which a block is divided further; it never changes the result.
+    Both inputs have a single column of distinct, non-null texts. A block is divided further while
+    it has over ``max_block`` texts of each kind, which keeps the number of comparisons linear in
+    the number of texts. The setting never changes the result.
     """
     sought, known = (
         df.toDF("text").select("text", F.lit(0).alias("block"), F.col("text").alias("hidden"))
@@ -40,8 +41,9 @@ def similar_texts(sought: DataFrame, known: DataFrame, max_block: int = 32) -> D
     while True:
         sought, known = _mask(sought, _GROWTHS), _mask(known, [(0, 0)])
         # Once only two characters are hidden, the alphabet bounds the size of a block.
-        divisible = known.where(F.length("hidden") > MAX_EDITS).groupBy("block").count()
-        crowded = materialize(divisible.where(F.col("count") > max_block).select("block"))
+        divisible = known.where(F.length("hidden") > MAX_EDITS)
+        suspects = divisible.join(_large_blocks(sought, max_block), "block", "semi")
+        crowded = materialize(_large_blocks(suspects, max_block))
 
         pairs = skew_join(
             sought.select("block", F.col("text").alias("sought")),
@@ -52,12 +54,16 @@ def similar_texts(sought: DataFrame, known: DataFrame, max_block: int = 32) -> D
         if crowded.isEmpty():
             break
         sought = materialize(sought.join(crowded, "block", "semi").distinct())
-        known = materialize(known.join(sought.select("block").distinct(), "block", "semi"))
+        known = materialize(known.join(crowded, "block", "semi"))
 
     distance = F.levenshtein("sought", "known", MAX_EDITS).alias("distance")
     return candidates.select("sought", "known", distance).where("distance >= 0").distinct()
 
 
+def _large_blocks(texts: DataFrame, max_block: int) -> DataFrame:
+    return texts.groupBy("block").count().where(F.col("count") > max_block).select("block")
+
+
 def _mask(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     """Refine each text's block in every way of masking two segments of its ``hidden`` part."""
     variants = texts.select("*", _each(_MASKS).alias("first", "second")).select(

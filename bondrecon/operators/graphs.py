@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from bondrecon.operators.skew import skew_join
 from bondrecon.storage.scratch import materialize
 
+# Joins between two written states of a climb. More of them mean fewer passes.
+_LEAPS_PER_PASS = 3
+
 
 def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """For each unique ``node``, the ``root`` of its chain of parents and the ``hops`` up to it.
 
     A root is a node whose parent is null or unknown. Both are null for a chain that enters a
-    cycle. Every pass replaces a node's ancestor with that ancestor's own, which doubles the reach.
-    Depths have no gaps, so once a pass brings no node to a root, only cycles are left.
+    cycle. Every pass leaps from a node's furthest known ancestor to that ancestor's own, which
+    multiplies the reach. Depths have no gaps, so once a pass brings no node to a root, only cycles
+    are left.
     """
     known = nodes.select(F.col(node).alias(parent), F.lit(True).alias("has_parent"))
     is_root = F.isnull("has_parent")
@@ -28,9 +32,14 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     climbing, climbing_before = paths.where("NOT rooted").count(), None
     while climbing not in (0, climbing_before):
         onward = paths.toDF("ancestor", "further", "further_hops", "rooted")
-        extended = skew_join(paths.where("NOT rooted").drop("rooted"), onward, ["ancestor"]).select(
-            node, "further", F.col("hops") + F.col("further_hops"), "rooted"
-        )
+        extended = paths.where("NOT rooted")
+        for _ in range(_LEAPS_PER_PASS):
+            extended = skew_join(extended.drop("rooted"), onward, ["ancestor"]).select(
+                node,
+                F.col("further").alias("ancestor"),
+                (F.col("hops") + F.col("further_hops")).alias("hops"),
+                "rooted",
+            )
         paths = materialize(paths.where("rooted").union(extended))
         climbing, climbing_before = paths.where("NOT rooted").count(), climbing
 
@@ -57,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(_distinct_links(_follow(_follow(links, "a", move), "b", move)))
 
     # From the last and smallest pass backwards, so the whole graph is joined only once.
-    labels = links.toDF("node", "component")
+    labels = moves.pop() if moves else links.toDF("node", "component")
     for move in reversed(moves):
         labels = _follow(move, "component", labels)
     return labels.select("node", "component")

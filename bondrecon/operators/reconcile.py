@@ -8,12 +8,18 @@ from bondrecon.operators.skew import repeat_rows, skew_join
 
 
 def reconcile(
-    book: DataFrame, snapshot: DataFrame, ours: str, theirs: str, key: str = "cusip"
+    book: DataFrame,
+    snapshot: DataFrame,
+    ours: str,
+    theirs: str,
+    key: str = "cusip",
+    copies: str | None = None,
 ) -> DataFrame:
     """One row per pair of book and snapshot rows with the same ``key`` and unequal values.
 
     The result has the book's columns and ``theirs``. Keys are compared without case or trailing
-    spaces. Values are compared exactly, and a null on either side is not a difference.
+    spaces. Values are compared exactly, and a null on either side is not a difference. If the
+    book's repeats are already counted, ``copies`` names that column.
 
     The snapshot is first reduced to its distinct values per key. A book row agrees with at most
     one of those, so the work is that of the result even if a key is hot on both sides.
@@ -21,7 +27,9 @@ def reconcile(
     values = (
         snapshot.where(F.isnotnull(key) & F.isnotnull(theirs))
         .groupBy(fold(key).alias("_key"), theirs)
-        .agg(F.count("*").alias("_quotes"))
+        .agg(F.count("*").alias("_pairs"))
     )
     pairs = skew_join(book.withColumn("_key", fold(key)), values, ["_key"]).drop("_key")
-    return repeat_rows(pairs.where(F.col(ours) != F.col(theirs)), "_quotes")
+    if copies:
+        pairs = pairs.withColumn("_pairs", F.col("_pairs") * F.col(copies)).drop(copies)
+    return repeat_rows(pairs.where(F.col(ours) != F.col(theirs)), "_pairs")

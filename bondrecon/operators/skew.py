@@ -29,6 +29,9 @@ def skew_join(
     later step relies on the join's partitioning. An aggregation on the same key before or after
     the join silently rules that out. Joining on the key's hash as well gives the join a
     partitioning of its own. A small side is still broadcast once its size has been measured.
+
+    Partitions are judged by their compressed size, in which exact copies of a row barely show, so
+    callers count or drop copies first.
     """
     hashed = F.xxhash64(*on)
     joined = left.withColumn("_key_hash", hashed).join(
@@ -43,7 +46,8 @@ def repeat_rows(df: DataFrame, copies: str, max_rows: int = MAX_GROUP_ROWS) -> D
     in_chunk = F.least(F.col(copies) - F.col("_start"), F.lit(max_rows))
     return (
         df.withColumn("_start", F.explode(chunks))
-        .hint("rebalance")
+        # With a fixed number of tasks, Spark cannot merge the few small chunk rows into one again.
+        .repartition(df.sparkSession.sparkContext.defaultParallelism)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
         .drop(copies, "_start", "_copy")
     )

@@ -1,13 +1,13 @@
 """Ordered computations over groups of any size.
 
 A Spark window sorts each whole group in one task. Here a group is cut into consecutive slices
-that are handled in parallel, and only one summary row per slice is carried along the group.
+that are handled in parallel, and only a row or two per slice is carried along the group.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondrecon.storage.scratch import pin
@@ -22,8 +22,8 @@ _POSITION_BITS = 33
 class SlicedWindow:
     """Groups by ``keys``, null being a value, in ``order``.
 
-    Inputs need a ``SLICE`` column that never decreases along the order within a group, and that
-    comes out the same whenever it is recomputed. ``slice_by_range`` makes one for any order.
+    Inputs need a non-null ``SLICE`` column that never decreases along the order within a group,
+    and that comes out the same whenever it is recomputed. ``slice_by_range`` makes one.
     """
 
     keys: Sequence[str]
@@ -31,78 +31,71 @@ class SlicedWindow:
 
     def running_sums(self, df: DataFrame, **values: Column) -> DataFrame:
         """Add each of the non-null ``values``, summed from the group's first row to this one."""
-        earlier_slices = self._across().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._within().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        carried = self._carry(
-            df,
-            summaries=[F.sum(value).alias(name) for name, value in values.items()],
-            carry=[F.sum(name).over(earlier_slices).alias(name) for name in values],
+        # One struct serves as both join key and window key: nulls match and the shuffle is shared.
+        cell = F.struct(*self.keys, SLICE).alias("_cell")
+        across = Window.partitionBy(*self.keys).orderBy(SLICE)
+        earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in values))
+        slices = (
+            df.groupBy(*self.keys, SLICE)
+            .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+            .select(cell, carried.alias("_carried"))
         )
+
+        within = Window.partitionBy("_cell").orderBy(*self.order)
+        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = {
-            name: F.sum(value).over(so_far) + F.coalesce(f"_carry.{name}", F.lit(0))
+            name: F.sum(value).over(so_far) + F.zeroifnull(f"_carried.{name}")
             for name, value in values.items()
         }
-        return carried.withColumns(sums).drop("_cell", "_carry")
+        return df.select("*", cell).join(slices, "_cell").withColumns(sums).drop(*slices.columns)
 
     def with_previous(self, df: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value`` from the group's preceding row. The order must be ascending and untied."""
-        return self._shifted(df, name, value, F.max_by(value, F.struct(*self.order)), 1)
+        """Add ``value`` from the group's preceding row. The order must have no ties."""
+        return self._shifted(df, name, value, rows_back=1)
 
     def with_next(self, df: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value`` from the group's following row. The order must be ascending and untied."""
-        return self._shifted(df, name, value, F.min_by(value, F.struct(*self.order)), -1)
-
-    def _shifted(
-        self, df: DataFrame, name: str, value: Column, edge: Column, rows_back: int
-    ) -> DataFrame:
-        from_adjacent_slice = F.lag("edge", rows_back).over(self._across()).alias("value")
-        carried = self._carry(df, [edge.alias("edge")], [from_adjacent_slice])
-        # The struct tells a null value in the adjacent row from there being no such row.
-        from_same_slice = F.lag(F.struct(value.alias("value")), rows_back).over(self._within())
-        shifted = F.coalesce(from_same_slice, "_carry")["value"]
-        return carried.withColumn(name, shifted).drop("_cell", "_carry")
+        """Add ``value`` from the group's following row. The order must have no ties."""
+        return self._shifted(df, name, value, rows_back=-1)
 
-    def _carry(self, df: DataFrame, summaries: list[Column], carry: list[Column]) -> DataFrame:
-        # One struct serves as both join key and window key: nulls match and the shuffle is shared.
-        cell = F.struct(*self.keys, SLICE).alias("_cell")
-        slices = df.groupBy(*self.keys, SLICE).agg(*summaries)
-        return df.select("*", cell).join(
-            slices.select(cell, F.struct(*carry).alias("_carry")), "_cell"
+    def _shifted(self, df: DataFrame, name: str, value: Column, rows_back: int) -> DataFrame:
+        """Look inside each slice first, then along just the first and last rows of the slices."""
+        # The struct tells a null value in the adjacent row from there being no such row.
+        boxed = F.struct(value.alias("value"))
+        within = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        adjacent, opposite = (F.lag(boxed, back).over(within) for back in (rows_back, -rows_back))
+        inner_slice = F.when(adjacent.isNotNull() & opposite.isNotNull(), F.col(SLICE))
+
+        along_edges = Window.partitionBy(*self.keys, "_inner_slice").orderBy(*self.order)
+        found = F.coalesce("_adjacent", F.lag(boxed, rows_back).over(along_edges))
+        return (
+            df.withColumns({"_adjacent": adjacent, "_inner_slice": inner_slice})
+            .withColumn(name, found["value"])
+            .drop("_adjacent", "_inner_slice")
         )
 
-    def _across(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(SLICE)
 
-    def _within(self) -> WindowSpec:
-        return Window.partitionBy("_cell").orderBy(*self.order)
+def sort_evenly(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort all of ``df``. Unlike in a plain sort, rows that tie need not share one task."""
+    return df.withColumn("_origin", F.spark_partition_id()).sort(*order, "_origin").drop("_origin")
 
 
 def slice_by_range(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Add a ``SLICE`` that cuts ``df`` into evenly sized ranges of ``order``, even amid ties.
+    """Add a ``SLICE`` that cuts ``df`` into evenly sized ranges of ``order``.
 
     Spark samples the range bounds anew for every run of a plan, so the result is pinned.
     """
-    return pin(_sort_evenly(df, order).withColumn(SLICE, F.spark_partition_id()))
+    return pin(sort_evenly(df, *order).withColumn(SLICE, F.spark_partition_id()))
 
 
 def number_in_order(df: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Sort all of ``df`` and number its rows from 1 without gaps, with a single shuffle."""
     position = F.monotonically_increasing_id() % (1 << _POSITION_BITS)
     placed = pin(
-        _sort_evenly(df, order).withColumns({SLICE: F.spark_partition_id(), name: position + 1})
+        sort_evenly(df, *order).withColumns({SLICE: F.spark_partition_id(), name: position + 1})
     )
     rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
     offsets = placed.groupBy(SLICE).count().select(SLICE, rows_before.alias("_offset"))
     # One row per shuffle partition. Broadcasting them also leaves the sorted rows where they are.
     numbered = placed.join(F.broadcast(offsets), SLICE)
     return numbered.withColumn(name, F.col(name) + F.col("_offset")).drop(SLICE, "_offset")
-
-
-def _sort_evenly(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    # Tied rows are told apart by the partition they came from, so they need not share a range.
-    return (
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .drop("_origin")
-    )

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondrecon.operators.skew import skew_join
+from bondrecon.operators.skew import repeat_rows, skew_join
+from bondrecon.operators.windows import sort_evenly
 from bondrecon.plans.book.rules import DEFAULT_RULES, BookRules, passes_all
 from bondrecon.sources.folder import read_tables
 from bondrecon.sources.schemas import BOOK_TABLES
@@ -16,6 +17,9 @@ ANALYSIS_KEY = ["instrument_id", "analysis_id"]
 TERM_COLUMNS = ["inception_date", "expiration_date", "principal_amount", "annual_spread_pct"]
 BOOK_COLUMNS = ["sponsor_id", "sponsor_name", "instrument_id", "instrument_name", *TERM_COLUMNS]
 
+# What an analysis found. The audit itself does not need these, so a source may lack them.
+_RESULTS = ("expected_loss_pct",)
+
 
 @dataclass(frozen=True, eq=False)
 class Book:
@@ -42,36 +46,33 @@ class Book:
         sponsors = self.sponsors.where(passes_all(self.rules.sponsor_tests()))
         return instruments.join(sponsors.select("sponsor_id", "sponsor_name"), "sponsor_id")
 
-    def first_layers(self) -> DataFrame:
-        """The first-layer terms of every analysis."""
-        return self.terms.where(self.rules.is_first_layer()).select(*ANALYSIS_KEY, *TERM_COLUMNS)
-
-    def default_analyses(self) -> DataFrame:
-        """The default runs of the house risk model."""
-        return self.analyses.where(self.rules.is_default_analysis())
-
-    def rows(self) -> DataFrame:
-        """Every book row, with ``BOOK_COLUMNS`` and the bond's ``cusip``."""
-        analyses = self.default_analyses().select(*ANALYSIS_KEY)
-        layers = self.first_layers().join(analyses, ANALYSIS_KEY)
-        joined = self.sponsored_instruments().join(layers, "instrument_id")
-        return joined.select(*BOOK_COLUMNS, "cusip")
-
     def counted_layers(self, how: str = "inner") -> DataFrame:
-        """First-layer terms with the number of ``book_rows`` that each stands for.
+        """The distinct first-layer terms, each with the number of ``book_rows`` that it stands for.
 
-        Counting repeated analyses instead of joining them keeps summaries linear in the input.
-        With ``how="left"``, terms without a default analysis stay, with a null count.
+        Repeats are counted before the join instead of being multiplied by it, which keeps the work
+        linear. With ``how="left"``, terms without a default analysis stay, with a null count.
         """
+        terms = (
+            self.terms.where(self.rules.is_first_layer())
+            .groupBy(*ANALYSIS_KEY, *TERM_COLUMNS)
+            .agg(F.count("*").alias("terms"))
+        )
+        results = (F.max(name).alias(name) for name in self.analyses.columns if name in _RESULTS)
         analyses = (
-            self.default_analyses()
+            self.analyses.where(self.rules.is_default_analysis())
             .groupBy(*ANALYSIS_KEY)
-            .agg(
-                F.count("*").alias("book_rows"),
-                F.max("expected_loss_pct").alias("expected_loss_pct"),
-            )
+            .agg(F.count("*").alias("analyses"), *results)
+        )
+        return (
+            skew_join(terms, analyses, ANALYSIS_KEY, how)
+            .withColumn("book_rows", F.col("terms") * F.col("analyses"))
+            .drop("terms", "analyses")
         )
-        return skew_join(self.first_layers(), analyses, ANALYSIS_KEY, how)
+
+    def counted_rows(self) -> DataFrame:
+        """The ``BOOK_COLUMNS`` and ``cusip``, with repeats counted as ``book_rows``."""
+        joined = self.sponsored_instruments().join(self.counted_layers(), "instrument_id")
+        return joined.select(*BOOK_COLUMNS, "cusip", "book_rows")
 
     def bonds(self, summary: DataFrame | None = None) -> DataFrame:
         """One row per active bond, with a ``summary`` of its ``counted_layers``.
@@ -79,9 +80,11 @@ class Book:
         The default summary has the bond's ``book_rows`` and the greatest value of each term.
         """
         if summary is None:
-            greatest = (F.max(name).alias(name) for name in (*TERM_COLUMNS, "expected_loss_pct"))
-            layers = self.counted_layers().groupBy("instrument_id")
-            summary = layers.agg(F.sum("book_rows").alias("book_rows"), *greatest)
+            layers = self.counted_layers()
+            summary = layers.groupBy("instrument_id").agg(
+                F.sum("book_rows").alias("book_rows"),
+                *(F.max(c).alias(c) for c in (*TERM_COLUMNS, *_RESULTS) if c in layers.columns),
+            )
         return self.sponsored_instruments().join(summary, "instrument_id")
 
     def unambiguous_bonds(self) -> DataFrame:
@@ -89,9 +92,10 @@ class Book:
         return self.bonds().where(F.col("book_rows") == 1)
 
 
-def active_bonds(book_rows: DataFrame) -> DataFrame:
-    """The book rows by inception date, null dates first."""
-    return book_rows.select(*BOOK_COLUMNS).orderBy(F.asc_nulls_first("inception_date"))
+def active_bonds(counted_rows: DataFrame) -> DataFrame:
+    """Every book row, repeats included, by inception date with null dates first."""
+    rows = repeat_rows(counted_rows.select(*BOOK_COLUMNS, "book_rows"), "book_rows")
+    return sort_evenly(rows, F.asc_nulls_first("inception_date"))
 
 
 def missing_cusip(instruments: DataFrame, rules: BookRules = DEFAULT_RULES) -> DataFrame:

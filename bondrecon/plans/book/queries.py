@@ -13,7 +13,7 @@ from bondrecon.sources.folder import read_table
 
 def active_bonds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active CAT bonds with their sponsor and first-layer terms, by inception date."""
-    return active.active_bonds(Book.read(spark, data_dir).rows())
+    return active.active_bonds(Book.read(spark, data_dir).counted_rows())
 
 
 def missing_cusip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def newly_quoted_bonds(spark: SparkSession, data_dir: str, as_of: date = REPORT_
     return recency.newly_quoted_bonds(read_tables(spark, data_dir, BROKER_FEEDS), as_of)
 
 
+def lapsed_quotes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The last quote of each bond that a broker has not quoted for 100 days."""
+    return recency.lapsed_quotes(read_tables(spark, data_dir, BROKER_FEEDS), as_of)
+
+
 def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The market-data snapshot that applied at the end of the quarter before the report date."""
     quarter_start = date(as_of.year, as_of.month - (as_of.month - 1) % 3, 1)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from bondrecon.defaults import RECENT_DAYS
 from bondrecon.functions.dates import age_in_days, is_recent
-from bondrecon.operators.latest import latest_per_key
-from bondrecon.operators.windows import number_in_order
-from bondrecon.plans.feeds.daily import keyed_days
+from bondrecon.operators.latest import greatest_per_key, latest_per_key
+from bondrecon.operators.stacking import stack
+from bondrecon.operators.windows import number_in_order, sort_evenly
+from bondrecon.plans.feeds.daily import BOND_DAY, keyed, keyed_days
 
 
 def recent_quotes(feed: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
@@ -19,7 +20,7 @@ def recent_quotes(feed: DataFrame, as_of: date, days: int = RECENT_DAYS) -> Data
     Dropping old quotes first picks the same rows and spares reading most of the history.
     """
     recent = feed.where(is_recent("indication_date", as_of, days))
-    return latest_per_key(recent).orderBy(F.desc("indication_date"))
+    return sort_evenly(latest_per_key(recent), F.desc("indication_date"))
 
 
 def recent_quote_log(feed: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
@@ -48,3 +49,16 @@ def newly_quoted_bonds(feeds: Mapping[str, DataFrame], as_of: date, days: int =
         .where(is_recent("first_date", as_of, days))
         .select(*debuts.columns, is_recent("debut", as_of, days).alias("new_to_market"))
     )
+
+
+def lapsed_quotes(
+    feeds: Mapping[str, DataFrame], as_of: date, days: int = RECENT_DAYS
+) -> DataFrame:
+    """Each broker's last quote of the bonds that have aged out of its digest without a trace."""
+    quotes = keyed(stack(feeds))
+    prices = [name for name in quotes.columns if name.endswith("_price")]
+    last = greatest_per_key(
+        quotes, ["feed", "cusip_key"], ["indication_date", "received_at", *prices]
+    )
+    age = age_in_days("indication_date", as_of)
+    return last.where(age >= days).select("feed", *BOND_DAY, age.alias("age_days"), *prices)

@@ -19,7 +19,7 @@ def monthly_bond_sketches(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def estimate_quoted_bonds(sketches: DataFrame) -> DataFrame:
-    """Distinct bonds per feed and month, per feed (null month), per month (feed ``all``) and all."""
+    """Distinct bonds per feed and month, with subtotals under feed ``all`` and a null month."""
     totals = sketches.cube("feed", "month_start").agg(
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("bonds")).alias("approx_bonds"),

@@ -43,7 +43,7 @@ def top_price_movers(feed: DataFrame, places: int = 10) -> DataFrame:
 
 
 def market_price_index(feed: DataFrame) -> DataFrame:
-    """A chained price index. Each link uses only bonds on both sheets, so turnover has no effect."""
+    """A chained price index. A link uses only bonds on both sheets, so turnover has no effect."""
     constituent_price = F.when(F.isnotnull("prev_mid_price"), F.col("curr_mid_price"))
     ratio = F.sum(constituent_price).cast("double") / F.sum("prev_mid_price")
     links = (

@@ -11,14 +11,14 @@ from bondrecon.functions.dates import age_in_days, is_recent
 from bondrecon.functions.text import reduced_name
 from bondrecon.operators.fuzzy import similar_texts
 from bondrecon.operators.skew import skew_join
-from bondrecon.operators.snapshots import max_date
+from bondrecon.operators.snapshots import latest_snapshot, max_date
 from bondrecon.plans.book.active import Book, missing_cusip
 from bondrecon.plans.feeds.daily import keyed, keyed_days
 from bondrecon.plans.feeds.history import quoted_names
 
 
 def join_by_cusip(bonds: DataFrame, quoted: DataFrame, how: str = "left") -> DataFrame:
-    """Add to ``bonds`` their row of ``quoted``, which has one row per non-blank ``cusip_key``."""
+    """Join ``bonds`` to a summary of quotes that has few rows per non-blank ``cusip_key``."""
     return skew_join(bonds.select("*", cusip_key()), quoted, ["cusip_key"], how)
 
 
@@ -99,3 +99,21 @@ def missing_cusip_suggestions(instruments: DataFrame, feed: DataFrame) -> DataFr
         .select("instrument_id", "edit_distance", "candidate_keys", "suggested_cusip")
         .fillna({"candidate_keys": 0})
     )
+
+
+def superseded_cusips(book: Book, feed: DataFrame, identities: DataFrame) -> DataFrame:
+    """Active bonds that escape the audit because the latest sheet has them under another CUSIP.
+
+    ``identities`` gives each CUSIP's ``group_key``. ``current_keys`` counts the bond's CUSIPs on
+    the sheet, and ``current_cusip`` is the smallest of them.
+    """
+    quoted = keyed(latest_snapshot(feed)).select("cusip_key").distinct()
+    successors = (
+        identities.join(quoted, "cusip_key", "semi")
+        .groupBy("group_key")
+        .agg(F.min("cusip_key").alias("current_cusip"), F.count("*").alias("current_keys"))
+    )
+    retired = skew_join(identities.join(quoted, "cusip_key", "anti"), successors, ["group_key"])
+    return join_by_cusip(book.bonds(), retired, "inner").select(
+        "instrument_id", "cusip_key", "current_cusip", "current_keys"
+    )

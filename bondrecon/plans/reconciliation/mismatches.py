@@ -23,13 +23,13 @@ PRINCIPAL = Check("principal_amount", "notional_outstanding")
 SPREAD = Check("annual_spread_pct", "floating_spread")
 
 
-def mismatches(book_rows: DataFrame, feed: DataFrame, check: Check) -> DataFrame:
+def mismatches(counted_rows: DataFrame, feed: DataFrame, check: Check) -> DataFrame:
     """Book rows beside each differing value in the feed's latest snapshot.
 
     The smallest difference counts and units are not converted. A bond that is missing from either
     side, or has no value there, is not reported; ``two_way_reconciliation`` shows those.
     """
-    pairs = reconcile(book_rows, latest_snapshot(feed), check.booked, check.quoted)
+    pairs = reconcile(counted_rows, latest_snapshot(feed), *check, copies="book_rows")
     return pairs.select(*BOOK_COLUMNS, check.quoted)
 
 

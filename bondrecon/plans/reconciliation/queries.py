@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.defaults import REPORT_DATE
+from bondrecon.operators.stacking import stack
 from bondrecon.plans.book.active import Book
-from bondrecon.plans.reconciliation import coverage, timeline, valuation
+from bondrecon.plans.feeds.history import identity_groups
+from bondrecon.plans.reconciliation import causes, coverage, timeline, valuation
 from bondrecon.plans.reconciliation.mismatches import (
     PRINCIPAL,
     SPREAD,
@@ -20,13 +22,24 @@ from bondrecon.sources.schemas import ALL_FEEDS, BROKER_FEEDS
 def principal_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active bonds whose booked principal is not the notional on the broker's latest sheet."""
     sheets = read_table(spark, data_dir, "quotes_swissre")
-    return mismatches(Book.read(spark, data_dir).rows(), sheets, PRINCIPAL)
+    return mismatches(Book.read(spark, data_dir).counted_rows(), sheets, PRINCIPAL)
 
 
 def spread_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active bonds whose booked spread is not that of the latest market-data snapshot."""
     market_data = read_table(spark, data_dir, "quotes_bloomberg")
-    return mismatches(Book.read(spark, data_dir).rows(), market_data, SPREAD)
+    return mismatches(Book.read(spark, data_dir).counted_rows(), market_data, SPREAD)
+
+
+def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely cause of each principal and spread mismatch, such as units or a stale book."""
+    book = Book.read(spark, data_dir)
+    checks = {"principal": ("quotes_swissre", PRINCIPAL), "spread": ("quotes_bloomberg", SPREAD)}
+    diagnoses = {
+        term: causes.mismatch_causes(book, read_table(spark, data_dir, feed), check)
+        for term, (feed, check) in checks.items()
+    }
+    return stack(diagnoses, "term")
 
 
 def book_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +96,13 @@ def missing_cusip_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.missing_cusip_suggestions(read_table(spark, data_dir, "instruments"), sheets)
 
 
+def superseded_cusips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active bonds booked under an old CUSIP, with the one that the latest sheet uses."""
+    feeds = read_tables(spark, data_dir, ("quotes_swissre", "quotes_ak"))
+    book = Book.read(spark, data_dir)
+    return coverage.superseded_cusips(book, feeds["quotes_swissre"], identity_groups(feeds))
+
+
 def book_market_value(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Each active bond at the main broker's newest price, or else the irregular broker's."""
     feeds = read_tables(spark, data_dir, ("quotes_swissre", "quotes_ak"))
@@ -99,3 +119,9 @@ def comparable_bond_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated price for each unquoted active bond, from its five nearest quoted peers."""
     sheets = read_table(spark, data_dir, "quotes_swissre")
     return valuation.comparable_bond_prices(Book.read(spark, data_dir), sheets)
+
+
+def catastrophe_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market value that the active book lost to lasting price falls, by sheet and peril."""
+    sheets = read_table(spark, data_dir, "quotes_swissre")
+    return valuation.catastrophe_losses(Book.read(spark, data_dir), sheets)

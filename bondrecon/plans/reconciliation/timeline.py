@@ -111,9 +111,10 @@ def _equal_pairs_per_date(book: Book, feed: DataFrame, check: Check) -> DataFram
         .groupBy("cusip_key", F.col(check.booked).alias(check.quoted))
         .agg(F.sum("book_rows").alias("book_rows"))
     )
-    quotes = feed.where(F.isnotnull("indication_date")).select(cusip_key(), "*")
+    dated = feed.where(F.isnotnull("indication_date"))
+    quotes = dated.groupBy(cusip_key(), "indication_date", check.quoted).count()
     return (
         skew_join(quotes, values, ["cusip_key", check.quoted], "left")
         .groupBy("indication_date")
-        .agg(F.sum("book_rows").alias("equal_pairs"))
+        .agg(F.sum(F.col("book_rows") * F.col("count")).alias("equal_pairs"))
     )

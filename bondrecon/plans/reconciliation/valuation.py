@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from bondrecon.operators.skew import skew_join
 from bondrecon.operators.snapshots import latest_snapshot
 from bondrecon.operators.stacking import stack
 from bondrecon.plans.book.active import Book
-from bondrecon.plans.feeds.daily import closes, is_current, priced
+from bondrecon.plans.feeds.daily import bond_history, closes, is_current, priced
 from bondrecon.plans.reconciliation.coverage import join_by_cusip
+from bondrecon.sources.schemas import MONEY_TOTAL
 from bondrecon.storage.scratch import materialize
 
 DAYS_PER_YEAR = 365
@@ -92,3 +94,29 @@ def comparable_bond_prices(book: Book, feed: DataFrame, peers: int = 5) -> DataF
         "nearest_instrument_id",
         "estimated_price",
     )
+
+
+def catastrophe_losses(book: Book, feed: DataFrame, fall: Decimal = Decimal("0.1")) -> DataFrame:
+    """Per sheet and peril, the active bonds that fell by more than ``fall`` and the value lost.
+
+    A fall runs from the lower of the two closes before to the higher of this close and the next,
+    so a single mistyped price is none. Falls on a bond's newest sheet are still unconfirmed.
+    """
+    history = bond_history()
+    falls = (
+        closes(feed)
+        .withColumn("earlier", F.min("close_price").over(history.rowsBetween(-2, -1)))
+        .withColumn("later", F.max("close_price").over(history.rowsBetween(0, 1)))
+        .where(F.col("later") < F.col("earlier") * F.lit(1 - fall))
+    )
+    principal = F.col("principal_amount")
+    points_lost = F.sum(principal * (F.col("earlier") - F.col("later")))
+    return (
+        join_by_cusip(book.bonds().where(principal > 0), falls, "inner")
+        .groupBy("indication_date", fold("peril").alias("peril"))
+        .agg(
+            F.count("*").alias("bonds"),
+            F.sum(principal).cast(MONEY_TOTAL).alias("principal"),
+            (points_lost.cast("double") / PAR).alias("value_lost"),
+        )
+    )

@@ -31,5 +31,6 @@ class ExportFolder:
 
     def read(self, table: str, needs: Iterable[str] = ()) -> DataFrame:
         """``table`` under our column names; fails if it lacks a required or needed column."""
-        export = dataset_reader(self.spark, self.fmt).load(f"{self.path}/{table}.{self.fmt}")
+        reader = dataset_reader(self.spark, self.fmt, foreign=True)
+        export = reader.load(f"{self.path}/{table}.{self.fmt}")
         return conform(export, table, self.renames.get(table), needs)

@@ -1,6 +1,6 @@
 """What a job needs from its input, whether that is a folder or a database."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +16,15 @@ class Source(Protocol):
         """``table``, checked for its required columns and those in ``needs``."""
 
 
-def open_source(spark: SparkSession, location: Source | str) -> Source:
-    """The source at a JDBC URL or in a folder of Parquet tables. A source is returned as it is."""
+def open_source(
+    spark: SparkSession,
+    location: Source | str,
+    fmt: str = "parquet",
+    properties: Mapping[str, str] | None = None,
+) -> Source:
+    """The database at a JDBC URL, or else a folder of ``fmt`` tables. A source stays as it is."""
     if not isinstance(location, str):
         return location
-    kind = Database if location.startswith("jdbc:") else ExportFolder
-    return kind(spark, location)
+    if location.startswith("jdbc:"):
+        return Database(spark, location, properties or {})
+    return ExportFolder(spark, location, fmt)

@@ -14,8 +14,10 @@ WITH split AS (
     SELECT *, [regexp_replace(replace(f, ',', ''), '%$', '') FOR f IN field[4:6]] AS number,
            CASE
                WHEN contains(field[2], '0000') THEN NULL
-               WHEN field[2] ~ '\d{4}-\d\d-\d\d' THEN try_strptime(field[2], '%Y-%m-%d')
-               WHEN field[2] ~ '\d\d/\d\d/\d{4}' THEN try_strptime(field[2], '%m/%d/%Y')
+               WHEN regexp_full_match(field[2], '\d{4}-\d\d-\d\d')
+                   THEN try_strptime(field[2], '%Y-%m-%d')
+               WHEN regexp_full_match(field[2], '\d\d/\d\d/\d{4}')
+                   THEN try_strptime(field[2], '%m/%d/%Y')
            END::DATE AS indication_date
     FROM unquoted
 )
@@ -25,7 +27,8 @@ SELECT file_name, line_no, received_at,
            WHEN NOT has_shape THEN 'bad_shape'
            WHEN field[1] IS NULL THEN 'no_cusip'
            WHEN indication_date IS NULL THEN 'bad_date'
-           WHEN len([n FOR n IN number IF n !~ '-?\d{1,12}(\.\d{1,4})?']) > 0 THEN 'bad_number'
+           WHEN len([n FOR n IN number IF NOT regexp_full_match(n, '-?\d{1,12}(\.\d{1,4})?')]) > 0
+               THEN 'bad_number'
            ELSE 'loaded'
        END AS outcome,
        field[1] AS cusip, indication_date, field[3] AS bond_name,

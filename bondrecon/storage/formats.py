@@ -1,7 +1,10 @@
-"""Reading and writing one dataset as Parquet, or as CSV that loses no value."""
+"""Reading and writing datasets as Parquet, or as CSV that loses no value."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 FORMATS = ("parquet", "csv")
@@ -11,11 +14,13 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_END = "\n"
 _CSV_WRITING = {
+    "lineSep": _LINE_END,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     # A file then fits on one worksheet, and in one task: multi-line CSV cannot be split.
@@ -29,11 +34,25 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).options(**options).save(path)
 
 
-def dataset_reader(spark: SparkSession, fmt: str = "parquet") -> DataFrameReader:
-    """A reader for what ``write_dataset`` writes."""
+def write_concurrently(datasets: Mapping[str, DataFrame], fmt: str = "parquet") -> None:
+    """Write each DataFrame to its path, with the jobs sharing the cluster instead of queueing."""
+    with ThreadPoolExecutor() as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(df.sparkSession)(write_dataset), df, path, fmt)
+            for path, df in datasets.items()
+        ]
+    for write in writes:
+        write.result()
+
+
+def dataset_reader(spark: SparkSession, fmt: str, foreign: bool = False) -> DataFrameReader:
+    """A reader for what ``write_dataset`` writes, or for ``foreign`` files with any line ending."""
     reader = spark.read.format(fmt)
     if fmt != "csv":
         return reader
+    if not foreign:
+        # Line endings that are detected are also rewritten inside values.
+        reader = reader.option("lineSep", _LINE_END)
     # A bare empty field is always null. A quoted one stays empty text only while the null marker
     # is something else, so the marker is a text that no file holds.
     return reader.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)

@@ -1,6 +1,6 @@
 """One broker's live mid prices against another's bid and ask."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ _MAX_APART = "INTERVAL 24 HOURS"
 class BrokerCrosscheck(StreamJob):
     """Flags each mid price outside a bid and ask for the same bond and date within 24 hours.
 
-    Quotes are held for those 24 hours plus ``grace``, the disorder allowed within one feed. The
-    join would put all of a bond's day in one task, so for each of the ``busy_cusips`` the two-sided
-    quotes are dealt over ``lanes`` and the mid prices are sent down all of them.
+    Quotes are held for those 24 hours plus ``grace``, the disorder allowed within one feed. A plain
+    join would put all of a bond's day in one task. So a feed's quotes for its ``busy_cusips`` are
+    dealt over ``lanes``, and the other feed's quotes for them are sent down every lane.
     """
 
     inputs = ("quotes_ak", "quotes_rbc")
@@ -29,33 +29,25 @@ class BrokerCrosscheck(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        busy_cusips: Collection[str] = (),
-        lanes: int = 32,
+        busy_cusips: Mapping[str, Collection[str]] | None = None,
+        lanes: int = 16,
         grace: str = "1 day",
     ):
         super().__init__(spark, folder)
         self.grace = grace
         self.flagged = f"{folder}/flagged"
-        # Held quotes are filed by lane, so the choice made first has to last with the checkpoint.
-        layout = Revisions(spark, f"{folder}/layout")
-        if not layout.current():
-            with layout.write() as (_, choice):
-                choice.update(busy_cusips=sorted(busy_cusips), lanes=lanes)
-        self._layout = layout.current()
+        busy = {feed: sorted((busy_cusips or {}).get(feed, ())) for feed in self.inputs}
+        self._wanted_layout = {"busy_cusips": busy, "lanes": lanes}
 
     def plan(self, streams: Streams) -> DataStreamWriter:
-        is_busy = F.col("cusip_key").isin(self._layout["busy_cusips"])
-        lanes = F.when(is_busy, self._layout["lanes"]).otherwise(1)
-        every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-        one_lane = F.pmod(F.hash("received_at", "bid_price", "ask_price"), lanes)
-
-        mids = self._side(priced(streams["quotes_ak"]), "ak", every_lane, "mid_price")
+        lanes = self._lanes()
+        mids = self._side(priced(streams["quotes_ak"]), "ak", ["mid_price"], lanes)
         two_sided = keyed(streams["quotes_rbc"]).where(is_two_sided())
-        markets = self._side(two_sided, "rbc", one_lane, "bid_price", "ask_price")
+        markets = self._side(two_sided, "rbc", ["bid_price", "ask_price"], lanes)
 
-        apart = F.expr(_MAX_APART)
-        pairs = mids.join(markets, [*BOND_DAY, "lane"]).where(
-            F.col("ak_arrived").between(F.col("rbc_arrived") - apart, F.col("rbc_arrived") + apart)
+        pairs = mids.join(markets, [*BOND_DAY, "ak_lane", "rbc_lane"]).where(
+            _close_in_time("ak_clock", "rbc_clock")
+            & _close_in_time("ak_received_at", "rbc_received_at")
             & ~F.col("mid_price").between(F.col("bid_price"), F.col("ask_price"))
         )
         flagged = pairs.select(
@@ -66,18 +58,42 @@ class BrokerCrosscheck(StreamJob):
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.flagged)
 
-    def _side(self, quotes: DataFrame, broker: str, lane: Column, *prices: str) -> DataFrame:
+    def _lanes(self) -> dict[str, Column]:
+        """By broker, the number of lanes that its quotes for a row's bond are dealt over."""
+        # Held quotes are filed by lane, so the first layout must last as long as the checkpoint.
+        stored = Revisions(self.spark, f"{self.folder}/layout")
+        if not stored.current():
+            with stored.write() as (_, manifest):
+                manifest.update(self._wanted_layout)
+        layout, key = stored.current(), F.col("cusip_key")
+        return {
+            feed.removeprefix("quotes_"): F.when(key.isin(busy), layout["lanes"]).otherwise(1)
+            for feed, busy in layout["busy_cusips"].items()
+        }
+
+    def _side(
+        self, quotes: DataFrame, broker: str, prices: list[str], lanes: dict[str, Column]
+    ) -> DataFrame:
+        (other,) = lanes.keys() - {broker}
+        # A watermark starts at 1970 and would drop a quote with a placeholder time up to then.
+        clock = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
         return quotes.select(
             *BOND_DAY,
             *prices,
-            lane.alias("lane"),
+            F.pmod(F.hash("received_at", *prices), lanes[broker]).alias(f"{broker}_lane"),
+            F.explode(F.sequence(F.lit(0), lanes[other] - 1)).alias(f"{other}_lane"),
             F.col("received_at").alias(f"{broker}_received_at"),
-            as_instant("received_at").alias(f"{broker}_arrived"),
-        ).withWatermark(f"{broker}_arrived", self.grace)
+            clock.alias(f"{broker}_clock"),
+        ).withWatermark(f"{broker}_clock", self.grace)
 
 
-def busiest_cusips(quotes: DataFrame, share: float = 0.01) -> list[str]:
+def busiest_cusips(quotes: DataFrame, share: float = 0.05) -> list[str]:
     """The CUSIPs with more than ``share`` of past ``quotes``, so fewer than ``1 / share``."""
     counts = keyed(quotes).groupBy("cusip_key").count()
     busy = counts.where(F.col("count") > counts.agg(F.sum("count") * share).scalar())
     return [row.cusip_key for row in busy.collect()]
+
+
+def _close_in_time(one: str, other: str) -> Column:
+    apart = F.expr(_MAX_APART)
+    return F.col(one).between(F.col(other) - apart, F.col(other) + apart)

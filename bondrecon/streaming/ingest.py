@@ -37,8 +37,14 @@ class QuoteIngest(StreamJob):
         earliest = F.lit(min(starts.values(), default=None)).cast("timestamp_ntz")
         for table, belongs in ((self.history, is_keyable()), (self.quarantine, ~is_keyable())):
             stored = table.read(starts.keys(), like=rows).where(F.col("received_at") >= earliest)
-            table.append(rows.where(belongs).subtract(stored), load=batch_id)
+            table.append(_unseen(rows.where(belongs), stored), load=batch_id)
 
     def read(self) -> DataFrame:
         tables = {"history": self.history.read(), "quarantine": self.quarantine.read()}
         return stack(tables, "destination").drop(_MONTH)
+
+
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Like ``subtract``, but copies go before the join, where they would all share one task."""
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
+    return rows.distinct().alias("new").join(stored.alias("old"), same, "anti")

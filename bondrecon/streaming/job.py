@@ -7,6 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from bondrecon.session import setting
 from bondrecon.sources.schemas import schema_ddl
 
 Streams = Mapping[str, DataFrame]
@@ -52,7 +53,9 @@ class StreamJob(ABC):
         """Start or resume: with a batch ``every`` interval, or until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # No job emits rows when only its watermark moves. A query keeps its starting settings.
+        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, streams: Streams) -> None:
         """Process all that has arrived and stop. Raises ``LateRowsError`` if any was left out."""

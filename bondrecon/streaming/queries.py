@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.defaults import REPORT_DATE
-from bondrecon.operators.stacking import stack
+from bondrecon.operators.stacking import per_feed
 from bondrecon.plans.book.active import Book
 from bondrecon.sources.folder import read_table, read_tables
 from bondrecon.storage.scratch import scratch_folder
@@ -56,8 +56,8 @@ def stream_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_broker_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the irregular broker's prices that lie outside the two-sided broker's bid and ask."""
     feeds = read_tables(spark, data_dir, BrokerCrosscheck.inputs)
-    job = BrokerCrosscheck(spark, scratch_folder(spark, "crosscheck"), busiest_cusips(stack(feeds)))
-    return replay(job, feeds)
+    busy_cusips = per_feed(feeds, busiest_cusips)
+    return replay(BrokerCrosscheck(spark, scratch_folder(spark, "crosscheck"), busy_cusips), feeds)
 
 
 def stream_missing_cusip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondrecon.operators.stacking import stack
+from bondrecon.storage.files import Location
+from bondrecon.storage.formats import write_concurrently
 from bondrecon.storage.scratch import scratch_folder
 from bondrecon.streaming.job import StreamJob, read_arrivals
 
@@ -17,11 +19,22 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3)
     The rows land unchanged, in about equal deliveries of any number of files. The job stops after
     each delivery and resumes from its checkpoint, as it does when a scheduler runs it.
     """
-    landing = {name: scratch_folder(job.spark, name) for name in tables}
-    streams = {name: read_arrivals(job.spark, landing[name], name) for name in tables}
-    for number, is_due in enumerate(_periods(stack(tables), job.arrival_column, deliveries)):
-        for name, table in tables.items():
-            table.where(is_due).write.parquet(f"{landing[name]}/{number}")
+    spark = job.spark
+    periods = _periods(stack(tables), job.arrival_column, deliveries)
+    waiting = Location(spark, scratch_folder(spark, "deliveries"))
+    write_concurrently(
+        {
+            f"{waiting.path}/{name}-{number}": table.where(is_due)
+            for name, table in tables.items()
+            for number, is_due in enumerate(periods)
+        }
+    )
+
+    landing = {name: Location(spark, scratch_folder(spark, name)) for name in tables}
+    streams = {name: read_arrivals(spark, folder.path, name) for name, folder in landing.items()}
+    for number in range(len(periods)):
+        for name, folder in landing.items():
+            (waiting / f"{name}-{number}").move_to(folder / str(number))
         job.catch_up(streams)
     return job.read()
 
