@@ -13,8 +13,11 @@ CUSIPS = [f"ZB{n:06d}{n % 10}" for n in range(45)]
 ODD_CUSIPS = [None, "", "  ", "TBD", "tbd ", "z4yfumt93", f"{HOT_CUSIP} ", f" {HOT_CUSIP}"]
 ODD_CUSIPS += ["ZB00000é1", "12345*@#7", "ZB000001\n", "zb0000022"]
 
-STEMS = ["Oak", "Oaks", "Elm", "Harbor", "Harbour", "Côte", "North-Atlantic", "Intercontinentalwind"]
+STEMS = ["Oak", "Oaks", "Elm", "Harbor", "Harbour", "Côte"]
+STEMS += ["North-Atlantic", "Intercontinentalwind"]
 ODD_NAMES = [None, "", " - ", "A", "Greatest Re", "TEST Re", "Demo Re", 'The "Big", Re\\', "保険"]
+ODD_STATUSES = ["BOUND ", "on hold", " Bound", "Matured", None]
+NOTES = [None, "", " padded ", 'a,"b"\\', "one\ntwo\r\nthree\r", "#", '""']
 
 SHEET_DATES = [date(2024, 6, 28) - timedelta(weeks=n) for n in range(22) if n != 5]
 SHEET_DATES += [date(2024, 3, 20), date(2024, 3, 21), date(2024, 3, 31), date(2024, 6, 20)]
@@ -59,13 +62,13 @@ class _Dice(Random):
             "instrument_id": instrument_id,
             "sponsor_id": self.mostly(self.choice([None, *range(1, 34)]), 1, rate=1 / 3),
             "instrument_name": self.name(),
-            "status": self.mostly("Bound", "BOUND ", "on hold", " Bound", "Matured", None, rate=0.3),
+            "status": self.mostly("Bound", *ODD_STATUSES, rate=0.3),
             "security_type": self.mostly("CAT Bond", "cat bond ", "Reinsurance", None),
             "cusip": self.mostly(self.cusip(), None, "ZUNQUOTED", rate=0.4),
             "instrument_deleted": self.mostly(False, True, None),
             "peril": self.mostly("Wind", "wind ", "Quake", "Cyber", "", None, rate=0.5),
             "trigger_type": self.choice(["Indemnity", "INDEMNITY ", "Parametric", None]),
-            "notes": self.choice([None, "", " padded ", 'a,"b"\\', "one\ntwo\r\nthree\r", "#", '""']),
+            "notes": self.choice(NOTES),
         }
 
     def layer_ids(self, instruments: int) -> dict:

@@ -29,6 +29,15 @@ _TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop(*args: object, **kwargs: object) -> None:
+    """Crash, in place of whatever function this replaces."""
+    raise Stopped
+
+
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     """``rows`` with the columns of ``table``. Omitted values are null, except the arrival time."""
     rows = [{"received_at": "2024-06-28 18:00", **row} for row in rows]
@@ -81,6 +90,11 @@ def duck(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(expand(sql)).to_arrow_table()
 
 
+def duck_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The result of ``duck`` as tuples."""
+    return list(zip(*(column.to_pylist() for column in duck(data_dir, sql).columns), strict=True))
+
+
 def assert_same(actual: DataFrame, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Only doubles may differ, in their last digits."""
     found = actual.toArrow()
