@@ -26,6 +26,7 @@ from bondrecon.sources.schemas import ALL_FEEDS, BOOK_TABLES, COLUMN_TYPES
 from bondrecon.sources.source import Source, open_source
 from bondrecon.sources.sql_text import run_sql
 from bondrecon.storage.formats import FORMATS, write_dataset
+from bondrecon.storage.table import Table
 from bondrecon.streaming.alerts import PriceAlerts, PrincipalAlerts
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
@@ -166,6 +167,11 @@ def _sql(spark: SparkSession, source: Source, args: Namespace) -> None:
     _deliver(run_sql(spark, tables, args.file.read_text(), args.parameters), args)
 
 
+def _read_table(spark: SparkSession, source: Source, args: Namespace) -> None:
+    """Show or export the current rows of a table that a load or a stream maintains."""
+    _deliver(Table(spark, args.input).read(), args)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         write_dataset(result, args.output, args.format)
@@ -205,6 +211,7 @@ def _parser() -> ArgumentParser:
     add("merge-sheets", _merge_sheets)
     add("merge-edits", _merge_edits)
     add("compact", _compact)
+    add("read-table", _read_table, "--format", writes=False)
 
     merge_quotes = add("merge-quotes", _merge_quotes)
     merge_quotes.add_argument("--load", type=int, required=True, help="its number, from 1")

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from bondrecon.defaults import RECENT_DAYS
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 
 def resolve_run_date(run_date: date | None = None) -> date:
     """``run_date``, or today. A job asks once, so that a run across midnight keeps one date."""
@@ -28,12 +26,16 @@ def is_recent(column: str, as_of: date, days: int = RECENT_DAYS) -> Column:
     return F.col(column) >= F.lit(as_of - timedelta(days=days - 1))
 
 
-def as_instant(column: str) -> Column:
-    """A zoneless timestamp read as UTC, whatever the session's zone. Watermarks need instants."""
-    elapsed = F.col(column) - F.expr(_EPOCH)
-    return F.timestamp_seconds(elapsed.cast("decimal(20,6)"))
+def hour_start(column: str) -> Column:
+    """The clock hour of a zoneless timestamp. ``date_trunc`` would apply the session's zone."""
+    day = F.col(column).cast("date").cast("timestamp_ntz")
+    return day + F.make_dt_interval(hours=F.hour(column))
+
 
+def event_clock(column: str) -> Column:
+    """A zoneless timestamp as an instant for watermarks, read as UTC whatever the session's zone.
 
-def as_zoneless(instant: Column | str) -> Column:
-    """The inverse of ``as_instant``."""
-    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    A watermark starts at 1970, so placeholder times up to then are moved to just after it.
+    """
+    elapsed = F.col(column) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(F.greatest(elapsed.cast("decimal(20,6)"), F.lit(1)))

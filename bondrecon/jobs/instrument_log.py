@@ -46,7 +46,11 @@ class InstrumentStore:
         stored = self.table.read()
         edited = last_edits(edits).select("instrument_id", F.struct(*state).alias("edited"))
         newer = F.greatest(F.struct(*state), "edited")
-        merged = stored.join(edited, "instrument_id", "full")
+        # Unlike a full outer join, this lets a small log be broadcast to the wide stored rows.
+        inserted = edited.join(stored, "instrument_id", "anti")
+        merged = stored.join(edited, "instrument_id", "left").unionByName(
+            inserted, allowMissingColumns=True
+        )
         self.table.replace(merged.withColumns({name: newer[name] for name in state}).drop("edited"))
 
 

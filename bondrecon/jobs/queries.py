@@ -154,7 +154,7 @@ def incremental_digest_merge(
         digest = RunningDigest(spark, folder)
         for load in attempt:
             digest.merge(quotes.where(loads[load]), load)
-    return digest.table.read()
+    return digest.read()
 
 
 def instrument_edit_merge(spark: SparkSession, data_dir: str) -> DataFrame:

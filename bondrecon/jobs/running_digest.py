@@ -5,24 +5,23 @@ from pyspark.sql import functions as F
 
 from bondrecon.operators.latest import greatest_per_key
 from bondrecon.plans.feeds.daily import BOND_DAY, keyed
-from bondrecon.storage.table import Table
+from bondrecon.storage.summary import SummaryTable
 
 
 class RunningDigest:
     """One row per bond: its newest quote, its ``first_date`` and its ``row_count`` so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder)
+        self._bonds = SummaryTable(spark, folder, _combine)
 
     def merge(self, quotes: DataFrame, load: int) -> None:
         """Merge load number ``load``, counted from 1, without reading any earlier load.
 
         A load that was already applied is skipped; one that would leave a gap is refused.
         """
-        due = (self.table.last_load() or 0) + 1
+        due = (self._bonds.table.last_load() or 0) + 1
         if not 1 <= load <= due:
-            raise ValueError(f"load {load} was offered to {self.table.path}, but load {due} is due")
-
+            raise ValueError(f"load {load} was offered, but load {due} is due")
         arrived = keyed(quotes).select(
             *BOND_DAY,
             "mid_price",
@@ -30,11 +29,19 @@ class RunningDigest:
             F.col("indication_date").alias("first_date"),
             F.lit(1).cast("long").alias("row_count"),
         )
-        merged = greatest_per_key(
-            self.table.read(like=arrived).unionByName(arrived),
-            ["cusip_key"],
-            ["indication_date", "received_at", "mid_price"],
-            first_date=F.min("first_date"),
-            row_count=F.sum("row_count"),
-        )
-        self.table.replace(merged.select(*arrived.columns), load=load)
+        self._bonds.merge(arrived, load)
+
+    def read(self) -> DataFrame:
+        """The digest of all loads so far."""
+        return self._bonds.read()
+
+
+def _combine(digests: DataFrame) -> DataFrame:
+    combined = greatest_per_key(
+        digests,
+        ["cusip_key"],
+        ["indication_date", "received_at", "mid_price"],
+        first_date=F.min("first_date"),
+        row_count=F.sum("row_count"),
+    )
+    return combined.select(*digests.columns)

@@ -78,9 +78,10 @@ def writedown_risk(feed: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     The model learns from one horizon earlier, the last date whose outcomes were known at the
     cutoff, so nothing dated later affects a score.
     """
-    in_reach = age_in_days("indication_date", cutoff).between(-HORIZON_DAYS, 2 * HORIZON_DAYS)
+    horizon = timedelta(days=HORIZON_DAYS)
+    training_cutoff = cutoff - horizon
+    in_reach = F.col("indication_date").between(training_cutoff - horizon, cutoff + horizon)
     marks = daily_marks(feed.where(in_reach))
-    training_cutoff = cutoff - timedelta(days=HORIZON_DAYS)
     examples = materialize(
         stack({day: examples_at(marks, day) for day in (training_cutoff, cutoff)}, "cutoff")
     )

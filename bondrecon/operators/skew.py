@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondrecon.functions.text import quoted
+from bondrecon.session import shuffle_partitions
 from bondrecon.storage.scratch import materialize
 
 # Groups up to this size are left to a single task.
 MAX_GROUP_ROWS = 100_000
 
+# A row with up to this many copies is repeated beside its neighbours, which keeps files few.
+_FEW_COPIES = 8
+
 
 def crowded_groups(df: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """The keys with more than ``max_rows`` rows, and their ``group_rows``.
@@ -41,15 +46,20 @@ def skew_join(
 
 
 def repeat_rows(df: DataFrame, copies: str, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Repeat each row ``copies`` times, at least once, in chunks that are spread over all tasks."""
+    """Repeat each row ``copies`` times, at least once, spreading large counts over all tasks."""
     chunks = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(max_rows))
     in_chunk = F.least(F.col(copies) - F.col("_start"), F.lit(max_rows))
+    destination = F.when(F.col(copies) <= _FEW_COPIES, F.spark_partition_id()).otherwise(
+        F.hash(*map(quoted, df.columns), "_start")
+    )
+    # With a fixed number of tasks, Spark cannot merge the few small chunk rows into one again.
+    tasks = shuffle_partitions(df.sparkSession)
     return (
         df.withColumn("_start", F.explode(chunks))
-        # With a fixed number of tasks, Spark cannot merge the few small chunk rows into one again.
-        .repartition(df.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("_destination", destination)
+        .repartition(tasks, "_destination")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
-        .drop(copies, "_start", "_copy")
+        .drop(copies, "_start", "_destination", "_copy")
     )
 
 

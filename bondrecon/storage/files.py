@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,13 +12,13 @@ class Location:
     """A file or folder, reached with the session's own file system settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._parse(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = path.rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
+        return self._extended(f"/{name}")
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -38,7 +39,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = Location(self._spark, f"{self.path}.{uuid4().hex}.draft")
+        draft = self._extended(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode("utf-8"))
@@ -59,3 +60,9 @@ class Location:
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder
+
+    def _extended(self, suffix: str) -> Location:
+        other = copy(self)
+        other.path = self.path + suffix
+        other._path = self._parse(other.path)
+        return other

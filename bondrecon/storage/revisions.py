@@ -17,7 +17,7 @@ from bondrecon.storage.files import Location
 
 Manifest = dict[str, Any]
 
-REVISION_COLUMN = "revision"
+_REVISION = "revision="
 
 
 class Revisions:
@@ -25,7 +25,6 @@ class Revisions:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Location(spark, path)
-        self._manifests = self._folder / "_manifests"
 
     def current(self) -> Manifest:
         """The manifest of the last completed write; empty if there has been none."""
@@ -33,7 +32,7 @@ class Revisions:
 
     def names(self) -> list[str]:
         """All revision folders, whether current, replaced or abandoned."""
-        return [name for name in self._folder.names() if name.startswith(f"{REVISION_COLUMN}=")]
+        return [name for name in self._folder.names() if name.startswith(_REVISION)]
 
     @contextmanager
     def write(self) -> Iterator[tuple[str, Manifest]]:
@@ -42,13 +41,18 @@ class Revisions:
         The manifest becomes current when the block ends without an error.
         """
         number, manifest = self._last()
-        following = f"{number + 1:09d}"
-        yield f"{REVISION_COLUMN}={following}-{uuid4().hex[:8]}", manifest
-        (self._manifests / f"{following}.json").create_text(json.dumps(manifest, indent=2))
+        yield f"{_REVISION}{number + 1:09d}-{uuid4().hex[:8]}", manifest
+        self._manifest(number + 1).create_text(json.dumps(manifest, indent=2))
 
     def _last(self) -> tuple[int, Manifest]:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
-            return 0, {}
-        manifest = json.loads((self._manifests / names[-1]).read_text())
-        return int(names[-1].removesuffix(".json")), manifest
+        # Manifests are numbered without gaps, so a few probes replace listing years of batches.
+        number, stride = 0, 1
+        while stride:
+            if self._manifest(number + stride).exists():
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number, json.loads(self._manifest(number).read_text()) if number else {}
+
+    def _manifest(self, number: int) -> Location:
+        return self._folder / f"_manifests/{number:09d}.json"

@@ -7,9 +7,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bondrecon.session import setting
 from bondrecon.storage.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RESIZE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +56,9 @@ def pin(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for several actions. Its lineage covers any that are lost."""
-    df.persist()
+    # Otherwise even a tiny result keeps one partition, and gives one file, per shuffle partition.
+    with setting(df.sparkSession, _RESIZE_CACHED_PARTITIONS, "true"):
+        df.persist()
     try:
         yield df
     finally:

@@ -1,0 +1,40 @@
+"""A stored summary per key that small batches can update without rewriting it."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from bondrecon.storage.table import Table
+
+# A batch is worth a rewrite unless the table has more than this many times its rows.
+_REWRITE_RATIO = 10
+# At most this many smaller batches wait beside the table before they are all merged in.
+_MAX_WAITING = 32
+
+
+class SummaryTable:
+    """One row per key, where ``combine`` reduces any rows, also already combined ones, to that.
+
+    A large batch is merged in at once. A small one is only stored and is combined on reading, so
+    that frequent updates cost their own size instead of the table's.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
+        self.table = Table(spark, path)
+        self._combine = combine
+
+    def merge(self, rows: DataFrame, load: int) -> None:
+        """Take ``rows`` into the summary, unless ``load`` has been applied already."""
+        if self.table.has_applied(load):
+            return
+        stored = self.table.read(like=rows)
+        may_wait = 0 < self.table.parts() <= _MAX_WAITING
+        if may_wait and stored.count() > _REWRITE_RATIO * rows.count():
+            self.table.append(self._combine(rows), load)
+        else:
+            self.table.replace(self._combine(stored.unionByName(rows)), load=load)
+
+    def read(self) -> DataFrame:
+        """The summary of everything merged so far."""
+        stored = self.table.read()
+        return self._combine(stored) if self.table.parts() > 1 else stored

@@ -38,9 +38,13 @@ class Table:
         last = self.last_load()
         return last is not None and load <= last
 
+    def parts(self) -> int:
+        """The number of folders over which the current rows are spread."""
+        return len(self._folders())
+
     def dates(self) -> list[date]:
         """The dates that have rows, in order."""
-        return sorted({_date_of(name) for name in self._revisions.current().get("folders", [])})
+        return sorted({_date_of(name) for name in self._folders()})
 
     def dates_in(self, df: DataFrame) -> list[date]:
         """The dates under which the rows of ``df`` belong. The calendar bounds their number."""
@@ -80,9 +84,12 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Revision folders that hold no current row, for a retention policy to clear away."""
-        used = {name.split("/")[0] for name in self._revisions.current().get("folders", [])}
+        used = {name.split("/")[0] for name in self._folders()}
         return [f"{self.path}/{name}" for name in self._revisions.names() if name not in used]
 
+    def _folders(self) -> list[str]:
+        return self._revisions.current().get("folders", [])
+
     def _write(self, df: DataFrame, keeps: Callable[[str], bool], load: int | None) -> None:
         if load is not None and self.has_applied(load):
             return

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bondrecon.defaults import PRICE_TOLERANCE
 from bondrecon.functions.cusip import cusip_key, has_cusip
-from bondrecon.functions.dates import as_instant
+from bondrecon.functions.dates import event_clock
 from bondrecon.functions.prices import has_moved, price_change
 from bondrecon.operators.latest import greatest_per_key
 from bondrecon.operators.skew import skew_join
@@ -115,7 +115,7 @@ class PriceAlerts(StreamJob):
             arrived.unionByName(self.last_prices.read(like=arrived))
             .groupBy("cusip_key", "received_at")
             .agg(*(F.max(c).alias(c) for c in ("prev_mid_price", "curr_mid_price", "settled")))
-            .withColumn(SLICE, F.floor(F.unix_seconds(as_instant("received_at")) / _SLICE_SECONDS))
+            .withColumn(SLICE, F.floor(F.unix_seconds(event_clock("received_at")) / _SLICE_SECONDS))
         )
         linked = SlicedWindow(["cusip_key"], ["received_at"]).with_previous(
             observations, "before", F.col("curr_mid_price")

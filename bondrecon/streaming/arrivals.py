@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bondrecon.functions.cusip import has_cusip
-from bondrecon.functions.dates import as_instant, as_zoneless
+from bondrecon.functions.dates import event_clock, hour_start
 from bondrecon.operators.stacking import stack
 from bondrecon.plans.feeds.quality import delivery_lag
 from bondrecon.sources.schemas import ALL_FEEDS
@@ -29,20 +29,21 @@ class FeedArrivals(StreamJob):
         self.hours = Table(spark, f"{folder}/hours")
 
     def plan(self, streams: Streams) -> DataStreamWriter:
-        counts = {
-            "row_count": F.count("*"),
-            "late_rows": F.count_if(delivery_lag() > 0),
-            "no_cusip_rows": F.count_if(~has_cusip()),
-        }
+        keys = ["feed", "hour_start"]
         hours = (
             stack(streams)
-            .withColumn("arrived", as_instant("received_at"))
-            .withWatermark("arrived", self.grace)
-            .groupBy("feed", F.window("arrived", "1 hour"))
-            .agg(*(count.alias(name) for name, count in counts.items()))
-            .select("feed", as_zoneless("window.start").alias("hour_start"), *counts)
+            .withColumn("hour_start", hour_start("received_at"))
+            .withColumn("clock", event_clock("received_at"))
+            .withWatermark("clock", self.grace)
+            .groupBy(*keys, F.window("clock", "1 hour"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(delivery_lag() > 0).alias("late_rows"),
+                F.count_if(~has_cusip()).alias("no_cusip_rows"),
+            )
+            .drop("window")
         )
-        return upsert_into(self.hours, hours, ["feed", "hour_start"])
+        return upsert_into(self.hours, hours, keys)
 
     def read(self) -> DataFrame:
         return self.hours.read()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from bondrecon.functions.dates import as_instant
+from bondrecon.functions.dates import event_clock
 from bondrecon.functions.prices import is_two_sided
 from bondrecon.plans.feeds.daily import BOND_DAY, keyed, priced
 from bondrecon.storage.revisions import Revisions
@@ -45,6 +45,7 @@ class BrokerCrosscheck(StreamJob):
         two_sided = keyed(streams["quotes_rbc"]).where(is_two_sided())
         markets = self._side(two_sided, "rbc", ["bid_price", "ask_price"], lanes)
 
+        # The clocks tell Spark when it may forget a quote; the arrival times themselves decide.
         pairs = mids.join(markets, [*BOND_DAY, "ak_lane", "rbc_lane"]).where(
             _close_in_time("ak_clock", "rbc_clock")
             & _close_in_time("ak_received_at", "rbc_received_at")
@@ -75,15 +76,13 @@ class BrokerCrosscheck(StreamJob):
         self, quotes: DataFrame, broker: str, prices: list[str], lanes: dict[str, Column]
     ) -> DataFrame:
         (other,) = lanes.keys() - {broker}
-        # A watermark starts at 1970 and would drop a quote with a placeholder time up to then.
-        clock = F.greatest(as_instant("received_at"), F.timestamp_seconds(F.lit(1)))
         return quotes.select(
             *BOND_DAY,
             *prices,
             F.pmod(F.hash("received_at", *prices), lanes[broker]).alias(f"{broker}_lane"),
             F.explode(F.sequence(F.lit(0), lanes[other] - 1)).alias(f"{other}_lane"),
             F.col("received_at").alias(f"{broker}_received_at"),
-            clock.alias(f"{broker}_clock"),
+            event_clock("received_at").alias(f"{broker}_clock"),
         ).withWatermark(f"{broker}_clock", self.grace)
 
 

@@ -10,7 +10,7 @@ from bondrecon.functions.dates import is_recent, resolve_run_date
 from bondrecon.operators.latest import greatest_per_key
 from bondrecon.operators.stacking import stack
 from bondrecon.sources.schemas import BROKER_FEEDS
-from bondrecon.storage.table import Table
+from bondrecon.storage.summary import SummaryTable
 from bondrecon.streaming.job import StreamJob, Streams
 
 _KEYS = ("feed", "cusip_key")
@@ -28,16 +28,15 @@ class LiveDigest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None):
         super().__init__(spark, folder)
         self.as_of = as_of
-        self.newest = Table(spark, f"{folder}/newest")
+        self.newest = SummaryTable(spark, f"{folder}/newest", _newest)
 
     def plan(self, streams: Streams) -> DataStreamWriter:
         quotes = stack(streams).select("feed", cusip_key(), *_ORDER)
-        return quotes.writeStream.foreachBatch(self.apply)
-
-    def apply(self, quotes: DataFrame, batch_id: int) -> None:
-        """Let one batch of quotes compete with the stored ones."""
-        contenders = quotes.unionByName(self.newest.read(like=quotes))
-        self.newest.replace(greatest_per_key(contenders, _KEYS, _ORDER), load=batch_id)
+        return quotes.writeStream.foreachBatch(self.newest.merge)
 
     def read(self) -> DataFrame:
         return self.newest.read().where(is_recent("indication_date", resolve_run_date(self.as_of)))
+
+
+def _newest(quotes: DataFrame) -> DataFrame:
+    return greatest_per_key(quotes, _KEYS, _ORDER)

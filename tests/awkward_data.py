@@ -24,6 +24,7 @@ SHEET_DATES += [date(2024, 3, 20), date(2024, 3, 21), date(2024, 3, 31), date(20
 SHEET_DATES += [date(2023, 6, 23), date(2023, 9, 1), date(2023, 12, 22)]
 ODD_DATES = [date(1970, 1, 1), date(2024, 5, 29), date(2024, 5, 30), date(2024, 6, 30)]
 ODD_DATES += [date(2024, 2, 29), date(2025, 6, 27), date(2023, 9, 15), date(2023, 9, 16)]
+ODD_DATES += [date(1900, 1, 1), date(9999, 12, 31)]
 
 PRICES = ["100"] * 8 + ["103", "103.000001", "97", "96.99", "99.5", "50", "1000", "0", "-100", None]
 AMOUNTS = ["1000000"] * 6 + ["1000000.0001", "500000", "1", "0", "-5", None]

@@ -9,7 +9,6 @@ from bondrecon.cli import STREAMS, main
 from bondrecon.sources.folder import read_table
 from bondrecon.sources.schemas import ALL_FEEDS
 from bondrecon.storage.archive import ReportArchive
-from bondrecon.storage.table import Table
 from tests.support import column_of, rows_of
 
 
@@ -59,9 +58,11 @@ def test_a_failure_is_logged_and_sets_the_exit_status(spark, tmp_path, caplog):
         (["compact"], "history"),
     ],
 )
-def test_maintenance_commands_fill_their_tables(spark, run, arguments, table):
+def test_maintenance_commands_fill_their_tables(spark, run, tmp_path, arguments, table):
     (folder,) = run(*arguments)
-    assert not Table(spark, f"{folder}/{table}").read().isEmpty()
+    export = f"{tmp_path}/export"
+    assert main(["read-table", "--input", f"{folder}/{table}", "--output", export]) == 0
+    assert not spark.read.parquet(export).isEmpty()
 
 
 def test_extract_copies_the_named_tables(spark, run, tiny_dir):

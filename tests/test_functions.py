@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from bondrecon.functions.cusip import cusip_verdict
 from bondrecon.functions.dates import (
     age_in_days,
-    as_instant,
-    as_zoneless,
+    event_clock,
+    hour_start,
     is_recent,
     resolve_run_date,
 )
@@ -90,12 +90,13 @@ def test_run_date_defaults_to_today():
     assert date.today() <= resolve_run_date() <= date.today()
 
 
-def test_instants_ignore_the_sessions_clock_changes(spark, assert_maps):
+def test_arrival_times_ignore_the_sessions_clock_changes(spark, assert_maps):
     skipped, repeated = datetime(2024, 3, 10, 2, 30, 0, 123456), datetime(2023, 11, 5, 1, 30)
     with setting(spark, "spark.sql.session.timeZone", "America/New_York"):
-        cases = {skipped: skipped, repeated: repeated}
-        assert_maps("at timestamp_ntz", as_zoneless(as_instant("at")), cases)
-        assert_maps("at timestamp_ntz", F.unix_seconds(as_instant("at")), {repeated: 1699147800})
+        hours = {skipped: datetime(2024, 3, 10, 2), repeated: datetime(2023, 11, 5, 1)}
+        assert_maps("at timestamp_ntz", hour_start("at"), hours)
+        instants = {skipped: 1710037800_123456, datetime(1900, 1, 1): 1_000000}
+        assert_maps("at timestamp_ntz", F.unix_micros(event_clock("at")), instants)
 
 
 def test_a_move_of_exactly_three_percent_is_none(assert_maps):

@@ -145,7 +145,7 @@ def test_the_running_digest_refuses_to_skip_a_load(spark, tmp_path):
     digest.merge(quotes, load=1)
     with pytest.raises(ValueError, match="load 2 is due"):
         digest.merge(quotes, load=3)
-    assert rows_of(digest.table.read(), "cusip_key", "row_count") == Counter([("A", 1)])
+    assert rows_of(digest.read(), "cusip_key", "row_count") == Counter([("A", 1)])
 
 
 def test_edits_can_be_merged_out_of_order_and_again(spark, awkward_dir, tmp_path):

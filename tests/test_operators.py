@@ -25,7 +25,7 @@ from bondrecon.operators.runs import collapse_runs
 from bondrecon.operators.sampling import stratified_sample
 from bondrecon.operators.skew import repeat_rows
 from bondrecon.operators.windows import SLICE, SlicedWindow, number_in_order, slice_by_range
-from bondrecon.session import setting
+from bondrecon.session import setting, shuffle_partitions
 from tests.support import column_of, rows_of
 
 DAYS = [date(2024, 6, 1) + timedelta(days=n) for n in range(30)]
@@ -77,7 +77,7 @@ def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
     df = spark.createDataFrame(list(counts.items()), "name string, copies long")
     repeated = repeat_rows(df, "copies", max_rows=10).withColumn("task", F.spark_partition_id())
     assert Counter(column_of(repeated, "name")) == counts
-    assert len(set(column_of(repeated, "task"))) >= min(spark.sparkContext.defaultParallelism, 100)
+    assert len(set(column_of(repeated, "task"))) == shuffle_partitions(spark)
 
 
 @given(values=st.lists(st.integers(0, 2), min_size=10, max_size=len(DAYS)))

@@ -14,6 +14,7 @@ from bondrecon.storage.archive import ReportArchive
 from bondrecon.storage.formats import FORMATS
 from bondrecon.storage.revisions import Revisions
 from bondrecon.storage.scratch import materialize, shared_folder
+from bondrecon.storage.summary import SummaryTable
 from bondrecon.storage.table import Table
 from tests.support import RUN_DATE, column_of, files_under, rows_of
 
@@ -82,6 +83,26 @@ def test_an_unwritten_table_is_an_error_unless_its_columns_are_given(spark, tmp_
         table.read()
 
 
+def test_small_batches_reach_a_summary_without_rewriting_it(spark, tmp_path):
+    summary = SummaryTable(
+        spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
+    )
+
+    def merge(keys, load):
+        summary.merge(spark.range(keys).withColumn("n", F.lit(1)), load)
+        return Counter(column_of(summary.read(), "n")), set(summary.read().inputFiles())
+
+    _, first_files = merge(100, load=0)
+    merge(2, load=1)
+    counts, files = merge(2, load=1)
+    assert counts == {1: 98, 2: 2}
+    assert files > first_files
+
+    counts, files = merge(50, load=2)
+    assert counts == {1: 50, 2: 48, 3: 2}
+    assert files.isdisjoint(first_files)
+
+
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     revisions = Revisions(spark, str(tmp_path))
     with pytest.raises(FileExistsError), revisions.write() as (_, slow):
