@@ -20,7 +20,7 @@ from bondrecon.jobs.running_digest import RunningDigest
 from bondrecon.jobs.sheet_intake import SheetIntake
 from bondrecon.jobs.weekly_change import backfill_weekly_changes
 from bondrecon.plans.book.active import Book
-from bondrecon.plans.weekly.changes import ROW_ORDER
+from bondrecon.plans.weekly.changes import SHEET_VALUES
 from bondrecon.session import create_session
 from bondrecon.sources.schemas import ALL_FEEDS, BOOK_TABLES, COLUMN_TYPES
 from bondrecon.sources.source import Source, open_source
@@ -68,14 +68,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         spark = create_session()
-        properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-        args.handler(spark, open_source(spark, args.input, args.input_format, properties), args)
+        properties, renames = _read_json(args.jdbc_properties), _read_json(args.renames)
+        source = open_source(spark, args.input, args.input_format, properties, renames)
+        args.handler(spark, source, args)
     except Exception:
         logger.exception("%s failed", args.command)
         return 1
     return 0
 
 
+def _read_json(path: Path | None) -> dict:
+    return json.loads(path.read_text(encoding="utf-8")) if path else {}
+
+
 def _list_queries() -> None:
     for topic in TOPICS:
         print(f"\n{topic}")
@@ -93,7 +98,7 @@ def _reports(spark: SparkSession, source: Source, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, source: Source, args: Namespace) -> None:
     """Rebuild the weekly changes of every week up to the run date."""
-    sheets = source.read("quotes_swissre", needs=ROW_ORDER)
+    sheets = source.read("quotes_swissre", needs=SHEET_VALUES)
     print(backfill_weekly_changes(sheets, args.output, resolve_run_date(args.run_date)).path)
 
 
@@ -196,6 +201,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("--input", required=True, help="folder of tables, or a JDBC URL")
         command.add_argument("--input-format", choices=FORMATS, default="parquet")
         command.add_argument("--jdbc-properties", type=Path, help="JSON file, e.g. with the login")
+        command.add_argument("--renames", type=Path, help="JSON file: table -> their name -> ours")
         command.add_argument("--output", required=writes, help="folder to write to")
         for option in options:
             command.add_argument(option, **shared[option])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bondrecon.defaults import PRICE_TOLERANCE
 from bondrecon.functions.dates import resolve_run_date
 from bondrecon.plans.weekly.changes import (
-    ROW_ORDER,
+    SHEET_VALUES,
     price_change_series,
     status_summary,
     weekly_change_history,
@@ -32,7 +32,7 @@ def run_weekly_change(
 ) -> str:
     """Write the week's ``changes``, ``summary`` and chart ``series``; return their folder."""
     run_date = resolve_run_date(run_date)
-    sheets = open_source(spark, source).read("quotes_swissre", needs=ROW_ORDER)
+    sheets = open_source(spark, source).read("quotes_swissre", needs=SHEET_VALUES)
     with cached(weekly_changes(sheets, run_date, tolerance=tolerance)) as changes:
         reports = {
             "changes": changes,

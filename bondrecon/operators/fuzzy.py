@@ -45,8 +45,9 @@ def similar_texts(sought: DataFrame, known: DataFrame, max_block: int = 32) -> D
         suspects = divisible.join(_large_blocks(sought, max_block), "block", "semi")
         crowded = materialize(_large_blocks(suspects, max_block))
 
+        # Spark's size estimates miss how masking multiplies rows, so it must not try a broadcast.
         pairs = skew_join(
-            sought.select("block", F.col("text").alias("sought")),
+            sought.select("block", F.col("text").alias("sought")).hint("merge"),
             known.join(crowded, "block", "anti").select("block", F.col("text").alias("known")),
             ["block"],
         )

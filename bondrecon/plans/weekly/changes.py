@@ -31,8 +31,9 @@ SUMMARY_COLUMNS = {
     EXPIRED: "expired_bonds",
 }
 
-# Of a bond's rows on one sheet, the greatest in these columns counts.
-ROW_ORDER = ("received_at", "mid_price", "coupon", "bond_name")
+SHEET_VALUES = ("mid_price", "coupon", "bond_name")
+# Of a bond's rows on one sheet, the greatest in these columns counts. A feed may lack the first.
+ROW_ORDER = ("received_at", *SHEET_VALUES)
 
 WEEK_DAYS = 7
 
@@ -85,10 +86,8 @@ def price_change_series(changes: DataFrame, *keep: str) -> DataFrame:
 
 def _classify(quotes: DataFrame, within: list[str], tolerance: Decimal) -> DataFrame:
     """Compare each bond's ``prev`` and ``curr`` side, lining both up in a single aggregation."""
-    sides = (
-        F.max(F.when(F.col("side") == side, F.struct(*ROW_ORDER))).alias(side)
-        for side in ("prev", "curr")
-    )
+    row = F.struct(*(name for name in ROW_ORDER if name in quotes.columns))
+    sides = (F.max(F.when(F.col("side") == side, row)).alias(side) for side in ("prev", "curr"))
     status = (
         F.when(F.isnull("prev"), NEW)
         .when(F.isnull("curr"), EXPIRED)

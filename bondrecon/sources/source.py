@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.sources.database import Database
+from bondrecon.sources.database_names import DATABASE_COLUMNS
 from bondrecon.sources.folder import ExportFolder
 
 
@@ -21,10 +22,17 @@ def open_source(
     location: Source | str,
     fmt: str = "parquet",
     properties: Mapping[str, str] | None = None,
+    renames: Mapping[str, Mapping[str, str]] | None = None,
 ) -> Source:
-    """The database at a JDBC URL, or else a folder of ``fmt`` tables. A source stays as it is."""
+    """The database at a JDBC URL, or else a folder of ``fmt`` tables. A source stays as it is.
+
+    ``renames`` maps, per table, further outside column names to ours.
+    """
     if not isinstance(location, str):
         return location
+    known = dict(DATABASE_COLUMNS)
+    for table, names in (renames or {}).items():
+        known[table] = {**known.get(table, {}), **names}
     if location.startswith("jdbc:"):
-        return Database(spark, location, properties or {})
-    return ExportFolder(spark, location, fmt)
+        return Database(spark, location, properties or {}, renames=known)
+    return ExportFolder(spark, location, fmt, known)

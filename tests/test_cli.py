@@ -41,6 +41,19 @@ def test_reports_default_to_today_and_are_replaced_only_on_request(spark, run, t
     assert run(*digest, "--run-date", str(day), "--rerun") != [first]
 
 
+def test_the_weekly_report_runs_on_a_csv_export_with_other_names(spark, tmp_path, capsys):
+    (tmp_path / "quotes_swissre.csv").write_text(
+        "CUSIP,DateofIndication,Bond,Mid,Coupon\nA,2024-06-21,Oak,100,5\nA,2024-06-28,Oak,90,5\n"
+    )
+    renames = tmp_path / "renames.json"
+    renames.write_text('{"quotes_swissre": {"Bond": "bond_name", "Mid": "mid_price"}}')
+    command = "reports --jobs weekly_change_job --run-date 2024-06-28 --input-format csv".split()
+    paths = [f"--input={tmp_path}", f"--renames={renames}", f"--output={tmp_path}/out"]
+    assert main(command + paths) == 0
+    changes = spark.read.parquet(f"{capsys.readouterr().out.strip()}/changes")
+    assert column_of(changes, "status") == ["Price Changed"]
+
+
 def test_a_failure_is_logged_and_sets_the_exit_status(spark, tmp_path, caplog):
     assert main(["reports", "--input", f"{tmp_path}/nowhere", "--output", str(tmp_path)]) == 1
     assert "reports failed" in caplog.text

@@ -1,5 +1,5 @@
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from uuid import uuid4
 
@@ -77,6 +77,13 @@ def test_a_read_divided_by_date_is_whole(spark, database_url, days):
     assert Counter(column_of(scan, "Day")) == Counter(days)
 
 
+def test_a_read_divided_by_time_of_day_is_whole(spark, database_url):
+    times = [datetime(2024, 6, 28) + timedelta(microseconds=7**n) for n in range(16)]
+    spark.createDataFrame(list(zip(times)), "At timestamp").write.jdbc(database_url, "Times")
+    scan = Database(spark, database_url, connections=20).scan_table("Times", split_by="At")
+    assert sorted(column_of(scan, "At")) == times
+
+
 def test_the_database_runs_a_query_itself(spark, database_url):
     spark.range(10).write.jdbc(database_url, "Numbers")
     result = Database(spark, database_url).scan_query('SELECT MAX("id") AS top FROM Numbers')
