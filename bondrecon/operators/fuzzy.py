@@ -8,10 +8,10 @@ block; what its mask hides is then segmented and masked in turn, until the block
 
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondrecon.operators.skew import skew_join
+from bondrecon.operators.skew import skew_join, spread_out
 from bondrecon.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -26,6 +26,19 @@ _GROWTHS = [
 ]
 
 
+def nearest_texts(sought: DataFrame, known: DataFrame) -> DataFrame:
+    """Of the ``similar_texts``, those at each sought text's least distance.
+
+    A text that is known as it stands needs no search.
+    """
+    sought, known = sought.toDF("sought"), known.toDF("known")
+    is_same = F.col("sought") == F.col("known")
+    exact = sought.join(known, is_same).withColumn("distance", F.lit(0))
+    similar = similar_texts(sought.join(known, is_same, "anti"), known)
+    rank = F.rank().over(Window.partitionBy("sought").orderBy("distance"))
+    return exact.union(similar.withColumn("rank", rank).where("rank = 1").drop("rank"))
+
+
 def similar_texts(sought: DataFrame, known: DataFrame, max_block: int = 32) -> DataFrame:
     """All pairs of a ``sought`` and a ``known`` text within two edits, with their ``distance``.
 
@@ -67,8 +80,10 @@ def _large_blocks(texts: DataFrame, max_block: int) -> DataFrame:
 
 def _mask(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
     """Refine each text's block in every way of masking two segments of its ``hidden`` part."""
-    variants = texts.select("*", _each(_MASKS).alias("first", "second")).select(
-        "*", _each(growths).alias("first_growth", "second_growth")
+    variants = (
+        spread_out(texts, "text", "block")
+        .select("*", _each(_MASKS).alias("first", "second"))
+        .select("*", _each(growths).alias("first_growth", "second_growth"))
     )
     first_growth, growth = F.col("first_growth"), F.col("first_growth") + F.col("second_growth")
     known_length = F.length("hidden") - growth

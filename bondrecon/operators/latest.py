@@ -46,10 +46,15 @@ def latest_per_key(
         comparable.remove(date_column)
         tie_break = sorted(comparable, key=lambda name: (name != "received_at", name == key))
 
-    whole_row = F.struct(*map(quoted, feed.columns))
-    newest = F.max_by(whole_row, F.struct(date_column, *map(quoted, tie_break)))
+    order = [date_column, *tie_break]
+    recency = F.struct(*map(quoted, order))
+    if set(order) == set(feed.columns):
+        newest = F.max(recency)
+    else:
+        newest = F.max_by(F.struct(*map(quoted, feed.columns)), recency)
     return (
         feed.groupBy(fold(key))
         .agg(newest.alias("_newest"))
-        .select(F.lit(1).cast("long").alias("rank_id"), "_newest.*")
+        .select("_newest.*")
+        .select(F.lit(1).cast("long").alias("rank_id"), *map(quoted, feed.columns))
     )

@@ -1,6 +1,7 @@
 """Exact medians of decimal values in groups of any size."""
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,24 +14,37 @@ _AddMedian = Callable[[DataFrame, list[str], str, str], DataFrame]
 
 
 def with_median_deviation(
-    df: DataFrame, keys: Sequence[str], value: str, max_group_rows: int = MAX_GROUP_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    beyond: Decimal | None = None,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add the group's ``median``, the row's absolute ``deviation`` and the ``median_deviation``.
 
     Keys and values must not be null. Spark's own median holds a whole group in memory and works
     in doubles; this stays in decimals. Ordinary groups take one shuffle for both medians, and
     crowded ones are spread over all tasks by ranges of their values.
+
+    With ``beyond``, only rows that deviate by more are returned, and the medians of a group whose
+    values all lie that close together are never computed.
     """
     keys = list(keys)
 
+    def matters(distance: Column) -> Column:
+        return F.lit(True) if beyond is None else distance > F.lit(beyond)
+
     def measure(rows: DataFrame, add_median: _AddMedian) -> DataFrame:
         centred = add_median(rows, keys, value, "median")
         spread = centred.withColumn("deviation", F.abs(F.col(value) - F.col("median")))
-        return add_median(spread, keys, "deviation", "median_deviation").drop("group_rows")
+        measured = add_median(spread, keys, "deviation", "median_deviation")
+        return measured.where(matters(F.col("deviation"))).drop("group_rows")
 
     def measure_whole(rows: DataFrame) -> DataFrame:
-        sized = rows.withColumn("group_rows", F.count("*").over(Window.partitionBy(*keys)))
-        return measure(sized, _add_whole_median)
+        group = Window.partitionBy(*keys)
+        span = F.max(value).over(group) - F.min(value).over(group)
+        sized = rows.withColumns({"group_rows": F.count("*").over(group), "_span": span})
+        return measure(sized.where(matters(F.col("_span"))).drop("_span"), _add_whole_median)
 
     crowded = crowded_groups(df, keys, max_group_rows)
     if crowded.isEmpty():

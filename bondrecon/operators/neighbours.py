@@ -8,7 +8,7 @@ actual candidates once those cells are small. Dense clusters and remote points c
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bondrecon.operators.skew import skew_join
+from bondrecon.operators.skew import skew_join, spread_out
 from bondrecon.storage.scratch import materialize
 
 POINT = ["group", "x", "y"]
@@ -36,9 +36,9 @@ def nearest_neighbours(
     )
 
     # The search starts in one cell per group, with no bound yet on the distance.
-    search = points.select(*POINT).distinct()
-    search = search.withColumns({"cell": _cell(None), "reach": F.lit(None).cast("long")})
     cell = _cell(None)
+    search = spread_out(points.select(*POINT).distinct(), "x", "y")
+    search = search.withColumns({"cell": cell, "reach": F.lit(None).cast("long")})
     for shift in _grid_shifts(sites, max_cell):
         search = _refine(search, _summarise(sites, cell, _cell(shift)), k)
         cell = _cell(shift)

@@ -45,6 +45,15 @@ def skew_join(
     return joined.drop("_key_hash")
 
 
+def spread_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all tasks before a step that multiplies them.
+
+    Spark sizes tasks by their input, and would otherwise give a few small rows to a single one.
+    The ``keys`` must differ from those of the shuffle just before, or Spark skips this one.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
 def repeat_rows(df: DataFrame, copies: str, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Repeat each row ``copies`` times, at least once, spreading large counts over all tasks."""
     chunks = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(max_rows))
@@ -52,12 +61,10 @@ def repeat_rows(df: DataFrame, copies: str, max_rows: int = MAX_GROUP_ROWS) -> D
     destination = F.when(F.col(copies) <= _FEW_COPIES, F.spark_partition_id()).otherwise(
         F.hash(*map(quoted, df.columns), "_start")
     )
-    # With a fixed number of tasks, Spark cannot merge the few small chunk rows into one again.
-    tasks = shuffle_partitions(df.sparkSession)
     return (
         df.withColumn("_start", F.explode(chunks))
         .withColumn("_destination", destination)
-        .repartition(tasks, "_destination")
+        .transform(spread_out, "_destination")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
         .drop(copies, "_start", "_destination", "_copy")
     )

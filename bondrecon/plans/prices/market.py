@@ -1,6 +1,6 @@
 """The market as a whole, sheet by sheet."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondrecon.functions.prices import PAR, price_change
@@ -61,12 +61,23 @@ def market_price_index(feed: DataFrame) -> DataFrame:
 
 def approx_price_quantiles(feed: DataFrame) -> DataFrame:
     """Each sheet's price quantiles, from mergeable summaries. Stress shows in the lower tail."""
-    estimates = F.percentile_approx("mid_price", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    price = F.col("mid_price")
+    shares = list(_QUANTILES.values())
+    estimates = F.percentile_approx(price.cast("double"), shares, _QUANTILE_ACCURACY)
+
+    def as_price(estimate: Column) -> Column:
+        # A double holds 15 digits, which is too few for a placeholder that fills the whole column.
+        return (
+            F.when(estimate >= F.max(price), F.max(price))
+            .when(estimate <= F.min(price), F.min(price))
+            .otherwise(estimate.try_cast(feed.schema["mid_price"].dataType))
+        )
+
     return (
-        feed.where(F.isnotnull("indication_date") & F.isnotnull("mid_price"))
+        feed.where(F.isnotnull("indication_date") & price.isNotNull())
         .groupBy("indication_date")
         .agg(
             F.count("*").alias("row_count"),
-            *(estimates[at].alias(name) for at, name in enumerate(_QUANTILES)),
+            *(as_price(estimates[at]).alias(name) for at, name in enumerate(_QUANTILES)),
         )
     )

@@ -88,10 +88,9 @@ def price_outliers(
     columns = [*BOND_DAY, "received_at", "mid_price"]
     quotes = keyed(feed).where(F.isnotnull("mid_price"))
     quotes = quotes.select(*columns, F.trunc("indication_date", "quarter").alias("quarter"))
-    limit = F.greatest(F.col("median_deviation") * deviations, F.lit(min_points))
     return (
-        with_median_deviation(quotes, ["cusip_key", "quarter"], "mid_price")
-        .where(F.col("deviation") > limit)
+        with_median_deviation(quotes, ["cusip_key", "quarter"], "mid_price", beyond=min_points)
+        .where(F.col("deviation") > F.col("median_deviation") * deviations)
         .select(
             *columns,
             F.col("median").cast("double").alias("median_price"),

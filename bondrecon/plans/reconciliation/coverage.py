@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondrecon.functions.cusip import cusip_key
 from bondrecon.functions.dates import age_in_days, is_recent
 from bondrecon.functions.text import reduced_name
-from bondrecon.operators.fuzzy import similar_texts
+from bondrecon.operators.fuzzy import nearest_texts
 from bondrecon.operators.skew import skew_join
 from bondrecon.operators.snapshots import latest_snapshot, max_date
 from bondrecon.plans.book.active import Book, missing_cusip
@@ -80,12 +80,10 @@ def missing_cusip_suggestions(instruments: DataFrame, feed: DataFrame) -> DataFr
         "instrument_id", reduced_name("instrument_name").alias("sought")
     )
     names = quoted_names(feed).toDF("cusip_key", "known").dropna()
-    matches = similar_texts(
+    nearest = nearest_texts(
         bonds.select("sought").where(F.col("sought") != "").distinct(),
         names.select("known").distinct(),
     )
-    nearest_first = Window.partitionBy("sought").orderBy("distance")
-    nearest = matches.withColumn("rank", F.rank().over(nearest_first)).where(F.col("rank") == 1)
     suggestions = (
         skew_join(nearest, names, ["known"])
         .groupBy("sought", F.col("distance").alias("edit_distance"))

@@ -20,7 +20,7 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = r"\A" + ",".join([_FIELD] * len(SHEET_COLUMNS)) + r"\z"
 _US_DATE = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_NUMBER = r"\A-?[0-9]{1,12}(\.[0-9]{1,4})?\z"
+_NUMBER = r"\A-?[0-9]{1,12}(\.[0-9]{1,4})?%?\z"
 
 
 def parse_sheet_lines(lines: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def parse_sheet_lines(lines: DataFrame) -> DataFrame:
 
 
 def _value(field: Column) -> Column:
-    unquoted = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    value = F.trim(unquoted)
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    value = F.trim(F.when(field.startswith('"'), unquoted).otherwise(field))
     return F.when(~value.isin(*_NO_VALUE), value)
 
 
@@ -77,5 +77,5 @@ def _date(value: Column) -> Column:
 
 
 def _number(value: Column, kind: str) -> Column:
-    bare = F.regexp_replace(F.translate(value, ",", ""), r"%\z", "")
-    return F.when(bare.rlike(_NUMBER), bare.try_cast(kind))
+    bare = F.replace(value, F.lit(","))
+    return F.when(bare.rlike(_NUMBER), F.replace(bare, F.lit("%")).try_cast(kind))

@@ -89,7 +89,7 @@ class BrokerCrosscheck(StreamJob):
 def busiest_cusips(quotes: DataFrame, share: float = 0.05) -> list[str]:
     """The CUSIPs with more than ``share`` of past ``quotes``, so fewer than ``1 / share``."""
     counts = keyed(quotes).groupBy("cusip_key").count()
-    busy = counts.where(F.col("count") > counts.agg(F.sum("count") * share).scalar())
+    busy = counts.where(F.col("count") > share * quotes.count())
     return [row.cusip_key for row in busy.collect()]
 
 

@@ -27,6 +27,7 @@ ODD_DATES += [date(2024, 2, 29), date(2025, 6, 27), date(2023, 9, 15), date(2023
 ODD_DATES += [date(1900, 1, 1), date(9999, 12, 31)]
 
 PRICES = ["100"] * 8 + ["103", "103.000001", "97", "96.99", "99.5", "50", "1000", "0", "-100", None]
+PRICES += ["0.000001", "999999999999.999999"]
 AMOUNTS = ["1000000"] * 6 + ["1000000.0001", "500000", "1", "0", "-5", None]
 RATES = ["5"] * 5 + ["5.000001", "5.25", "2", "8", "500", "0", None]
 

@@ -150,7 +150,12 @@ def test_medians_are_exact_for_any_group_size(spark, many_partitions, max_group_
 
     rows = [(key, value) for key, values in groups.items() for value in values]
     df = spark.createDataFrame(rows, "key int, value decimal(18,6)")
-    assert rows_of(with_median_deviation(df, ["key"], "value", max_group_rows)) == expected
+    measured = with_median_deviation(df, ["key"], "value", max_group_rows=max_group_rows)
+    assert rows_of(measured) == expected
+
+    limit = Decimal("0.000004")
+    far = with_median_deviation(df, ["key"], "value", limit, max_group_rows)
+    assert rows_of(far) == Counter(row for row in expected.elements() if row[3] > limit)
 
 
 def test_a_sample_is_the_lowest_lots_whatever_the_row_order(spark):

@@ -51,7 +51,7 @@ def test_no_report_pairs_all_rows_or_forces_a_large_broadcast(large, tiny_dir, p
 def test_recent_quotes_filter_in_the_scan_and_reduce_before_shuffling(large, tiny_dir, plan_of):
     plan = plan_of(REPORTS["recent_quotes"](large, tiny_dir))
     assert "GreaterThanOrEqual(indication_date,2024-03-21)" in plan
-    assert "partial_max_by" in plan
+    assert "partial_max" in plan
     assert "Window" not in plan
 
 
