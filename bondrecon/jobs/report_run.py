@@ -25,10 +25,6 @@ REPORT_JOBS = {
 }
 
 
-def _log_progress(job: str, report: str) -> None:
-    logger.info("%s wrote %s", job, report)
-
-
 def run_reports(
     spark: SparkSession,
     source: Source | str,
@@ -38,19 +34,22 @@ def run_reports(
     jobs: Iterable[str] = tuple(REPORT_JOBS),
     rerun: bool = False,
     fmt: str = "parquet",
-    progress: Callable[[str, str], None] = _log_progress,
+    progress: Callable[[str, str], None] | None = None,
 ) -> dict[str, str]:
     """Bring each job's bundle for ``run_date`` to completion; return their folders by job.
 
     Each job has its archive at ``output/<job>``. Complete bundles are left untouched unless
-    ``rerun`` is set, so after a failure the same call finishes the run.
+    ``rerun`` is set, so after a failure the same call finishes the run. ``progress`` is told the
+    job and the name of each report that has been written.
     """
     run_date = resolve_run_date(run_date)
     locations = {}
     for name in jobs:
         job, archive = REPORT_JOBS[name], ReportArchive(spark, f"{output}/{name}")
         if rerun or not archive.is_complete(run_date):
-            job(spark, source, archive.root, run_date, fmt=fmt, progress=partial(progress, name))
+            logger.info("running %s for %s", name, run_date)
+            follow = partial(progress, name) if progress else None
+            job(spark, source, archive.root, run_date, fmt=fmt, progress=follow)
         else:
             logger.info("%s is already complete for %s", name, run_date)
         locations[name] = archive.location(run_date)

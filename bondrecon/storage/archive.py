@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from bondrecon.operators.stacking import stack
 from bondrecon.storage.files import Location
-from bondrecon.storage.formats import dataset_reader, write_dataset
+from bondrecon.storage.formats import dataset_reader, write_concurrently, write_dataset
 from bondrecon.storage.revisions import Manifest, Revisions
 
 Progress = Callable[[str], None]
@@ -36,13 +36,16 @@ class ReportArchive:
     ) -> str:
         """Write ``reports`` as the bundle of ``run_date`` and return its folder.
 
-        ``progress`` is told the name of each report once its dataset is written.
+        The reports are written side by side, unless the caller wants to follow their ``progress``:
+        then they are written in turn, and it is told each name and may raise to stop the run.
         """
         with self._revisions(run_date).write() as (revision, manifest):
             bundle = f"{self._day(run_date)}/{revision}"
-            for name, report in reports.items():
-                write_dataset(report, f"{bundle}/{name}", fmt)
-                if progress:
+            if progress is None:
+                write_concurrently({f"{bundle}/{name}": df for name, df in reports.items()}, fmt)
+            else:
+                for name, report in reports.items():
+                    write_dataset(report, f"{bundle}/{name}", fmt)
                     progress(name)
             schemas = {name: report.schema.jsonValue() for name, report in reports.items()}
             manifest.update(revision=revision, format=fmt, reports=schemas)
@@ -63,7 +66,7 @@ class ReportArchive:
         return f"{self._day(run_date)}/{self._manifest(run_date)['revision']}"
 
     def read(self, run_date: date) -> dict[str, DataFrame]:
-        """The reports of ``run_date`` with their types, in the order in which they were written."""
+        """The reports of ``run_date`` with their types, in the order in which they were given."""
         manifest = self._manifest(run_date)
         bundle = f"{self._day(run_date)}/{manifest['revision']}"
         reader = dataset_reader(self.spark, manifest["format"])

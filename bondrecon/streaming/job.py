@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bondrecon.session import setting
+from bondrecon.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from bondrecon.sources.schemas import schema_ddl
 
 Streams = Mapping[str, DataFrame]
@@ -32,6 +32,8 @@ class StreamJob(ABC):
 
     Spark repeats the last batch after a stop. Tables record the batches that they hold and skip
     a repeated one, so output is neither lost nor doubled.
+
+    State is divided into as many ``partitions`` as are set at the first start, for good.
     """
 
     inputs: ClassVar[tuple[str, ...]]
@@ -40,6 +42,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.partitions = shuffle_partitions(spark)
 
     @abstractmethod
     def plan(self, streams: Streams) -> DataStreamWriter:
@@ -53,8 +56,12 @@ class StreamJob(ABC):
         """Start or resume: with a batch ``every`` interval, or until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.plan(streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        # No job emits rows when only its watermark moves. A query keeps its starting settings.
-        with setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        # A query keeps the settings that it starts with.
+        with (
+            setting(self.spark, SHUFFLE_PARTITIONS, str(self.partitions)),
+            # No job emits rows when only its watermark moves.
+            setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
+        ):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, streams: Streams) -> None:

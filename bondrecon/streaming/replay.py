@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondrecon.operators.stacking import stack
-from bondrecon.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from bondrecon.storage.files import Location
 from bondrecon.storage.formats import write_concurrently
 from bondrecon.storage.scratch import scratch_folder
@@ -36,12 +35,11 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3)
     landing = {name: Location(spark, scratch_folder(spark, name)) for name in tables}
     streams = {name: read_arrivals(spark, folder.path, name) for name, folder in landing.items()}
     # Spark never merges partitions that hold state, so a short history gets few from the start.
-    partitions = min(shuffle_partitions(spark), 1 + row_count // _MIN_PARTITION_ROWS)
-    with setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
-        for number in range(len(periods)):
-            for name, folder in landing.items():
-                (waiting / f"{name}-{number}").move_to(folder / str(number))
-            job.catch_up(streams)
+    job.partitions = min(job.partitions, 1 + row_count // _MIN_PARTITION_ROWS)
+    for number in range(len(periods)):
+        for name, folder in landing.items():
+            (waiting / f"{name}-{number}").move_to(folder / str(number))
+        job.catch_up(streams)
     return job.read()
 
 
