@@ -27,13 +27,14 @@ from bondrecon.sources.source import Source, open_source
 from bondrecon.sources.sql_text import run_sql
 from bondrecon.storage.formats import FORMATS, write_dataset
 from bondrecon.storage.table import Table
-from bondrecon.streaming.alerts import PriceAlerts, PrincipalAlerts
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
 from bondrecon.streaming.crosscheck import BrokerCrosscheck, busiest_cusips
 from bondrecon.streaming.digest import LiveDigest
 from bondrecon.streaming.ingest import QuoteIngest
 from bondrecon.streaming.job import StreamJob, read_arrivals
+from bondrecon.streaming.price_alerts import PriceAlerts
+from bondrecon.streaming.principal_alerts import PrincipalAlerts
 from bondrecon.streaming.worklist import MissingCusipWorklist
 
 logger = logging.getLogger("bondrecon")

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from bondrecon.operators.latest import greatest_per_key
 from bondrecon.plans.feeds.daily import BOND_DAY, keyed
 from bondrecon.storage.summary import SummaryTable
+from bondrecon.storage.table import Table
 
 
 class RunningDigest:
     """One row per bond: its newest quote, its ``first_date`` and its ``row_count`` so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._bonds = SummaryTable(spark, folder, _combine)
+        self._bonds = SummaryTable(Table(spark, folder), _combine)
 
     def merge(self, quotes: DataFrame, load: int) -> None:
         """Merge load number ``load``, counted from 1, without reading any earlier load.

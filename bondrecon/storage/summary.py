@@ -2,39 +2,42 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from bondrecon.storage.table import Table
 
-# A batch is worth a rewrite unless the table has more than this many times its rows.
+# A batch is worth a rewrite unless there are more than this many stored rows to each of its own.
 _REWRITE_RATIO = 10
-# At most this many smaller batches wait beside the table before they are all merged in.
-_MAX_WAITING = 32
 
 
 class SummaryTable:
     """One row per key, where ``combine`` reduces any rows, also already combined ones, to that.
 
-    A large batch is merged in at once. A small one is only stored and is combined on reading, so
-    that frequent updates cost their own size instead of the table's.
+    A large batch is merged in at once. A small one is only stored, and is combined on reading until
+    ``max_waiting`` have gathered, so that frequent updates cost their own size instead of the
+    table's. If the table has a date column, which must be a key, other dates are left alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
-        self.table = Table(spark, path)
-        self._combine = combine
+    def __init__(
+        self, table: Table, combine: Callable[[DataFrame], DataFrame], max_waiting: int = 32
+    ):
+        self.table = table
+        self.combine = combine
+        self.max_waiting = max_waiting
 
     def merge(self, rows: DataFrame, load: int) -> None:
         """Take ``rows`` into the summary, unless ``load`` has been applied already."""
         if self.table.has_applied(load):
             return
-        stored = self.table.read(like=rows)
-        may_wait = 0 < self.table.parts() <= _MAX_WAITING
+        dates = self.table.dates_in(rows) if self.table.date_column else None
+        stored = self.table.read(dates, like=rows)
+        may_wait = 0 < self.table.depth(dates) <= self.max_waiting
         if may_wait and stored.count() > _REWRITE_RATIO * rows.count():
-            self.table.append(self._combine(rows), load)
+            self.table.append(self.combine(rows), load)
         else:
-            self.table.replace(self._combine(stored.unionByName(rows)), load=load)
+            self.table.replace(self.combine(stored.unionByName(rows)), dates, load)
 
     def read(self) -> DataFrame:
         """The summary of everything merged so far."""
         stored = self.table.read()
-        return self._combine(stored) if self.table.parts() > 1 else stored
+        return self.combine(stored) if self.table.depth() > 1 else stored

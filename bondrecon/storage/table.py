@@ -1,5 +1,6 @@
 """A Parquet table that merges and streams can update safely."""
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -38,9 +39,12 @@ class Table:
         last = self.last_load()
         return last is not None and load <= last
 
-    def parts(self) -> int:
-        """The number of folders over which the current rows are spread."""
-        return len(self._folders())
+    def depth(self, dates: Collection[date] | None = None) -> int:
+        """How many writes the rows are spread over; with a date column, the most for one date."""
+        if self.date_column is None:
+            return len(self._folders())
+        writes = Counter(map(_date_of, self._folders()))
+        return max((writes[day] for day in (writes if dates is None else dates)), default=0)
 
     def dates(self) -> list[date]:
         """The dates that have rows, in order."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bondrecon.plans.feeds.daily import priced
+from bondrecon.storage.summary import SummaryTable
 from bondrecon.storage.table import Table
 from bondrecon.streaming.job import StreamJob, Streams
 
@@ -20,15 +21,11 @@ class PriceBars(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bars = Table(spark, f"{folder}/bars", date_column="month_start")
+        self.bars = SummaryTable(Table(spark, f"{folder}/bars", "month_start"), _combine)
 
     def plan(self, streams: Streams) -> DataStreamWriter:
-        return streams["quotes_swissre"].writeStream.foreachBatch(self.apply)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Treat each quote of one batch as a bar of its own, and merge those into the table."""
         quote = F.struct("indication_date", "received_at", "mid_price")
-        arrived = priced(batch).select(
+        bar_per_quote = priced(streams["quotes_swissre"]).select(
             "cusip_key",
             F.trunc("indication_date", "month").alias("month_start"),
             quote.alias("first_quote"),
@@ -37,19 +34,7 @@ class PriceBars(StreamJob):
             F.col("mid_price").alias("low_price"),
             F.lit(1).cast("long").alias("row_count"),
         )
-        months = self.bars.dates_in(arrived)
-        merged = (
-            arrived.unionByName(self.bars.read(months, like=arrived))
-            .groupBy("cusip_key", "month_start")
-            .agg(
-                F.min("first_quote").alias("first_quote"),
-                F.max("last_quote").alias("last_quote"),
-                F.max("high_price").alias("high_price"),
-                F.min("low_price").alias("low_price"),
-                F.sum("row_count").alias("row_count"),
-            )
-        )
-        self.bars.replace(merged, months, load=batch_id)
+        return bar_per_quote.writeStream.foreachBatch(self.bars.merge)
 
     def read(self) -> DataFrame:
         return self.bars.read().select(
@@ -61,3 +46,13 @@ class PriceBars(StreamJob):
             F.col("last_quote.mid_price").alias("close_price"),
             "row_count",
         )
+
+
+def _combine(bars: DataFrame) -> DataFrame:
+    return bars.groupBy("cusip_key", "month_start").agg(
+        F.min("first_quote").alias("first_quote"),
+        F.max("last_quote").alias("last_quote"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.sum("row_count").alias("row_count"),
+    )

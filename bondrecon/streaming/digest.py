@@ -11,6 +11,7 @@ from bondrecon.operators.latest import greatest_per_key
 from bondrecon.operators.stacking import stack
 from bondrecon.sources.schemas import BROKER_FEEDS
 from bondrecon.storage.summary import SummaryTable
+from bondrecon.storage.table import Table
 from bondrecon.streaming.job import StreamJob, Streams
 
 _KEYS = ("feed", "cusip_key")
@@ -28,7 +29,7 @@ class LiveDigest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None):
         super().__init__(spark, folder)
         self.as_of = as_of
-        self.newest = SummaryTable(spark, f"{folder}/newest", _newest)
+        self.newest = SummaryTable(Table(spark, f"{folder}/newest"), _newest)
 
     def plan(self, streams: Streams) -> DataStreamWriter:
         quotes = stack(streams).select("feed", cusip_key(), *_ORDER)

@@ -9,13 +9,14 @@ from bondrecon.operators.stacking import per_feed
 from bondrecon.plans.book.active import Book
 from bondrecon.sources.folder import read_table, read_tables
 from bondrecon.storage.scratch import scratch_folder
-from bondrecon.streaming.alerts import PriceAlerts, PrincipalAlerts
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
 from bondrecon.streaming.crosscheck import BrokerCrosscheck, busiest_cusips
 from bondrecon.streaming.digest import LiveDigest
 from bondrecon.streaming.ingest import QuoteIngest
 from bondrecon.streaming.job import StreamJob
+from bondrecon.streaming.price_alerts import PriceAlerts
+from bondrecon.streaming.principal_alerts import PrincipalAlerts
 from bondrecon.streaming.replay import replay
 from bondrecon.streaming.worklist import MissingCusipWorklist
 

@@ -84,9 +84,10 @@ def test_an_unwritten_table_is_an_error_unless_its_columns_are_given(spark, tmp_
 
 
 def test_small_batches_reach_a_summary_without_rewriting_it(spark, tmp_path):
-    summary = SummaryTable(
-        spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
-    )
+    def total(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    summary = SummaryTable(Table(spark, str(tmp_path)), total, max_waiting=1)
 
     def merge(keys, load):
         summary.merge(spark.range(keys).withColumn("n", F.lit(1)), load)
@@ -98,8 +99,8 @@ def test_small_batches_reach_a_summary_without_rewriting_it(spark, tmp_path):
     assert counts == {1: 98, 2: 2}
     assert files > first_files
 
-    counts, files = merge(50, load=2)
-    assert counts == {1: 50, 2: 48, 3: 2}
+    counts, files = merge(3, load=2)
+    assert counts == {1: 97, 2: 1, 3: 2}
     assert files.isdisjoint(first_files)
 
 

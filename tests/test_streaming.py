@@ -1,5 +1,6 @@
 """The streaming jobs under crashes, awkward batch boundaries and disorder."""
 
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -10,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 from bondrecon.plans.book.active import Book
 from bondrecon.sources.folder import read_table
 from bondrecon.specs import spec_sql
-from bondrecon.streaming.alerts import PriceAlerts, PrincipalAlerts
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
 from bondrecon.streaming.crosscheck import BrokerCrosscheck
 from bondrecon.streaming.digest import LiveDigest
 from bondrecon.streaming.ingest import QuoteIngest
 from bondrecon.streaming.job import LateRowsError, read_arrivals
+from bondrecon.streaming.price_alerts import PriceAlerts
+from bondrecon.streaming.principal_alerts import PrincipalAlerts
 from bondrecon.streaming.worklist import MissingCusipWorklist
 from tests.awkward_data import HOT_CUSIP
 from tests.support import RUN_DATE, arrow_table, assert_same, column_of, duck, rows_of, stop
@@ -131,10 +133,21 @@ def test_quotes_of_one_instant_are_one_observation_across_batches(spark, landing
     assert list(rows_of(job.read(), "prev_mid_price", "curr_mid_price").elements()) == [(101, 50)]
 
 
+@pytest.mark.parametrize("name", ["stream_price_alerts", "stream_price_bars"])
+def test_small_batches_after_a_large_one_give_the_same_result(
+    spark, sample_dir, landing, output, name
+):
+    job = create(name, spark, output, sample_dir)
+    quotes = pq.read_table(f"{sample_dir}/quotes_swissre.parquet").sort_by("received_at")
+    for start, end in pairwise([0, -40, -25, -10, None]):
+        landing.deliver(job, {"quotes_swissre": quotes[start:end]})
+    assert_same(job.read(), duck(sample_dir, spec_sql(name)))
+
+
 def test_price_alerts_survive_a_stop_between_their_two_writes(spark, landing, output):
     landing.deliver_quotes(PriceAlerts(spark, output), swissre=[("06-28 09:00", 100)])
     interrupted = PriceAlerts(spark, output)
-    interrupted.last_prices.replace = stop
+    interrupted.last_prices.merge = stop
     with pytest.raises(StreamingQueryException):
         landing.deliver_quotes(interrupted, swissre=[("06-28 10:00", 90), ("06-28 11:00", 80)])
 
