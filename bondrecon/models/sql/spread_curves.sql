@@ -5,8 +5,7 @@ WITH fits AS (
            regr_intercept(annual_spread_pct, expected_loss_pct) AS intercept,
            regr_slope(annual_spread_pct, expected_loss_pct) AS slope,
            regr_r2(annual_spread_pct, expected_loss_pct) AS r_squared
-    FROM ${unambiguous_bonds}
-    WHERE annual_spread_pct > 0 AND expected_loss_pct > 0
+    FROM ${rated_bonds}
     GROUP BY peril
 )
 SELECT peril, bonds, if(has_line, intercept, NULL) AS intercept, if(has_line, slope, NULL) AS slope,

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the ready-made queries return.
 
-Each ``sql`` folder holds one DuckDB statement per query of its package, written for clarity
-instead of scale; the tests hold the Spark results against them. ``${name}`` in a statement stands
-for the statement in ``name.sql``.
+Each ``sql`` folder holds DuckDB statements, written for clarity instead of scale, against which
+the tests hold the Spark results. One that has a query's name states that query's whole result.
+``${name}`` in a statement stands for the statement in ``name.sql``.
 """
 
 import re
@@ -24,9 +24,5 @@ def has_spec(name: str) -> bool:
 
 def spec_sql(name: str) -> str:
     """The statement called ``name``, with everything that it includes written out."""
-    return expand(_files()[name].read_text(encoding="utf-8"))
-
-
-def expand(sql: str) -> str:
-    """Replace each ``${name}`` in ``sql`` with that statement as a subquery."""
+    sql = _files()[name].read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda include: f"(\n{spec_sql(include[1])})", sql)

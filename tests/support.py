@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.sources.schemas import COLUMN_TYPES, MONEY, RATE
-from bondrecon.specs import expand
+from bondrecon.specs import spec_sql
 
 RUN_DATE = date(2024, 6, 28)
 
@@ -83,16 +83,21 @@ def files_under(folder: Path | str) -> dict[Path, int]:
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
-    """The result of ``sql``, which may include the library's statements, on a folder of tables."""
+    """DuckDB's result of ``sql`` on a folder of tables."""
     with duckdb.connect() as connection:
         for table in COLUMN_TYPES:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.sql(expand(sql)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
-def duck_rows(data_dir: str, sql: str) -> list[tuple]:
-    """The result of ``duck`` as tuples."""
-    return list(zip(*(column.to_pylist() for column in duck(data_dir, sql).columns), strict=True))
+def expected_table(data_dir: str, name: str) -> pa.Table:
+    """The result of the library's SQL statement called ``name``."""
+    return duck(data_dir, spec_sql(name))
+
+
+def expected_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows of ``expected_table`` as tuples."""
+    return [tuple(row.values()) for row in expected_table(data_dir, name).to_pylist()]
 
 
 def assert_same(actual: DataFrame, expected: pa.Table) -> None:

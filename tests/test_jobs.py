@@ -18,14 +18,13 @@ from bondrecon.jobs.weekly_change import backfill_weekly_changes, run_weekly_cha
 from bondrecon.plans.weekly.queries import price_change_series
 from bondrecon.sources.folder import read_table
 from bondrecon.sources.schemas import BROKER_FEEDS, COLUMN_TYPES, SchemaError
-from bondrecon.specs import spec_sql
 from bondrecon.storage.archive import ReportArchive
 from tests.support import (
     RUN_DATE,
     Stopped,
     assert_same,
     column_of,
-    duck,
+    expected_table,
     files_under,
     make,
     rows_of,
@@ -53,7 +52,7 @@ def test_a_stopped_run_is_finished_without_touching_complete_bundles(spark, awkw
 
     run_reports(spark, awkward_dir, output, RUN_DATE)
     assert files_under(tmp_path / "book_audit_job") == audit_files
-    expected = duck(awkward_dir, spec_sql("report_run_restart"))
+    expected = expected_table(awkward_dir, "report_run_restart")
     assert_same(report_inventory(spark, output, RUN_DATE), expected)
 
 
@@ -110,7 +109,7 @@ def test_loading_sheets_again_adds_only_what_is_missing(spark, awkward_dir, tmp_
     intake = SheetIntake(spark, str(tmp_path))
     intake.load(lines)
     intake.load(lines)
-    assert_same(intake.outcomes(), duck(awkward_dir, spec_sql("price_sheet_load")))
+    assert_same(intake.outcomes(), expected_table(awkward_dir, "price_sheet_load"))
     assert intake.quarantine.read().select(*lines.columns).subtract(lines).isEmpty()
 
 
@@ -123,7 +122,7 @@ def test_merging_sheets_is_repeatable_and_leaves_other_dates_alone(spark, awkwar
     lines = read_table(spark, awkward_dir, "sheet_lines")
     for delivery in (lines.where("file_name < 'sheet_2'"), lines, lines):
         history.merge(delivery)
-    assert_same(history.table.read(), duck(awkward_dir, spec_sql("price_sheet_upsert")))
+    assert_same(history.table.read(), expected_table(awkward_dir, "price_sheet_upsert"))
     assert history.table.read(unnamed).inputFiles() == files != []
 
 
@@ -154,4 +153,4 @@ def test_edits_can_be_merged_out_of_order_and_again(spark, awkward_dir, tmp_path
     edits = read_table(spark, awkward_dir, "instrument_edits")
     for part in ("edit_id >= 20000", "edit_id < 20000", "edit_id < 50000"):
         store.merge(edits.where(part))
-    assert_same(store.table.read(), duck(awkward_dir, spec_sql("instrument_edit_merge")))
+    assert_same(store.table.read(), expected_table(awkward_dir, "instrument_edit_merge"))

@@ -3,9 +3,11 @@
 import math
 from datetime import date, timedelta
 from random import Random
+from statistics import fmean
 
 import numpy as np
 import pytest
+from pyarrow.compute import field
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -16,9 +18,8 @@ from bondrecon.models.spreads import fair_spreads, rated_bonds
 from bondrecon.models.writedown_risk import writedown_risk
 from bondrecon.plans.book.active import Book
 from bondrecon.sources.folder import read_table
-from tests.support import assert_same, column_of, duck, duck_rows, make
+from tests.support import assert_same, column_of, expected_table, make
 
-RATED = "${unambiguous_bonds} WHERE annual_spread_pct > 0 AND expected_loss_pct > 0"
 NEW_YEAR = date(2024, 1, 1)
 CUTOFF = date(2023, 12, 22)
 
@@ -31,8 +32,9 @@ def area_under_curve(scored):
 
 def test_fair_spreads_cover_this_years_bonds(spark, data_dir):
     predicted = queries.fair_spread_model(spark, data_dir)
-    recent = f"SELECT instrument_id, annual_spread_pct FROM {RATED} AND year(inception_date) > 2023"
-    assert_same(predicted.drop("predicted_spread"), duck(data_dir, recent))
+    recent = expected_table(data_dir, "rated_bonds").filter(field("inception_date") >= NEW_YEAR)
+    shown = ["instrument_id", "annual_spread_pct"]
+    assert_same(predicted.drop("predicted_spread"), recent.select(shown))
     assert all(map(math.isfinite, column_of(predicted, "predicted_spread")))
 
 
@@ -44,8 +46,8 @@ def test_fair_spreads_beat_the_mean_without_seeing_this_years_spreads(spark, sam
         bonds.withColumn("annual_spread_pct", hidden), NEW_YEAR, str(tmp_path / "model")
     ).collect()
 
-    older = f"SELECT avg(annual_spread_pct) FROM {RATED} AND year(inception_date) < 2024"
-    [(mean,)] = duck_rows(sample_dir, older)
+    older = expected_table(sample_dir, "rated_bonds").filter(field("inception_date") < NEW_YEAR)
+    mean = fmean(older["annual_spread_pct"].to_pylist())
     error = sum(abs(booked[key] - spread) for key, _, spread in predicted)
     assert error < 0.4 * sum(abs(booked[key] - mean) for key, _, _ in predicted)
 
@@ -59,16 +61,7 @@ def test_fair_spreads_beat_the_mean_without_seeing_this_years_spreads(spark, sam
 
 def test_writedown_examples_and_outcomes(spark, data_dir):
     scored = queries.writedown_risk_model(spark, data_dir)
-    outcomes = """
-        WITH notionals AS (
-            SELECT cusip_key, indication_date - DATE '2023-12-22' AS day,
-                   max(notional_outstanding) AS notional
-            FROM ${keyed_quotes} WHERE notional_outstanding IS NOT NULL GROUP BY ALL
-        )
-        SELECT cusip_key, arg_max(notional, day) < arg_min(notional, day) AS written_down
-        FROM notionals WHERE day BETWEEN 0 AND 182 GROUP BY ALL HAVING min(day) = 0
-    """
-    assert_same(scored.drop("risk_score"), duck(data_dir, outcomes))
+    assert_same(scored.drop("risk_score"), expected_table(data_dir, "writedown_outcomes"))
     assert all(0 <= score <= 1 for score in column_of(scored, "risk_score"))
 
 
@@ -97,16 +90,14 @@ def test_writedown_risk_is_constant_if_nothing_was_ever_written_down(spark, tmp_
 
 @pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
 def test_peer_groups_are_tight_and_their_distances_true(spark, data_dir):
-    bonds = duck_rows(
-        data_dir,
-        "SELECT instrument_id, principal_amount, annual_spread_pct, expected_loss_pct "
-        f"FROM {RATED} AND principal_amount > 0 ORDER BY 1",
-    )
-    logs = np.log(np.array(bonds, dtype=float)[:, 1:])
+    bonds = expected_table(data_dir, "rated_bonds").to_pandas().dropna(subset="principal_amount")
+    bonds = bonds[bonds.principal_amount > 0]
+    measures = bonds[["principal_amount", "annual_spread_pct", "expected_loss_pct"]]
+    logs = np.log(measures.to_numpy(float))
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
 
     result = queries.bond_peer_groups(spark, data_dir).orderBy("instrument_id").toPandas()
-    assert result.instrument_id.tolist() == [bond[0] for bond in bonds]
+    assert result.instrument_id.tolist() == bonds.instrument_id.tolist()
     assert set(result.peer_group) == set(range(8))
     means = np.array([points[result.peer_group == group].mean(axis=0) for group in range(8)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)

@@ -3,12 +3,12 @@
 import pytest
 
 from bondrecon.catalog import all_queries
-from bondrecon.specs import has_spec, spec_sql
-from tests.support import assert_same, duck
+from bondrecon.specs import has_spec
+from tests.support import assert_same, expected_table
 
 QUERIES = {name: query for name, query in all_queries().items() if has_spec(name)}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), duck(data_dir, spec_sql(name)))
+    assert_same(QUERIES[name](spark, data_dir), expected_table(data_dir, name))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from statistics import median
 
+import pyarrow.parquet as pq
 import pytest
 
 from bondrecon.plans.book.queries import audit_sample, wrapped_bond_labels
@@ -14,34 +15,26 @@ from bondrecon.plans.feeds.queries import approx_quoted_bonds, quote_recency_ran
 from bondrecon.plans.prices.queries import approx_price_quantiles
 from bondrecon.plans.reconciliation.queries import implied_spreads
 from bondrecon.plans.weekly.queries import price_change_series
-from tests.support import assert_same, duck, duck_rows, rows_of
+from tests.support import assert_same, expected_rows, expected_table, rows_of
 
 
-def label(name, status):
-    parts = [part for part in (name, status) if part is not None]
-    return "<br>".join(textwrap.wrap("     ".join(parts), 15))
+def wrapped(rows):
+    return Counter((key, "<br>".join(textwrap.wrap(text, 15)), *rest) for key, text, *rest in rows)
 
 
 def test_every_instrument_gets_its_wrapped_label(spark, data_dir):
-    bonds = duck_rows(data_dir, "SELECT instrument_id, instrument_name, status FROM instruments")
-    expected = Counter((key, label(name, status)) for key, name, status in bonds)
+    expected = wrapped(expected_rows(data_dir, "unwrapped_bond_labels"))
     assert rows_of(wrapped_bond_labels(spark, data_dir)) == expected
 
 
 def test_chart_series_covers_every_change(spark, data_dir):
-    changes = duck_rows(
-        data_dir,
-        "SELECT cusip_key, bond_name, status, curr_mid_price - prev_mid_price "
-        "FROM ${weekly_changes}",
-    )
-    expected = Counter((key, label(name, status), move) for key, name, status, move in changes)
+    expected = wrapped(expected_rows(data_dir, "unwrapped_price_changes"))
     assert rows_of(price_change_series(spark, data_dir)) == expected
 
 
 def test_recency_ranks_number_all_rows_from_newest(spark, data_dir):
     ranked = quote_recency_ranks(spark, data_dir)
-    all_rows = "SELECT cusip_key, * EXCLUDE (cusip_key) FROM ${sheet_rows}"
-    assert_same(ranked.drop("rank_id"), duck(data_dir, all_rows))
+    assert_same(ranked.drop("rank_id"), expected_table(data_dir, "sheet_rows"))
 
     histories = defaultdict(list)
     for key, rank, day in ranked.select("cusip_key", "rank_id", "indication_date").collect():
@@ -52,27 +45,18 @@ def test_recency_ranks_number_all_rows_from_newest(spark, data_dir):
         assert list(days) == sorted(days, reverse=True)
 
 
-def test_quote_log_numbers_all_recent_rows_from_newest(spark, data_dir):
+def test_quote_log_is_written_whole_and_numbered_from_newest(spark, data_dir):
     log = recent_quote_log(spark, data_dir)
-    recent = """
-        SELECT indication_date, (DATE '2024-06-28' - indication_date)::INT AS age_days,
-               received_at, cusip, bond_name, mid_price
-        FROM quotes_swissre WHERE age_days < 100
-    """
-    assert_same(log.drop("line_no"), duck(data_dir, recent))
-
-    lines = sorted(log.select("line_no", "indication_date", "received_at").collect())
-    assert [line.line_no for line in lines] == list(range(1, len(lines) + 1))
-    times = [line[1:] for line in lines]
+    assert_same(log.drop("line_no"), expected_table(data_dir, "recent_sheet_rows"))
+
+    lines = [line for path in sorted(log.inputFiles()) for line in pq.read_table(path).to_pylist()]
+    assert [line["line_no"] for line in lines] == list(range(1, log.count() + 1))
+    times = [(line["indication_date"], line["received_at"]) for line in lines]
     assert times == sorted(times, reverse=True)
 
 
 def test_audit_sample_draws_a_fiftieth_of_each_peril_evenly(spark, data_dir):
-    strata = duck_rows(
-        data_dir,
-        """SELECT peril, list(instrument_id) FROM instruments
-           WHERE NOT instrument_deleted AND upper(rtrim(security_type)) = 'CAT BOND' GROUP BY 1""",
-    )
+    strata = expected_rows(data_dir, "audit_strata")
     sample = audit_sample(spark, data_dir).collect()
     assert {row.peril for row in sample} == {peril for peril, _ in strata}
     for peril, population in strata:
@@ -86,12 +70,7 @@ def test_audit_sample_draws_a_fiftieth_of_each_peril_evenly(spark, data_dir):
 
 
 def test_bond_estimates_are_within_five_percent(spark, data_dir):
-    exact = duck_rows(
-        data_dir,
-        """SELECT coalesce(feed, 'all'), month, count(*), count(DISTINCT cusip_key)
-           FROM (SELECT *, date_trunc('month', indication_date)::DATE AS month FROM ${keyed_quotes})
-           GROUP BY CUBE (feed, month) HAVING count(*) > 0""",
-    )
+    exact = expected_rows(data_dir, "exact_quoted_bonds")
     rows = approx_quoted_bonds(spark, data_dir).collect()
     estimates = {(row.feed, row.month_start): row for row in rows}
     assert len(rows) == len(exact)
@@ -101,13 +80,7 @@ def test_bond_estimates_are_within_five_percent(spark, data_dir):
 
 
 def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark, data_dir):
-    sheets = dict(
-        duck_rows(
-            data_dir,
-            """SELECT indication_date, list(mid_price ORDER BY mid_price) FROM quotes_swissre
-               WHERE indication_date IS NOT NULL AND mid_price IS NOT NULL GROUP BY 1""",
-        )
-    )
+    sheets = dict(expected_rows(data_dir, "sorted_sheet_prices"))
     rows = approx_price_quantiles(spark, data_dir).collect()
     assert sorted(row.indication_date for row in rows) == sorted(sheets)
     for day, count, *estimates in rows:
@@ -122,13 +95,8 @@ def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark, data_dir):
 
 def test_implied_spreads_reprice_every_bond(spark, data_dir):
     solved = implied_spreads(spark, data_dir)
-    inputs = """
-        SELECT instrument_id, annual_spread_pct, close_price AS mid_price,
-               (expiration_date - indication_date) / 365 AS years_left
-        FROM ${unambiguous_bonds} JOIN ${latest_closes} USING (cusip_key)
-        WHERE annual_spread_pct > 0 AND years_left > 0
-    """
-    assert_same(solved.drop("implied_spread_pct"), duck(data_dir, inputs))
+    inputs = expected_table(data_dir, "implied_spread_inputs")
+    assert_same(solved.drop("implied_spread_pct"), inputs)
     for _, spread, price, years, implied in solved.collect():
         rate = implied / 100
         value = float(spread) * -math.expm1(-rate * years) / rate + 100 * math.exp(-rate * years)

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 
 from bondrecon.plans.book.active import Book
 from bondrecon.sources.folder import read_table
-from bondrecon.specs import spec_sql
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
 from bondrecon.streaming.crosscheck import BrokerCrosscheck
@@ -21,7 +20,15 @@ from bondrecon.streaming.price_alerts import PriceAlerts
 from bondrecon.streaming.principal_alerts import PrincipalAlerts
 from bondrecon.streaming.worklist import MissingCusipWorklist
 from tests.awkward_data import HOT_CUSIP
-from tests.support import RUN_DATE, arrow_table, assert_same, column_of, duck, rows_of, stop
+from tests.support import (
+    RUN_DATE,
+    arrow_table,
+    assert_same,
+    column_of,
+    expected_table,
+    rows_of,
+    stop,
+)
 
 
 class Landing:
@@ -121,7 +128,7 @@ def test_results_survive_a_repeated_batch_and_cuts_anywhere(
         landing.deliver(create(name, spark, output, awkward_dir), delivery)
         if part == 1:
             forget_last_batch(job)
-    assert_same(job.read(), duck(awkward_dir, spec_sql(name)))
+    assert_same(job.read(), expected_table(awkward_dir, name))
 
 
 def test_quotes_of_one_instant_are_one_observation_across_batches(spark, landing, output):
@@ -141,7 +148,7 @@ def test_small_batches_after_a_large_one_give_the_same_result(
     quotes = pq.read_table(f"{sample_dir}/quotes_swissre.parquet").sort_by("received_at")
     for start, end in pairwise([0, -40, -25, -10, None]):
         landing.deliver(job, {"quotes_swissre": quotes[start:end]})
-    assert_same(job.read(), duck(sample_dir, spec_sql(name)))
+    assert_same(job.read(), expected_table(sample_dir, name))
 
 
 def test_price_alerts_survive_a_stop_between_their_two_writes(spark, landing, output):
