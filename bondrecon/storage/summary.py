@@ -39,5 +39,7 @@ class SummaryTable:
 
     def read(self) -> DataFrame:
         """The summary of everything merged so far."""
-        stored = self.table.read()
-        return self.combine(stored) if self.table.depth() > 1 else stored
+        load, stored = self.table.last_load(), self.table.read()
+        # The depth describes the rows just read only if no writer has committed in between.
+        is_combined = self.table.depth() <= 1 and self.table.last_load() == load
+        return stored if is_combined else self.combine(stored)

@@ -83,7 +83,10 @@ class Table:
     def replace(
         self, df: DataFrame, dates: Collection[date] | None = None, load: int | None = None
     ) -> None:
-        """Put ``df`` in place of all rows, or of the rows of ``dates``. It may read this table."""
+        """Put ``df``, which may read this table, in place of all rows or of those of ``dates``.
+
+        Any rows that it has for other dates are added.
+        """
         self._write(df, lambda name: dates is not None and _date_of(name) not in dates, load)
 
     def superseded(self) -> list[str]:
