@@ -33,7 +33,7 @@ def exposure_rollup(book: Book) -> DataFrame:
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
             F.count("*").alias("bonds"),
             _total(principal).alias("principal"),
-            (F.sum(principal * spread).cast("double") / weight).alias("weighted_spread"),
+            (F.sum(principal.cast("double") * spread) / weight).alias("weighted_spread"),
         )
     )
     return totals.select("grain", "peril", "trigger_type", "bonds", "principal", "weighted_spread")

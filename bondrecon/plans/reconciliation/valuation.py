@@ -110,13 +110,13 @@ def catastrophe_losses(book: Book, feed: DataFrame, fall: Decimal = Decimal("0.1
         .where(F.col("later") < F.col("earlier") * F.lit(1 - fall))
     )
     principal = F.col("principal_amount")
-    points_lost = F.sum(principal * (F.col("earlier") - F.col("later")))
+    points_lost = F.sum(principal.cast("double") * (F.col("earlier") - F.col("later")))
     return (
         join_by_cusip(book.bonds().where(principal > 0), falls, "inner")
         .groupBy("indication_date", fold("peril").alias("peril"))
         .agg(
             F.count("*").alias("bonds"),
             F.sum(principal).cast(MONEY_TOTAL).alias("principal"),
-            (points_lost.cast("double") / PAR).alias("value_lost"),
+            (points_lost / PAR).alias("value_lost"),
         )
     )

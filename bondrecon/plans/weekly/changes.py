@@ -8,7 +8,7 @@ and price both moved counts once, and a missing coupon or price is never a chang
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondrecon.defaults import PRICE_TOLERANCE
@@ -38,6 +38,21 @@ ROW_ORDER = ("received_at", *SHEET_VALUES)
 WEEK_DAYS = 7
 
 
+def both_sheets(feed: DataFrame, as_of: date, days: int = WEEK_DAYS) -> DataFrame:
+    """The sheets that applied ``days`` before and on ``as_of``, as ``side`` prev and curr."""
+    sheets = {
+        "prev": latest_snapshot(feed, as_of - timedelta(days=days)),
+        "curr": latest_snapshot(feed, as_of),
+    }
+    return stack(sheets, "side")
+
+
+def both_sides(*order: str) -> list[Column]:
+    """Aggregates ``prev`` and ``curr``: each side's greatest row, or null if it has none."""
+    row = F.struct(*order)
+    return [F.max(F.when(F.col("side") == side, row)).alias(side) for side in ("prev", "curr")]
+
+
 def weekly_changes(
     feed: DataFrame, as_of: date, days: int = WEEK_DAYS, tolerance: Decimal = PRICE_TOLERANCE
 ) -> DataFrame:
@@ -45,11 +60,7 @@ def weekly_changes(
 
     A week without a new sheet has no changes. Without an earlier sheet every bond is new.
     """
-    sheets = {
-        "prev": latest_snapshot(feed, as_of - timedelta(days=days)),
-        "curr": latest_snapshot(feed, as_of),
-    }
-    return _classify(stack(sheets, "side"), [], tolerance)
+    return _classify(both_sheets(feed, as_of, days), [], tolerance)
 
 
 def weekly_change_history(
@@ -86,8 +97,7 @@ def price_change_series(changes: DataFrame, *keep: str) -> DataFrame:
 
 def _classify(quotes: DataFrame, within: list[str], tolerance: Decimal) -> DataFrame:
     """Compare each bond's ``prev`` and ``curr`` side, lining both up in a single aggregation."""
-    row = F.struct(*(name for name in ROW_ORDER if name in quotes.columns))
-    sides = (F.max(F.when(F.col("side") == side, row)).alias(side) for side in ("prev", "curr"))
+    sides = both_sides(*(name for name in ROW_ORDER if name in quotes.columns))
     status = (
         F.when(F.isnull("prev"), NEW)
         .when(F.isnull("curr"), EXPIRED)

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.defaults import REPORT_DATE
-from bondrecon.plans.weekly import changes
+from bondrecon.plans.book.active import Book
+from bondrecon.plans.weekly import attribution, changes
 from bondrecon.sources.folder import read_table
 
 
@@ -24,3 +25,11 @@ def weekly_status_summary(
 def price_change_series(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """A wrapped label and the price change of every changed bond, for the weekly chart."""
     return changes.price_change_series(weekly_changes(spark, data_dir, as_of), "cusip_key")
+
+
+def weekly_value_attribution(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The week's change in market value by peril, split into prices, write-downs and turnover."""
+    sheets = read_table(spark, data_dir, "quotes_swissre")
+    return attribution.value_attribution(Book.read(spark, data_dir), sheets, as_of)

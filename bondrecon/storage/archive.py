@@ -81,9 +81,9 @@ class ReportArchive:
 
     def superseded(self, run_date: date) -> list[str]:
         """Replaced and abandoned bundles of ``run_date``, for a retention policy to clear away."""
+        finished = self._revisions(run_date).finished()
         current = self._manifest(run_date)["revision"]
-        others = (name for name in self._revisions(run_date).names() if name != current)
-        return [f"{self._day(run_date)}/{name}" for name in others]
+        return [f"{self._day(run_date)}/{name}" for name in finished if name != current]
 
     def _day(self, run_date: date) -> str:
         return f"{self.root}/{_DATED}{run_date.isoformat()}"

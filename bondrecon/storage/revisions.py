@@ -30,9 +30,10 @@ class Revisions:
         """The manifest of the last completed write; empty if there has been none."""
         return self._last()[1]
 
-    def names(self) -> list[str]:
-        """All revision folders, whether current, replaced or abandoned."""
-        return [name for name in self._folder.names() if name.startswith(_REVISION)]
+    def finished(self) -> list[str]:
+        """The current, replaced and abandoned revision folders; none that may still be written."""
+        open_from = f"{_REVISION}{self._last()[0] + 1:09d}"
+        return [name for name in self._folder.names() if _REVISION < name < open_from]
 
     @contextmanager
     def write(self) -> Iterator[tuple[str, Manifest]]:

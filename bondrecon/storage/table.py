@@ -91,8 +91,9 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Revision folders that hold no current row, for a retention policy to clear away."""
+        finished = self._revisions.finished()
         used = {name.split("/")[0] for name in self._folders()}
-        return [f"{self.path}/{name}" for name in self._revisions.names() if name not in used]
+        return [f"{self.path}/{name}" for name in finished if name not in used]
 
     def _folders(self) -> list[str]:
         return self._revisions.current().get("folders", [])

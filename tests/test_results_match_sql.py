@@ -1,5 +1,7 @@
 """Every query that can be stated in SQL returns exactly what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from bondrecon.catalog import all_queries
@@ -7,8 +9,21 @@ from bondrecon.specs import has_spec
 from tests.support import assert_same, expected_table
 
 QUERIES = {name: query for name, query in all_queries().items() if has_spec(name)}
+DATA = ("sample", "awkward", "empty")
+
+
+@pytest.fixture(scope="module", params=QUERIES)
+def comparisons(request, spark):
+    """One query's comparisons by kind of data. They run together; one alone leaves cores idle."""
+
+    def compare(folder):
+        result = QUERIES[request.param](spark.newSession(), folder)
+        assert_same(result, expected_table(folder, request.param))
+
+    with ThreadPoolExecutor() as pool:
+        return {kind: pool.submit(compare, request.getfixturevalue(f"{kind}_dir")) for kind in DATA}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), expected_table(data_dir, name))
+@pytest.mark.parametrize("kind", DATA)
+def test_query_matches_its_sql(comparisons, kind):
+    comparisons[kind].result()

@@ -133,7 +133,12 @@ def test_a_half_written_bundle_never_shows(spark, tmp_path):
 
     assert archive.run_dates() == [MONDAY]
     assert archive.read(MONDAY)["first"].count() == 1
-    assert len(archive.superseded(MONDAY)) == 1
+
+    # An unfinished bundle may still have a writer, so only a later one makes it disposable.
+    assert archive.superseded(MONDAY) == []
+    current = archive.publish(MONDAY, {"first": spark.range(2)})
+    assert len(archive.superseded(MONDAY)) == 2
+    assert current not in archive.superseded(MONDAY)
 
 
 @given(texts=st.lists(st.none() | st.text(' ,"\\\n\r\t#é保a\ufeff\0', max_size=6), min_size=150))
