@@ -1,8 +1,8 @@
 """Preparing text corpora for language-model training: extract, score, deduplicate and mix."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task code travels with each job, so executors need this package's dependencies but not itself.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import bondrecon
+
+# Task code travels with each job, so executors need the library's dependencies but not the library.
+cloudpickle.register_pickle_by_value(bondrecon)

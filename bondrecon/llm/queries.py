@@ -3,14 +3,75 @@
 Where an operator rewrites texts, the query reports a digest of each instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondrecon.llm.decontamination import find_contamination
+from bondrecon.llm.html_extraction.templates import extract_main_text
+from bondrecon.llm.language_model.ngrams import train_ngram_model
+from bondrecon.llm.language_model.unigrams import score_unigrams
+from bondrecon.llm.mixing import cycled_weights, mix_sources
+from bondrecon.llm.quality_classifier.classifier import train_quality_classifier
+from bondrecon.llm.quality_rules import LikelihoodRatio, judge_quality
+from bondrecon.llm.simhash.groups import simhash_groups
 from bondrecon.llm.substring_dedup import remove_repeated_windows
 from bondrecon.llm.suffix_dedup.removal import remove_repeated_bytes
 from bondrecon.llm.support.words import words_of
 from bondrecon.llm.tables import read_corpus_table
 
+# The ids of up to so many trusted documents are broadcast; more are joined by a shuffle.
+_MAX_BROADCAST_IDS = 2_000_000
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under models that learn from nine documents in ten."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _fold(10) == 0)
+    training = docs.where("NOT held_out")
+    scored = score_unigrams(train_ngram_model(training).score(docs), training)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the rules and resembles those labelled as of good quality."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    good = F.broadcast(good) if good.count() <= _MAX_BROADCAST_IDS else good
+    ratio = LikelihoodRatio.fit(trusted=docs.join(good, "doc_id", "semi"), raw=docs)
+    return judge_quality(docs, ratio).select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "log_ratio"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a classifier that sees two labels in three."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _fold(3) == 1
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = train_quality_classifier(docs, labels).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix with source weights 5, 2, 1, 5, ... takes from each document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mix_sources(docs, cycled_weights(docs)).allocation()
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is taken from the benchmark, and from which items."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occurred before."""
@@ -29,3 +90,21 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_windows(read_corpus_table(spark, data_dir, "documents"))
     digest = F.sha2(F.array_join(words_of(F.col("kept_text")), " "), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document of its group."""
+    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    length = F.length("text").cast("long")
+    return extracted.select("page_id", "url", "text", length.alias("n_chars"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -18,6 +18,8 @@ from bondrecon.storage.scratch import materialize
 
 Columns = Mapping[str, object]
 
+TEXT_KEY = "row_id long, row_digest long"
+
 # Tasks work through this much text at a time, plus the rest of the text that is under way.
 BATCH_BYTES = 2 << 20
 
@@ -55,6 +57,19 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def text_key() -> dict[str, Column]:
+    """A key that is never null, for results that depend on a row's ``text`` alone.
+
+    The ``doc_id`` is part of it so that a mass of copies does not share one key.
+    """
+    return {"row_id": F.xxhash64("doc_id"), "row_digest": F.xxhash64("text")}
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The ``columns`` under their names, for ``select``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def attach(df: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
     """Left-join ``results``, which has one row per key, replacing columns of the same names.
 
@@ -107,6 +122,20 @@ def text_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, length)
 
 
+def rebatch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``size``, and a last one of the rest."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            rows = pa.concat_batches(held)
+            whole = len(rows) // size * size
+            yield from (rows.slice(start, size) for start in range(0, whole, size))
+            held = [rows.slice(whole)]
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
+
+
 def tasks_for(df: DataFrame, units: int, units_per_task: int) -> int:
     """The session's shuffle partitions, or fewer or more if the ``units`` of work call for it."""
     wanted = max(shuffle_partitions(df.sparkSession), units // units_per_task)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondrecon.llm.support.arrays import merge_spans, offsets_of, runs
-from bondrecon.llm.support.frames import Columns
+from bondrecon.llm.support.frames import Columns, named
 from bondrecon.llm.support.words import cut_bytes
 
 SPAN_LIST = "array<struct<start: int, end: int>>"
@@ -24,8 +24,7 @@ def document_key() -> dict[str, Column]:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``doc_id``, ``version`` and ``text`` of the rows that have both an id and a text."""
-    keys = (value.alias(name) for name, value in document_key().items())
-    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*keys, "text")
+    return docs.select(*named(document_key()), "text").dropna()
 
 
 def span_lists(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
