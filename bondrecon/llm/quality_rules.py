@@ -21,6 +21,7 @@ BUCKETS = 1 << 15
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
 
+_PRIOR_COUNT = 10
 _UNITS_PER_NAT = 1000
 
 
@@ -30,7 +31,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.25
+    min_log_ratio: float = -0.12
 
 
 @dataclass(frozen=True)
@@ -41,15 +42,16 @@ class LikelihoodRatio:
 
     @staticmethod
     def fit(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> "LikelihoodRatio":
-        """Count the n-grams of every ``text`` in both tables; only ``buckets`` sums are collected.
+        """Count all words, and all pairs, of both tables in so many ``buckets`` each.
 
-        The trusted side is smoothed towards the raw one, by one n-gram a bucket on average. Scant
-        evidence therefore gives ratios near 1, and no trusted text at all gives every score 0.
+        A bucket's trusted count is held against the count that the raw corpus predicts, after the
+        same prior count is added to both. Scant evidence therefore gives ratios near 1, and no
+        trusted text at all gives every score 0.
         """
         trusted_counts, raw_counts = _bucket_counts(trusted, buckets), _bucket_counts(raw, buckets)
-        trusted_total, raw_total = sum(trusted_counts) + buckets, sum(raw_counts) + buckets
+        scale = sum(trusted_counts) / max(sum(raw_counts), 1)
         ratios = (
-            (in_trusted * raw_total / (in_raw + 1) + buckets) / trusted_total
+            (in_trusted + _PRIOR_COUNT) / (in_raw * scale + _PRIOR_COUNT)
             for in_trusted, in_raw in zip(trusted_counts, raw_counts)
         )
         return LikelihoodRatio([round(_UNITS_PER_NAT * log(ratio)) for ratio in ratios])
@@ -59,7 +61,7 @@ class LikelihoodRatio:
         weights = constant_array(self.weights)
 
         def weigh(pair: Column) -> Column:
-            buckets = _buckets_of(pair["0"], pair["1"], len(self.weights))
+            buckets = _buckets_of(pair["0"], pair["1"], len(self.weights) // 2)
             return total(buckets, lambda bucket: F.get(weights, bucket))
 
         ngrams = 2.0 * F.greatest(F.size(words), F.lit(1))
@@ -111,8 +113,9 @@ def _word_pairs(words: Column) -> Column:
 
 
 def _buckets_of(word: Column, following: Column, buckets: int) -> Column:
-    hashes = F.xxhash64(word), F.xxhash64(word, F.lit(" "), following)
-    return F.array(*(F.pmod(value, F.lit(buckets)).cast("int") for value in hashes))
+    """The word's bucket and the pair's. Pairs have a range of their own, or they would drown words."""
+    of_word, of_pair = (F.pmod(F.hash(*ngram), buckets) for ngram in ([word], [word, following]))
+    return F.array(of_word, of_pair + buckets)
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
@@ -120,7 +123,7 @@ def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     pairs = words.select(F.inline(_word_pairs(F.col("words"))))
     ngrams = pairs.select(F.explode(_buckets_of(F.col("0"), F.col("1"), buckets)).alias("bucket"))
     counts = dict(ngrams.groupBy("bucket").count().collect())
-    return [counts.get(bucket, 0) for bucket in range(buckets)]
+    return [counts.get(bucket, 0) for bucket in range(2 * buckets)]
 
 
 def _repeated_words(words: Column) -> Column:
