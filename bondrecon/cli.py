@@ -25,11 +25,12 @@ from bondrecon.session import create_session
 from bondrecon.sources.schemas import ALL_FEEDS, BOOK_TABLES, COLUMN_TYPES
 from bondrecon.sources.source import Source, open_source
 from bondrecon.sources.sql_text import run_sql
+from bondrecon.storage.archive import ReportArchive
 from bondrecon.storage.formats import FORMATS, write_dataset
 from bondrecon.storage.table import Table
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
-from bondrecon.streaming.crosscheck import BrokerCrosscheck, busiest_cusips
+from bondrecon.streaming.crosscheck import BrokerCrosscheck
 from bondrecon.streaming.digest import LiveDigest
 from bondrecon.streaming.ingest import QuoteIngest
 from bondrecon.streaming.job import StreamJob, read_arrivals
@@ -53,9 +54,7 @@ STREAMS: dict[str, Callable[[SparkSession, str, Source], StreamJob]] = {
     "missing-cusip": lambda spark, folder, source: MissingCusipWorklist(
         spark, folder, source.read("instruments")
     ),
-    "crosscheck": lambda spark, folder, source: BrokerCrosscheck(
-        spark, folder, {feed: busiest_cusips(source.read(feed)) for feed in BrokerCrosscheck.inputs}
-    ),
+    "crosscheck": lambda spark, folder, _: BrokerCrosscheck(spark, folder),
 }
 
 
@@ -161,10 +160,11 @@ def _stream(spark: SparkSession, source: Source, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, source: Source, args: Namespace) -> None:
-    """Run a ready-made query on a folder of Parquet tables."""
+    """Run a ready-made query."""
     query = all_queries()[args.name]
-    is_dated = args.run_date and "as_of" in inspect.signature(query).parameters
-    _deliver(query(spark, args.input, **({"as_of": args.run_date} if is_dated else {})), args)
+    is_dated = "as_of" in inspect.signature(query).parameters
+    dating = {"as_of": resolve_run_date(args.run_date)} if is_dated else {}
+    _deliver(query(spark, source, **dating), args)
 
 
 def _sql(spark: SparkSession, source: Source, args: Namespace) -> None:
@@ -178,6 +178,14 @@ def _read_table(spark: SparkSession, source: Source, args: Namespace) -> None:
     _deliver(Table(spark, args.input).read(), args)
 
 
+def _superseded(spark: SparkSession, source: Source, args: Namespace) -> None:
+    """List the replaced revisions of a table or a report archive, which are safe to delete."""
+    archive = ReportArchive(spark, args.input)
+    bundles = (folder for day in archive.run_dates() for folder in archive.superseded(day))
+    for folder in (*Table(spark, args.input).superseded(), *bundles):
+        print(folder)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         write_dataset(result, args.output, args.format)
@@ -191,7 +199,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the ready-made queries.")
     shared = {
-        "--run-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; jobs default to today"},
+        "--run-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; today by default"},
         "--format": {"choices": FORMATS, "default": "parquet", "help": "format of the output"},
         "--tables": {"nargs": "+", "choices": COLUMN_TYPES, "default": (*BOOK_TABLES, *ALL_FEEDS)},
     }
@@ -219,6 +227,7 @@ def _parser() -> ArgumentParser:
     add("merge-edits", _merge_edits)
     add("compact", _compact)
     add("read-table", _read_table, "--format", writes=False)
+    add("superseded", _superseded, writes=False)
 
     merge_quotes = add("merge-quotes", _merge_quotes)
     merge_quotes.add_argument("--load", type=int, required=True, help="its number, from 1")

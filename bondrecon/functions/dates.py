@@ -32,10 +32,7 @@ def hour_start(column: str) -> Column:
     return day + F.make_dt_interval(hours=F.hour(column))
 
 
-def event_clock(column: str) -> Column:
-    """A zoneless timestamp as an instant for watermarks, read as UTC whatever the session's zone.
-
-    A watermark starts at 1970, so placeholder times up to then are moved to just after it.
-    """
-    elapsed = F.col(column) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_seconds(F.greatest(elapsed.cast("decimal(20,6)"), F.lit(1)))
+def minute_number(column: str) -> Column:
+    """The minutes from 1970 to a zoneless timestamp, whatever the session's zone."""
+    hours = F.unix_date(F.col(column).cast("date")).cast("long") * 24 + F.hour(column)
+    return hours * 60 + F.minute(column)

@@ -1,13 +1,15 @@
 """The book audit: active bonds, missing identifiers, and principal and spread mismatches."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.functions.dates import resolve_run_date
 from bondrecon.plans.book.active import Book, active_bonds, missing_cusip
 from bondrecon.plans.book.rules import DEFAULT_RULES, BookRules
-from bondrecon.plans.reconciliation.mismatches import PRINCIPAL, SPREAD, mismatches
+from bondrecon.plans.reconciliation.mismatches import PRINCIPAL, SPREAD, snapshot_mismatches
 from bondrecon.sources.schemas import BOOK_TABLES
 from bondrecon.sources.source import Source, open_source
 from bondrecon.storage.archive import Progress, ReportArchive
@@ -31,15 +33,22 @@ def run_book_audit(
     """
     tables = open_source(spark, source)
     book = Book(*(tables.read(name) for name in BOOK_TABLES), rules=rules)
-    sheets = tables.read("quotes_swissre", needs=[PRINCIPAL.quoted])
-    market_data = tables.read("quotes_bloomberg", needs=[SPREAD.quoted])
+    with _audit(book, tables) as reports:
+        archive = ReportArchive(spark, output)
+        return archive.publish(resolve_run_date(run_date), reports, fmt, progress)
+
 
-    with cached(book.counted_rows()) as rows:
-        reports = {
+@contextmanager
+def _audit(book: Book, tables: Source, *extra: str) -> Iterator[dict[str, DataFrame]]:
+    """The four reports, which share one derivation of the book while the block lasts."""
+    sheet, market_data = (
+        tables.snapshots(feed, {"latest": None}, needs=[check.quoted])
+        for feed, check in (("quotes_swissre", PRINCIPAL), ("quotes_bloomberg", SPREAD))
+    )
+    with cached(book.counted_rows(*extra)) as rows:
+        yield {
             "ActiveCAT": active_bonds(rows),
-            "MissingCUSIP": missing_cusip(book.instruments, rules),
-            "PrincipalMismatch": mismatches(rows, sheets, PRINCIPAL),
-            "SpreadMismatch": mismatches(rows, market_data, SPREAD),
+            "MissingCUSIP": missing_cusip(book.instruments, book.rules),
+            "PrincipalMismatch": snapshot_mismatches(rows, sheet, PRINCIPAL),
+            "SpreadMismatch": snapshot_mismatches(rows, market_data, SPREAD),
         }
-        archive = ReportArchive(spark, output)
-        return archive.publish(resolve_run_date(run_date), reports, fmt, progress)

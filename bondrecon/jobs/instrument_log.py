@@ -17,6 +17,7 @@ EDITED_COLUMNS = (
     "cusip",
     "instrument_deleted",
 )
+STATE_COLUMNS = ("instrument_id", "last_edit_id", *EDITED_COLUMNS)
 
 
 def unedited(instruments: DataFrame) -> DataFrame:
@@ -24,10 +25,14 @@ def unedited(instruments: DataFrame) -> DataFrame:
     return instruments.withColumn("last_edit_id", F.lit(None).cast("long"))
 
 
-def last_edits(edits: DataFrame) -> DataFrame:
-    """Each edited instrument's values after its ``last_edit_id``. Works on a stream as well."""
-    last = greatest_per_key(edits, ["instrument_id"], ["edit_id", *EDITED_COLUMNS])
-    return last.withColumnRenamed("edit_id", "last_edit_id")
+def edit_states(edits: DataFrame) -> DataFrame:
+    """The ``STATE_COLUMNS`` of its instrument after each edit."""
+    return edits.withColumnRenamed("edit_id", "last_edit_id").select(*STATE_COLUMNS)
+
+
+def newest_states(states: DataFrame) -> DataFrame:
+    """Each instrument's state with the greatest ``last_edit_id``; an unedited one is the oldest."""
+    return greatest_per_key(states, STATE_COLUMNS[:1], STATE_COLUMNS[1:])
 
 
 class InstrumentStore:
@@ -44,7 +49,8 @@ class InstrumentStore:
         """Apply inserts, updates and soft deletes. Repeated and older edits change nothing."""
         state = ["last_edit_id", *EDITED_COLUMNS]
         stored = self.table.read()
-        edited = last_edits(edits).select("instrument_id", F.struct(*state).alias("edited"))
+        last_edits = newest_states(edit_states(edits))
+        edited = last_edits.select("instrument_id", F.struct(*state).alias("edited"))
         newer = F.greatest(F.struct(*state), "edited")
         # Unlike a full outer join, this lets a small log be broadcast to the wide stored rows.
         inserted = edited.join(stored, "instrument_id", "anti")

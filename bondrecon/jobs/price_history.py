@@ -15,7 +15,7 @@ class CompactedQuotes:
     """A ``history`` without repeated or superseded quotes, and a ``quarantine`` of unkeyed ones."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.history = Table(spark, f"{folder}/history", date_column="indication_date")
+        self.history = Table(spark, f"{folder}/history", partition_by="indication_date")
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def rebuild(self, sheets: DataFrame) -> None:
@@ -36,7 +36,7 @@ class PriceHistory:
     _VERSION = ("received_at", "mid_price")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, date_column="indication_date")
+        self.table = Table(spark, folder, partition_by="indication_date")
 
     def start_from(self, feed: DataFrame) -> None:
         """Replace the history with the prices of a quote feed."""
@@ -49,7 +49,7 @@ class PriceHistory:
         """
         quotes = parse_sheet_lines(lines).select("cusip", "indication_date", *self._VERSION)
         with cached(quotes):
-            dates = self.table.dates_in(keyed(quotes))
+            dates = self.table.partitions_in(keyed(quotes))
             version = F.struct(*self._VERSION)
             offered = self._prices(quotes).select(*BOND_DAY, version.alias("offered"))
             stored = self.table.read(dates).select(*BOND_DAY, version.alias("stored"), "outcome")

@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from bondrecon.operators.latest import greatest_per_key
 from bondrecon.plans.feeds.daily import BOND_DAY, keyed
-from bondrecon.storage.summary import SummaryTable
-from bondrecon.storage.table import Table
+from bondrecon.storage.table import BucketedTable
 
 
 class RunningDigest:
     """One row per bond: its newest quote, its ``first_date`` and its ``row_count`` so far."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._bonds = SummaryTable(Table(spark, folder), _combine)
+        self._bonds = BucketedTable(spark, folder, ["cusip_key"])
 
     def merge(self, quotes: DataFrame, load: int) -> None:
         """Merge load number ``load``, counted from 1, without reading any earlier load.
 
         A load that was already applied is skipped; one that would leave a gap is refused.
         """
-        due = (self._bonds.table.last_load() or 0) + 1
+        due = (self._bonds.last_load() or 0) + 1
         if not 1 <= load <= due:
             raise ValueError(f"load {load} was offered, but load {due} is due")
         arrived = keyed(quotes).select(
@@ -30,7 +29,7 @@ class RunningDigest:
             F.col("indication_date").alias("first_date"),
             F.lit(1).cast("long").alias("row_count"),
         )
-        self._bonds.merge(arrived, load)
+        self._bonds.merge(arrived, _combine, load)
 
     def read(self) -> DataFrame:
         """The digest of all loads so far."""

@@ -9,10 +9,11 @@ from bondrecon.defaults import PRICE_TOLERANCE
 from bondrecon.functions.dates import resolve_run_date
 from bondrecon.plans.weekly.changes import (
     SHEET_VALUES,
+    compare_sheets,
     price_change_series,
+    sheet_bounds,
     status_summary,
     weekly_change_history,
-    weekly_changes,
 )
 from bondrecon.sources.source import Source, open_source
 from bondrecon.storage.archive import Progress, ReportArchive
@@ -32,8 +33,9 @@ def run_weekly_change(
 ) -> str:
     """Write the week's ``changes``, ``summary`` and chart ``series``; return their folder."""
     run_date = resolve_run_date(run_date)
-    sheets = open_source(spark, source).read("quotes_swissre", needs=SHEET_VALUES)
-    with cached(weekly_changes(sheets, run_date, tolerance=tolerance)) as changes:
+    tables = open_source(spark, source)
+    sheets = tables.snapshots("quotes_swissre", sheet_bounds(run_date), needs=SHEET_VALUES)
+    with cached(compare_sheets(sheets, tolerance)) as changes:
         reports = {
             "changes": changes,
             "summary": status_summary(changes),
@@ -47,7 +49,7 @@ def backfill_weekly_changes(sheets: DataFrame, output: str, until: date) -> Tabl
 
     All weeks up to ``until`` are replaced, also those that now have no changes. Later ones stay.
     """
-    table = Table(sheets.sparkSession, output, date_column="run_date")
+    table = Table(sheets.sparkSession, output, partition_by="run_date")
     covered = [run_date for run_date in table.dates() if run_date <= until]
-    table.replace(weekly_change_history(sheets, until), dates=covered)
+    table.replace(weekly_change_history(sheets, until), covered)
     return table

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from bondrecon.functions.text import fold, quoted
+from bondrecon.sources.schemas import INDICATED_AT
+
+# What orders the quotes of one date: their own time of day, and then their arrival.
+TIMES = (INDICATED_AT, "received_at")
 
 
 def greatest_per_key(
@@ -34,8 +38,8 @@ def latest_per_key(
     """The newest row of each key, whole and unchanged, after a ``rank_id`` of 1.
 
     Keys are compared without case or trailing spaces, and null keys form one group. Ties on the
-    date go to the greatest ``tie_break`` values. By default those are the arrival time, if the
-    feed has one, and then the other columns, so that the choice never depends on row order.
+    date go to the greatest ``tie_break`` values. By default those are the ``TIMES`` that the feed
+    has and then the other columns, so that the choice never depends on row order.
     """
     if tie_break is None:
         comparable = [
@@ -44,7 +48,7 @@ def latest_per_key(
             if isinstance(field.dataType, AtomicType) and field.dataType != VariantType()
         ]
         comparable.remove(date_column)
-        tie_break = sorted(comparable, key=lambda name: (name != "received_at", name == key))
+        tie_break = sorted(comparable, key=lambda name: (*(name != t for t in TIMES), name == key))
 
     order = [date_column, *tie_break]
     recency = F.struct(*map(quoted, order))

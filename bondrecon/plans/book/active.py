@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondrecon.functions.cusip import cusip_key
+from bondrecon.functions.text import fold
 from bondrecon.operators.skew import repeat_rows, skew_join
 from bondrecon.operators.windows import sort_evenly
 from bondrecon.plans.book.rules import DEFAULT_RULES, BookRules, passes_all
@@ -69,24 +71,26 @@ class Book:
             .drop("terms", "analyses")
         )
 
-    def counted_rows(self) -> DataFrame:
-        """The ``BOOK_COLUMNS`` and ``cusip``, with repeats counted as ``book_rows``."""
+    def counted_rows(self, *extra: str) -> DataFrame:
+        """The ``BOOK_COLUMNS``, any ``extra`` ones and ``cusip``; ``book_rows`` counts repeats."""
         joined = self.sponsored_instruments().join(self.counted_layers(), "instrument_id")
-        return joined.select(*BOOK_COLUMNS, "cusip", "book_rows")
-
-    def bonds(self, summary: DataFrame | None = None) -> DataFrame:
-        """One row per active bond, with a ``summary`` of its ``counted_layers``.
-
-        The default summary has the bond's ``book_rows`` and the greatest value of each term.
-        """
-        if summary is None:
-            layers = self.counted_layers()
-            summary = layers.groupBy("instrument_id").agg(
-                F.sum("book_rows").alias("book_rows"),
-                *(F.max(c).alias(c) for c in (*TERM_COLUMNS, *_RESULTS) if c in layers.columns),
-            )
+        return joined.select(*BOOK_COLUMNS, *extra, "cusip", "book_rows")
+
+    def bonds(self) -> DataFrame:
+        """One row per active bond, with its ``book_rows`` and the greatest value of each term."""
+        layers = self.counted_layers()
+        summary = layers.groupBy("instrument_id").agg(
+            F.sum("book_rows").alias("book_rows"),
+            *(F.max(c).alias(c) for c in (*TERM_COLUMNS, *_RESULTS) if c in layers.columns),
+        )
         return self.sponsored_instruments().join(summary, "instrument_id")
 
+    def securities(self) -> DataFrame:
+        """Per ``cusip_key``, the ``peril`` and principal of the first active bond booked under it."""
+        booking = F.struct("instrument_id", fold("peril").alias("peril"), "principal_amount")
+        first = self.bonds().groupBy(cusip_key()).agg(F.min(booking).alias("first"))
+        return first.select("cusip_key", "first.*")
+
     def unambiguous_bonds(self) -> DataFrame:
         """The active bonds with exactly one book row, whose terms are therefore beyond doubt."""
         return self.bonds().where(F.col("book_rows") == 1)
@@ -94,7 +98,7 @@ class Book:
 
 def active_bonds(counted_rows: DataFrame) -> DataFrame:
     """Every book row, repeats included, by inception date with null dates first."""
-    rows = repeat_rows(counted_rows.select(*BOOK_COLUMNS, "book_rows"), "book_rows")
+    rows = repeat_rows(counted_rows.drop("cusip"), "book_rows")
     return sort_evenly(rows, F.asc_nulls_first("inception_date"))
 
 

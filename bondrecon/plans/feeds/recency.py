@@ -12,6 +12,7 @@ from bondrecon.operators.latest import greatest_per_key, latest_per_key
 from bondrecon.operators.stacking import stack
 from bondrecon.operators.windows import number_in_order, sort_evenly
 from bondrecon.plans.feeds.daily import BOND_DAY, keyed, keyed_days
+from bondrecon.sources.schemas import INDICATED_AT
 
 
 def recent_quotes(feed: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
@@ -20,7 +21,8 @@ def recent_quotes(feed: DataFrame, as_of: date, days: int = RECENT_DAYS) -> Data
     Dropping old quotes first picks the same rows and spares reading most of the history.
     """
     recent = feed.where(is_recent("indication_date", as_of, days))
-    return sort_evenly(latest_per_key(recent), F.desc("indication_date"))
+    moment = INDICATED_AT if INDICATED_AT in feed.columns else "indication_date"
+    return sort_evenly(latest_per_key(recent), F.desc(moment))
 
 
 def recent_quote_log(feed: DataFrame, as_of: date, days: int = RECENT_DAYS) -> DataFrame:

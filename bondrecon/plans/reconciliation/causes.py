@@ -5,11 +5,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondrecon.functions.cusip import cusip_key
 from bondrecon.operators.skew import skew_join
 from bondrecon.operators.snapshots import latest_snapshot
-from bondrecon.plans.book.active import Book
 from bondrecon.plans.feeds.daily import keyed
-from bondrecon.plans.reconciliation.mismatches import Check, booked_values
+from bondrecon.plans.reconciliation.mismatches import Check
 
 # Basis points against percent, and amounts in thousands or in millions.
 UNIT_FACTORS = (100, 1_000, 1_000_000)
@@ -19,7 +19,7 @@ LAST_DIGIT = Decimal("0.01")
 _VALUE = "decimal(21,6)"
 
 
-def mismatch_causes(book: Book, feed: DataFrame, check: Check) -> DataFrame:
+def mismatch_causes(counted_rows: DataFrame, feed: DataFrame, check: Check) -> DataFrame:
     """Each distinct mismatch of a bond with the latest snapshot, and its likely ``cause``.
 
     The first that applies is given: ``conflicting_quotes`` (the snapshot has the booked value too),
@@ -27,7 +27,8 @@ def mismatch_causes(book: Book, feed: DataFrame, check: Check) -> DataFrame:
     and otherwise ``unexplained``.
     """
     ours, theirs = F.col("booked_value"), F.col("quoted_value")
-    booked = booked_values(book, check).withColumn("booked_value", F.col(check.booked).cast(_VALUE))
+    booked_value = F.col(check.booked).cast(_VALUE).alias("booked_value")
+    booked = counted_rows.select(cusip_key(), "instrument_id", booked_value).distinct()
     value = F.col(check.quoted).cast(_VALUE)
     snapshot = (
         keyed(latest_snapshot(feed))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bondrecon.functions.cusip import cusip_key, has_cusip
 from bondrecon.operators.reconcile import reconcile
 from bondrecon.operators.snapshots import latest_snapshot
-from bondrecon.plans.book.active import BOOK_COLUMNS, Book
+from bondrecon.plans.book.active import Book
 from bondrecon.plans.feeds.daily import keyed
 
 
@@ -29,8 +29,12 @@ def mismatches(counted_rows: DataFrame, feed: DataFrame, check: Check) -> DataFr
     The smallest difference counts and units are not converted. A bond that is missing from either
     side, or has no value there, is not reported; ``two_way_reconciliation`` shows those.
     """
-    pairs = reconcile(counted_rows, latest_snapshot(feed), *check, copies="book_rows")
-    return pairs.select(*BOOK_COLUMNS, check.quoted)
+    return snapshot_mismatches(counted_rows, latest_snapshot(feed), check)
+
+
+def snapshot_mismatches(counted_rows: DataFrame, snapshot: DataFrame, check: Check) -> DataFrame:
+    """``mismatches`` with a snapshot that has been picked already."""
+    return reconcile(counted_rows, snapshot, *check, copies="book_rows").drop("cusip")
 
 
 def booked_values(book: Book, check: Check) -> DataFrame:
@@ -41,23 +45,18 @@ def booked_values(book: Book, check: Check) -> DataFrame:
     return identified.join(values, "instrument_id").select(cusip_key(), *values.columns)
 
 
-def booked_ranges(book: Book, check: Check) -> DataFrame:
-    """Per active bond with a CUSIP: its ``book_rows``, how many have a value, and their range.
+def booked_ranges(values: DataFrame, check: Check) -> DataFrame:
+    """Per bond of ``booked_values``: its ``book_rows``, how many have a value, and their range.
 
     Two ranges settle whether any pair of their values differs, so the pairs are never formed.
     """
     valued_rows = F.when(F.isnotnull(check.booked), F.col("book_rows"))
-    summary = (
-        book.counted_layers()
-        .groupBy("instrument_id")
-        .agg(
-            F.sum("book_rows").alias("book_rows"),
-            F.sum(valued_rows).alias("booked_values"),
-            F.min(check.booked).alias("booked_low"),
-            F.max(check.booked).alias("booked_high"),
-        )
+    return values.groupBy("cusip_key", "instrument_id").agg(
+        F.sum("book_rows").alias("book_rows"),
+        F.sum(valued_rows).alias("booked_values"),
+        F.min(check.booked).alias("booked_low"),
+        F.max(check.booked).alias("booked_high"),
     )
-    return book.bonds(summary).where(has_cusip()).select(cusip_key(), *summary.columns)
 
 
 def quoted_range(check: Check) -> list[Column]:
@@ -75,7 +74,7 @@ def largest_gap() -> Column:
 def two_way_reconciliation(book: Book, feed: DataFrame, check: Check = PRINCIPAL) -> DataFrame:
     """Every CUSIP in the book or in the latest snapshot, with an ``outcome`` and both sides."""
     booked = (
-        booked_ranges(book, check)
+        booked_ranges(booked_values(book, check), check)
         .groupBy("cusip_key")
         .agg(
             F.sum("book_rows").alias("book_rows"),

@@ -17,6 +17,7 @@ from bondrecon.plans.reconciliation.mismatches import (
 )
 from bondrecon.sources.folder import read_table, read_tables
 from bondrecon.sources.schemas import ALL_FEEDS, BROKER_FEEDS
+from bondrecon.storage.scratch import materialize
 
 
 def principal_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +34,10 @@ def spread_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely cause of each principal and spread mismatch, such as units or a stale book."""
-    book = Book.read(spark, data_dir)
+    rows = materialize(Book.read(spark, data_dir).counted_rows())
     checks = {"principal": ("quotes_swissre", PRINCIPAL), "spread": ("quotes_bloomberg", SPREAD)}
     diagnoses = {
-        term: causes.mismatch_causes(book, read_table(spark, data_dir, feed), check)
+        term: causes.mismatch_causes(rows, read_table(spark, data_dir, feed), check)
         for term, (feed, check) in checks.items()
     }
     return stack(diagnoses, "term")

@@ -18,10 +18,11 @@ from bondrecon.plans.reconciliation.mismatches import (
     quoted_range,
 )
 from bondrecon.sources.schemas import MONEY_TOTAL
+from bondrecon.storage.scratch import materialize
 
 
-def daily_comparisons(book: Book, feed: DataFrame, check: Check) -> DataFrame:
-    """One row per bond and date on which both sides have a value.
+def daily_comparisons(values: DataFrame, feed: DataFrame, check: Check) -> DataFrame:
+    """One row per bond of ``booked_values`` and date on which both sides have a value.
 
     It has the number of ``pairs`` of book and feed rows, their largest ``gap`` and whether any of
     them ``differs``.
@@ -32,7 +33,7 @@ def daily_comparisons(book: Book, feed: DataFrame, check: Check) -> DataFrame:
         .groupBy(*BOND_DAY)
         .agg(F.count("*").alias("quoted_values"), *quoted_range(check))
     )
-    booked = booked_ranges(book, check).where(F.col("booked_values") > 0)
+    booked = booked_ranges(values, check).where(F.col("booked_values") > 0)
     gap = largest_gap()
     return skew_join(booked, quoted, ["cusip_key"]).select(
         "instrument_id",
@@ -48,8 +49,9 @@ def mismatch_history(book: Book, feed: DataFrame, check: Check) -> DataFrame:
 
     Unequal pairs are counted as all pairs less the equal ones, so neither kind is ever listed.
     """
+    values = materialize(booked_values(book, check))
     compared = (
-        daily_comparisons(book, feed, check)
+        daily_comparisons(values, feed, check)
         .groupBy("indication_date")
         .agg(
             F.count("*").alias("compared_bonds"),
@@ -58,7 +60,7 @@ def mismatch_history(book: Book, feed: DataFrame, check: Check) -> DataFrame:
             F.max("gap").cast(MONEY_TOTAL).alias("largest_gap"),
         )
     )
-    days = _equal_pairs_per_date(book, feed, check).join(compared, "indication_date", "left")
+    days = _equal_pairs_per_date(values, feed, check).join(compared, "indication_date", "left")
     return days.fillna(0, ["compared_bonds", "mismatched_bonds", "pairs", "equal_pairs"]).select(
         "indication_date",
         "compared_bonds",
@@ -75,7 +77,7 @@ def mismatch_delta(book: Book, feed: DataFrame, check: Check) -> DataFrame:
     quotes = feed.where(day >= last_two.agg(F.min(day)).scalar())
     is_current = F.col("is_current")
     bonds = (
-        daily_comparisons(book, quotes, check)
+        daily_comparisons(booked_values(book, check), quotes, check)
         .withColumn("is_current", day == last_two.agg(F.max(day)).scalar())
         .groupBy("instrument_id")
         .agg(
@@ -95,7 +97,8 @@ def mismatch_delta(book: Book, feed: DataFrame, check: Check) -> DataFrame:
 
 def mismatch_cases(book: Book, feed: DataFrame, check: Check, as_of: date) -> DataFrame:
     """Each unbroken run of a bond's mismatches as a case; an open one is aged to ``as_of``."""
-    runs = collapse_runs(daily_comparisons(book, feed, check), "instrument_id", "differs")
+    compared = daily_comparisons(booked_values(book, check), feed, check)
+    runs = collapse_runs(compared, "instrument_id", "differs")
     return runs.where("differs").select(
         "instrument_id",
         F.col("first_date").alias("opened_on"),
@@ -105,11 +108,9 @@ def mismatch_cases(book: Book, feed: DataFrame, check: Check, as_of: date) -> Da
     )
 
 
-def _equal_pairs_per_date(book: Book, feed: DataFrame, check: Check) -> DataFrame:
-    values = (
-        booked_values(book, check)
-        .groupBy("cusip_key", F.col(check.booked).alias(check.quoted))
-        .agg(F.sum("book_rows").alias("book_rows"))
+def _equal_pairs_per_date(booked: DataFrame, feed: DataFrame, check: Check) -> DataFrame:
+    values = booked.groupBy("cusip_key", F.col(check.booked).alias(check.quoted)).agg(
+        F.sum("book_rows").alias("book_rows")
     )
     dated = feed.where(F.isnotnull("indication_date"))
     quotes = dated.groupBy(cusip_key(), "indication_date", check.quoted).count()

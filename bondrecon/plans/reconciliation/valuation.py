@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondrecon.functions.prices import PAR, implied_spread_pct
+from bondrecon.functions.slips import at_most_max_price
 from bondrecon.functions.text import fold
 from bondrecon.operators.latest import greatest_per_key
 from bondrecon.operators.neighbours import POINT, nearest_neighbours
@@ -97,26 +98,33 @@ def comparable_bond_prices(book: Book, feed: DataFrame, peers: int = 5) -> DataF
 
 
 def catastrophe_losses(book: Book, feed: DataFrame, fall: Decimal = Decimal("0.1")) -> DataFrame:
-    """Per sheet and peril, the active bonds that fell by more than ``fall`` and the value lost.
+    """Per sheet and peril, the active bonds that fell lastingly by over ``fall``, and the loss.
 
     A fall runs from the lower of the two closes before to the higher of this close and the next,
-    so a single mistyped price is none. Falls on a bond's newest sheet are still unconfirmed.
+    so a single mistyped price is none, and a bond needs two earlier closes. A fall on a bond's
+    newest close may yet prove a slip, and is counted apart as unconfirmed. Nor does a slip hide a
+    fall: impossible prices are scaled back, and a close far below both later ones is passed over.
+    A CUSIP that is booked twice counts once.
     """
-    history = bond_history()
+    history, price = bond_history(), at_most_max_price(F.col("close_price"))
+    first, second, following = (F.lag(price, back).over(history) for back in (2, 1, -1))
+    later = F.greatest(price, following)
+    earlier = F.when(first < later / 3, second).when(first.isNotNull(), F.least(first, second))
     falls = (
         closes(feed)
-        .withColumn("earlier", F.min("close_price").over(history.rowsBetween(-2, -1)))
-        .withColumn("later", F.max("close_price").over(history.rowsBetween(0, 1)))
-        .where(F.col("later") < F.col("earlier") * F.lit(1 - fall))
+        .withColumns({"earlier": earlier, "later": later, "confirmed": following.isNotNull()})
+        .where(F.round(F.col("later") / F.col("earlier"), 12) < float(1 - fall))
     )
-    principal = F.col("principal_amount")
-    points_lost = F.sum(principal.cast("double") * (F.col("earlier") - F.col("later")))
+    principal, confirmed = F.col("principal_amount"), F.col("confirmed")
+    loss = principal.cast("double") * (F.col("earlier") - F.col("later")) / PAR
     return (
-        join_by_cusip(book.bonds().where(principal > 0), falls, "inner")
-        .groupBy("indication_date", fold("peril").alias("peril"))
+        falls.join(book.securities().where(principal > 0), "cusip_key")
+        .groupBy("indication_date", "peril")
         .agg(
-            F.count("*").alias("bonds"),
-            F.sum(principal).cast(MONEY_TOTAL).alias("principal"),
-            (points_lost / PAR).alias("value_lost"),
+            F.count_if(confirmed).alias("bonds"),
+            F.sum(F.when(confirmed, principal).otherwise(0)).cast(MONEY_TOTAL).alias("principal"),
+            F.sum(F.when(confirmed, loss).otherwise(0)).alias("value_lost"),
+            F.count_if(~confirmed).alias("unconfirmed_bonds"),
+            F.sum(F.when(~confirmed, loss).otherwise(0)).alias("unconfirmed_loss"),
         )
     )

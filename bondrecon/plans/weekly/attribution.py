@@ -1,45 +1,78 @@
 """Why the active bonds' market value changed over the week."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondrecon.functions.prices import PAR
-from bondrecon.functions.text import fold
+from bondrecon.functions.slips import in_full_units, without_decimal_slip
+from bondrecon.operators.latest import greatest_per_key
+from bondrecon.operators.snapshots import snapshot_dates
 from bondrecon.plans.book.active import Book
-from bondrecon.plans.feeds.daily import priced
-from bondrecon.plans.reconciliation.coverage import join_by_cusip
-from bondrecon.plans.weekly.changes import both_sheets, both_sides
+from bondrecon.plans.feeds.daily import BOND_DAY, priced
+from bondrecon.plans.weekly.changes import WEEK_DAYS
+
+# A bond's usual level is taken from the two sheets and from those of so many days before.
+_LOOK_BACK_DAYS = 28
 
 
 def value_attribution(book: Book, feed: DataFrame, as_of: date) -> DataFrame:
     """Per peril, a bridge from last week's to this week's value of the active bonds on the sheet.
 
     A bond's value is its outstanding notional at its price, from the last received row that has
-    both. The price effect is taken on last week's notional and the notional effect at this week's
-    price, so that with the bonds that ``joined`` and ``dropped`` the steps leave no remainder.
+    both, and a CUSIP that is booked twice counts once. The opening and closing values are as
+    quoted. The steps between them are taken after repairing prices that are off by a factor of
+    ten and notionals in thousands or millions, and ``data_errors`` is what those slips add.
+
+    The price effect is taken on last week's notional and the notional effect at this week's price,
+    so that with the bonds that ``joined`` and ``dropped`` the steps leave no remainder.
     """
-    quotes = priced(both_sheets(feed, as_of)).where(F.isnotnull("notional_outstanding"))
-    marks = quotes.groupBy("cusip_key").agg(
-        *both_sides("received_at", "mid_price", "notional_outstanding")
-    )
+    bonds = book.securities().join(_marks(feed, as_of), "cusip_key")
+    full_size = F.greatest("largest_notional", "principal_amount")
+    for side, other in (("prev", "curr"), ("curr", "prev")):
+        price = without_decimal_slip(
+            F.col(side)["mid_price"], F.col("usual_price"), witness=F.col(other)["mid_price"]
+        )
+        notional = in_full_units(F.col(side)["notional_outstanding"], full_size)
+        bonds = bonds.withColumns({f"{side}_price": price, f"{side}_notional": notional})
+
+    def quoted(side: str) -> Column:
+        notional = F.col(side)["notional_outstanding"].cast("double")
+        return F.zeroifnull(notional * F.col(side)["mid_price"])
 
     def value(notional_side: str, price_side: str) -> Column:
-        return F.col(f"{notional_side}.notional_outstanding") * F.col(f"{price_side}.mid_price")
+        return F.col(f"{notional_side}_notional") * F.col(f"{price_side}_price")
 
     opening, repriced, closing = value("prev", "prev"), value("prev", "curr"), value("curr", "curr")
+    errors = (quoted("curr") - F.zeroifnull(closing)) - (quoted("prev") - F.zeroifnull(opening))
     steps = {
-        "opening_value": opening,
+        "opening_value": quoted("prev"),
         "price_effect": repriced - opening,
         "notional_effect": closing - repriced,
         "joined": F.when(F.isnull("prev"), closing),
         "dropped": F.when(F.isnull("curr"), -opening),
-        "closing_value": closing,
+        "data_errors": errors,
+        "closing_value": quoted("curr"),
     }
-    totals = {name: F.zeroifnull(F.sum(step.cast("double"))) / PAR for name, step in steps.items()}
-    return (
-        join_by_cusip(book.bonds(), marks, "inner")
-        .groupBy(fold("peril").alias("peril"))
-        .agg(*(total.alias(name) for name, total in totals.items()))
+    totals = ((F.zeroifnull(F.sum(step)) / PAR).alias(name) for name, step in steps.items())
+    return bonds.groupBy("peril").agg(*totals)
+
+
+def _marks(feed: DataFrame, as_of: date) -> DataFrame:
+    """Per bond on either sheet: its ``prev`` and ``curr`` quote, and its recent price and size."""
+    days = snapshot_dates(feed, {"prev": as_of - timedelta(days=WEEK_DAYS), "curr": as_of})
+    day, since = F.col("indication_date"), F.coalesce(*days.values()) - _LOOK_BACK_DAYS
+    quotes = priced(feed).where(day.between(since, days["curr"]))
+    order = ["received_at", "mid_price", "notional_outstanding"]
+    daily = greatest_per_key(quotes.where(F.isnotnull("notional_outstanding")), BOND_DAY, order)
+    bonds = daily.groupBy("cusip_key").agg(
+        *(F.max(F.when(day == on, F.struct(*order))).alias(side) for side, on in days.items()),
+        F.collect_list("mid_price").alias("prices"),
+        F.max("notional_outstanding").alias("largest_notional"),
     )
+    # The median. Of an even number of prices, par decides which half is the usual one.
+    count = F.size("prices")
+    voters = F.when(count % 2 == 0, F.array_append("prices", F.lit(PAR))).otherwise(F.col("prices"))
+    usual_price = F.sort_array(voters)[F.shiftright(count, 1)]
+    return bonds.where("prev IS NOT NULL OR curr IS NOT NULL").withColumn("usual_price", usual_price)

@@ -15,8 +15,8 @@ from bondrecon.defaults import PRICE_TOLERANCE
 from bondrecon.functions.cusip import cusip_key
 from bondrecon.functions.labels import bond_label, wrap_label
 from bondrecon.functions.prices import has_moved, price_change
-from bondrecon.operators.snapshots import latest_snapshot
-from bondrecon.operators.stacking import stack
+from bondrecon.operators.latest import TIMES
+from bondrecon.operators.snapshots import SNAPSHOT, named_snapshots
 
 NEW = "New"
 EXPIRED = "Expired"
@@ -32,25 +32,15 @@ SUMMARY_COLUMNS = {
 }
 
 SHEET_VALUES = ("mid_price", "coupon", "bond_name")
-# Of a bond's rows on one sheet, the greatest in these columns counts. A feed may lack the first.
-ROW_ORDER = ("received_at", *SHEET_VALUES)
+# Of a bond's rows on one sheet, the greatest in these columns counts. A feed may lack the times.
+ROW_ORDER = (*TIMES, *SHEET_VALUES)
 
 WEEK_DAYS = 7
 
 
-def both_sheets(feed: DataFrame, as_of: date, days: int = WEEK_DAYS) -> DataFrame:
-    """The sheets that applied ``days`` before and on ``as_of``, as ``side`` prev and curr."""
-    sheets = {
-        "prev": latest_snapshot(feed, as_of - timedelta(days=days)),
-        "curr": latest_snapshot(feed, as_of),
-    }
-    return stack(sheets, "side")
-
-
-def both_sides(*order: str) -> list[Column]:
-    """Aggregates ``prev`` and ``curr``: each side's greatest row, or null if it has none."""
-    row = F.struct(*order)
-    return [F.max(F.when(F.col("side") == side, row)).alias(side) for side in ("prev", "curr")]
+def sheet_bounds(as_of: date, days: int = WEEK_DAYS) -> dict[str, date]:
+    """The dates on which the ``prev`` and the ``curr`` sheet of a comparison applied."""
+    return {"prev": as_of - timedelta(days=days), "curr": as_of}
 
 
 def weekly_changes(
@@ -60,7 +50,7 @@ def weekly_changes(
 
     A week without a new sheet has no changes. Without an earlier sheet every bond is new.
     """
-    return _classify(both_sheets(feed, as_of, days), [], tolerance)
+    return compare_sheets(named_snapshots(feed, sheet_bounds(as_of, days)), tolerance)
 
 
 def weekly_change_history(
@@ -78,9 +68,9 @@ def weekly_change_history(
         .agg(F.max("indication_date").alias("indication_date"))
         .withColumn("prev", F.lead("curr").over(Window.orderBy("curr")))
     )
-    uses = weeks.unpivot("indication_date", ["prev", "curr"], "side", "run_date").dropna()
+    uses = weeks.unpivot("indication_date", ["prev", "curr"], SNAPSHOT, "run_date").dropna()
     # At most two rows per calendar week, however many quotes there are.
-    return _classify(quotes.join(F.broadcast(uses), "indication_date"), ["run_date"], tolerance)
+    return compare_sheets(quotes.join(F.broadcast(uses), "indication_date"), tolerance, "run_date")
 
 
 def status_summary(changes: DataFrame) -> DataFrame:
@@ -95,9 +85,10 @@ def price_change_series(changes: DataFrame, *keep: str) -> DataFrame:
     return changes.select(*keep, label, price_change("curr_mid_price", "prev_mid_price"))
 
 
-def _classify(quotes: DataFrame, within: list[str], tolerance: Decimal) -> DataFrame:
-    """Compare each bond's ``prev`` and ``curr`` side, lining both up in a single aggregation."""
-    sides = both_sides(*(name for name in ROW_ORDER if name in quotes.columns))
+def compare_sheets(quotes: DataFrame, tolerance: Decimal, *within: str) -> DataFrame:
+    """The changes from the ``prev`` to the ``curr`` snapshot, lined up in a single aggregation."""
+    row = F.struct(*(name for name in ROW_ORDER if name in quotes.columns))
+    sides = (F.max(F.when(F.col(SNAPSHOT) == side, row)).alias(side) for side in ("prev", "curr"))
     status = (
         F.when(F.isnull("prev"), NEW)
         .when(F.isnull("curr"), EXPIRED)

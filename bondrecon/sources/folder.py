@@ -1,23 +1,54 @@
 """Tables kept as files, one dataset per table."""
 
-from collections.abc import Iterable, Mapping
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from datetime import date
+from functools import partial
+from typing import TYPE_CHECKING
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bondrecon.operators.snapshots import named_snapshots
 from bondrecon.sources.database_names import DATABASE_COLUMNS
-from bondrecon.sources.schemas import conform, schema_ddl
+from bondrecon.sources.schemas import COLUMN_TYPES, INDICATED_AT, conform
 from bondrecon.storage.formats import dataset_reader
 
+if TYPE_CHECKING:
+    from bondrecon.sources.source import Source
+
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """``data_dir/<table>.parquet``, trusted to have its declared schema. Starts no Spark job."""
-    return spark.read.schema(schema_ddl(table)).parquet(f"{data_dir}/{table}.parquet")
+def read_table(spark: SparkSession, source: Source | str, table: str) -> DataFrame:
+    """The declared columns of ``table`` in a source or in a folder of Parquet tables.
 
+    A required column that is missing fails at once. Any other fails, by name, if a query uses it.
+    """
+    rows = (ExportFolder(spark, source) if isinstance(source, str) else source).read(table)
+    declared, present = COLUMN_TYPES[table], rows.columns
+    if present == list(declared):
+        return rows
+    absent = {
+        name: F.raise_error(f"{table} lacks {name}").cast(kind)
+        for name, kind in declared.items()
+        if name not in present
+    }
+    return rows.withColumns(absent).select(*declared, *({INDICATED_AT} & set(present)))
 
-def read_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, DataFrame]:
-    """Several tables by name, in the order given."""
-    return {table: read_table(spark, data_dir, table) for table in tables}
+
+def read_tables(
+    spark: SparkSession, source: Source | str, tables: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Several tables by name, in the order given. Their schemas are fetched side by side."""
+    with ThreadPoolExecutor() as pool:
+        reads = [
+            pool.submit(inheritable_thread_target(spark)(partial(read_table, spark, source)), table)
+            for table in tables
+        ]
+    return {table: read.result() for table, read in zip(tables, reads)}
 
 
 @dataclass(frozen=True)
@@ -34,3 +65,9 @@ class ExportFolder:
         reader = dataset_reader(self.spark, self.fmt, foreign=True)
         export = reader.load(f"{self.path}/{table}.{self.fmt}")
         return conform(export, table, self.renames.get(table), needs)
+
+    def snapshots(
+        self, table: str, bounds: Mapping[str, date | None], needs: Iterable[str] = ()
+    ) -> DataFrame:
+        """The feed's snapshot that applied on each of the named ``bounds``, under that name."""
+        return named_snapshots(self.read(table, needs), bounds)

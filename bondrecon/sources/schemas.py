@@ -13,6 +13,9 @@ BOOK_TABLES = ("sponsors", "instruments", "terms", "analyses")
 BROKER_FEEDS = ("quotes_ak", "quotes_swissre", "quotes_rbc")
 ALL_FEEDS = (*BROKER_FEEDS, "quotes_bloomberg")
 
+# The whole indication date of a quote whose source may record a time of day in it.
+INDICATED_AT = "indicated_at"
+
 _INSTRUMENT = {
     "instrument_id": "bigint",
     "sponsor_id": "bigint",
@@ -98,8 +101,9 @@ def conform(
     """Give ``df`` the column names and types of ``table``; other columns pass through.
 
     Columns are found under their own names or a key of ``rename``, in any case. Casting turns 0/1
-    flags into booleans and floating-point amounts into exact decimals. Raises ``SchemaError`` if
-    a required column, or one that the caller ``needs``, is missing.
+    flags into booleans and floating-point amounts into exact decimals. An indication date that
+    comes as a timestamp or as text is also kept whole, as ``INDICATED_AT``. Raises ``SchemaError``
+    if a required column, or one that the caller ``needs``, is missing.
     """
     types, rename = COLUMN_TYPES[table], rename or {}
     known = {name: name for name in types} | {old.lower(): new for old, new in rename.items()}
@@ -111,6 +115,10 @@ def conform(
         described = {new: f"{new} ({old})" for old, new in rename.items()}
         raise SchemaError(f"{table} lacks {', '.join(described.get(m, m) for m in missing)}")
 
+    if df.dtypes == list(types.items()):
+        return df
     renamed = df.toDF(*names)
     mistyped = [name for name, kind in renamed.dtypes if types.get(name, kind) != kind]
+    if "indication_date" in mistyped and INDICATED_AT not in names:
+        renamed = renamed.withColumn(INDICATED_AT, F.col("indication_date").cast("timestamp_ntz"))
     return renamed.withColumns({name: F.col(name).cast(types[name]) for name in mistyped})

@@ -1,6 +1,7 @@
 """What a job needs from its input, whether that is a folder or a database."""
 
 from collections.abc import Iterable, Mapping
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,12 @@ class Source(Protocol):
     def read(self, table: str, needs: Iterable[str] = ()) -> DataFrame:
         """``table``, checked for its required columns and those in ``needs``."""
 
+    def snapshots(
+        self, table: str, bounds: Mapping[str, date | None], needs: Iterable[str] = ()
+    ) -> DataFrame:
+        """A feed's rows at its greatest date on or before each bound, or at its greatest of all
+        for a bound of ``None``, after a ``snapshot`` column with the bound's name."""
+
 
 def open_source(
     spark: SparkSession,

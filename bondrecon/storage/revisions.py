@@ -6,6 +6,7 @@ names it. Nothing that was written earlier is changed or removed.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -18,6 +19,7 @@ from bondrecon.storage.files import Location
 Manifest = dict[str, Any]
 
 _REVISION = "revision="
+_REVISION_NAME = re.compile(_REVISION + "[0-9]{9}-[0-9a-f]{8}")
 
 
 class Revisions:
@@ -33,7 +35,8 @@ class Revisions:
     def finished(self) -> list[str]:
         """The current, replaced and abandoned revision folders; none that may still be written."""
         open_from = f"{_REVISION}{self._last()[0] + 1:09d}"
-        return [name for name in self._folder.names() if _REVISION < name < open_from]
+        own = filter(_REVISION_NAME.fullmatch, self._folder.names())
+        return [name for name in own if name < open_from]
 
     @contextmanager
     def write(self) -> Iterator[tuple[str, Manifest]]:

@@ -1,29 +1,33 @@
-"""A Parquet table that merges and streams can update safely."""
+"""A Parquet table that merges and streams can update safely, one partition at a time."""
 
-from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bondrecon.functions.text import quoted
+from bondrecon.session import shuffle_partitions
 from bondrecon.storage.files import Location
 from bondrecon.storage.revisions import Revisions
 
+Partitions = Collection[date | int]
+
 
 class Table:
-    """Rows under ``path``, optionally in one folder per value of a non-null ``date_column``.
+    """Rows under ``path``, optionally in one folder per value of the column ``partition_by``.
+
+    That column holds dates or small numbers and no nulls, so its values can always be listed.
 
     Every change is atomic, and may carry the ascending number of the ``load`` that caused it. Rows
     and number are committed together, and a load that is offered again after a stop is skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.date_column = date_column
+        self.partition_by = partition_by
         self._revisions = Revisions(spark, path)
 
     def exists(self) -> bool:
@@ -34,30 +38,27 @@ class Table:
         """The number of the last load that was applied."""
         return self._revisions.current().get("load")
 
-    def has_applied(self, load: int) -> bool:
+    def has_applied(self, load: int | None) -> bool:
         """Whether the table already holds the effect of ``load``."""
-        last = self.last_load()
+        last = None if load is None else self.last_load()
         return last is not None and load <= last
 
-    def depth(self, dates: Collection[date] | None = None) -> int:
-        """How many writes the rows are spread over; with a date column, the most for one date."""
-        if self.date_column is None:
-            return len(self._folders())
-        writes = Counter(map(_date_of, self._folders()))
-        return max((writes[day] for day in (writes if dates is None else dates)), default=0)
-
     def dates(self) -> list[date]:
-        """The dates that have rows, in order."""
-        return sorted({_date_of(name) for name in self._folders()})
+        """The dates that have rows, in order, if the table is partitioned by date."""
+        return sorted({date.fromisoformat(_partition_of(name)) for name in self._folders()})
+
+    def partition(self) -> Column:
+        """The partition under which a row belongs."""
+        return F.col(self.partition_by)
 
-    def dates_in(self, df: DataFrame) -> list[date]:
-        """The dates under which the rows of ``df`` belong. The calendar bounds their number."""
-        return [row[0] for row in df.select(self.date_column).distinct().collect()]
+    def partitions_in(self, df: DataFrame) -> list[date | int]:
+        """The partitions under which the rows of ``df`` belong."""
+        return [row[0] for row in df.select(self.partition()).distinct().collect()]
 
     def read(
-        self, dates: Collection[date] | None = None, like: DataFrame | None = None
+        self, partitions: Partitions | None = None, like: DataFrame | None = None
     ) -> DataFrame:
-        """The current rows, or only those of ``dates`` without listing the others.
+        """The current rows, or only those of ``partitions`` without listing the others.
 
         A table that was never written reads as no rows with the columns of ``like``, if given.
         """
@@ -65,11 +66,7 @@ class Table:
         if not manifest and like is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(manifest["schema"]) if manifest else like.schema
-        paths = [
-            f"{self.path}/{name}"
-            for name in manifest.get("folders", [])
-            if dates is None or _date_of(name) in dates
-        ]
+        paths = [f"{self.path}/{name}" for name in _among(manifest.get("folders", []), partitions)]
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
@@ -78,51 +75,95 @@ class Table:
 
     def append(self, df: DataFrame, load: int | None = None) -> None:
         """Add the rows of ``df``."""
-        self._write(df, lambda name: True, load)
+        self.replace(df, (), load)
 
     def replace(
-        self, df: DataFrame, dates: Collection[date] | None = None, load: int | None = None
+        self, df: DataFrame, partitions: Partitions | None = None, load: int | None = None
     ) -> None:
-        """Put ``df``, which may read this table, in place of all rows or of those of ``dates``.
+        """Put ``df``, which may read this table, in place of all rows or those of ``partitions``.
 
-        Any rows that it has for other dates are added.
+        Any rows that it has for other partitions are added.
         """
-        self._write(df, lambda name: dates is not None and _date_of(name) not in dates, load)
+        if self.has_applied(load):
+            return
+        with self._revisions.write() as (revision, manifest):
+            folders = manifest.get("folders", [])
+            kept = sorted(set(folders).difference(_among(folders, partitions)))
+            if kept:
+                self._check_columns(df.schema, StructType.fromJson(manifest["schema"]))
+            manifest.update(self._layout(), schema=df.schema.jsonValue())
+            manifest["folders"] = kept + self._save(df, revision)
+            if load is not None:
+                manifest["load"] = load
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: int | None = None
+    ) -> None:
+        """``combine`` new ``rows`` with the stored ones of their partitions, and store the result.
+
+        Other partitions are not read and keep their files, whatever the size of the batch.
+        """
+        if not self.has_applied(load):
+            touched = self.partitions_in(rows)
+            self.replace(combine(rows.unionByName(self.read(touched, like=rows))), touched, load)
 
     def superseded(self) -> list[str]:
         """Revision folders that hold no current row, for a retention policy to clear away."""
         finished = self._revisions.finished()
-        used = {name.split("/")[0] for name in self._folders()}
+        used = {name.split("/")[0] for name in self._revisions.current().get("folders", finished)}
         return [f"{self.path}/{name}" for name in finished if name not in used]
 
     def _folders(self) -> list[str]:
         return self._revisions.current().get("folders", [])
 
-    def _write(self, df: DataFrame, keeps: Callable[[str], bool], load: int | None) -> None:
-        if load is not None and self.has_applied(load):
-            return
-        with self._revisions.write() as (revision, manifest):
-            kept = [name for name in manifest.get("folders", []) if keeps(name)]
-            if kept:
-                self._check_columns(df.schema, StructType.fromJson(manifest["schema"]))
-            manifest.update(schema=df.schema.jsonValue(), folders=kept + self._save(df, revision))
-            if load is not None:
-                manifest["load"] = load
+    def _layout(self) -> dict[str, int]:
+        return {}
 
     def _check_columns(self, new: StructType, stored: StructType) -> None:
         if {(f.name, f.dataType) for f in new} != {(f.name, f.dataType) for f in stored}:
             raise ValueError(f"{self.path} holds {stored.simpleString()}, not {new.simpleString()}")
 
     def _save(self, df: DataFrame, revision: str) -> list[str]:
-        target = f"{self.path}/{revision}"
-        if self.date_column is None:
+        target, column = f"{self.path}/{revision}", self.partition_by
+        if column is None:
             df.write.parquet(target)
             return [revision]
-        # Rebalancing gathers a small date in one file and spreads a large one over many tasks.
-        df.hint("rebalance", self.date_column).write.partitionBy(self.date_column).parquet(target)
+        # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
+        placed = df.withColumn(column, self.partition()).hint("rebalance", column)
+        placed.write.partitionBy(column).parquet(target)
         written = Location(self.spark, target).names()
-        return [f"{revision}/{name}" for name in written if name.startswith(self.date_column)]
+        return [f"{revision}/{name}" for name in written if name.startswith(column)]
+
+
+class BucketedTable(Table):
+    """A table partitioned by a hash of its ``keys``, so that few keys touch only a small part.
+
+    The number of ``buckets``, by default the session's shuffle partitions, is fixed by the first
+    write. Buckets are no column of the rows, and a plain ``Table`` can read them.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None = None
+    ):
+        super().__init__(spark, path, "key_bucket")
+        self.keys = keys
+        self.buckets = self._revisions.current().get("buckets", buckets or shuffle_partitions(spark))
+
+    def partition(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), self.buckets)
+
+    def rows_near(self, df: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """The stored rows of the buckets that the keys in ``df`` fall in."""
+        return self.read(self.partitions_in(df), like)
+
+    def _layout(self) -> dict[str, int]:
+        return {"buckets": self.buckets}
+
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def _among(folders: list[str], partitions: Partitions | None) -> list[str]:
+    wanted = None if partitions is None else set(map(str, partitions))
+    return [name for name in folders if wanted is None or _partition_of(name) in wanted]

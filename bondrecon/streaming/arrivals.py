@@ -2,48 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bondrecon.functions.cusip import has_cusip
-from bondrecon.functions.dates import event_clock, hour_start
+from bondrecon.functions.dates import hour_start
 from bondrecon.operators.stacking import stack
 from bondrecon.plans.feeds.quality import delivery_lag
 from bondrecon.sources.schemas import ALL_FEEDS
-from bondrecon.storage.table import Table
+from bondrecon.storage.table import BucketedTable
 from bondrecon.streaming.job import StreamJob, Streams
-from bondrecon.streaming.sinks import upsert_into
+
+_KEYS = ("feed", "hour_start")
 
 
 class FeedArrivals(StreamJob):
     """Counts each feed's quotes per hour of arrival, with the late and the unidentified ones.
 
-    Counts are published with every batch, so the running hour shows too. An hour stays open for
-    ``grace``, which is how far one feed's files may lag behind another's.
+    Counts are published with every batch, so the running hour shows too. No hour ever closes: a
+    feed's counts add up to its size whatever the order of its files or the times in them.
     """
 
     inputs = ALL_FEEDS
 
-    def __init__(self, spark: SparkSession, folder: str, grace: str = "30 days"):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.grace = grace
-        self.hours = Table(spark, f"{folder}/hours")
-
-    def plan(self, streams: Streams) -> DataStreamWriter:
-        keys = ["feed", "hour_start"]
-        hours = (
-            stack(streams)
-            .withColumn("hour_start", hour_start("received_at"))
-            .withColumn("clock", event_clock("received_at"))
-            .withWatermark("clock", self.grace)
-            .groupBy(*keys, F.window("clock", "1 hour"))
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(delivery_lag() > 0).alias("late_rows"),
-                F.count_if(~has_cusip()).alias("no_cusip_rows"),
-            )
-            .drop("window")
-        )
-        return upsert_into(self.hours, hours, keys)
+        self.hours = BucketedTable(spark, f"{folder}/hours", ["hour_start"])
+
+    def prepare(self, streams: Streams) -> DataFrame:
+        counted = {
+            "row_count": F.lit(True),
+            "late_rows": delivery_lag() > 0,
+            "no_cusip_rows": ~has_cusip(),
+        }
+        ones = (F.zeroifnull(test.cast("long")).alias(name) for name, test in counted.items())
+        return stack(streams).select("feed", hour_start("received_at").alias("hour_start"), *ones)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.hours.merge(batch, _add_up, batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read()
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in counts.columns if name not in _KEYS)
+    return counts.groupBy(*_KEYS).agg(*totals)

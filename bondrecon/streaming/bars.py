@@ -2,57 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bondrecon.plans.feeds.daily import priced
-from bondrecon.storage.summary import SummaryTable
 from bondrecon.storage.table import Table
 from bondrecon.streaming.job import StreamJob, Streams
 
+_PRICES = ("open_price", "high_price", "low_price", "close_price")
+
 
 class PriceBars(StreamJob):
     """Keeps a bar per bond and month, and revises it however late a quote for that month comes.
 
-    Without a watermark Spark's state would hold every bar ever made. The bars are merged in the
-    table instead, where a batch touches only the months that it has quotes for.
+    A batch touches only the months that it has quotes for. Each stored bar also says when its
+    opening and closing quotes were dated and received, which is what later ones are held against.
     """
 
     inputs = ("quotes_swissre",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.bars = SummaryTable(Table(spark, f"{folder}/bars", "month_start"), _combine)
+        self.bars = Table(spark, f"{folder}/bars", "month_start")
 
-    def plan(self, streams: Streams) -> DataStreamWriter:
-        quote = F.struct("indication_date", "received_at", "mid_price")
-        bar_per_quote = priced(streams["quotes_swissre"]).select(
+    def prepare(self, streams: Streams) -> DataFrame:
+        return priced(streams["quotes_swissre"]).select(
             "cusip_key",
             F.trunc("indication_date", "month").alias("month_start"),
-            quote.alias("first_quote"),
-            quote.alias("last_quote"),
-            F.col("mid_price").alias("high_price"),
-            F.col("mid_price").alias("low_price"),
+            *(F.col("mid_price").alias(name) for name in _PRICES),
             F.lit(1).cast("long").alias("row_count"),
+            *(F.col("indication_date").alias(f"{end}_date") for end in ("open", "close")),
+            *(F.col("received_at").alias(f"{end}_received_at") for end in ("open", "close")),
         )
-        return bar_per_quote.writeStream.foreachBatch(self.bars.merge)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.bars.merge(batch, _combine, batch_id)
 
     def read(self) -> DataFrame:
-        return self.bars.read().select(
-            "cusip_key",
-            "month_start",
-            F.col("first_quote.mid_price").alias("open_price"),
-            "high_price",
-            "low_price",
-            F.col("last_quote.mid_price").alias("close_price"),
-            "row_count",
-        )
+        return self.bars.read().select("cusip_key", "month_start", *_PRICES, "row_count")
 
 
 def _combine(bars: DataFrame) -> DataFrame:
-    return bars.groupBy("cusip_key", "month_start").agg(
-        F.min("first_quote").alias("first_quote"),
-        F.max("last_quote").alias("last_quote"),
+    combined = bars.groupBy("cusip_key", "month_start").agg(
+        F.min(F.struct("open_date", "open_received_at", "open_price")).alias("first"),
+        F.max(F.struct("close_date", "close_received_at", "close_price")).alias("last"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
         F.sum("row_count").alias("row_count"),
     )
+    return combined.select("*", "first.*", "last.*").select(*bars.columns)

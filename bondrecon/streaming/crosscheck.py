@@ -1,98 +1,103 @@
 """One broker's live mid prices against another's bid and ask."""
 
-from collections.abc import Collection, Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from bondrecon.functions.dates import event_clock
 from bondrecon.functions.prices import is_two_sided
+from bondrecon.operators.inequality import less_than_join
+from bondrecon.operators.skew import repeat_rows
 from bondrecon.plans.feeds.daily import BOND_DAY, keyed, priced
-from bondrecon.storage.revisions import Revisions
+from bondrecon.storage.scratch import cached
+from bondrecon.storage.table import Table
 from bondrecon.streaming.job import StreamJob, Streams
 
-_MAX_APART = "INTERVAL 24 HOURS"
+_MONTH = "received_month"
+_PRICES = ("mid_price", "bid_price", "ask_price")
+
+# Prices have six decimals and at most eighteen digits.
+_UNITS_PER_POINT, _UNIT_LIMIT = 10**6, 10**18
 
 
 class BrokerCrosscheck(StreamJob):
     """Flags each mid price outside a bid and ask for the same bond and date within 24 hours.
 
-    Quotes are held for those 24 hours plus ``grace``, the disorder allowed within one feed. A plain
-    join would put all of a bond's day in one task. So a feed's quotes for its ``busy_cusips`` are
-    dealt over ``lanes``, and the other feed's quotes for them are sent down every lane.
+    A batch meets the stored quotes that were received around the same days, however late it comes.
+    Copies are counted, and quotes are paired only where their prices conflict, so a bond may be
+    requoted without limit.
     """
 
     inputs = ("quotes_ak", "quotes_rbc")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        busy_cusips: Mapping[str, Collection[str]] | None = None,
-        lanes: int = 16,
-        grace: str = "1 day",
-    ):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.grace = grace
-        self.flagged = f"{folder}/flagged"
-        busy = {feed: sorted((busy_cusips or {}).get(feed, ())) for feed in self.inputs}
-        self._wanted_layout = {"busy_cusips": busy, "lanes": lanes}
-
-    def plan(self, streams: Streams) -> DataStreamWriter:
-        lanes = self._lanes()
-        mids = self._side(priced(streams["quotes_ak"]), "ak", ["mid_price"], lanes)
-        two_sided = keyed(streams["quotes_rbc"]).where(is_two_sided())
-        markets = self._side(two_sided, "rbc", ["bid_price", "ask_price"], lanes)
-
-        # The clocks tell Spark when it may forget a quote; the arrival times themselves decide.
-        pairs = mids.join(markets, [*BOND_DAY, "ak_lane", "rbc_lane"]).where(
-            _close_in_time("ak_clock", "rbc_clock")
-            & _close_in_time("ak_received_at", "rbc_received_at")
-            & ~F.col("mid_price").between(F.col("bid_price"), F.col("ask_price"))
-        )
-        flagged = pairs.select(
-            *BOND_DAY, "ak_received_at", "rbc_received_at", "mid_price", "bid_price", "ask_price"
-        )
-        return flagged.writeStream.format("parquet").option("path", self.flagged)
+        self.flagged = Table(spark, f"{folder}/flagged")
+        self.quotes = Table(spark, f"{folder}/quotes", _MONTH)
+
+    def prepare(self, streams: Streams) -> DataFrame:
+        markets = keyed(streams["quotes_rbc"]).where(is_two_sided())
+        quotes = priced(streams["quotes_ak"]).unionByName(markets, allowMissingColumns=True)
+        month = F.trunc(_arrival_day(), "month").alias(_MONTH)
+        return quotes.select(*BOND_DAY, "received_at", *_PRICES, month)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Flag the pairs that the batch completes. Its quotes are stored only after that."""
+        arrived = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
+        earlier = self._stored_around(batch, like=arrived).withColumn("is_new", F.lit(False))
+        with cached(arrived.withColumn("is_new", F.lit(True)).unionByName(earlier)) as quotes:
+            with cached(_new_conflicts(quotes)) as conflicts:
+                self.flagged.append(repeat_rows(conflicts, "copies"), batch_id)
+            self.quotes.append(quotes.where("is_new").drop("is_new"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.flagged)
-
-    def _lanes(self) -> dict[str, Column]:
-        """By broker, the number of lanes that its quotes for a row's bond are dealt over."""
-        # Held quotes are filed by lane, so the first layout must last as long as the checkpoint.
-        stored = Revisions(self.spark, f"{self.folder}/layout")
-        if not stored.current():
-            with stored.write() as (_, manifest):
-                manifest.update(self._wanted_layout)
-        layout, key = stored.current(), F.col("cusip_key")
-        return {
-            feed.removeprefix("quotes_"): F.when(key.isin(busy), layout["lanes"]).otherwise(1)
-            for feed, busy in layout["busy_cusips"].items()
-        }
-
-    def _side(
-        self, quotes: DataFrame, broker: str, prices: list[str], lanes: dict[str, Column]
-    ) -> DataFrame:
-        (other,) = lanes.keys() - {broker}
-        return quotes.select(
-            *BOND_DAY,
-            *prices,
-            F.pmod(F.hash("received_at", *prices), lanes[broker]).alias(f"{broker}_lane"),
-            F.explode(F.sequence(F.lit(0), lanes[other] - 1)).alias(f"{other}_lane"),
-            F.col("received_at").alias(f"{broker}_received_at"),
-            event_clock("received_at").alias(f"{broker}_clock"),
-        ).withWatermark(f"{broker}_clock", self.grace)
-
-
-def busiest_cusips(quotes: DataFrame, share: float = 0.05) -> list[str]:
-    """The CUSIPs with more than ``share`` of past ``quotes``, so fewer than ``1 / share``."""
-    counts = keyed(quotes).groupBy("cusip_key").count()
-    busy = counts.where(F.col("count") > share * quotes.count())
-    return [row.cusip_key for row in busy.collect()]
-
-
-def _close_in_time(one: str, other: str) -> Column:
-    apart = F.expr(_MAX_APART)
-    return F.col(one).between(F.col(other) - apart, F.col(other) + apart)
+        return self.flagged.read()
+
+    def _stored_around(self, batch: DataFrame, like: DataFrame) -> DataFrame:
+        """The stored quotes within a day of the batch's; the calendar bounds the list of days."""
+        days = batch.select(_days_around().alias("day"))
+        spans = days.groupBy(F.trunc("day", "month")).agg(F.min("day"), F.max("day") + 1).collect()
+        arrival, is_near = F.col("received_at"), F.lit(False)
+        for _, first, end in spans:
+            is_near |= (arrival >= F.lit(first)) & (arrival < F.lit(end))
+        return self.quotes.read([month for month, *_ in spans], like).where(is_near)
+
+
+def _arrival_day() -> Column:
+    """The day of arrival; placeholder times at the ends of the calendar are moved inside it."""
+    day = F.col("received_at").cast("date")
+    return F.least(F.greatest(day, F.expr("DATE '1900-01-01'")), F.expr("DATE '9999-01-01'"))
+
+
+def _days_around() -> Column:
+    return F.explode(F.array(*(_arrival_day() + days for days in (-1, 0, 1))))
+
+
+def _sides(below: str, above: str, name: str) -> Column:
+    """Two rows, on which ``mid < bid`` and ``mid > ask`` both read as a mid value being lower."""
+    first, second = ((F.col(price) * _UNITS_PER_POINT).cast("long") for price in (below, above))
+    return F.posexplode(F.array(first, _UNIT_LIMIT - second)).alias("side", name)
+
+
+def _new_conflicts(quotes: DataFrame) -> DataFrame:
+    """The flagged pairs that have a new quote, with their number of ``copies``."""
+    mids = (
+        quotes.where(F.isnotnull("mid_price"))
+        .select("*", _sides("mid_price", "mid_price", "low"))
+        .withColumn("day", _days_around())
+        .withColumn("is_new", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))))
+        .drop("bid_price", "ask_price", _MONTH)
+        .withColumnsRenamed({"received_at": "ak_received_at", "copies": "ak_copies"})
+    )
+    markets = (
+        quotes.where(F.isnull("mid_price"))
+        .select("*", _sides("bid_price", "ask_price", "high"), _arrival_day().alias("day"))
+        .drop("mid_price", _MONTH)
+        .withColumnRenamed("received_at", "rbc_received_at")
+    )
+    pairs = less_than_join(mids, markets, [*BOND_DAY, "day", "is_new", "side"], "low", "high")
+    return pairs.where("abs(ak_received_at - rbc_received_at) <= INTERVAL 24 HOURS").select(
+        *BOND_DAY,
+        "ak_received_at",
+        "rbc_received_at",
+        *_PRICES,
+        (F.col("ak_copies") * F.col("copies")).alias("copies"),
+    )

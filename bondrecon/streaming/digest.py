@@ -3,15 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from bondrecon.functions.cusip import cusip_key
 from bondrecon.functions.dates import is_recent, resolve_run_date
 from bondrecon.operators.latest import greatest_per_key
 from bondrecon.operators.stacking import stack
 from bondrecon.sources.schemas import BROKER_FEEDS
-from bondrecon.storage.summary import SummaryTable
-from bondrecon.storage.table import Table
+from bondrecon.storage.table import BucketedTable
 from bondrecon.streaming.job import StreamJob, Streams
 
 _KEYS = ("feed", "cusip_key")
@@ -29,11 +27,13 @@ class LiveDigest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None):
         super().__init__(spark, folder)
         self.as_of = as_of
-        self.newest = SummaryTable(Table(spark, f"{folder}/newest"), _newest)
+        self.newest = BucketedTable(spark, f"{folder}/newest", ["cusip_key"])
 
-    def plan(self, streams: Streams) -> DataStreamWriter:
-        quotes = stack(streams).select("feed", cusip_key(), *_ORDER)
-        return quotes.writeStream.foreachBatch(self.newest.merge)
+    def prepare(self, streams: Streams) -> DataFrame:
+        return stack(streams).select("feed", cusip_key(), *_ORDER)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.newest.merge(batch, _newest, batch_id)
 
     def read(self) -> DataFrame:
         return self.newest.read().where(is_recent("indication_date", resolve_run_date(self.as_of)))

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bondrecon.operators.stacking import stack
 from bondrecon.plans.feeds.daily import is_keyable
 from bondrecon.storage.table import Table
-from bondrecon.streaming.job import StreamJob, Streams
+from bondrecon.streaming.job import StreamJob
 
 _MONTH = "received_month"
 
@@ -24,11 +23,8 @@ class QuoteIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = Table(spark, f"{folder}/history", date_column=_MONTH)
-        self.quarantine = Table(spark, f"{folder}/quarantine", date_column=_MONTH)
-
-    def plan(self, streams: Streams) -> DataStreamWriter:
-        return streams["quotes_swissre"].writeStream.foreachBatch(self.apply)
+        self.history = Table(spark, f"{folder}/history", partition_by=_MONTH)
+        self.quarantine = Table(spark, f"{folder}/quarantine", partition_by=_MONTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the rows of one batch that neither table has yet."""

@@ -5,18 +5,13 @@ from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from bondrecon.session import SHUFFLE_PARTITIONS, setting, shuffle_partitions
 from bondrecon.sources.schemas import schema_ddl
 
 Streams = Mapping[str, DataFrame]
 
 
-class LateRowsError(RuntimeError):
-    """Rows came so far out of arrival order that a watermark had already passed them."""
-
-
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
@@ -30,10 +25,12 @@ def read_arrivals(
 class StreamJob(ABC):
     """A streaming job that keeps its checkpoint and its tables together under one ``folder``.
 
+    All state is in partitioned tables, of which a batch reads and rewrites only its own part. No
+    job has a watermark, so no row is ever dropped for coming late, and no key's rows have to meet
+    in one task as they would in Spark's keyed state.
+
     Spark repeats the last batch after a stop. Tables record the batches that they hold and skip
     a repeated one, so output is neither lost nor doubled.
-
-    State is divided into as many ``partitions`` as are set at the first start, for good.
     """
 
     inputs: ClassVar[tuple[str, ...]]
@@ -42,11 +39,15 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.partitions = shuffle_partitions(spark)
+
+    def prepare(self, streams: Streams) -> DataFrame:
+        """The one stream that batches are cut from; by default the job's only input."""
+        (name,) = self.inputs
+        return streams[name]
 
     @abstractmethod
-    def plan(self, streams: Streams) -> DataStreamWriter:
-        """How the streams named in ``inputs`` become the job's output."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the job's tables up to date with one batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -55,22 +56,13 @@ class StreamJob(ABC):
     def start(self, streams: Streams, every: str | None = None) -> StreamingQuery:
         """Start or resume: with a batch ``every`` interval, or until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.plan(streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A query keeps the settings that it starts with.
-        with (
-            setting(self.spark, SHUFFLE_PARTITIONS, str(self.partitions)),
-            # No job emits rows when only its watermark moves.
-            setting(self.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"),
-        ):
-            return writer.trigger(**trigger).start()
+        writer = self.prepare(streams).writeStream.foreachBatch(self.apply).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, streams: Streams) -> None:
-        """Process all that has arrived and stop. Raises ``LateRowsError`` if any was left out."""
+        """Process all that has arrived and stop."""
         query = self.start(streams)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in states):
-            raise LateRowsError(f"{self.folder} misses rows that came too late; replay its input")

@@ -4,34 +4,31 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bondrecon.defaults import PRICE_TOLERANCE
-from bondrecon.functions.dates import event_clock
+from bondrecon.functions.dates import minute_number
 from bondrecon.functions.prices import has_moved, price_change
-from bondrecon.operators.latest import greatest_per_key
+from bondrecon.operators.skew import skew_join
 from bondrecon.operators.windows import SLICE, SlicedWindow
 from bondrecon.plans.feeds.daily import priced
 from bondrecon.sources.schemas import RATE
 from bondrecon.storage.scratch import cached
-from bondrecon.storage.summary import SummaryTable
-from bondrecon.storage.table import Table
+from bondrecon.storage.table import BucketedTable, Table
 from bondrecon.streaming.job import StreamJob, Streams
 
-# A busy bond's observations are compared in parallel, in slices of this many seconds.
-_SLICE_SECONDS = 60
-
-_OBSERVED = ("settled", "curr_mid_price", "prev_mid_price")
+# The partition of the alerts that can no longer change.
+_SETTLED = -1
+_PART = "open_bucket"
+_PRICES = ("curr_mid_price", "prev_mid_price")
 
 
 class PriceAlerts(StreamJob):
     """Alerts when a price is more than ``tolerance`` away from the bond's previously received one.
 
-    A bond's quotes of one instant are one observation, at their highest price. The next batch may
-    still add to the newest instant, so its observations stay open in ``last_prices``: their alerts
-    show in ``read`` at once, and are appended to ``alerts`` when a later quote has settled them.
-
-    The state is a table, because Spark's keyed state would give one task all of a bond's quotes.
+    Every alert is in the table from the batch that shows it. A bond's quotes of one instant are
+    one observation, at their highest price, and the next batch may still add to its newest
+    instant. That observation's alert therefore lies in a replaceable partition, one per bucket of
+    ``last_prices``, and moves to the settled ones when a later quote comes.
     """
 
     inputs = ("quotes_swissre",)
@@ -39,63 +36,52 @@ class PriceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance: Decimal = PRICE_TOLERANCE):
         super().__init__(spark, folder)
         self.tolerance = tolerance
-        self.alerts = Table(spark, f"{folder}/alerts")
-        self.last_prices = SummaryTable(Table(spark, f"{folder}/last_prices"), _last_observations)
+        self.alerts = Table(spark, f"{folder}/alerts", _PART)
+        self.last_prices = BucketedTable(spark, f"{folder}/last_prices", ["cusip_key"])
 
-    def plan(self, streams: Streams) -> DataStreamWriter:
-        arrived = priced(streams["quotes_swissre"]).select(
+    def prepare(self, streams: Streams) -> DataFrame:
+        return priced(streams["quotes_swissre"]).select(
             "cusip_key",
             "received_at",
-            F.lit(False).alias("settled"),
             F.col("mid_price").alias("curr_mid_price"),
             F.lit(None).cast(RATE).alias("prev_mid_price"),
         )
-        return arrived.writeStream.foreachBatch(self.apply)
 
-    def apply(self, arrived: DataFrame, batch_id: int) -> None:
-        """Continue each bond's series with one batch.
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Continue the series in the batch's buckets.
 
         The last prices are written second, so a batch that stops halfway is repeated from the
         same starting point.
         """
-        with cached(_series(arrived.unionByName(self._starting_points(arrived)))) as series:
-            is_settled = F.col("received_at") < series.agg(F.max("received_at")).scalar()
-            self.alerts.append(self._open_alerts(series.where(is_settled)), load=batch_id)
-            self.last_prices.merge(series.withColumn("settled", is_settled), load=batch_id)
+        buckets = self.last_prices.partitions_in(batch)
+        quotes = batch.unionByName(self.last_prices.read(buckets, like=batch))
+        with cached(_series(quotes)) as series:
+            part = F.when(F.col("is_newest"), self.last_prices.partition()).otherwise(_SETTLED)
+            alerts = series.where(has_moved(*_PRICES, self.tolerance)).select(
+                *("cusip_key", "received_at", "prev_mid_price", "curr_mid_price"),
+                price_change(*_PRICES),
+                part.alias(_PART),
+            )
+            self.alerts.replace(alerts, buckets, batch_id)
+            newest = series.where("is_newest").select(*batch.columns)
+            self.last_prices.replace(newest, buckets, batch_id)
 
     def read(self) -> DataFrame:
-        alerts = self.alerts.read()
-        if self.last_prices.table.last_load() != self.alerts.last_load():
-            return alerts
-        return alerts.union(self._open_alerts(self.last_prices.read()))
-
-    def _starting_points(self, arrived: DataFrame) -> DataFrame:
-        """The last observation of each bond that has new quotes or may still be open."""
-        stored = self.last_prices.table.read(like=arrived)
-        bonds = arrived.unionByName(stored.where("NOT settled")).select("cusip_key").distinct()
-        return _last_observations(stored.join(bonds, "cusip_key", "semi"))
-
-    def _open_alerts(self, observations: DataFrame) -> DataFrame:
-        prices = ("curr_mid_price", "prev_mid_price")
-        return observations.where(~F.col("settled") & has_moved(*prices, self.tolerance)).select(
-            "cusip_key", "received_at", "prev_mid_price", "curr_mid_price", price_change(*prices)
-        )
-
-
-def _last_observations(observations: DataFrame) -> DataFrame:
-    return greatest_per_key(observations, ["cusip_key"], ["received_at", *_OBSERVED])
+        return self.alerts.read().drop(_PART)
 
 
 def _series(quotes: DataFrame) -> DataFrame:
-    """One observation per bond and instant, each with the price before it."""
+    """One observation per bond and instant, with the price before it and whether it ``is_newest``."""
     observations = (
         quotes.groupBy("cusip_key", "received_at")
-        .agg(*(F.max(name).alias(name) for name in _OBSERVED))
-        .withColumn(SLICE, F.floor(F.unix_seconds(event_clock("received_at")) / _SLICE_SECONDS))
+        .agg(*(F.max(name).alias(name) for name in _PRICES))
+        .withColumn(SLICE, minute_number("received_at"))
     )
     history = SlicedWindow(["cusip_key"], ["received_at"])
+    linked = history.with_previous(observations, "before", F.col("curr_mid_price"))
+    newest = quotes.groupBy("cusip_key").agg(F.max("received_at").alias("newest"))
     return (
-        history.with_previous(observations, "before", F.col("curr_mid_price"))
+        skew_join(linked, newest, ["cusip_key"])
         .withColumn("prev_mid_price", F.coalesce("prev_mid_price", "before"))
-        .select(*quotes.columns)
+        .select(*quotes.columns, (F.col("received_at") == F.col("newest")).alias("is_newest"))
     )

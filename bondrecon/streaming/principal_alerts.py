@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from bondrecon.functions.cusip import cusip_key, has_cusip
 from bondrecon.operators.skew import skew_join
 from bondrecon.plans.book.active import Book
 from bondrecon.plans.reconciliation.mismatches import PRINCIPAL, booked_values
-from bondrecon.storage.table import Table
+from bondrecon.storage.table import BucketedTable
 from bondrecon.streaming.job import StreamJob, Streams
 
 
 class PrincipalAlerts(StreamJob):
     """Alerts once per bond, booked principal and differing notional, however often that recurs.
 
-    The booked principals are stored at the first start and then stand still.
+    The booked principals are stored at the first start and then stand still. They and the alerts
+    are bucketed alike by CUSIP, and a batch reads only its own buckets of both.
     """
 
     inputs = ("quotes_swissre",)
@@ -23,29 +23,29 @@ class PrincipalAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, book: Book):
         super().__init__(spark, folder)
         self.book = book
-        self.principals = Table(spark, f"{folder}/principals")
-        self.alerts = Table(spark, f"{folder}/alerts")
+        key = ["cusip_key"]
+        self.principals = BucketedTable(spark, f"{folder}/principals", key)
+        self.alerts = BucketedTable(spark, f"{folder}/alerts", key, self.principals.buckets)
 
-    def plan(self, streams: Streams) -> DataStreamWriter:
+    def prepare(self, streams: Streams) -> DataFrame:
         if not self.principals.exists():
             self.principals.replace(booked_values(self.book, PRINCIPAL))
-        return streams["quotes_swissre"].writeStream.foreachBatch(self.apply)
+        identified = streams["quotes_swissre"].where(has_cusip())
+        return identified.select(cusip_key(), PRINCIPAL.quoted, "received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the conflicts that one batch is the first to show."""
-        notionals = (
-            batch.where(has_cusip())
-            .groupBy(cusip_key(), PRINCIPAL.quoted)
-            .agg(F.min("received_at").alias("first_received_at"))
-        )
+        buckets = self.principals.partitions_in(batch)
+        first_received = F.min("received_at").alias("first_received_at")
+        notionals = batch.groupBy("cusip_key", PRINCIPAL.quoted).agg(first_received)
         conflict = ["instrument_id", *PRINCIPAL]
         conflicts = (
-            skew_join(notionals, self.principals.read(), ["cusip_key"])
+            skew_join(notionals, self.principals.read(buckets), ["cusip_key"])
             .where(F.col(PRINCIPAL.booked) != F.col(PRINCIPAL.quoted))
-            .select(*conflict, "first_received_at")
+            .select(*conflict, "first_received_at", "cusip_key")
         )
-        raised = self.alerts.read(like=conflicts)
-        self.alerts.append(conflicts.join(raised, conflict, "anti"), load=batch_id)
+        raised = self.alerts.read(buckets, like=conflicts)
+        self.alerts.append(conflicts.join(raised, conflict, "anti"), batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("cusip_key")

@@ -5,13 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.defaults import REPORT_DATE
-from bondrecon.operators.stacking import per_feed
 from bondrecon.plans.book.active import Book
 from bondrecon.sources.folder import read_table, read_tables
 from bondrecon.storage.scratch import scratch_folder
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
-from bondrecon.streaming.crosscheck import BrokerCrosscheck, busiest_cusips
+from bondrecon.streaming.crosscheck import BrokerCrosscheck
 from bondrecon.streaming.digest import LiveDigest
 from bondrecon.streaming.ingest import QuoteIngest
 from bondrecon.streaming.job import StreamJob
@@ -56,9 +55,7 @@ def stream_feed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_broker_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the irregular broker's prices that lie outside the two-sided broker's bid and ask."""
-    feeds = read_tables(spark, data_dir, BrokerCrosscheck.inputs)
-    busy_cusips = per_feed(feeds, busiest_cusips)
-    return replay(BrokerCrosscheck(spark, scratch_folder(spark, "crosscheck"), busy_cusips), feeds)
+    return _replay(BrokerCrosscheck(spark, scratch_folder(spark, "crosscheck")), data_dir)
 
 
 def stream_missing_cusip(spark: SparkSession, data_dir: str) -> DataFrame:

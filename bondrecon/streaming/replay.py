@@ -12,8 +12,6 @@ from bondrecon.storage.formats import write_concurrently
 from bondrecon.storage.scratch import scratch_folder
 from bondrecon.streaming.job import StreamJob, read_arrivals
 
-_MIN_PARTITION_ROWS = 25_000
-
 
 def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3) -> DataFrame:
     """Feed all rows of ``tables`` to a new ``job`` in arrival order, and return its result.
@@ -22,7 +20,7 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3)
     each delivery and resumes from its checkpoint, as it does when a scheduler runs it.
     """
     spark = job.spark
-    row_count, periods = _divide(stack(tables), job.arrival_column, deliveries)
+    periods = _divide(stack(tables), job.arrival_column, deliveries)
     waiting = Location(spark, scratch_folder(spark, "deliveries"))
     write_concurrently(
         {
@@ -34,8 +32,6 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3)
 
     landing = {name: Location(spark, scratch_folder(spark, name)) for name in tables}
     streams = {name: read_arrivals(spark, folder.path, name) for name, folder in landing.items()}
-    # Spark never merges partitions that hold state, so a short history gets few from the start.
-    job.partitions = min(job.partitions, 1 + row_count // _MIN_PARTITION_ROWS)
     for number in range(len(periods)):
         for name, folder in landing.items():
             (waiting / f"{name}-{number}").move_to(folder / str(number))
@@ -43,16 +39,16 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3)
     return job.read()
 
 
-def _divide(rows: DataFrame, column: str, count: int) -> tuple[int, list[Column]]:
-    """The number of rows, and conditions for up to ``count`` spans of time that cover them all."""
+def _divide(rows: DataFrame, column: str, count: int) -> list[Column]:
+    """Conditions for up to ``count`` spans of time that cover all rows."""
     if count < 2:
         raise ValueError("a replay needs at least two deliveries")
     shares = [part / count for part in range(1, count)]
     estimates = F.percentile_approx(column, shares, 100).cast("array<string>")
-    row_count, quantiles = rows.agg(F.count("*"), estimates).first()
-    if not row_count:
-        return 0, [F.lit(True)]
+    (quantiles,) = rows.agg(estimates).first()
+    if not quantiles:
+        return [F.lit(True)]
     arrival = F.col(column)
     cuts = [F.lit(cut).cast("timestamp_ntz") for cut in quantiles]
     inner = [(arrival > start) & (arrival <= end) for start, end in pairwise(cuts)]
-    return row_count, [arrival <= cuts[0], *inner, arrival > cuts[-1]]
+    return [arrival <= cuts[0], *inner, arrival > cuts[-1]]

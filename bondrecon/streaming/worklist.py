@@ -1,21 +1,19 @@
 """The worklist of bonds without a CUSIP, kept current."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from bondrecon.jobs.instrument_log import last_edits, unedited
+from bondrecon.jobs.instrument_log import STATE_COLUMNS, edit_states, newest_states, unedited
 from bondrecon.plans.book.active import missing_cusip
 from bondrecon.plans.book.rules import DEFAULT_RULES, BookRules
-from bondrecon.storage.table import Table
+from bondrecon.storage.table import BucketedTable
 from bondrecon.streaming.job import StreamJob, Streams
-from bondrecon.streaming.sinks import upsert_into
 
 
 class MissingCusipWorklist(StreamJob):
     """Starts from an export of the ``instruments``, then adds and removes bonds as they are edited.
 
-    The state is the last edit of every edited instrument, listed or not. It never expires, so an
-    older edit can't undo a newer one however late it comes.
+    A second table has the last edit of every edited instrument, listed or not, so an older edit
+    can't undo a newer one however late it comes. Both are bucketed by instrument.
     """
 
     inputs = ("instrument_edits",)
@@ -31,16 +29,24 @@ class MissingCusipWorklist(StreamJob):
         super().__init__(spark, folder)
         self.instruments = instruments
         self.rules = rules
-        self.worklist = Table(spark, f"{folder}/worklist")
+        self.worklist = BucketedTable(spark, f"{folder}/worklist", ["instrument_id"])
+        self.last_edits = BucketedTable(spark, f"{folder}/last_edits", ["instrument_id"])
 
-    def plan(self, streams: Streams) -> DataStreamWriter:
-        states = last_edits(streams["instrument_edits"])
+    def prepare(self, streams: Streams) -> DataFrame:
         if not self.worklist.exists():
             exported = unedited(missing_cusip(self.instruments, self.rules))
-            self.worklist.replace(exported.select(*states.columns))
-        return upsert_into(self.worklist, states, ["instrument_id"], self.rules.lacks_cusip())
+            self.worklist.replace(exported.select(*STATE_COLUMNS))
+        return edit_states(streams["instrument_edits"])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.last_edits.merge(batch, newest_states, batch_id)
+        states = self.last_edits.rows_near(batch).join(batch, "instrument_id", "semi")
+        self.worklist.merge(states, self._listed, batch_id)
 
     def read(self) -> DataFrame:
         return self.worklist.read().select(
             "instrument_id", "sponsor_id", "instrument_name", "status", "last_edit_id"
         )
+
+    def _listed(self, states: DataFrame) -> DataFrame:
+        return missing_cusip(newest_states(states), self.rules)

@@ -12,11 +12,28 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from bondrecon.sources.schemas import COLUMN_TYPES, MONEY, RATE
+from bondrecon.plans.book.active import Book
+from bondrecon.sources.schemas import BOOK_TABLES, COLUMN_TYPES, MONEY, RATE
 from bondrecon.specs import spec_sql
 
 RUN_DATE = date(2024, 6, 28)
 
+# Values that pass every rule, for the columns of all four book tables.
+SOUND_BOND = {
+    "sponsor_name": "Oak Mutual",
+    "sponsor_deleted": False,
+    "instrument_name": "Oak Re",
+    "status": "Bound",
+    "security_type": "CAT Bond",
+    "instrument_deleted": False,
+    "analysis_id": 1,
+    "inuring_seq": "1",
+    "principal_amount": 100,
+    "is_default": True,
+    "analysis_type": 12,
+    "vendor": "AIR",
+}
+
 _TYPES = {
     "bigint": (pa.int64(), int),
     "int": (pa.int32(), int),
@@ -59,6 +76,17 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def book_of(spark, *changes):
+    """A book in which bond n is sound but for the nth (table, values) change."""
+
+    def rows(table):
+        for n, (changed, values, *_) in enumerate(changes):
+            own = values if changed == table else {}
+            yield {**SOUND_BOND, "sponsor_id": n, "instrument_id": n, **own}
+
+    return Book(*(frame(spark, table, rows(table)) for table in BOOK_TABLES))
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """A folder with all tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

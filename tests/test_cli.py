@@ -6,10 +6,11 @@ import pytest
 
 from bondrecon.catalog import all_queries
 from bondrecon.cli import STREAMS, main
+from bondrecon.sources.database_names import DATABASE_COLUMNS
 from bondrecon.sources.folder import read_table
 from bondrecon.sources.schemas import ALL_FEEDS
 from bondrecon.storage.archive import ReportArchive
-from tests.support import column_of, rows_of
+from tests.support import RUN_DATE, column_of, files_under, rows_of
 
 
 @pytest.fixture
@@ -88,6 +89,37 @@ def test_a_query_takes_the_run_date(spark, run):
     assert set(column_of(spark.read.parquet(folder), "indication_date")) == {date(2023, 3, 23)}
 
 
+def test_a_query_defaults_to_today(spark, run):
+    started = date.today()
+    (folder,) = run("query", "lapsed_quotes")
+    row = spark.read.parquet(folder).first()
+    assert started.toordinal() <= row.indication_date.toordinal() + row.age_days
+
+
+def test_a_query_checks_and_renames_an_export(spark, tiny_dir, tmp_path, caplog):
+    for table, names in DATABASE_COLUMNS.items():
+        rows = read_table(spark, tiny_dir, table).select(*names.values()).toDF(*names)
+        rows.drop("FLT_SPREAD").write.parquet(f"{tmp_path}/{table}.parquet")
+
+    assert main(["query", "principal_mismatches", f"--input={tmp_path}", f"--output={tmp_path}/a"]) == 0
+    expected = rows_of(all_queries()["principal_mismatches"](spark, tiny_dir))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/a")) == expected != {}
+
+    assert main(["query", "spread_mismatches", f"--input={tmp_path}"]) == 1
+    assert "quotes_bloomberg lacks floating_spread" in caplog.text
+
+
+def test_superseded_lists_only_replaced_revisions_and_changes_nothing(spark, tmp_path, capsys):
+    archive = ReportArchive(spark, str(tmp_path))
+    replaced, _ = (archive.publish(RUN_DATE, {"report": spark.range(n)}) for n in (1, 0))
+    (Path(replaced).parent / "revision=000000001-notes").mkdir()
+    before = files_under(tmp_path)
+    assert main(["superseded", f"--input={tmp_path}"]) == 0
+    assert main(["superseded", f"--input={Path(replaced).parent}"]) == 0
+    assert capsys.readouterr().out.splitlines() == [replaced]
+    assert files_under(tmp_path) == before
+
+
 def test_sql_runs_a_file_with_parameters(spark, run, tmp_path):
     statement = tmp_path / "statement.sql"
     statement.write_text("SELECT DISTINCT vendor FROM analyses WHERE vendor = :vendor")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from bondrecon.functions.cusip import cusip_verdict
 from bondrecon.functions.dates import (
     age_in_days,
-    event_clock,
     hour_start,
     is_recent,
+    minute_number,
     resolve_run_date,
 )
 from bondrecon.functions.labels import bond_label, wrap_label
@@ -95,8 +95,8 @@ def test_arrival_times_ignore_the_sessions_clock_changes(spark, assert_maps):
     with setting(spark, "spark.sql.session.timeZone", "America/New_York"):
         hours = {skipped: datetime(2024, 3, 10, 2), repeated: datetime(2023, 11, 5, 1)}
         assert_maps("at timestamp_ntz", hour_start("at"), hours)
-        instants = {skipped: 1710037800_123456, datetime(1900, 1, 1): 1_000000}
-        assert_maps("at timestamp_ntz", F.unix_micros(event_clock("at")), instants)
+        minutes = {skipped: 1710037800 // 60, datetime(1969, 12, 31, 23, 59, 1): -1}
+        assert_maps("at timestamp_ntz", minute_number("at"), minutes)
 
 
 def test_a_move_of_exactly_three_percent_is_none(assert_maps):

@@ -15,7 +15,12 @@ REPORTS = {
     for name, query in queries_of(topic).items()
 }
 WRAP_TEXT_IN_PYTHON = {"wrapped_bond_labels", "price_change_series"}
-BROADCAST_A_CALENDAR = {"snapshot_gaps", "top_price_movers", "market_price_index"}
+BROADCAST_A_CALENDAR = {
+    "snapshot_gaps",
+    "top_price_movers",
+    "market_price_index",
+    "approx_price_quantiles",
+}
 
 
 @pytest.fixture(scope="module")

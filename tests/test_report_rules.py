@@ -21,26 +21,10 @@ from bondrecon.plans.reconciliation.mismatches import PRINCIPAL, mismatches
 from bondrecon.plans.weekly.changes import status_summary, weekly_change_history, weekly_changes
 from bondrecon.sources.folder import read_table
 from bondrecon.sources.schemas import BOOK_TABLES
-from tests.support import RUN_DATE, column_of, frame, make, rows_of
+from tests.support import RUN_DATE, book_of, column_of, frame, make, rows_of
 
 THIS_WEEK, LAST_WEEK, NEXT_WEEK = "2024-06-28", "2024-06-21", "2024-07-05"
 
-# Values that pass every rule, for the columns of all four book tables.
-SOUND_BOND = {
-    "sponsor_name": "Oak Mutual",
-    "sponsor_deleted": False,
-    "instrument_name": "Oak Re",
-    "status": "Bound",
-    "security_type": "CAT Bond",
-    "instrument_deleted": False,
-    "analysis_id": 1,
-    "inuring_seq": "1",
-    "principal_amount": 100,
-    "is_default": True,
-    "analysis_type": 12,
-    "vendor": "AIR",
-}
-
 # One change to a sound bond without a CUSIP, why it is then excluded, and whether it is listed.
 BOOK_CASES = [
     ("instruments", {}, "active", True),
@@ -68,17 +52,6 @@ BOOK_CASES = [
 ]
 
 
-def book_of(spark, *changes):
-    """A book in which bond n is sound but for the nth (table, values) change."""
-
-    def rows(table):
-        for n, (changed, values, *_) in enumerate(changes):
-            own = values if changed == table else {}
-            yield {**SOUND_BOND, "sponsor_id": n, "instrument_id": n, **own}
-
-    return Book(*(frame(spark, table, rows(table)) for table in BOOK_TABLES))
-
-
 def test_each_rule_of_the_book(spark):
     book, cases = book_of(spark, *BOOK_CASES), list(enumerate(BOOK_CASES))
     reasons = dict(exclusion_reasons(book).select("instrument_id", "reason").collect())
@@ -142,7 +115,7 @@ def test_each_cause_of_a_mismatch(spark):
     book = book_of(spark, *(("instruments", {"cusip": cause}) for cause in histories))
     quotes = [(cause, *quote) for cause, history in histories.items() for quote in history]
     feed = make(spark, "quotes_swissre", "cusip indication_date notional_outstanding", *quotes)
-    found = mismatch_causes(book, feed, PRINCIPAL).orderBy("instrument_id")
+    found = mismatch_causes(book.counted_rows(), feed, PRINCIPAL).orderBy("instrument_id")
     assert column_of(found, "cause") == list(histories)
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bondrecon.jobs.book_audit import run_book_audit
+from bondrecon.jobs.broker_digest import run_broker_digest
 from bondrecon.jobs.extract import extract_tables
 from bondrecon.sources.database import Database
 from bondrecon.sources.database_names import DATABASE_COLUMNS, DATABASE_TABLES
@@ -90,6 +91,43 @@ def test_the_database_runs_a_query_itself(spark, database_url):
     assert rows_of(result) == Counter([(9,)])
 
 
+def test_a_query_result_is_divided_among_connections(spark, database_url):
+    spark.range(100).write.jdbc(database_url, "Numbers")
+    database = Database(spark, database_url, connections=4)
+    result = database.scan_query('SELECT 2 * "id" AS twice FROM Numbers', split_by="twice")
+    assert sorted(column_of(result, "TWICE")) == list(range(0, 200, 2))
+    assert result.select(F.spark_partition_id()).distinct().count() == 4
+
+
+@pytest.mark.parametrize("kind", ["date", "timestamp_ntz"])
+def test_only_the_rows_of_a_snapshot_leave_the_database(spark, database_url, capsys, kind):
+    times = ["2024-06-14 12:00", "2024-06-21 23:59", "2024-06-28 00:00", "2024-06-28 17:00", None]
+    rows = [(cusip, time) for cusip in ("1A", "B2345", "c", "Z", "", None) for time in times]
+    quotes = spark.createDataFrame(rows, "CUSIP string, time string")
+    quotes = quotes.select("CUSIP", F.col("time").cast(kind).alias("DateofIndication"))
+    quotes.write.jdbc(database_url, DATABASE_TABLES["quotes_swissre"])
+
+    bounds = {"latest": None, "previous": date(2024, 6, 21), "none": date(2000, 1, 1)}
+    snapshots = Database(spark, database_url).snapshots("quotes_swissre", bounds)
+    assert rows_of(snapshots, "snapshot", "indication_date") == {
+        ("latest", RUN_DATE): 12,
+        ("previous", date(2024, 6, 21)): 6,
+    }
+    assert snapshots.select(F.spark_partition_id()).distinct().count() == 3
+    snapshots.explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2].splitlines()[0]
+    assert "GreaterThanOrEqual(DateofIndication,2024-06-28" in pushed
+
+
+def test_the_digest_keeps_the_days_last_quote_by_its_time_of_day(spark, tmp_path):
+    quotes = [("A", datetime(2024, 6, 28, 9), 100), ("A", datetime(2024, 6, 28, 17), 60)]
+    columns = "CUSIP string, DateOfIndication timestamp_ntz, mid_price int"
+    spark.createDataFrame(quotes, columns).write.parquet(f"{tmp_path}/quotes_ak.parquet")
+    bundle = run_broker_digest(spark, str(tmp_path), f"{tmp_path}/out", RUN_DATE, feeds=["quotes_ak"])
+    digest = spark.read.parquet(f"{bundle}/quotes_ak")
+    assert digest.select("cusip", "indicated_at", "mid_price").collect() == quotes[1:]
+
+
 def test_a_database_keeps_its_login_out_of_messages(spark):
     # The password is made up for the test.
     assert "hunter2" not in repr(Database(spark, "jdbc:x;pwd=hunter2", {"password": "hunter2"}))

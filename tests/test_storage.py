@@ -14,8 +14,7 @@ from bondrecon.storage.archive import ReportArchive
 from bondrecon.storage.formats import FORMATS
 from bondrecon.storage.revisions import Revisions
 from bondrecon.storage.scratch import materialize, shared_folder
-from bondrecon.storage.summary import SummaryTable
-from bondrecon.storage.table import Table
+from bondrecon.storage.table import BucketedTable, Table
 from tests.support import RUN_DATE, column_of, files_under, rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 6, day) for day in (24, 25, 26))
@@ -47,10 +46,10 @@ def test_a_load_is_applied_once(spark, tmp_path):
 
 
 def test_replacing_dates_touches_no_other_date_and_can_empty_one(spark, tmp_path):
-    table = Table(spark, str(tmp_path), date_column="day")
+    table = Table(spark, str(tmp_path), partition_by="day")
     table.replace(days(spark, (1, MONDAY), (2, TUESDAY), (3, WEDNESDAY)))
     mondays_files = table.read([MONDAY]).inputFiles()
-    table.replace(days(spark, (4, TUESDAY)), dates=[TUESDAY, WEDNESDAY])
+    table.replace(days(spark, (4, TUESDAY)), [TUESDAY, WEDNESDAY])
 
     assert rows_of(table.read()) == Counter([(1, MONDAY), (4, TUESDAY)])
     assert table.dates() == [MONDAY, TUESDAY]
@@ -83,25 +82,21 @@ def test_an_unwritten_table_is_an_error_unless_its_columns_are_given(spark, tmp_
         table.read()
 
 
-def test_small_batches_reach_a_summary_without_rewriting_it(spark, tmp_path):
+def test_a_one_key_batch_is_merged_into_its_own_bucket_only(spark, tmp_path):
     def total(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    summary = SummaryTable(Table(spark, str(tmp_path)), total, max_waiting=1)
-
-    def merge(keys, load):
-        summary.merge(spark.range(keys).withColumn("n", F.lit(1)), load)
-        return Counter(column_of(summary.read(), "n")), set(summary.read().inputFiles())
-
-    _, first_files = merge(100, load=0)
-    merge(2, load=1)
-    counts, files = merge(2, load=1)
-    assert counts == {1: 98, 2: 2}
-    assert files > first_files
-
-    counts, files = merge(3, load=2)
-    assert counts == {1: 97, 2: 1, 3: 2}
-    assert files.isdisjoint(first_files)
+    def merge(keys, load, buckets):
+        table = BucketedTable(spark, str(tmp_path), ["id"], buckets)
+        table.merge(spark.range(keys).withColumn("n", F.lit(1)), total, load)
+        stored = Table(spark, str(tmp_path)).read()
+        return Counter(column_of(stored, "n")), set(stored.inputFiles())
+
+    _, first_files = merge(100, load=0, buckets=5)
+    merge(1, load=1, buckets=3)
+    counts, files = merge(1, load=1, buckets=3)
+    assert counts == {1: 99, 2: 1}
+    assert (len(files), len(files - first_files)) == (5, 1)
 
 
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path):

@@ -1,5 +1,6 @@
 """The streaming jobs under crashes, awkward batch boundaries and disorder."""
 
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 from random import Random
@@ -10,16 +11,16 @@ from pyspark.errors import StreamingQueryException
 
 from bondrecon.plans.book.active import Book
 from bondrecon.sources.folder import read_table
+from bondrecon.storage.table import Table
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
 from bondrecon.streaming.crosscheck import BrokerCrosscheck
 from bondrecon.streaming.digest import LiveDigest
 from bondrecon.streaming.ingest import QuoteIngest
-from bondrecon.streaming.job import LateRowsError, read_arrivals
+from bondrecon.streaming.job import read_arrivals
 from bondrecon.streaming.price_alerts import PriceAlerts
 from bondrecon.streaming.principal_alerts import PrincipalAlerts
 from bondrecon.streaming.worklist import MissingCusipWorklist
-from tests.awkward_data import HOT_CUSIP
 from tests.support import (
     RUN_DATE,
     arrow_table,
@@ -81,7 +82,6 @@ def forget_last_batch(job):
 
 
 def create(name, spark, folder, data_dir):
-    busy = dict.fromkeys(BrokerCrosscheck.inputs, [HOT_CUSIP])
     kind, *arguments = {
         "stream_quote_ingest": [QuoteIngest],
         "stream_broker_digest": [LiveDigest, RUN_DATE],
@@ -90,7 +90,7 @@ def create(name, spark, folder, data_dir):
         "stream_principal_alerts": [PrincipalAlerts, Book.read(spark, data_dir)],
         "stream_price_alerts": [PriceAlerts],
         "stream_feed_arrivals": [FeedArrivals],
-        "stream_broker_crosscheck": [BrokerCrosscheck, busy],
+        "stream_broker_crosscheck": [BrokerCrosscheck],
     }[name]
     return kind(spark, folder, *arguments)
 
@@ -104,8 +104,8 @@ def create(name, spark, folder, data_dir):
         ("stream_missing_cusip", False),
         ("stream_principal_alerts", True),
         ("stream_price_alerts", True),
-        ("stream_feed_arrivals", True),
-        ("stream_broker_crosscheck", True),
+        ("stream_feed_arrivals", False),
+        ("stream_broker_crosscheck", False),
     ],
 )
 def test_results_survive_a_repeated_batch_and_cuts_anywhere(
@@ -154,7 +154,7 @@ def test_small_batches_after_a_large_one_give_the_same_result(
 def test_price_alerts_survive_a_stop_between_their_two_writes(spark, landing, output):
     landing.deliver_quotes(PriceAlerts(spark, output), swissre=[("06-28 09:00", 100)])
     interrupted = PriceAlerts(spark, output)
-    interrupted.last_prices.merge = stop
+    interrupted.last_prices.replace = stop
     with pytest.raises(StreamingQueryException):
         landing.deliver_quotes(interrupted, swissre=[("06-28 10:00", 90), ("06-28 11:00", 80)])
 
@@ -163,17 +163,78 @@ def test_price_alerts_survive_a_stop_between_their_two_writes(spark, landing, ou
     assert sorted(column_of(job.read(), "curr_mid_price")) == [80, 90]
 
 
-def test_crosscheck_pairs_across_a_restart_with_other_lanes_up_to_24_hours(spark, landing, output):
-    busy = BrokerCrosscheck(spark, output, {"quotes_ak": ["A"]})
-    landing.deliver_quotes(busy, ak=[("06-28 09:00", 90), ("06-28 08:59:59.999999", 80)])
+def test_an_alert_is_stored_by_the_batch_that_shows_it(spark, landing, output):
+    job = PriceAlerts(spark, output)
+    landing.deliver_quotes(job, swissre=[("06-28 09:00", 100), ("06-28 10:00", 50)])
+    assert column_of(Table(spark, f"{output}/alerts").read(), "curr_mid_price") == [50]
+
+
+def test_crosscheck_pairs_up_to_24_hours_however_late_a_quote_comes(spark, landing, output):
     job = BrokerCrosscheck(spark, output)
-    landing.deliver_quotes(job, rbc=[("06-29 09:00", 100)])
-    assert column_of(job.read(), "mid_price") == [90]
+    landing.deliver_quotes(job, ak=[("06-30 09:00", 90), ("06-30 08:59:59.999999", 80)])
+    landing.deliver_quotes(job, ak=[("12-31 09:00", 100)], rbc=[("12-31 09:00", 100)])
+    landing.deliver_quotes(BrokerCrosscheck(spark, output), rbc=[("07-01 09:00", 100)] * 2)
+    assert column_of(job.read(), "mid_price") == [90, 90]
+
+
+def test_crosscheck_copes_with_a_bond_that_turns_hot(spark, landing, output):
+    job = BrokerCrosscheck(spark, output)
+    landing.deliver_quotes(job, ak=[("06-28 09:00", 95)] * 3)
+    flood = [
+        {"cusip": "A", "indication_date": RUN_DATE, "received_at": f"2024-06-28 10:00:00.{n:06}"}
+        | {"bid_price": f"90.{n:06}", "mid_price": f"100.{n:06}", "ask_price": f"110.{n:06}"}
+        for n in range(100_000)
+    ]
+    narrow = {**flood[0], "bid_price": 99, "ask_price": "100.099998"}
+    feeds = {"quotes_ak": flood, "quotes_rbc": [*flood, narrow, narrow]}
+    landing.deliver(job, {name: arrow_table(name, rows) for name, rows in feeds.items()})
+    assert Counter(map(float, column_of(job.read(), "mid_price"))) == {95: 6, 100.099999: 2}
 
 
-def test_rows_behind_the_watermark_are_reported_instead_of_lost_silently(spark, landing, output):
-    job = FeedArrivals(spark, output, grace="1 hour")
-    landing.deliver_quotes(job, ak=[("06-27 09:00", 100)])
-    landing.deliver_quotes(job, ak=[("06-28 09:00", 100)])
-    with pytest.raises(LateRowsError):
+def test_a_far_future_arrival_shuts_out_no_later_batch(spark, landing, output):
+    job = FeedArrivals(spark, output)
+    placeholder = [{"received_at": "9999-12-31"}]
+    landing.deliver(job, {feed: arrow_table(feed, placeholder) for feed in job.inputs})
+    for _ in range(2):
         landing.deliver_quotes(job, ak=[("01-01 09:00", 100)])
+    assert sorted(column_of(job.read().select("row_count"), "row_count")) == [1, 1, 1, 1, 2]
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_broker_digest", "newest"),
+        ("stream_price_bars", "bars"),
+        ("stream_price_alerts", "alerts"),
+        ("stream_principal_alerts", "alerts"),
+        ("stream_missing_cusip", "worklist"),
+    ],
+)
+def test_a_one_row_batch_uses_one_partition_and_leaves_a_plain_table(
+    spark, tiny_dir, landing, output, monkeypatch, name, table
+):
+    job = create(name, spark, output, tiny_dir)
+    history = {feed: pq.read_table(f"{tiny_dir}/{feed}.parquet") for feed in job.inputs}
+    landing.deliver(job, history)
+
+    used, read, replace = [], Table.read, Table.replace
+
+    def watched_read(self, partitions=None, like=None):
+        used.append(partitions)
+        return read(self, partitions, like)
+
+    def watched_replace(self, df, partitions=None, load=None):
+        used.append(partitions)
+        replace(self, df, partitions, load)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", watched_read)
+        patch.setattr(Table, "replace", watched_replace)
+        landing.deliver(job, {job.inputs[0]: history[job.inputs[0]][-1:]})
+    assert max(map(len, used)) == 1
+
+    stored = Table(spark, f"{output}/{table}").read()
+    if name == "stream_broker_digest":
+        stored = stored.where("indication_date >= '2024-03-21'")
+    assert rows_of(stored, *job.read().columns) == rows_of(job.read())
+    assert not any(kind.startswith("struct") for _, kind in stored.dtypes)
