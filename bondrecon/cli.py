@@ -5,19 +5,21 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, time
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.catalog import TOPICS, all_queries, queries_of
 from bondrecon.functions.dates import resolve_run_date
+from bondrecon.jobs.book_audit import run_audit_as_of
 from bondrecon.jobs.extract import extract_tables
 from bondrecon.jobs.instrument_log import InstrumentStore
 from bondrecon.jobs.price_history import CompactedQuotes, PriceHistory
 from bondrecon.jobs.report_run import REPORT_JOBS, run_reports
 from bondrecon.jobs.running_digest import RunningDigest
 from bondrecon.jobs.sheet_intake import SheetIntake
+from bondrecon.jobs.terms_correction import run_terms_correction
 from bondrecon.jobs.weekly_change import backfill_weekly_changes
 from bondrecon.plans.book.active import Book
 from bondrecon.plans.weekly.changes import SHEET_VALUES
@@ -96,6 +98,17 @@ def _reports(spark: SparkSession, source: Source, args: Namespace) -> None:
     print(*locations.values(), sep="\n")
 
 
+def _audit_as_of(spark: SparkSession, source: Source, args: Namespace) -> None:
+    """Write the book audit for a past moment of the instruments' change log."""
+    archive = run_audit_as_of(spark, source, args.output, args.moment, fmt=args.format)
+    print(archive.location(args.moment.date()))
+
+
+def _correct_terms(spark: SparkSession, source: Source, args: Namespace) -> None:
+    """Write a copy of the terms with the principals and spreads that the feeds confirm."""
+    print(run_terms_correction(spark, source, args.output).path)
+
+
 def _backfill(spark: SparkSession, source: Source, args: Namespace) -> None:
     """Rebuild the weekly changes of every week up to the run date."""
     sheets = source.read("quotes_swissre", needs=SHEET_VALUES)
@@ -161,10 +174,10 @@ def _stream(spark: SparkSession, source: Source, args: Namespace) -> None:
 
 def _query(spark: SparkSession, source: Source, args: Namespace) -> None:
     """Run a ready-made query."""
-    query = all_queries()[args.name]
-    is_dated = "as_of" in inspect.signature(query).parameters
-    dating = {"as_of": resolve_run_date(args.run_date)} if is_dated else {}
-    _deliver(query(spark, source, **dating), args)
+    query, run_date = all_queries()[args.name], resolve_run_date(args.run_date)
+    dating = {"as_of": run_date, "moment": datetime.combine(run_date, time.max)}
+    wanted = dating.keys() & inspect.signature(query).parameters.keys()
+    _deliver(query(spark, source, **{name: dating[name] for name in wanted}), args)
 
 
 def _sql(spark: SparkSession, source: Source, args: Namespace) -> None:
@@ -220,6 +233,10 @@ def _parser() -> ArgumentParser:
     reports.add_argument("--jobs", nargs="+", choices=REPORT_JOBS, default=tuple(REPORT_JOBS))
     reports.add_argument("--rerun", action="store_true", help="replace complete bundles too")
 
+    audit = add("audit-as-of", _audit_as_of, "--format")
+    audit.add_argument("moment", type=datetime.fromisoformat, help="yyyy-mm-ddThh:mm:ss")
+
+    add("correct-terms", _correct_terms)
     add("backfill", _backfill, "--run-date")
     add("extract", _extract, "--tables")
     add("load-sheets", _load_sheets)

@@ -1,10 +1,12 @@
 """Business constants that several reports share. Each can be overridden where it is used."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
-# The date that the ready-made queries report on. Scheduled jobs default to today instead.
+# The date and the moment of the change log that the ready-made queries report on when called
+# from Python without one. Jobs and the command line default to today instead.
 REPORT_DATE = date(2024, 6, 28)
+REPORT_MOMENT = datetime(2024, 7, 12, 12)
 
 # A quote is recent while it is under this many calendar days old.
 RECENT_DAYS = 100

@@ -1,6 +1,6 @@
 """Calendar arithmetic relative to a run date."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def is_recent(column: str, as_of: date, days: int = RECENT_DAYS) -> Column:
     return F.col(column) >= F.lit(as_of - timedelta(days=days - 1))
 
 
+def zoneless(moment: datetime) -> Column:
+    """``moment`` as a zoneless timestamp. ``lit`` would read it in the machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def hour_start(column: str) -> Column:
     """The clock hour of a zoneless timestamp. ``date_trunc`` would apply the session's zone."""
     day = F.col(column).cast("date").cast("timestamp_ntz")

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.functions.dates import resolve_run_date
+from bondrecon.jobs.instrument_log import states_at
 from bondrecon.plans.book.active import Book, active_bonds, missing_cusip
 from bondrecon.plans.book.rules import DEFAULT_RULES, BookRules
 from bondrecon.plans.reconciliation.mismatches import PRINCIPAL, SPREAD, snapshot_mismatches
@@ -38,6 +39,30 @@ def run_book_audit(
         return archive.publish(resolve_run_date(run_date), reports, fmt, progress)
 
 
+def run_audit_as_of(
+    spark: SparkSession,
+    source: Source | str,
+    output: str,
+    moment: datetime,
+    *,
+    rules: BookRules = DEFAULT_RULES,
+    fmt: str = "parquet",
+) -> ReportArchive:
+    """Write the audit of the instruments as their change log had them at ``moment``.
+
+    The other tables count as they are now. Every row says which edit it reflects in
+    ``last_edit_id``. The reports go to the moment's date in an archive for its time of day, which
+    is returned, so a rerun replaces that moment only.
+    """
+    tables = open_source(spark, source)
+    sponsors, instruments, terms, analyses = map(tables.read, BOOK_TABLES)
+    states = states_at(instruments, tables.read("instrument_edits"), moment)
+    archive = ReportArchive(spark, f"{output}/time={moment:%H%M%S.%f}")
+    with _audit(Book(sponsors, states, terms, analyses, rules), tables, "last_edit_id") as reports:
+        archive.publish(moment.date(), reports, fmt)
+    return archive
+
+
 @contextmanager
 def _audit(book: Book, tables: Source, *extra: str) -> Iterator[dict[str, DataFrame]]:
     """The four reports, which share one derivation of the book while the block lasts."""

@@ -1,8 +1,11 @@
 """Applying the instruments' change log. Only ``edit_id`` orders edits, never their arrival."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondrecon.functions.dates import zoneless
 from bondrecon.functions.text import fold
 from bondrecon.operators.latest import greatest_per_key
 from bondrecon.operators.windows import SlicedWindow, slice_by_range
@@ -35,6 +38,12 @@ def newest_states(states: DataFrame) -> DataFrame:
     return greatest_per_key(states, STATE_COLUMNS[:1], STATE_COLUMNS[1:])
 
 
+def states_at(instruments: DataFrame, edits: DataFrame, moment: datetime) -> DataFrame:
+    """The ``STATE_COLUMNS`` of the instruments that existed at a zoneless ``moment``."""
+    made = edits.where(F.col("edited_at") <= zoneless(moment))
+    return newest_states(edit_states(made).union(unedited(instruments).select(*STATE_COLUMNS)))
+
+
 class InstrumentStore:
     """A stored copy of the instruments that remembers the last edit applied to each."""
 

@@ -1,22 +1,24 @@
 """Trial runs of the jobs: each writes to a scratch folder and returns what it wrote."""
 
 from contextlib import suppress
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondrecon.defaults import REPORT_DATE
+from bondrecon.defaults import REPORT_DATE, REPORT_MOMENT
 from bondrecon.functions.cusip import cusip_key
+from bondrecon.functions.dates import zoneless
 from bondrecon.functions.prices import PAR, price_change
 from bondrecon.jobs import discount_watch
-from bondrecon.jobs.book_audit import run_book_audit
+from bondrecon.jobs.book_audit import run_audit_as_of, run_book_audit
 from bondrecon.jobs.broker_digest import run_broker_digest
 from bondrecon.jobs.instrument_log import InstrumentStore, status_periods
 from bondrecon.jobs.price_history import CompactedQuotes, PriceHistory
 from bondrecon.jobs.report_run import report_inventory, run_reports
 from bondrecon.jobs.running_digest import RunningDigest
 from bondrecon.jobs.sheet_intake import SheetIntake
+from bondrecon.jobs.terms_correction import run_terms_correction
 from bondrecon.jobs.weekly_change import backfill_weekly_changes, run_weekly_change
 from bondrecon.operators.stacking import stack
 from bondrecon.plans.book.active import BOOK_COLUMNS
@@ -37,6 +39,22 @@ def book_audit_job(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
     return _dated(reports.select("report", *BOOK_COLUMNS, PRINCIPAL.quoted, SPREAD.quoted), as_of)
 
 
+def audit_as_of_edit(
+    spark: SparkSession, data_dir: str, moment: datetime = REPORT_MOMENT
+) -> DataFrame:
+    """Run the book audit on the instruments as they stood at a moment of their change log."""
+    archive = run_audit_as_of(spark, data_dir, scratch_folder(spark, "audits"), moment)
+    return stack(archive.read(moment.date()), "report").select(
+        zoneless(moment).alias("as_of"),
+        *("report", *BOOK_COLUMNS, PRINCIPAL.quoted, SPREAD.quoted, "last_edit_id"),
+    )
+
+
+def terms_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write terms that take over the principals and spreads which two snapshots confirm."""
+    return run_terms_correction(spark, data_dir, scratch_folder(spark, "terms")).read()
+
+
 def broker_digest_job(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Run the broker digest and stack its three datasets."""
     archive = _scratch_archive(spark)

@@ -4,7 +4,7 @@ SELECT s.sponsor_id, s.sponsor_name, i.instrument_id, i.instrument_name,
        upper(rtrim(i.cusip, ' ')) AS cusip_key,
        upper(rtrim(i.peril, ' ')) AS peril,
        upper(rtrim(i.trigger_type, ' ')) AS trigger_type,
-       a.expected_loss_pct
+       a.analysis_id, a.expected_loss_pct
 FROM instruments i
 JOIN sponsors s ON s.sponsor_id = i.sponsor_id
 JOIN terms t ON t.instrument_id = i.instrument_id

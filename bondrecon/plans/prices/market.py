@@ -1,6 +1,6 @@
 """The market as a whole, sheet by sheet."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondrecon.functions.prices import PAR, price_change
@@ -60,24 +60,31 @@ def market_price_index(feed: DataFrame) -> DataFrame:
 
 
 def approx_price_quantiles(feed: DataFrame) -> DataFrame:
-    """Each sheet's price quantiles, from mergeable summaries. Stress shows in the lower tail."""
-    price = F.col("mid_price")
-    shares = list(_QUANTILES.values())
-    estimates = F.percentile_approx(price.cast("double"), shares, _QUANTILE_ACCURACY)
+    """Each sheet's price quantiles, from mergeable summaries. Stress shows in the lower tail.
 
-    def as_price(estimate: Column) -> Column:
-        # A double holds 15 digits, which is too few for a placeholder that fills the whole column.
-        return (
-            F.when(estimate >= F.max(price), F.max(price))
-            .when(estimate <= F.min(price), F.min(price))
-            .otherwise(estimate.try_cast(feed.schema["mid_price"].dataType))
-        )
+    Spark's summary holds doubles, and up to 128 prices of eighteen digits share one double. A
+    second pass counts those around each estimate, so that a quantile is always a quoted price.
+    """
+    quotes = feed.select("indication_date", "mid_price").dropna()
+    price, rounded = F.col("mid_price"), F.col("mid_price").cast("double")
+    shares = list(_QUANTILES.values())
+    summary = F.percentile_approx(rounded, shares, _QUANTILE_ACCURACY).alias("estimates")
+    # One row per calendar day at most, however many quotes there are.
+    estimates = F.broadcast(quotes.groupBy("indication_date").agg(summary))
 
-    return (
-        feed.where(F.isnotnull("indication_date") & price.isNotNull())
-        .groupBy("indication_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(as_price(estimates[at]).alias(name) for at, name in enumerate(_QUANTILES)),
-        )
+    gap = sum((rounded >= F.col("estimates")[at]).cast("int") for at in range(len(shares)))
+    candidate = F.when(F.array_contains("estimates", rounded), price).alias("candidate")
+    groups = (
+        quotes.join(estimates, "indication_date")
+        .groupBy("indication_date", gap, candidate)
+        .agg(F.count("*").alias("rows"), F.min(price).alias("lowest"))
+    )
+    sheet = Window.partitionBy("indication_date")
+    reached = F.sum("rows").over(sheet.orderBy("lowest")) / F.sum("rows").over(sheet)
+    slack = 2 / _QUANTILE_ACCURACY + 1 / F.sum("rows").over(sheet)
+    quantiles = (
+        F.min(F.when(F.col("reach") > share, F.col("candidate"))).alias(name)
+        for name, share in _QUANTILES.items()
     )
+    placed = groups.withColumn("reach", reached + slack).groupBy("indication_date")
+    return placed.agg(F.sum("rows").alias("row_count"), *quantiles)

@@ -8,7 +8,7 @@ from bondrecon.defaults import REPORT_DATE
 from bondrecon.operators.stacking import stack
 from bondrecon.plans.book.active import Book
 from bondrecon.plans.feeds.history import identity_groups
-from bondrecon.plans.reconciliation import causes, coverage, timeline, valuation
+from bondrecon.plans.reconciliation import causes, coverage, risk, timeline, valuation
 from bondrecon.plans.reconciliation.mismatches import (
     PRINCIPAL,
     SPREAD,
@@ -126,3 +126,9 @@ def catastrophe_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market value that the active book lost to lasting price falls, by sheet and peril."""
     sheets = read_table(spark, data_dir, "quotes_swissre")
     return valuation.catastrophe_losses(Book.read(spark, data_dir), sheets)
+
+
+def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active book's 95% value at risk and expected shortfall, by peril and overall."""
+    sheets = read_table(spark, data_dir, "quotes_swissre")
+    return risk.value_at_risk(Book.read(spark, data_dir), sheets)

@@ -62,9 +62,8 @@ def weekly_change_history(
     week's current side and as the previous side of the next week that has a sheet.
     """
     quotes = feed.where(F.col("indication_date") <= F.lit(until))
-    days_to_run = F.datediff(F.lit(until), "indication_date") % WEEK_DAYS
     weeks = (
-        quotes.groupBy(F.date_add("indication_date", days_to_run).alias("curr"))
+        quotes.groupBy(next_run_date(F.col("indication_date"), until).alias("curr"))
         .agg(F.max("indication_date").alias("indication_date"))
         .withColumn("prev", F.lead("curr").over(Window.orderBy("curr")))
     )
@@ -73,6 +72,12 @@ def weekly_change_history(
     return compare_sheets(quotes.join(F.broadcast(uses), "indication_date"), tolerance, "run_date")
 
 
+def next_run_date(day: Column, until: date) -> Column:
+    """The first date from ``day`` on that has the weekday of ``until``; null beyond ``until``."""
+    days_left = F.datediff(F.lit(until), day)
+    return F.when(days_left >= 0, F.date_add(day, days_left % WEEK_DAYS))
+
+
 def status_summary(changes: DataFrame) -> DataFrame:
     """One row with the number of changes of each status, zero where there are none."""
     status = F.col("status")

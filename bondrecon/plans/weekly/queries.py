@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bondrecon.defaults import REPORT_DATE
 from bondrecon.plans.book.active import Book
-from bondrecon.plans.weekly import attribution, changes
+from bondrecon.plans.weekly import attribution, changes, restatements
 from bondrecon.sources.folder import read_table
 
 
@@ -33,3 +33,10 @@ def weekly_value_attribution(
     """The week's change in market value by peril, split into prices, write-downs and turnover."""
     sheets = read_table(spark, data_dir, "quotes_swissre")
     return attribution.value_attribution(Book.read(spark, data_dir), sheets, as_of)
+
+
+def weekly_report_restatements(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The lines of past weekly reports that late or corrected quotes have since overturned."""
+    return restatements.report_restatements(read_table(spark, data_dir, "quotes_swissre"), as_of)

@@ -113,8 +113,8 @@ def files_under(folder: Path | str) -> dict[Path, int]:
 def duck(data_dir: str, sql: str) -> pa.Table:
     """DuckDB's result of ``sql`` on a folder of tables."""
     with duckdb.connect() as connection:
-        for table in COLUMN_TYPES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 

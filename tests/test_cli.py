@@ -70,6 +70,7 @@ def test_a_failure_is_logged_and_sets_the_exit_status(spark, tmp_path, caplog):
         (["merge-edits"], ""),
         (["merge-quotes", "--load", "1"], ""),
         (["compact"], "history"),
+        (["correct-terms"], ""),
     ],
 )
 def test_maintenance_commands_fill_their_tables(spark, run, tmp_path, arguments, table):
@@ -79,6 +80,15 @@ def test_maintenance_commands_fill_their_tables(spark, run, tmp_path, arguments,
     assert not spark.read.parquet(export).isEmpty()
 
 
+def test_an_audit_of_a_moment_leaves_other_moments_alone(run, tmp_path):
+    (noon,) = run("audit-as-of", "2024-07-12T12:00")
+    before = files_under(tmp_path)
+    (evening,) = run("audit-as-of", "2024-07-12T18:00")
+    assert before.items() < files_under(tmp_path).items()
+    assert Path(noon).parent != Path(evening).parent
+    assert len(list(Path(evening).iterdir())) == 4
+
+
 def test_extract_copies_the_named_tables(spark, run, tiny_dir):
     (path,) = run("extract", "--tables", "terms")
     assert rows_of(spark.read.parquet(path)) == rows_of(read_table(spark, tiny_dir, "terms"))
