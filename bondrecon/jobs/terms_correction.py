@@ -55,7 +55,7 @@ def corrected_terms(book: Book, sheets: DataFrame, market_data: DataFrame) -> Da
 
 
 def confirmed_values(feed: DataFrame, check: Check) -> DataFrame:
-    """Per ``cusip_key``, the value that is its only one in both of the feed's last two snapshots."""
+    """Per ``cusip_key``, the value that is its only one in each of the last two snapshots."""
     day, value = F.col("indication_date"), F.col(check.quoted)
     last_two = feed.select(day).distinct().orderBy(day.desc_nulls_last()).limit(2)
     quotes = keyed(feed).where((day >= last_two.agg(F.min(day)).scalar()) & value.isNotNull())

@@ -86,7 +86,7 @@ class Book:
         return self.sponsored_instruments().join(summary, "instrument_id")
 
     def securities(self) -> DataFrame:
-        """Per ``cusip_key``, the ``peril`` and principal of the first active bond booked under it."""
+        """Per ``cusip_key``, the ``peril`` and principal of the first active bond that has it."""
         booking = F.struct("instrument_id", fold("peril").alias("peril"), "principal_amount")
         first = self.bonds().groupBy(cusip_key()).agg(F.min(booking).alias("first"))
         return first.select("cusip_key", "first.*")

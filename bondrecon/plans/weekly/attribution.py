@@ -75,4 +75,5 @@ def _marks(feed: DataFrame, as_of: date) -> DataFrame:
     count = F.size("prices")
     voters = F.when(count % 2 == 0, F.array_append("prices", F.lit(PAR))).otherwise(F.col("prices"))
     usual_price = F.sort_array(voters)[F.shiftright(count, 1)]
-    return bonds.where("prev IS NOT NULL OR curr IS NOT NULL").withColumn("usual_price", usual_price)
+    on_a_sheet = bonds.where("prev IS NOT NULL OR curr IS NOT NULL")
+    return on_a_sheet.withColumn("usual_price", usual_price)

@@ -56,7 +56,10 @@ def _reports_as_sent(feed: DataFrame, until: date, tolerance: Decimal) -> DataFr
     uses = sides.withColumn("run_date", first_use).dropna()
 
     so_far = Window.orderBy("run_date")
-    newest = (F.max(F.when(F.col("side") == s, day)).over(so_far).alias(s) for s in ("prev", "curr"))
+    newest = (
+        F.max(F.when(F.col("side") == side, day)).over(so_far).alias(side)
+        for side in ("prev", "curr")
+    )
     runs = uses.select("run_date", *newest).distinct().where("prev IS DISTINCT FROM curr")
     compared = runs.unpivot("run_date", ["prev", "curr"], SNAPSHOT, "indication_date").dropna()
     # At most two rows per calendar week, however many quotes there are.

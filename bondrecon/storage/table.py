@@ -147,7 +147,8 @@ class BucketedTable(Table):
     ):
         super().__init__(spark, path, "key_bucket")
         self.keys = keys
-        self.buckets = self._revisions.current().get("buckets", buckets or shuffle_partitions(spark))
+        stored = self._revisions.current().get("buckets")
+        self.buckets = stored or buckets or shuffle_partitions(spark)
 
     def partition(self) -> Column:
         return F.pmod(F.xxhash64(*self.keys), self.buckets)

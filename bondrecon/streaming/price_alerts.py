@@ -71,7 +71,7 @@ class PriceAlerts(StreamJob):
 
 
 def _series(quotes: DataFrame) -> DataFrame:
-    """One observation per bond and instant, with the price before it and whether it ``is_newest``."""
+    """One observation per bond and instant, with the price before it and an ``is_newest``."""
     observations = (
         quotes.groupBy("cusip_key", "received_at")
         .agg(*(F.max(name).alias(name) for name in _PRICES))

@@ -111,7 +111,8 @@ def test_a_query_checks_and_renames_an_export(spark, tiny_dir, tmp_path, caplog)
         rows = read_table(spark, tiny_dir, table).select(*names.values()).toDF(*names)
         rows.drop("FLT_SPREAD").write.parquet(f"{tmp_path}/{table}.parquet")
 
-    assert main(["query", "principal_mismatches", f"--input={tmp_path}", f"--output={tmp_path}/a"]) == 0
+    paths = [f"--input={tmp_path}", f"--output={tmp_path}/a"]
+    assert main(["query", "principal_mismatches", *paths]) == 0
     expected = rows_of(all_queries()["principal_mismatches"](spark, tiny_dir))
     assert rows_of(spark.read.parquet(f"{tmp_path}/a")) == expected != {}
 

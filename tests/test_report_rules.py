@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from bondrecon.functions.dates import is_recent
 from bondrecon.operators.latest import latest_per_key
 from bondrecon.plans.book import queries as book_queries
-from bondrecon.plans.book.active import Book, active_bonds, missing_cusip
+from bondrecon.plans.book.active import active_bonds, missing_cusip
 from bondrecon.plans.book.checks import exclusion_reasons
 from bondrecon.plans.book.rules import BookRules
 from bondrecon.plans.feeds.recency import recent_quotes
@@ -20,8 +20,7 @@ from bondrecon.plans.reconciliation.causes import mismatch_causes
 from bondrecon.plans.reconciliation.mismatches import PRINCIPAL, mismatches
 from bondrecon.plans.weekly.changes import status_summary, weekly_change_history, weekly_changes
 from bondrecon.sources.folder import read_table
-from bondrecon.sources.schemas import BOOK_TABLES
-from tests.support import RUN_DATE, book_of, column_of, frame, make, rows_of
+from tests.support import RUN_DATE, book_of, column_of, make, rows_of
 
 THIS_WEEK, LAST_WEEK, NEXT_WEEK = "2024-06-28", "2024-06-21", "2024-07-05"
 

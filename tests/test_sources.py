@@ -123,7 +123,8 @@ def test_the_digest_keeps_the_days_last_quote_by_its_time_of_day(spark, tmp_path
     quotes = [("A", datetime(2024, 6, 28, 9), 100), ("A", datetime(2024, 6, 28, 17), 60)]
     columns = "CUSIP string, DateOfIndication timestamp_ntz, mid_price int"
     spark.createDataFrame(quotes, columns).write.parquet(f"{tmp_path}/quotes_ak.parquet")
-    bundle = run_broker_digest(spark, str(tmp_path), f"{tmp_path}/out", RUN_DATE, feeds=["quotes_ak"])
+    output = f"{tmp_path}/out"
+    bundle = run_broker_digest(spark, str(tmp_path), output, RUN_DATE, feeds=["quotes_ak"])
     digest = spark.read.parquet(f"{bundle}/quotes_ak")
     assert digest.select("cusip", "indicated_at", "mid_price").collect() == quotes[1:]
 

@@ -56,7 +56,7 @@ def test_slips_and_double_bookings_change_no_price_effect_or_write_down(spark):
     bridges = value_attribution(book_with(spark, *cases, "TWICE"), feed, RUN_DATE).collect()
     assert len(bridges) == len(cases)
     for row in bridges:
-        steps = [step / MILLION for step in (row.price_effect, row.notional_effect, row.data_errors)]
+        steps = [row[name] / MILLION for name in ("price_effect", "notional_effect", "data_errors")]
         assert steps == pytest.approx(cases[row.peril][1]), row.peril
         assert sum(row[1:-1]) == pytest.approx(row.closing_value, abs=1e-3)
 
@@ -105,7 +105,8 @@ def test_a_quote_lapses_on_its_hundredth_day_unless_a_newer_one_exists(spark):
 
 def test_quantiles_tell_apart_prices_that_share_a_double(spark):
     prices = [Decimal("123456789012.345600") + Decimal(step) / MILLION for step in range(1000)]
-    feed = make(spark, "quotes_swissre", "indication_date mid_price", *((RUN_DATE, p) for p in prices))
+    quotes = [(RUN_DATE, price) for price in prices]
+    feed = make(spark, "quotes_swissre", "indication_date mid_price", *quotes)
     _, count, *estimates = approx_price_quantiles(feed).first()
     assert count == 1000
     assert [prices.index(price) for price in estimates] == pytest.approx([9, 49, 499, 949], abs=3)
