@@ -83,7 +83,7 @@ def _divide(items: DataFrame, max_bytes: int) -> list[DataFrame]:
 
 
 def _with_hits_of(docs: DataFrame, parts: list[DataFrame], window: int, name: str) -> DataFrame:
-    """Add a struct of the ``hit_words`` and ``item_ids`` in all ``parts``; null if there are none."""
+    """Add a struct of the ``hit_words`` and ``item_ids`` from all ``parts``; null for none."""
     nothing = F.lit(None).cast(f"struct<hit_words: {spans.SPAN_LIST}, item_ids: array<string>>")
     if not parts:
         return docs.withColumn(name, nothing)

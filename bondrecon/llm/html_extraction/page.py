@@ -15,13 +15,17 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q "
     "s samp small source span strike strong sub sup time tt u var wbr".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 # Elements whose content is not markup and not shown as text.
 RAW_TAGS = frozenset("iframe noscript script style textarea title".split())
 
 # Tags, and words in a class, id or role, by which pages declare what is not their article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg template".split())
+FURNITURE_TAGS = frozenset(
+    "aside button dialog footer form header menu nav select svg template".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "

@@ -50,7 +50,8 @@ def score_unigrams(
     counts = frames.stage(parts.groupBy("token").agg(F.sum("n").alias("n")))
     tokens, kinds = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
 
-    frequent = (F.col("n") > tokens / max_frequent_words) & (F.length("token") <= _MAX_FREQUENT_BYTES)
+    is_short = F.length("token") <= _MAX_FREQUENT_BYTES
+    frequent = (F.col("n") > tokens / max_frequent_words) & is_short
     table = docs.sparkSession.sparkContext.broadcast(counts.where(frequent).toArrow())
     texts = frames.stage(
         frames.map_texts(
@@ -61,10 +62,11 @@ def score_unigrams(
     )
 
     key, count = list(frames.text_key()), F.zeroifnull("n")
+    known = F.least(count, F.lit(1))
     rare = (
         texts.select(*key, F.explode("rare").alias("token"))
         .join(counts.where(~frequent), "token", "left")
-        .select(*key, F.least(count, F.lit(1)).alias("known"), F.log10(count + smoothing).alias("logs"))
+        .select(*key, known.alias("known"), F.log10(count + smoothing).alias("logs"))
     )
     copies = F.count("tokens")
     normaliser = F.max("tokens") * log10(tokens + smoothing * (kinds + 1))

@@ -113,7 +113,7 @@ def _word_pairs(words: Column) -> Column:
 
 
 def _buckets_of(word: Column, following: Column, buckets: int) -> Column:
-    """The word's bucket and the pair's. Pairs have a range of their own, or they would drown words."""
+    """The word's bucket and the pair's. In one shared range, pairs would drown out words."""
     of_word, of_pair = (F.pmod(F.hash(*ngram), buckets) for ngram in ([word], [word, following]))
     return F.array(of_word, of_pair + buckets)
 

@@ -116,7 +116,8 @@ def _shards(batches: Iterator[pa.RecordBatch], lead_bits: int, size: int) -> Ite
             ranks = all_ranks[start : start + count]
             root = _tree(ranks, lead_bits, len(ranks).bit_length())[-1]
             summary = {name: value.view(np.int64) for name, value in root._asdict().items()}
-            yield {"turn": [turns[start]], "shard": ranks[:1], "members": [ranks.tobytes()], **summary}
+            shard = {"turn": [turns[start]], "shard": ranks[:1], "members": [ranks.tobytes()]}
+            yield shard | summary
 
 
 def _close_pairs(
@@ -145,7 +146,8 @@ def _search(
     batches: Iterator[pa.RecordBatch], lead_bits: int, max_distance: int
 ) -> Iterator[Columns]:
     for work in (row for batch in batches for row in batch.to_pylist()):
-        sides = [np.frombuffer(side, np.int64) for side in (work["members"], work["others"]) if side]
+        shards = filter(None, (work["members"], work["others"]))
+        sides = [np.frombuffer(shard, np.int64) for shard in shards]
         height = max(map(len, sides)).bit_length()
         trees = [_tree(ranks, lead_bits, height) for ranks in sides]
         members = _rotated(np.concatenate([tree[0].pattern for tree in trees]), -work["turn"])

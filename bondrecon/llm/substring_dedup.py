@@ -70,7 +70,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
         repeats, _doc_buckets(routing), partial(_merge, window=window), spans.DOCUMENT_SPANS
     )
 
-    marked = attach(docs, stage(spans.gather_spans(merged, "removed_spans")), **spans.document_key())
+    removed = stage(spans.gather_spans(merged, "removed_spans"))
+    marked = attach(docs, removed, **spans.document_key())
     ddl = f"n_words long, n_removed long, removed_spans {spans.SPAN_LIST}, kept_text binary"
     cut = text_function(_cut, ddl, text=F.col("text"), spans=F.col("removed_spans"))
     kept_text = F.when(F.col("text").isNotNull(), F.col("kept_text").cast("string"))
@@ -88,7 +89,9 @@ class _Windows:
     repeated: np.ndarray  # whether a smaller doc_id has the window too
 
     @staticmethod
-    def compare(strings: Records, word_offsets: np.ndarray, words: pa.Array, width: int) -> _Windows:
+    def compare(
+        strings: Records, word_offsets: np.ndarray, words: pa.Array, width: int
+    ) -> _Windows:
         """Sort the windows of ``strings``, whose ``words`` begin at ``word_offsets``."""
         counts = strings["windows"]
         string = np.repeat(np.arange(len(counts)), counts)

@@ -32,7 +32,8 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("max_pattern_bytes", [10**6, 4000])
 def test_hits_are_exact_with_one_automaton_or_several(spark, max_pattern_bytes):
     rng, rows = random.Random(1), corpora.repetitive_rows(1)
-    items = [(n, ", ".join(corpora.words(text)[n : 2 * n + 2])) for n, (_, text) in enumerate(rows[20:38])]
+    sources = [corpora.words(text) for _, text in rows[20:38]]
+    items = [(n, ", ".join(words[n : 2 * n + 2])) for n, words in enumerate(sources)]
     items += [(50, None), (51, "?!"), (52, "LA la"), (52, "LA la"), (None, "x"), (53, "ß 日本語")]
     rows += [rows[30], (None, "la-la"), (1, f"{corpora.prose(rng, 5000)} {items[17][1].title()}")]
 
@@ -53,7 +54,8 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
     )
     docs = corpus(spark, [(1, "é" * 9), (2, text)], partitions=1)
     row = find_contamination(docs, items, ["question", "answer"]).where("doc_id = 2").first()
-    assert [text[start:end] for start, end in row.hit_chars] == ["WHAT is... the café's name", "Chez Zoé"]
+    passages = [text[start:end] for start, end in row.hit_chars]
+    assert passages == ["WHAT is... the café's name", "Chez Zoé"]
 
 
 def test_empty_tables(spark):

@@ -35,7 +35,8 @@ def unlabelled_site(host, pages, advert_moves=False):
             "<div class=z>Tell your friends about us</div></div>",
         ]
         body = "".join(reversed(parts) if advert_moves and number % 2 else parts)
-        html = f"<body><div class=t>{'Terms apply. ' * 200}</div>{body}<div class=c>{comments}</div>"
+        terms = "Terms apply. " * 200
+        html = f"<body><div class=t>{terms}</div>{body}<div class=c>{comments}</div>"
         yield f"http://{host}/{number}", html, " ".join([title, *paragraphs])
 
 
@@ -54,7 +55,8 @@ def test_the_template_finds_articles_that_a_single_page_does_not_reveal(spark):
 
 
 def test_repeating_classes_are_nested_in_the_class_of_the_page(spark):
-    members = deduce_templates(spark.createDataFrame(unlabelled_site("a", 12), COLUMNS)).first().members
+    pages = spark.createDataFrame(unlabelled_site("a", 12), COLUMNS)
+    members = deduce_templates(pages).first().members
     (root,) = (member for member in members if member.token == 0)
     repeating = {(member.size, member.parent) for member in members if member.repeats}
     assert repeating == {(2, root.class_id), (6, root.class_id)}

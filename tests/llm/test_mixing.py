@@ -23,7 +23,8 @@ def weights(spark, **values):
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
-    docs = spark.createDataFrame([(1, name, "") for name in (None, "é", "a", "Z", "a", "😀")], COLUMNS)
+    names = [None, "é", "a", "Z", "a", "😀"]
+    docs = spark.createDataFrame([(1, name, "") for name in names], COLUMNS)
     assert dict(cycled_weights(docs).collect()) == {"Z": 5, "a": 2, "é": 1, "😀": 5, None: 2}
 
 
@@ -60,10 +61,11 @@ def test_the_mix_depends_on_the_seed_but_not_on_partitions(spark):
 
 
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
-    rows = [(1, None, "a b"), (1, None, "a b"), (None, None, "c " * 50_000), (2, "s", None), (3, "s", "")]
+    rows = [*[(1, None, "a b")] * 2, (None, None, "c " * 50_000), (2, "s", None), (3, "s", "")]
     docs = corpora.with_clashing_columns(spark.createDataFrame(rows, COLUMNS), "epoch")
     mix = mix_sources(docs, cycled_weights(docs))
-    assert {row.doc_id: row.taken for row in mix.allocation().collect()} == {1: 2, None: 50_000, 2: 0, 3: 0}
+    allocation = dict(mix.allocation().select("doc_id", "taken").collect())
+    assert allocation == {1: 2, None: 50_000, 2: 0, 3: 0}
     taken = mix.documents().collect()
     assert Counter((row.doc_id, row.epoch) for row in taken) == {(1, 0): 1, (None, 0): 1}
     corpora.assert_clashing_columns_kept(taken)

@@ -16,7 +16,8 @@ def write_corpus(spark, folder, documents, labels, benchmark):
     rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in documents]
     docs = corpora.with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS), "n_words", "row")
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id long, quality int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     items = spark.createDataFrame(benchmark, "item_id long, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
     return docs

@@ -44,7 +44,8 @@ def test_odd_rows_and_labels(spark):
     rows.append((9, corpora.prose(random.Random(1), 100_000)))
     labels = [(0, 0), (1, None), (3, 1), (3, 1), (4, 7), (9, 1), (None, 0), (99, 0)]
     docs = corpora.with_clashing_columns(corpus(spark, rows), "score", "quality")
-    found = train_quality_classifier(docs, spark.createDataFrame(labels, LABELS)).score(docs).collect()
+    classifier = train_quality_classifier(docs, spark.createDataFrame(labels, LABELS))
+    found = classifier.score(docs).collect()
     scores = {row.text: row.score for row in found}
     assert len(found) == len(rows)
     assert all(0 <= row.score == scores[row.text] <= 1 for row in found)

@@ -29,7 +29,8 @@ def counted_by_hand(text):
 
 
 def test_counts_are_exact_for_odd_and_long_texts(spark):
-    rows = [*corpora.repetitive_rows(1), (None, "a#\n \na#\n \na# \n<a>\r\n<a>"), (1, "a a a"), (1, "a a a")]
+    rows = [*corpora.repetitive_rows(1), (None, "a#\n \na#\n \na# \n<a>\r\n<a>")]
+    rows += [(1, "a a a")] * 2
     rows.append((2, corpora.prose(random.Random(1), 200_000, vocabulary=10**5)))
     docs = corpora.with_clashing_columns(corpus(spark, rows), "kept", "n_words")
     found = judge_quality(docs, INDIFFERENT).collect()
@@ -51,7 +52,8 @@ def test_the_ratio_separates_documents_whose_labels_it_never_saw(spark, large_di
 
 
 def test_the_score_is_normalised_by_length_and_needs_no_shuffle_or_python(spark):
-    ratio = LikelihoodRatio.fit(corpus(spark, [(1, "a b " * 500)]), corpus(spark, [(1, "a b c " * 500)]), 64)
+    good, raw = corpus(spark, [(1, "a b " * 500)]), corpus(spark, [(1, "a b c " * 500)])
+    ratio = LikelihoodRatio.fit(good, raw, buckets=64)
     docs = spark.createDataFrame([("c " * 100,), ("c " * 1000,), ("a b " * 50,), (None,)], ["text"])
     judged = judge_quality(docs, ratio)
     short, long, trusted, null = (row.log_ratio for row in judged.collect())

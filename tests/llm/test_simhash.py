@@ -36,11 +36,13 @@ def smallest_reachable(fingerprints, distance=3):
 
 def test_groups_match_a_comparison_of_all_pairs(spark):
     long_text = corpora.prose(random.Random(1), 8000)
-    rows = [*corpora.repetitive_rows(1), (1, long_text), (2, f"{long_text} MORE"), (3, "A B"), (4, "a\nb")]
+    rows = [*corpora.repetitive_rows(1), (1, long_text), (2, f"{long_text} MORE")]
+    rows += [(3, "A B"), (4, "a\nb")]
     fingerprints = {doc_id: voted_fingerprint(text) for doc_id, text in rows}
     found = simhash_groups(corpora.with_clashing_columns(corpus(spark, rows), "fingerprint"))
     assert {row.doc_id: row.fingerprint % 2**64 for row in found.collect()} == fingerprints
-    assert {row.doc_id: row.component_id for row in found.collect()} == smallest_reachable(fingerprints)
+    components = dict(found.select("doc_id", "component_id").collect())
+    assert components == smallest_reachable(fingerprints)
 
 
 @pytest.mark.parametrize(("distance", "shard_size"), [(3, 7), (3, 10_000), (0, 7), (6, 50)])
@@ -59,7 +61,7 @@ def test_the_index_loses_no_link_in_chains_or_crowds(spark, distance, shard_size
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b c"), (5, "a b c"), (7, "A  b c"), (8, None), (9, " "), (None, "a b c"), (5, "z")]
+    rows = [*[(5, "a b c")] * 2, (7, "A  b c"), (8, None), (9, " "), (None, "a b c"), (5, "z")]
     kept = drop_near_duplicates(corpora.with_clashing_columns(corpus(spark, rows))).collect()
     assert Counter(row[:2] for row in kept) == Counter([rows[0], rows[3], rows[5], rows[6]])
     corpora.assert_clashing_columns_kept(kept)

@@ -28,7 +28,8 @@ def test_parts_and_the_longest_rule(spark):
     }
     pages = corpora.with_clashing_columns(urls(spark, [*expected, *expected]), "host", "verdict")
     found = judge_urls(pages, UNDECIDED, RULES).collect()
-    assert [(row.host, row.path, row.rule, row.verdict) for row in found] == [*expected.values()] * 2
+    outcomes = [(row.host, row.path, row.rule, row.verdict) for row in found]
+    assert outcomes == [*expected.values()] * 2
     corpora.assert_clashing_columns_kept(found)
 
 
