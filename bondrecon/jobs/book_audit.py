@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,13 @@ from bondrecon.functions.dates import resolve_run_date
 from bondrecon.jobs.instrument_log import states_at
 from bondrecon.plans.book.active import Book, active_bonds, missing_cusip
 from bondrecon.plans.book.rules import DEFAULT_RULES, BookRules
-from bondrecon.plans.reconciliation.mismatches import PRINCIPAL, SPREAD, snapshot_mismatches
+from bondrecon.plans.reconciliation.mismatches import (
+    PRINCIPAL,
+    SPREAD,
+    latest_quotes,
+    snapshot_mismatches,
+)
+from bondrecon.session import side_by_side
 from bondrecon.sources.schemas import BOOK_TABLES
 from bondrecon.sources.source import Source, open_source
 from bondrecon.storage.archive import Progress, ReportArchive
@@ -33,8 +41,7 @@ def run_book_audit(
     snapshot. All six tables are checked before anything is written.
     """
     tables = open_source(spark, source)
-    book = Book(*(tables.read(name) for name in BOOK_TABLES), rules=rules)
-    with _audit(book, tables) as reports:
+    with _audit(*_read_inputs(spark, tables, rules)) as reports:
         archive = ReportArchive(spark, output)
         return archive.publish(resolve_run_date(run_date), reports, fmt, progress)
 
@@ -55,21 +62,29 @@ def run_audit_as_of(
     is returned, so a rerun replaces that moment only.
     """
     tables = open_source(spark, source)
-    sponsors, instruments, terms, analyses = map(tables.read, BOOK_TABLES)
-    states = states_at(instruments, tables.read("instrument_edits"), moment)
+    book, *snapshots = _read_inputs(spark, tables, rules)
+    states = states_at(book.instruments, tables.read("instrument_edits"), moment)
     archive = ReportArchive(spark, f"{output}/time={moment:%H%M%S.%f}")
-    with _audit(Book(sponsors, states, terms, analyses, rules), tables, "last_edit_id") as reports:
+    with _audit(replace(book, instruments=states), *snapshots, "last_edit_id") as reports:
         archive.publish(moment.date(), reports, fmt)
     return archive
 
 
+def _read_inputs(
+    spark: SparkSession, tables: Source, rules: BookRules
+) -> tuple[Book, DataFrame, DataFrame]:
+    """The book, the latest sheet and the latest market data."""
+    reads = [partial(tables.read, name) for name in BOOK_TABLES]
+    reads += [partial(latest_quotes, tables, check) for check in (PRINCIPAL, SPREAD)]
+    *book_tables, sheet, market_data = side_by_side(spark, reads)
+    return Book(*book_tables, rules=rules), sheet, market_data
+
+
 @contextmanager
-def _audit(book: Book, tables: Source, *extra: str) -> Iterator[dict[str, DataFrame]]:
+def _audit(
+    book: Book, sheet: DataFrame, market_data: DataFrame, *extra: str
+) -> Iterator[dict[str, DataFrame]]:
     """The four reports, which share one derivation of the book while the block lasts."""
-    sheet, market_data = (
-        tables.snapshots(feed, {"latest": None}, needs=[check.quoted])
-        for feed, check in (("quotes_swissre", PRINCIPAL), ("quotes_bloomberg", SPREAD))
-    )
     with cached(book.counted_rows(*extra)) as rows:
         yield {
             "ActiveCAT": active_bonds(rows),

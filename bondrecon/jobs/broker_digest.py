@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ from bondrecon.defaults import RECENT_DAYS
 from bondrecon.functions.dates import resolve_run_date
 from bondrecon.operators.stacking import per_feed
 from bondrecon.plans.feeds.recency import recent_quotes
+from bondrecon.session import side_by_side
 from bondrecon.sources.schemas import BROKER_FEEDS
 from bondrecon.sources.source import Source, open_source
 from bondrecon.storage.archive import Progress, ReportArchive
@@ -30,6 +32,6 @@ def run_broker_digest(
     A feed needs only ``cusip`` and ``indication_date``; whatever else it has is passed on.
     """
     run_date, tables = resolve_run_date(run_date), open_source(spark, source)
-    quotes = {name: tables.read(name) for name in feeds}
+    quotes = dict(zip(feeds, side_by_side(spark, (partial(tables.read, name) for name in feeds))))
     digests = per_feed(quotes, lambda feed: recent_quotes(feed, run_date, days))
     return ReportArchive(spark, output).publish(run_date, digests, fmt, progress)

@@ -55,7 +55,11 @@ def spread_out(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def repeat_rows(df: DataFrame, copies: str, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Repeat each row ``copies`` times, at least once, spreading large counts over all tasks."""
+    """Repeat each row ``copies`` times, at least once, spreading large counts over all tasks.
+
+    Other rows keep their partition number, so even partitions stay even. Taking them around the
+    shuffle instead would mean computing ``df`` twice.
+    """
     chunks = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(max_rows))
     in_chunk = F.least(F.col(copies) - F.col("_start"), F.lit(max_rows))
     destination = F.when(F.col(copies) <= _FEW_COPIES, F.spark_partition_id()).otherwise(
@@ -64,7 +68,7 @@ def repeat_rows(df: DataFrame, copies: str, max_rows: int = MAX_GROUP_ROWS) -> D
     return (
         df.withColumn("_start", F.explode(chunks))
         .withColumn("_destination", destination)
-        .transform(spread_out, "_destination")
+        .repartitionById(shuffle_partitions(df.sparkSession), "_destination")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_chunk)))
         .drop(copies, "_start", "_destination", "_copy")
     )

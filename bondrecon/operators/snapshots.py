@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+Dates = Mapping[str, date | None]
+
 DATE = "indication_date"
 SNAPSHOT = "snapshot"
 
@@ -29,26 +29,24 @@ def latest_snapshot(
     return feed.where(F.col(column) == max_date(feed, on_or_before, column).scalar())
 
 
-def snapshot_dates(feed: DataFrame, bounds: Mapping[str, date | None]) -> dict[str, Column]:
+def snapshot_dates(feed: DataFrame, bounds: Dates) -> Dates:
     """By name, the feed's greatest date on or before each bound, if any, all from one pass."""
     day = F.col(DATE)
     latest = (
         F.max(day if bound is None else F.when(day <= F.lit(bound), day)).alias(name)
         for name, bound in bounds.items()
     )
-    dates = feed.agg(*latest)
-    return {name: dates.select(name).scalar() for name in bounds}
+    return feed.agg(*latest).collect()[0].asDict()
 
 
-def rows_on(feed: DataFrame, days: Mapping[str, Column]) -> DataFrame:
+def rows_on(feed: DataFrame, days: Dates) -> DataFrame:
     """The rows of the named ``days`` in one scan, once for each ``SNAPSHOT`` that they are in."""
-    tests = {name: F.col(DATE) == day for name, day in days.items()}
-    names = F.array(*(F.when(test, name) for name, test in tests.items()))
-    named = feed.where(reduce(or_, tests.values())).select(F.explode(names).alias(SNAPSHOT), "*")
-    return named.where(F.isnotnull(SNAPSHOT))
+    names = F.array(*(F.when(F.col(DATE) == day, name) for name, day in days.items()))
+    rows = feed.where(F.col(DATE).isin(*filter(None, days.values())))
+    return rows.select(F.explode(names).alias(SNAPSHOT), "*").where(F.isnotnull(SNAPSHOT))
 
 
-def named_snapshots(feed: DataFrame, bounds: Mapping[str, date | None]) -> DataFrame:
+def named_snapshots(feed: DataFrame, bounds: Dates) -> DataFrame:
     """The ``latest_snapshot`` on or before each bound, after a ``SNAPSHOT`` with its name."""
     return rows_on(feed, snapshot_dates(feed, bounds))
 

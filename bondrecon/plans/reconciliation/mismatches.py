@@ -10,6 +10,7 @@ from bondrecon.operators.reconcile import reconcile
 from bondrecon.operators.snapshots import latest_snapshot
 from bondrecon.plans.book.active import Book
 from bondrecon.plans.feeds.daily import keyed
+from bondrecon.sources.source import Source
 
 
 class Check(NamedTuple):
@@ -22,6 +23,13 @@ class Check(NamedTuple):
 PRINCIPAL = Check("principal_amount", "notional_outstanding")
 SPREAD = Check("annual_spread_pct", "floating_spread")
 
+FEEDS = {PRINCIPAL: "quotes_swissre", SPREAD: "quotes_bloomberg"}
+
+
+def latest_quotes(source: Source, check: Check) -> DataFrame:
+    """The latest snapshot of the feed that ``check`` is made against."""
+    return source.snapshots(FEEDS[check], {"latest": None}, needs=[check.quoted])
+
 
 def mismatches(counted_rows: DataFrame, feed: DataFrame, check: Check) -> DataFrame:
     """Book rows beside each differing value in the feed's latest snapshot.

@@ -12,24 +12,26 @@ from bondrecon.plans.reconciliation import causes, coverage, risk, timeline, val
 from bondrecon.plans.reconciliation.mismatches import (
     PRINCIPAL,
     SPREAD,
-    mismatches,
+    Check,
+    latest_quotes,
+    snapshot_mismatches,
     two_way_reconciliation,
 )
+from bondrecon.session import side_by_side
 from bondrecon.sources.folder import read_table, read_tables
 from bondrecon.sources.schemas import ALL_FEEDS, BROKER_FEEDS
+from bondrecon.sources.source import open_source
 from bondrecon.storage.scratch import materialize
 
 
 def principal_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active bonds whose booked principal is not the notional on the broker's latest sheet."""
-    sheets = read_table(spark, data_dir, "quotes_swissre")
-    return mismatches(Book.read(spark, data_dir).counted_rows(), sheets, PRINCIPAL)
+    return _mismatches(spark, data_dir, PRINCIPAL)
 
 
 def spread_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active bonds whose booked spread is not that of the latest market-data snapshot."""
-    market_data = read_table(spark, data_dir, "quotes_bloomberg")
-    return mismatches(Book.read(spark, data_dir).counted_rows(), market_data, SPREAD)
+    return _mismatches(spark, data_dir, SPREAD)
 
 
 def mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +134,9 @@ def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active book's 95% value at risk and expected shortfall, by peril and overall."""
     sheets = read_table(spark, data_dir, "quotes_swissre")
     return risk.value_at_risk(Book.read(spark, data_dir), sheets)
+
+
+def _mismatches(spark: SparkSession, data_dir: str, check: Check) -> DataFrame:
+    source = open_source(spark, data_dir)
+    sides = (lambda: Book.read(spark, source).counted_rows(), lambda: latest_quotes(source, check))
+    return snapshot_mismatches(*side_by_side(spark, sides), check)

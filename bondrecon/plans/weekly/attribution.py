@@ -1,6 +1,6 @@
 """Why the active bonds' market value changed over the week."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from bondrecon.operators.latest import greatest_per_key
 from bondrecon.operators.snapshots import snapshot_dates
 from bondrecon.plans.book.active import Book
 from bondrecon.plans.feeds.daily import BOND_DAY, priced
-from bondrecon.plans.weekly.changes import WEEK_DAYS
+from bondrecon.plans.weekly.changes import sheet_bounds
 
 # A bond's usual level is taken from the two sheets and from those of so many days before.
 _LOOK_BACK_DAYS = 28
@@ -61,7 +61,8 @@ def value_attribution(book: Book, feed: DataFrame, as_of: date) -> DataFrame:
 
 def _marks(feed: DataFrame, as_of: date) -> DataFrame:
     """Per bond on either sheet: its ``prev`` and ``curr`` quote, and its recent price and size."""
-    days = snapshot_dates(feed, {"prev": as_of - timedelta(days=WEEK_DAYS), "curr": as_of})
+    found = snapshot_dates(feed, sheet_bounds(as_of))
+    days = {side: F.lit(day).cast("date") for side, day in found.items()}
     day, since = F.col("indication_date"), F.coalesce(*days.values()) - _LOOK_BACK_DAYS
     quotes = priced(feed).where(day.between(since, days["curr"]))
     order = ["received_at", "mid_price", "notional_outstanding"]

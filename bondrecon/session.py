@@ -1,10 +1,15 @@
 """A Spark session tuned for this library."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SETTINGS = {
@@ -35,6 +40,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of independent ``steps``, whose jobs share the cluster instead of queueing."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one setting of the session for the duration of a block."""

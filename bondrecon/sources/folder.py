@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from typing import TYPE_CHECKING
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondrecon.operators.snapshots import named_snapshots
+from bondrecon.session import side_by_side
 from bondrecon.sources.database_names import DATABASE_COLUMNS
 from bondrecon.sources.schemas import COLUMN_TYPES, INDICATED_AT, conform
 from bondrecon.storage.formats import dataset_reader
@@ -43,12 +42,8 @@ def read_tables(
     spark: SparkSession, source: Source | str, tables: Sequence[str]
 ) -> dict[str, DataFrame]:
     """Several tables by name, in the order given. Their schemas are fetched side by side."""
-    with ThreadPoolExecutor() as pool:
-        reads = [
-            pool.submit(inheritable_thread_target(spark)(partial(read_table, spark, source)), table)
-            for table in tables
-        ]
-    return {table: read.result() for table, read in zip(tables, reads)}
+    reads = (partial(read_table, spark, source, table) for table in tables)
+    return dict(zip(tables, side_by_side(spark, reads)))
 
 
 @dataclass(frozen=True)

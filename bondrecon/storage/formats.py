@@ -1,12 +1,13 @@
 """Reading and writing datasets as Parquet, or as CSV that loses no value."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from bondrecon.session import side_by_side
+
 FORMATS = ("parquet", "csv")
 
 # The dialect that spreadsheets expect: quotes are doubled and backslashes mean nothing.
@@ -35,14 +36,10 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def write_concurrently(datasets: Mapping[str, DataFrame], fmt: str = "parquet") -> None:
-    """Write each DataFrame to its path, with the jobs sharing the cluster instead of queueing."""
-    with ThreadPoolExecutor() as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(df.sparkSession)(write_dataset), df, path, fmt)
-            for path, df in datasets.items()
-        ]
-    for write in writes:
-        write.result()
+    """Write each DataFrame to its path, side by side."""
+    if datasets:
+        writes = (partial(write_dataset, df, path, fmt) for path, df in datasets.items())
+        side_by_side(next(iter(datasets.values())).sparkSession, writes)
 
 
 def dataset_reader(spark: SparkSession, fmt: str, foreign: bool = False) -> DataFrameReader:

@@ -8,10 +8,10 @@ from bondrecon.operators.inequality import less_than_join
 from bondrecon.operators.skew import repeat_rows
 from bondrecon.plans.feeds.daily import BOND_DAY, keyed, priced
 from bondrecon.storage.scratch import cached
-from bondrecon.storage.table import Table
+from bondrecon.storage.table import BucketedTable, Table
 from bondrecon.streaming.job import StreamJob, Streams
 
-_MONTH = "received_month"
+_WEEK = "received_week"
 _PRICES = ("mid_price", "bid_price", "ask_price")
 
 # Prices have six decimals and at most eighteen digits.
@@ -30,14 +30,14 @@ class BrokerCrosscheck(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.flagged = Table(spark, f"{folder}/flagged")
-        self.quotes = Table(spark, f"{folder}/quotes", _MONTH)
+        self.flagged = BucketedTable(spark, f"{folder}/flagged", ["cusip_key"])
+        self.quotes = Table(spark, f"{folder}/quotes", _WEEK)
 
     def prepare(self, streams: Streams) -> DataFrame:
         markets = keyed(streams["quotes_rbc"]).where(is_two_sided())
         quotes = priced(streams["quotes_ak"]).unionByName(markets, allowMissingColumns=True)
-        month = F.trunc(_arrival_day(), "month").alias(_MONTH)
-        return quotes.select(*BOND_DAY, "received_at", *_PRICES, month)
+        week = F.trunc(_arrival_day(), "week").alias(_WEEK)
+        return quotes.select(*BOND_DAY, "received_at", *_PRICES, week)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Flag the pairs that the batch completes. Its quotes are stored only after that."""
@@ -54,11 +54,11 @@ class BrokerCrosscheck(StreamJob):
     def _stored_around(self, batch: DataFrame, like: DataFrame) -> DataFrame:
         """The stored quotes within a day of the batch's; the calendar bounds the list of days."""
         days = batch.select(_days_around().alias("day"))
-        spans = days.groupBy(F.trunc("day", "month")).agg(F.min("day"), F.max("day") + 1).collect()
+        spans = days.groupBy(F.trunc("day", "week")).agg(F.min("day"), F.max("day") + 1).collect()
         arrival, is_near = F.col("received_at"), F.lit(False)
         for _, first, end in spans:
             is_near |= (arrival >= F.lit(first)) & (arrival < F.lit(end))
-        return self.quotes.read([month for month, *_ in spans], like).where(is_near)
+        return self.quotes.read([week for week, *_ in spans], like).where(is_near)
 
 
 def _arrival_day() -> Column:
@@ -84,13 +84,13 @@ def _new_conflicts(quotes: DataFrame) -> DataFrame:
         .select("*", _sides("mid_price", "mid_price", "low"))
         .withColumn("day", _days_around())
         .withColumn("is_new", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))))
-        .drop("bid_price", "ask_price", _MONTH)
+        .drop("bid_price", "ask_price", _WEEK)
         .withColumnsRenamed({"received_at": "ak_received_at", "copies": "ak_copies"})
     )
     markets = (
         quotes.where(F.isnull("mid_price"))
         .select("*", _sides("bid_price", "ask_price", "high"), _arrival_day().alias("day"))
-        .drop("mid_price", _MONTH)
+        .drop("mid_price", _WEEK)
         .withColumnRenamed("received_at", "rbc_received_at")
     )
     pairs = less_than_join(mids, markets, [*BOND_DAY, "day", "is_new", "side"], "low", "high")

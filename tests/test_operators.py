@@ -80,6 +80,13 @@ def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
     assert len(set(column_of(repeated, "task"))) == shuffle_partitions(spark)
 
 
+def test_repeat_rows_keeps_even_partitions_even(spark):
+    partitions = shuffle_partitions(spark)
+    df = spark.range(10 * partitions, numPartitions=partitions).withColumn("copies", F.lit(2))
+    tasks = repeat_rows(df, "copies").select(F.spark_partition_id())
+    assert list(rows_of(tasks).values()) == [20] * partitions
+
+
 @given(values=st.lists(st.integers(0, 2), min_size=10, max_size=len(DAYS)))
 def test_runs_are_the_groups_of_consecutive_equal_values(spark, values):
     rows = [("A", day, value) for day, value in zip(DAYS, values, strict=False)]

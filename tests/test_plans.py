@@ -53,6 +53,25 @@ def test_no_report_pairs_all_rows_or_forces_a_large_broadcast(large, tiny_dir, p
     assert ("Python" in plan) == (name in WRAP_TEXT_IN_PYTHON)
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles", "scans"),
+    [
+        ("active_bonds", 10, 4),
+        ("principal_mismatches", 12, 5),
+        ("weekly_changes", 1, 1),
+        ("principal_mismatch_history", 10, 4),
+    ],
+)
+def test_no_input_is_derived_twice(large, tiny_dir, plan_of, name, shuffles, scans):
+    plan = plan_of(REPORTS[name](large, tiny_dir))
+    assert (plan.count("Exchange "), plan.count("FileScan ")) == (shuffles, scans)
+
+
+def test_both_weekly_sheets_are_picked_in_the_scan(large, tiny_dir, plan_of):
+    plan = plan_of(REPORTS["weekly_changes"](large, tiny_dir))
+    assert "In(indication_date, [2024-06-21,2024-06-28])" in plan
+
+
 def test_recent_quotes_filter_in_the_scan_and_reduce_before_shuffling(large, tiny_dir, plan_of):
     plan = plan_of(REPORTS["recent_quotes"](large, tiny_dir))
     assert "GreaterThanOrEqual(indication_date,2024-03-21)" in plan
