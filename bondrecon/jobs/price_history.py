@@ -21,7 +21,7 @@ class CompactedQuotes:
     def rebuild(self, sheets: DataFrame) -> None:
         """Rewrite both tables from the raw feed. ``row_count`` accounts for the rows left out."""
         self.quarantine.replace(sheets.where(~is_keyable()))
-        order = [*ROW_ORDER, "notional_outstanding"]
+        order = [name for name in (*ROW_ORDER, "notional_outstanding") if name in sheets.columns]
         latest = greatest_per_key(keyed(sheets), BOND_DAY, order, row_count=F.count("*"))
         values = [name for name in sheets.columns if name in order]
         self.history.replace(latest.select(*BOND_DAY, *values, "row_count"))
