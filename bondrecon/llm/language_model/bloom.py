@@ -9,7 +9,7 @@ be built, stored and probed in pieces.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ from bondrecon.llm.support.words import cut_bytes, text_bytes
 COUNTS = Packets(key=np.uint64, count=np.int64)
 
 BLOCK_BYTES = 256
-_BLOCK_SHIFT = 65 - (8 * BLOCK_BYTES).bit_length()
+_BLOCK_WORDS = BLOCK_BYTES // 8
+_WORD_SHIFT = 65 - _BLOCK_WORDS.bit_length()
 _SEGMENT_BLOCKS = 2048
 _SEGMENT_BYTES = _SEGMENT_BLOCKS * BLOCK_BYTES
 
@@ -33,9 +34,14 @@ _LEVEL_RATIO = 1.5
 _LEVELS = np.unique([ceil(_LEVEL_RATIO**power) for power in range(100)])
 _ESTIMATES = np.concatenate([[0], (_LEVELS[:-1] + _LEVELS[1:] - 1) / 2, _LEVELS[-1:]])
 
-# With half the bits set, an absent key passes the first level once in 256 times, and a count
-# overshoots by a level once in 16.
-_FIRST_LEVEL_HASHES, _LATER_LEVEL_HASHES = 8, 4
+# One probe tests a pattern of four bits in one 64-bit word. The first level takes two probes and
+# each later one takes one. At this size an absent key passes the first level about once in 200
+# times, and a count overshoots by a level about once in 14.
+_PATTERN_BITS, _PATTERN_COUNT = 4, 1 << 12
+_SIZE_PER_BIT_SET = 1.6
+_LEAST_COUNT_PER_PROBE = np.concatenate([_LEVELS[:1], _LEVELS])
+_SHUFFLED_BITS = arrays.mix(np.arange(_PATTERN_COUNT * 64)).reshape(-1, 64).argsort(axis=1)
+_PATTERNS = (np.uint64(1) << _SHUFFLED_BITS[:, :_PATTERN_BITS].astype(np.uint64)).sum(axis=1)
 
 
 @dataclass(frozen=True)
@@ -74,13 +80,17 @@ class CountFilter:
 
 def bits_to_set(counts: np.ndarray) -> int:
     """How many bits inserting these positive ``counts`` sets at most."""
-    later_levels = int(np.searchsorted(_LEVELS, counts, "right").sum()) - len(counts)
-    return len(counts) * _FIRST_LEVEL_HASHES + later_levels * _LATER_LEVEL_HASHES
+    return _PATTERN_BITS * int(np.searchsorted(_LEAST_COUNT_PER_PROBE, counts, "right").sum())
+
+
+def blocks_for(set_bits: int) -> int:
+    """The number of blocks of which so many bits fill just under half."""
+    return int(set_bits * _SIZE_PER_BIT_SET) // (8 * BLOCK_BYTES) + 1
 
 
 def build_filter(counts: DataFrame, set_bits: int) -> CountFilter:
     """A half-full filter of the ``COUNTS`` packets, in which counts of one key add up."""
-    segments = int(set_bits / log(2) / 8) // _SEGMENT_BYTES + 1
+    segments = blocks_for(set_bits) // _SEGMENT_BLOCKS + 1
     blocks = segments * _SEGMENT_BLOCKS
     packets = map_batches(counts, partial(_to_segments, blocks=blocks), COUNTS.ddl)
     fill = partial(_fill_segments, blocks=blocks)
@@ -90,33 +100,36 @@ def build_filter(counts: DataFrame, set_bits: int) -> CountFilter:
 
 def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
     """The block that holds each key."""
-    return (arrays.mix(keys) % blocks).view(np.int64)
+    return (arrays.mix(keys) // (2**64 // blocks + 1)).view(np.int64)
+
+
+def block_order(keys: np.ndarray) -> np.ndarray:
+    """An order that walks through any filter from front to back, and brings equal keys together."""
+    bits = len(keys).bit_length()
+    placed = arrays.mix(keys) >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    return (np.sort(placed) & (1 << bits) - 1).view(np.int64)
 
 
 def insert(bits: np.ndarray, block: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
     """Set the bits of each key's levels in its ``block`` of ``bits``."""
-    for level, least in enumerate(_LEVELS):
-        reach = np.flatnonzero(counts >= least)
-        if not len(reach):
+    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, arrays.mix(keys) | 1
+    for least in _LEAST_COUNT_PER_PROBE:
+        if not len(reach := np.flatnonzero(counts >= least)):
             break
-        block, keys, counts = block[reach], keys[reach], counts[reach]
-        for byte, mask in _places(block, keys, level):
-            while len(byte):  # Of several writes to one byte, only one takes effect.
-                bits[byte] |= mask
-                lost = np.flatnonzero(bits[byte] & mask == 0)
-                byte, mask = byte[lost], mask[lost]
+        starts, hashes, counts = starts[reach], hashes[reach], counts[reach]
+        np.bitwise_or.at(words, *_next_probe(starts, hashes))
 
 
 def probe(bits: np.ndarray, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The estimated count of each key; 0 for an absent one."""
+    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, arrays.mix(keys) | 1
     levels, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-    for level in range(len(_LEVELS)):
-        present = np.ones(len(alive), bool)
-        for byte, mask in _places(block[alive], keys[alive], level):
-            present &= bits[byte] & mask != 0
-        if not len(alive := alive[present]):
+    for level in range(len(_LEAST_COUNT_PER_PROBE)):
+        word, pattern = _next_probe(starts, hashes)
+        if not len(present := np.flatnonzero(words.take(word) & pattern == pattern)):
             break
-        levels[alive] = level + 1
+        starts, hashes, alive = starts.take(present), hashes.take(present), alive.take(present)
+        levels[alive] = level
     return _ESTIMATES[levels]
 
 
@@ -139,16 +152,11 @@ def bucket_totals(chunks: Iterator[Chunk], layout: Packets) -> Iterator[Records]
             yield carried.pop()
 
 
-def _places(
-    block: np.ndarray, keys: np.ndarray, level: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each hash of a level, the byte and the bit mask that stand for every key."""
-    starts = block * BLOCK_BYTES
-    hashes = arrays.mix(keys ^ np.uint64((level + 1) * arrays.GOLDEN % 2**64))
-    for _ in range(_LATER_LEVEL_HASHES if level else _FIRST_LEVEL_HASHES):
-        hashes *= arrays.GOLDEN
-        bit = (hashes >> _BLOCK_SHIFT).astype(np.uint16)
-        yield starts + (bit >> 3), np.uint8(1) << (bit & 7).astype(np.uint8)
+def _next_probe(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Advance the ``hashes`` in place, and give the word and the pattern that each one names."""
+    hashes *= arrays.GOLDEN
+    pattern = (hashes >> 40 & _PATTERN_COUNT - 1).view(np.int64)
+    return starts + (hashes >> _WORD_SHIFT).view(np.int64), _PATTERNS.take(pattern)
 
 
 def _to_segments(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[Columns]:

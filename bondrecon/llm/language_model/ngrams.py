@@ -33,7 +33,7 @@ from bondrecon.llm.support.words import LOWER_CASE, Words, cut_bytes, text_bytes
 Lookup = Callable[[np.ndarray], np.ndarray]
 
 ORDER = 3
-MAX_BROADCAST_BYTES = 256 << 20
+MAX_BROADCAST_BYTES = 192 << 20
 
 _END = np.uint64(arrays.GOLDEN)
 _TYPICAL_TOKEN_BYTES = 6
@@ -173,8 +173,10 @@ def _score(texts: pa.Array, lookup: Lookup, shape: Shape) -> Columns:
     capped by theirs, which screens out most of the filter's false positives."""
 
     def look_up_where(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        found, distinct = np.zeros(len(keys)), pa.array(keys[chosen]).dictionary_encode()
-        found[chosen] = lookup(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        found, asked = np.zeros(len(keys)), np.flatnonzero(chosen)
+        asked = asked[bloom.block_order(keys[asked])]
+        first, copies = arrays.runs(keys[asked])
+        found[asked] = np.repeat(lookup(keys[asked[first]]), copies)
         return found
 
     tokens = _Tokens.of(texts)

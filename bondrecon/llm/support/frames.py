@@ -91,6 +91,8 @@ def map_batches(
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield _record_batch(columns, schema)
+        # Python workers are reused, and would otherwise keep the memory of their largest task.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(converted, ddl)
 

@@ -31,9 +31,8 @@ def ngrams_ending_at_each_token(text):
 
 def exact_scores(texts):
     """The model's formula on exact counts."""
-    counts = Counter(
-        gram for _, text in TRAINING for grams in ngrams_ending_at_each_token(text) for gram in grams
-    )
+    endings = (grams for _, text in TRAINING for grams in ngrams_ending_at_each_token(text))
+    counts = Counter(gram for grams in endings for gram in grams)
     following = Counter()
     for gram, count in counts.items():
         following[gram[:-1]] += count - 1
@@ -61,7 +60,7 @@ def test_the_filter_never_undercounts_and_rarely_invents():
     rng = np.random.default_rng(0)
     keys, absent = rng.integers(0, 2**64, (2, 50_000), np.uint64)
     counts = np.minimum(rng.zipf(1.8, len(keys)), 10**9)
-    blocks = int(bloom.bits_to_set(counts) / np.log(2) / 8 / bloom.BLOCK_BYTES)
+    blocks = bloom.blocks_for(bloom.bits_to_set(counts))
     bits = np.zeros(blocks * bloom.BLOCK_BYTES, np.uint8)
     bloom.insert(bits, bloom.block_of(keys, blocks), keys, counts)
 
@@ -90,7 +89,8 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
 def test_counts_do_not_depend_on_batches_or_buckets(spark, model, tiny_buckets):
     retrained = train_ngram_model(corpus(spark, TRAINING, partitions=5))
     assert retrained.shape == model.shape
-    totals = [sum(row.score for row in m.score(corpus(spark, TRAINING)).collect()) for m in (model, retrained)]
+    docs = corpus(spark, TRAINING)
+    totals = [sum(row.score for row in each.score(docs).collect()) for each in (model, retrained)]
     assert totals[0] == pytest.approx(totals[1], rel=0.01)
 
 
