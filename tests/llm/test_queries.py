@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bondrecon.llm import queries
+from bondrecon.llm.__main__ import main
 from bondrecon.llm.tables import read_corpus_table
 from tests.llm.test_simhash import smallest_reachable, voted_fingerprint
 from tests.llm.test_suffix_dedup import brute_force as removed_bytes
@@ -38,6 +39,11 @@ def test_fingerprints_in_hexadecimal_with_their_groups(spark, tiny_dir, document
     )
 
 
+def test_the_command_line_writes_a_querys_result(spark, tiny_dir, documents, tmp_path):
+    main(["quality_rule_verdicts", f"--input={tiny_dir}", f"--output={tmp_path}/verdicts"])
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == len(documents)
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     spark.range(1).toDF("doc_id").write.parquet(f"{tmp_path}/documents.parquet")
     with pytest.raises(ValueError, match="documents lacks required columns: text"):
