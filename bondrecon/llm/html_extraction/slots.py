@@ -11,8 +11,9 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Parts of an article, which are never taken for the whole of it.
 _TEXT_TAGS = HEADINGS | {"p", "blockquote", "pre", "ul", "ol", "dl", "figure"}
 
-# The share of the slot text that makes an element the main one, and an <article> element.
-_MAIN_SHARE, _ARTICLE_SHARE = 0.6, 0.2
+# The share of the slot text that makes any element the main one, that makes an <article> element
+# the main one, and that makes a paragraph too large to leave out.
+_MAIN_SHARE, _ARTICLE_SHARE, _PARAGRAPH_SHARE = 0.6, 0.2, 0.1
 
 # Comments and teasers repeat a class of several elements. Their text counts for this much.
 _RECORD_WEIGHT, _RECORD_TOKENS = 0.1, 4
@@ -67,7 +68,8 @@ def main_role(page: Page, template: Template) -> int:
     """The role of the element whose slots hold most of the page's own, unlinked text.
 
     That is an ``<article>`` if the page has a substantial one. Otherwise it is the innermost
-    element that holds most of the text and that the template has once per page.
+    element that holds most of the text, is no repeating part of the template, and leaves no
+    sizeable paragraph beside it.
     """
     elements, factors = page.elements, []
     for element, excluded in zip(page.elements, _furniture(page)):
@@ -83,15 +85,17 @@ def main_role(page: Page, template: Template) -> int:
     for index in range(len(elements) - 1, 0, -1):
         weights[elements[index].parent] += weights[index]
 
-    role, occurrences = 0, Counter(element.role for element in elements)
-    for element, weight in zip(elements, weights):
+    beside = _PARAGRAPH_SHARE * weights[0]
+    has_prose = {e.parent for e, text in zip(elements, weights) if e.tag == "p" and text > beside}
+    main, occurrences = 0, Counter(element.role for element in elements)
+    for index, (element, weight) in enumerate(zip(elements, weights)):
         if element.tag == "article" and weight >= _ARTICLE_SHARE * weights[0]:
             return element.role
-        if weight > _MAIN_SHARE * weights[0] and element.tag not in _TEXT_TAGS:
+        if element.parent == main and main not in has_prose and weight > _MAIN_SHARE * weights[0]:
             member = template.get(element.role)
-            once = not member.repeats if member else not template and occurrences[element.role] == 1
-            role = element.role if once and elements[element.parent].role == role else role
-    return role
+            repeats = member.repeats if member else occurrences[element.role] > 1
+            main = main if repeats or element.tag in _TEXT_TAGS else index
+    return elements[main].role
 
 
 def main_text(page: Page, template: Template, role: int | None) -> str:
@@ -143,7 +147,7 @@ def _furniture(page: Page) -> list[bool]:
     excluded = [False]
     for element, wraps in zip(elements[1:], wraps_article[1:]):
         above = element.parent
-        if element.tag in HEADINGS and elements[above].tag == "header":
+        if element.tag == "h1" or element.tag in HEADINGS and elements[above].tag == "header":
             holder = elements[above].parent
             above = holder if elements[holder].tag in ("article", "main") else above
         excluded.append(excluded[above] or element.furniture and not wraps)

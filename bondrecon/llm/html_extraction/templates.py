@@ -33,8 +33,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """The template of each ``host`` with at least ``min_pages`` rows of ``url`` and ``html``.
 
     ``members`` lists its tokens with their classes and the ``parent`` class that each is nested
-    in. ``main_role`` is the element that most pages have their article in. A class that is out of
-    order on some page is split into its single elements, which cannot be.
+    in. ``main_role`` is the element, if any, that most pages have their article in. A class that is
+    out of order on some page is split into its single elements, which cannot be.
     """
     sources = pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("text"))
     sources = sources.where("host != '' AND text != ''")
@@ -57,8 +57,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     judged = candidates.join(verdicts.drop("main_role", "votes"), ["host", "class_id"])
     split = F.when(F.col("valid"), F.col("class_id")).otherwise(F.xxhash64("class_id", "role"))
     nested = {"class_id": split, "parent": F.when(F.col("valid"), F.col("parent"))}
-    winner = F.max(F.struct("votes", "main_role"))["main_role"].alias("main_role")
-    elected = verdicts.where("main_role IS NOT NULL").groupBy("host").agg(winner)
+    winner = F.when(2 * F.max("votes") > F.sum("votes"), F.max_by("main_role", "votes"))
+    elected = verdicts.where("main_role IS NOT NULL").groupBy("host").agg(winner.alias("main_role"))
     templates = _per_host(_with_markup(judged.withColumns(nested)), "parent")
     return frames.stage(templates.join(elected, "host"))
 

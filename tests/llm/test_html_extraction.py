@@ -84,6 +84,8 @@ def test_an_empty_table_gives_no_rows(spark):
         ("<article><p>a</p><div id=comments><article>long comment</article></div></article>", "a"),
         ("<form><main><p>a</p><form><label>b</label></form><p hidden>c</main></form>", "a"),
         ("<article><ul><li>a<li><a href=/>menu</a></ul><p><a href=/>b</a></article>", "a b"),
+        ("<article><div class=post-header><h1>T</h1></div><p>a</article>", "T a"),
+        ("<div><p>lead</p><div>a long box</div></div><div id=q>x</div>", "lead a long box"),
         ("<p>a &#" + "9" * 5000 + ";<div " + 'x="' * 50_001, "a \ufffd"),
     ],
     ids=lambda value: value[:20],
