@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bondrecon.operators.counts import value_counts
 from bondrecon.operators.fuzzy import similar_texts
 from bondrecon.operators.graphs import connected_components, find_roots
+from bondrecon.operators.inequality import less_than_join
 from bondrecon.operators.latest import latest_per_key
 from bondrecon.operators.medians import with_median_deviation
 from bondrecon.operators.neighbours import nearest_neighbours
@@ -72,6 +73,19 @@ def test_reconcile_lists_every_differing_pair(spark, book, snapshot):
     assert rows_of(reconcile(left, right, "ours", "theirs")) == expected
 
 
+KEYED_VALUES = st.lists(
+    st.tuples(st.integers(0, 1), st.integers(0, 9) | st.integers(0, 2**63 - 1)), min_size=20
+)
+
+
+@given(lows=KEYED_VALUES, highs=KEYED_VALUES)
+def test_the_less_than_join_makes_each_pair_once(spark, lows, highs):
+    left = spark.createDataFrame(lows, "key int, low long")
+    right = spark.createDataFrame(highs, "key int, high long")
+    expected = [(key, a, b) for key, a in lows for other, b in highs if key == other and a < b]
+    assert rows_of(less_than_join(left, right, ["key"], "low", "high")) == Counter(expected)
+
+
 def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
     counts = {"one": 1, "full": 10, "over": 11, "many": 1000}
     df = spark.createDataFrame(list(counts.items()), "name string, copies long")

@@ -1,16 +1,20 @@
 """The reports on value and identity, with expected values worked out by hand."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 
+from bondrecon.jobs.terms_correction import corrected_terms
 from bondrecon.plans.feeds.history import identity_groups
 from bondrecon.plans.feeds.recency import lapsed_quotes
 from bondrecon.plans.prices.market import approx_price_quantiles
 from bondrecon.plans.reconciliation.coverage import superseded_cusips
+from bondrecon.plans.reconciliation.risk import value_at_risk
 from bondrecon.plans.reconciliation.valuation import catastrophe_losses
 from bondrecon.plans.weekly.attribution import value_attribution
+from bondrecon.plans.weekly.restatements import report_restatements
 from tests.support import RUN_DATE, book_of, make, rows_of
 
 MILLION = 1_000_000
@@ -110,3 +114,40 @@ def test_quantiles_tell_apart_prices_that_share_a_double(spark):
     _, count, *estimates = approx_price_quantiles(feed).first()
     assert count == 1000
     assert [prices.index(price) for price in estimates] == pytest.approx([9, 49, 499, 949], abs=3)
+
+
+def test_value_at_risk_is_the_second_worst_of_twenty_two_weeks_and_ignores_a_slip(spark):
+    closes = {"WIND": [*[100] * 5, 10, *[100] * 5, *[70] * 6, *[60] * 6], "QUAKE": [90, 95, 99, 99]}
+    risk = value_at_risk(book_with(spark, *closes), weekly_sheets(spark, "mid_price", closes))
+    assert set(risk.collect()) == {
+        ("peril", "WIND", 1, 10, 20),
+        ("peril", "QUAKE", 1, 0, 0),
+        ("total", None, 2, 10, 20),
+    }
+
+
+def test_late_quotes_overturn_an_expiry_and_a_price_change(spark):
+    quotes = [
+        *((cusip, "2024-06-21", "2024-06-21", 100) for cusip in ("LATE", "FIXED", "ON TIME")),
+        ("LATE", "2024-06-28", "2024-06-29 00:00", 100),
+        ("FIXED", "2024-06-28", "2024-06-28 09:00", 9),
+        ("FIXED", "2024-06-28", "2024-07-01 09:00", 90),
+        ("ON TIME", "2024-06-28", "2024-06-28 23:59", 50),
+    ]
+    feed = make(spark, "quotes_swissre", "cusip indication_date received_at mid_price", *quotes)
+    assert set(report_restatements(feed, RUN_DATE).collect()) == {
+        (RUN_DATE, "LATE", "Expired", None, None, None),
+        (RUN_DATE, "FIXED", "Price Changed", "Price Changed", -91, -10),
+    }
+
+
+def test_terms_take_over_only_what_two_snapshots_confirm_and_only_once(spark):
+    notionals = {"CONFIRMED": [100, 60, 60], "ONCE": [100, 60], "GAP": [60, None, 60]}
+    book = book_with(spark, *notionals)
+    sheets = weekly_sheets(spark, "notional_outstanding", notionals)
+    no_spreads = make(spark, "quotes_bloomberg", "")
+    values = ["principal_amount", "old_principal_amount"]
+    first = corrected_terms(book, sheets, no_spreads)
+    second = corrected_terms(replace(book, terms=first), sheets, no_spreads)
+    assert rows_of(first, *values) == {(60, 100): 1, (100, None): 2}
+    assert rows_of(second, *values) == {(60, None): 1, (100, None): 2}
