@@ -59,11 +59,8 @@ def fingerprint_groups(
     """For each distinct ``fingerprint``, the least ``doc_id`` of its group as ``component_id``."""
     distinct = frames.stage(distinct)
     links = frames.stage(spanning_links(distinct.select("fingerprint"), max_distance, shard_size))
-    shares = links.repartition(links.count() // _LINKS_PER_TASK + 1, "b")
-    labels = connected_components(frames.map_batches(shares, _flatten, "a long, b long"))
-
-    labelled = skew_join(distinct, labels.toDF("fingerprint", "label"), ["fingerprint"], "left")
-    labelled = frames.stage(labelled)
+    labels = _component_labels(links).toDF("fingerprint", "label")
+    labelled = frames.stage(skew_join(distinct, labels, ["fingerprint"], "left"))
     linked = labelled.where("label IS NOT NULL")
     least = linked.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     alone = labelled.where("label IS NULL").select("fingerprint", "doc_id")
@@ -71,12 +68,19 @@ def fingerprint_groups(
     return frames.stage(named.union(alone))
 
 
+def _component_labels(links: DataFrame) -> DataFrame:
+    """A label per linked node. Tasks first turn their own links into stars; passes over the whole
+    graph are needed only if two of those touch."""
+    shares = links.coalesce(links.count() // _LINKS_PER_TASK + 1)
+    stars = frames.stage(frames.map_batches(shares, _flatten, "node long, centre long").distinct())
+    touching = stars.groupBy("node").count().where("count > 1")
+    return stars if touching.isEmpty() else connected_components(stars)
+
+
 def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[frames.Columns]:
-    """Turn a task's share of the links into stars, which saves passes over the whole graph."""
     for links in frames.rebatch(batches, _LINKS_PER_TASK):
         ends = np.stack([links["a"].to_numpy(), links["b"].to_numpy()])
         nodes, ends = np.unique(ends, return_inverse=True)
         roots = np.arange(len(nodes))
         merge_sets(roots, *ends.reshape(2, -1))
-        linked = nodes[roots] != nodes
-        yield {"a": nodes[linked], "b": nodes[roots[linked]]}
+        yield {"node": nodes, "centre": nodes[roots]}

@@ -46,7 +46,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark):
 
 
 @pytest.mark.parametrize(("distance", "shard_size"), [(3, 7), (3, 10_000), (0, 7), (6, 50)])
-def test_the_index_loses_no_link_in_chains_or_crowds(spark, distance, shard_size):
+def test_the_index_loses_no_link_in_chains_or_crowds(spark, monkeypatch, distance, shard_size):
+    monkeypatch.setattr("bondrecon.llm.simhash.groups._LINKS_PER_TASK", 20 * shard_size)
     rng = random.Random(distance)
     values = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(10))]
     for _ in range(600):
