@@ -38,19 +38,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A document that loses all its words goes. One that had none, or has no id, stays as it is.
     """
-    cut = remove_repeated_windows(_boxed(docs)).where("n_removed = 0 OR n_removed < n_words")
-    shortened = F.col("row").withField("text", F.col("kept_text"))
+    row = shortened = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         length = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", length)
-    row = F.when(F.col("n_removed") > 0, shortened).otherwise(F.col("row"))
-    return cut.select(row.alias("row")).select("row.*")
+        shortened = row.withField("n_chars", length)
+    removed = F.col("n_removed")
+    row = F.when(removed == 0, row).when(removed < F.col("n_words"), shortened)
+    # With a filter here, Spark would cut each text twice: once to test it and once to return it.
+    row_if_kept = F.explode(F.array_compact(F.array(row))).alias("row")
+    return remove_repeated_windows(_boxed(docs)).select(row_if_kept).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the rows with at least 5% of their words in benchmark passages; wordless ones stay."""
     marked = find_contamination(_boxed(docs), read_corpus_table(spark, data_dir, "benchmark"))
-    return marked.where("NOT contaminated").select("row.*")
+    row = F.col("row").withField("text", F.col("text")).alias("row")
+    return marked.where("NOT contaminated").select(row).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,5 +66,6 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
-    """The operator's inputs beside the whole ``row``, which its outputs then cannot replace."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """An operator's inputs beside the rest of the ``row``, which its outputs cannot replace."""
+    rest = F.struct("*").withField("text", F.lit(None).cast("string"))
+    return docs.select("doc_id", "text", rest.alias("row"))
