@@ -39,8 +39,9 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The rows that are taken, once per ``epoch``, each with its ``word_offset`` in the mix."""
-        key = unused_name()
-        distinct = self.docs.withColumn(key, _document()).dropDuplicates([key])
+        # With exactly the schedule's type, one shuffle of the texts serves both steps.
+        key, document = unused_name(), _document().cast(self.schedule.schema["document"].dataType)
+        distinct = self.docs.withColumn(key, document).dropDuplicates([key])
         places = self.schedule.select(F.col("document").alias(key), "epoch", "word_offset")
         return distinct.drop("epoch", "word_offset").join(places, key).drop(key)
 
