@@ -60,13 +60,14 @@ def train_quality_classifier(
     examples = labelled.select(draw.alias("draw"), "quality", features.alias("features")).distinct()
     rows = examples.orderBy(*examples.columns).limit(max_labelled_rows).collect()
 
-    inputs = np.frombuffer(b"".join(row.features for row in rows)).reshape(-1, FEATURES)
-    network = fit_network(inputs, np.array([row.quality for row in rows]), seed)
+    inputs = np.frombuffer(b"".join(row.features for row in rows), np.float32)
+    qualities = np.array([row.quality for row in rows])
+    network = fit_network(inputs.reshape(-1, FEATURES), qualities, seed)
     return QualityClassifier(context_vectors, network)
 
 
 def _pool(batch: pa.RecordBatch, context_vectors: Broadcast) -> frames.Columns:
-    features = pool(batch["text"], context_vectors.value)
+    features = pool(batch["text"], context_vectors.value).astype(np.float32)
     return {"features": cut_bytes(features.ravel(), np.arange(len(batch) + 1) * FEATURES)}
 
 

@@ -48,12 +48,13 @@ def learn_context_vectors(docs: DataFrame) -> np.ndarray:
     laned = parts.withColumn("lane", F.spark_partition_id() % lanes).groupBy("stripe", "lane")
     stripes = laned.applyInArrow(_add_up, ddl).groupBy("stripe").applyInArrow(_add_up, ddl)
 
-    sums = np.zeros((_STRIPES, ROWS * DIMENSIONS // _STRIPES))
-    for stripe, values in frames.stage(stripes).collect():
+    sums = np.zeros((_STRIPES, ROWS * DIMENSIONS // _STRIPES), np.float32)
+    for stripe, values in frames.stage(stripes).toLocalIterator():
         sums[stripe] = np.frombuffer(values, np.int64)
     sums = sums.reshape(ROWS, DIMENSIONS)
     common = _unit(sums.sum(axis=0))
-    return _unit(sums - np.outer(sums @ common, common)).astype(np.float32)
+    sums -= np.outer(sums @ common, common)
+    return _unit(sums)
 
 
 def pool(texts: pa.Array, context_vectors: np.ndarray) -> np.ndarray:
