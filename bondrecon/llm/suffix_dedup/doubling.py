@@ -33,7 +33,8 @@ Keys = list[np.ndarray]
 _SEED_BYTES = 32
 _MINIMISER_BYTES = 12
 
-# Pairs are sorted in cells of 2 ** _CELL_BITS first ranks, which spreads a much copied passage.
+# Pairs are sorted in cells of 2 ** _CELL_BITS first ranks and one distance to the second. That
+# spreads both a much copied passage and a common phrase with many continuations.
 _CELL_BITS = 9
 _BLOCKS_PER_TASK = 64
 
@@ -225,10 +226,10 @@ def _pair(block: pa.RecordBatch, offset: int) -> Columns:
 
     leaders = np.flatnonzero(first == np.arange(len(first)))
     sent, left, right = shared[leaders], left[leaders], right[leaders]
-    cells = left >> _CELL_BITS
-    starts, sizes = arrays.runs(arrays.lag_behind_index(sent), left - sent, right - sent, cells)
+    cells, gaps = left >> _CELL_BITS, right - left
+    starts, sizes = arrays.runs(arrays.lag_behind_index(sent), left - sent, gaps, cells)
     pairs = _one_list(
-        bucket=cells[starts],
+        bucket=cells[starts] ^ arrays.mix(gaps[starts]).view(np.int64),
         size=sizes,
         position=_base(block) + sent[starts],
         left=left[starts],
