@@ -66,7 +66,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add or replace ``text``: the article in each row's whole ``html``, as one line.
 
-    Character references are decoded, white space is collapsed, and blocks are joined in page
+    Character entities are decoded, white space is collapsed, and blocks are joined in page
     order. Template text, markup, scripts, and whatever the page marks as menu, header, footer,
     sidebar, notice, advert, form or comment are left out.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bondrecon.llm.support import arrays
 from bondrecon.llm.support.frames import Columns, map_batches, stage
-from bondrecon.llm.support.packets import Chunk, Packets, Records, reduce_buckets
+from bondrecon.llm.support.packets import Chunk, Packets, Records, Shuffle
 from bondrecon.llm.support.words import cut_bytes, text_bytes
 
 COUNTS = Packets(key=np.uint64, count=np.int64)
@@ -91,10 +91,10 @@ def blocks_for(set_bits: int) -> int:
 def build_filter(counts: DataFrame, set_bits: int) -> CountFilter:
     """A half-full filter of the ``COUNTS`` packets, in which counts of one key add up."""
     segments = blocks_for(set_bits) // _SEGMENT_BLOCKS + 1
-    blocks = segments * _SEGMENT_BLOCKS
-    packets = map_batches(counts, partial(_to_segments, blocks=blocks), COUNTS.ddl)
+    blocks, shuffle = segments * _SEGMENT_BLOCKS, Shuffle(COUNTS, segments)
+    packets = map_batches(counts, partial(_to_segments, blocks=blocks, shuffle=shuffle), COUNTS.ddl)
     fill = partial(_fill_segments, blocks=blocks)
-    table = reduce_buckets(packets, segments, fill, "segment long, bits binary")
+    table = shuffle.reduce(packets, fill, "segment long, bits binary")
     return CountFilter(segments, stage(table))
 
 
@@ -159,10 +159,12 @@ def _next_probe(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.
     return starts + (hashes >> _WORD_SHIFT).view(np.int64), _PATTERNS.take(pattern)
 
 
-def _to_segments(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[Columns]:
+def _to_segments(
+    batches: Iterator[pa.RecordBatch], blocks: int, shuffle: Shuffle
+) -> Iterator[Columns]:
     for batch in batches:
         records = COUNTS.unpack(batch)
-        yield COUNTS.pack(block_of(records["key"], blocks) // _SEGMENT_BLOCKS, **records)
+        yield shuffle.pack(block_of(records["key"], blocks) // _SEGMENT_BLOCKS, records)
 
 
 def _fill_segments(chunks: Iterator[Chunk], blocks: int) -> Iterator[Columns]:

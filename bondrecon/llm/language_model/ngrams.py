@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from bondrecon.llm.language_model import bloom
 from bondrecon.llm.support import arrays, frames
 from bondrecon.llm.support.frames import Columns
-from bondrecon.llm.support.packets import Chunk, Packets, bucket_count, reduce_buckets
+from bondrecon.llm.support.packets import Chunk, Packets, Shuffle, bucket_count
 from bondrecon.llm.support.words import LOWER_CASE, Words, cut_bytes, text_bytes
 
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -105,8 +105,8 @@ def train_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
         raise ValueError("order must be at least 1")
     texts = docs.select("text")
     expected = F.sum(F.zeroifnull(F.octet_length("text")) / _TYPICAL_TOKEN_BYTES + 1)
-    buckets = bucket_count(texts.agg(expected).first()[0] or 0)
-    counts = reduce(DataFrame.union, (_discounted(texts, n, buckets) for n in range(order, 0, -1)))
+    shuffle = Shuffle(_NGRAMS, bucket_count(texts.agg(expected).first()[0] or 0))
+    counts = reduce(DataFrame.union, (_discounted(texts, n, shuffle) for n in range(order, 0, -1)))
     sums = (F.zeroifnull(F.sum(name)) for name in ("bits", "tokens", "kinds"))
     bits, tokens, kinds = counts.agg(*sums).first()
     stored = bloom.build_filter(counts.select(*bloom.COUNTS.fields), bits)
@@ -135,18 +135,18 @@ class _Tokens:
             yield keys, contexts, place >= n - 2
 
 
-def _discounted(texts: DataFrame, n: int, buckets: int) -> DataFrame:
+def _discounted(texts: DataFrame, n: int, shuffle: Shuffle) -> DataFrame:
     """The discounted counts of one order. Orders take turns, so only one shuffle is on disk."""
-    packets = frames.map_texts(texts, partial(_count, n=n, buckets=buckets), _NGRAMS.ddl)
+    packets = frames.map_texts(texts, partial(_count, n=n, shuffle=shuffle), _NGRAMS.ddl)
     ddl = "key binary, count binary, bits long, tokens long, kinds long"
-    return frames.stage(reduce_buckets(packets, buckets, partial(_discount, n=n), ddl))
+    return frames.stage(shuffle.reduce(packets, partial(_discount, n=n), ddl))
 
 
-def _count(batch: pa.RecordBatch, n: int, buckets: int) -> Columns:
+def _count(batch: pa.RecordBatch, n: int, shuffle: Shuffle) -> Columns:
     *_, (keys, contexts, whole) = _Tokens.of(batch["text"]).ngrams(n)
     keys, tails = keys[whole], (keys - contexts)[whole]
     counted = bloom.add_up({"key": keys, "tail": tails, "count": np.ones(len(keys), np.int64)})
-    return _NGRAMS.pack(counted["key"] % buckets, **counted)
+    return shuffle.pack(counted["key"] % shuffle.buckets, counted)
 
 
 def _discount(chunks: Iterator[Chunk], n: int) -> Iterator[Columns]:

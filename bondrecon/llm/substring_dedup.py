@@ -28,9 +28,9 @@ from bondrecon.llm.support.frames import (
     text_function,
     with_fields,
 )
-from bondrecon.llm.support.packets import Chunk, Packets, Records, reduce_buckets
-from bondrecon.llm.support.superkmers import Routing, pack_strings, plan_routing, unpack_strings
-from bondrecon.llm.support.words import SPACE, Words, cut_bytes, text_bytes
+from bondrecon.llm.support.packets import Chunk, Packets, Records, Shuffle, split_settled
+from bondrecon.llm.support.superkmers import Routing, plan_routing
+from bondrecon.llm.support.words import SPACE, Words, cut_bytes, substrings, text_bytes
 
 WINDOW_WORDS = 13
 
@@ -38,6 +38,7 @@ _MINIMISER_WORDS = 3
 
 # A run of windows: its document, the word at which it starts there, and how many it holds.
 _RUNS = Packets(doc_id=np.int64, version=np.int32, start=np.int32, windows=np.int32)
+_SUPERKMERS = Packets(work="windows", **_RUNS.fields, words=bytes)
 
 # So many buckets of windows feed one bucket of repeated runs, which are far fewer.
 _FAN_IN = 8
@@ -60,15 +61,13 @@ def remove_repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> Data
     if window < 1:
         raise ValueError("window must be at least one word")
     texts = spans.keyed_texts(docs)
-    routing = plan_routing(texts.select("text"), partial(_batch_minimisers, window=window))
-    packets = map_texts(
-        texts, partial(_scatter, window=window, routing=routing), f"{_RUNS.ddl}, strings binary"
-    )
-    count = partial(_count, window=window, doc_buckets=_doc_buckets(routing))
-    repeats = reduce_buckets(packets, routing.buckets, count, _RUNS.ddl)
-    merged = reduce_buckets(
-        repeats, _doc_buckets(routing), partial(_merge, window=window), spans.DOCUMENT_SPANS
-    )
+    minimisers = partial(_batch_minimisers, window=window)
+    routing = plan_routing(texts.select("text"), minimisers, _SUPERKMERS)
+    home = Shuffle(_RUNS, routing.shuffle.buckets // _FAN_IN + 1)
+    scatter = partial(_scatter, window=window, routing=routing, home=home)
+    packets = map_texts(texts, scatter, _SUPERKMERS.ddl)
+    repeats = routing.shuffle.reduce(packets, partial(_count, window=window, home=home), _RUNS.ddl)
+    merged = home.reduce(repeats, partial(_merge, window=window), spans.DOCUMENT_SPANS)
 
     removed = stage(spans.gather_spans(merged, "removed_spans"))
     marked = attach(docs, removed, **spans.document_key())
@@ -120,14 +119,9 @@ class _Windows:
         document = {key: self.strings[key][self.string[first]] for key in ("doc_id", "version")}
         return {**document, "start": self.start[first], "windows": counts}
 
-    def repeats_by_document(self, buckets: int) -> dict[str, object]:
-        """The repeated windows as packets of runs."""
-        found, _ = self.runs(self.repeated)
-        return _RUNS.pack(arrays.mix(found["doc_id"] + found["version"]) % buckets, **found)
 
-
-def _doc_buckets(routing: Routing) -> int:
-    return routing.buckets // _FAN_IN + 1
+def _home_buckets(runs: Records, home: Shuffle) -> np.ndarray:
+    return home.bucket_of(runs["doc_id"] + runs["version"])
 
 
 def _minimisers(word_hashes: np.ndarray, window: int) -> np.ndarray:
@@ -140,8 +134,8 @@ def _batch_minimisers(batch: pa.RecordBatch, window: int) -> np.ndarray:
     return _minimisers(words.hashes(), window)[words.window_starts(window)]
 
 
-def _scatter(batch: pa.RecordBatch, window: int, routing: Routing) -> Columns:
-    """Packets of super-k-mers, and in negative buckets the repeats that are settled already."""
+def _scatter(batch: pa.RecordBatch, window: int, routing: Routing, home: Shuffle) -> Columns:
+    """Packets of super-k-mers, and of the repeats that are settled already, without their words."""
     words = Words.split(batch["text"])
     documents = {
         "doc_id": batch["doc_id"].to_numpy(),
@@ -150,8 +144,9 @@ def _scatter(batch: pa.RecordBatch, window: int, routing: Routing) -> Columns:
         "windows": np.maximum(words.counts() - window + 1, 0),
     }
     windows = _Windows.compare(documents, words.text_offsets, words.spellings(), window)
-    settled = windows.repeats_by_document(_doc_buckets(routing))
-    settled |= {"bucket": ~settled["bucket"], "strings": pa.nulls(len(settled["size"]), "binary")}
+    repeats, first_word = windows.runs(windows.repeated)
+    repeats["words"] = substrings(words.data, first_word, first_word)
+    settled = routing.shuffle.pack(~_home_buckets(repeats, home), repeats)
 
     hashes, unsettled = words.hashes(), windows.first_word[~windows.repeated]
     buckets, first_word, counts = routing.superkmers(
@@ -160,35 +155,32 @@ def _scatter(batch: pa.RecordBatch, window: int, routing: Routing) -> Columns:
         arrays.window_hashes(hashes, window)[unsettled],
         windows.string[~windows.repeated],
     )
-    first = np.searchsorted(windows.first_word, first_word)
-    sent = _RUNS.pack(buckets, **windows.runs_from(first, counts))
+    superkmers = windows.runs_from(np.searchsorted(windows.first_word, first_word), counts)
     bounds = words.offsets[first_word], words.offsets[first_word + counts + window - 1]
-    sent["strings"] = pack_strings(words.data, *bounds, sent["size"])
-    sent["size"] = arrays.sums(counts, sent["size"])
+    sent = routing.shuffle.pack(buckets, superkmers | {"words": substrings(words.data, *bounds)})
     return pa.concat_batches([pa.record_batch(settled), pa.record_batch(sent)])
 
 
-def _count(chunks: Iterator[Chunk], window: int, doc_buckets: int) -> Iterator[Columns]:
+def _count(chunks: Iterator[Chunk], window: int, home: Shuffle) -> Iterator[Columns]:
     """The repeats in each bucket. Only the windows still unbeaten pass to a bucket's next chunk."""
-    carried_runs, carried_data = [], []
-    for packets, continues in chunks:
-        settled = packets.slice(0, packets["strings"].null_count)
-        yield settled.set_column(0, "bucket", pa.array(~settled["bucket"].to_numpy()))
-
-        packets = packets.slice(len(settled))
-        strings = _RUNS.unpack(packets, *carried_runs)
-        data = np.concatenate([*carried_data, unpack_strings(packets["strings"])])
+    carried = []
+    for chunk, continues in chunks:
+        settled, packets = split_settled(chunk)
+        yield settled
+
+        strings = _SUPERKMERS.unpack(packets, *carried)
+        data = text_bytes(strings["words"])[0]
         offsets = np.concatenate([[0], np.flatnonzero(data == SPACE) + 1])
         word_offsets = arrays.offsets_of(strings["windows"] + window - 1)
         windows = _Windows.compare(strings, word_offsets, cut_bytes(data, offsets), window)
-        yield windows.repeats_by_document(doc_buckets)
+        repeats, _ = windows.runs(windows.repeated)
+        yield home.pack(_home_buckets(repeats, home), repeats)
 
-        carried_runs, carried_data = [], []
+        carried = []
         if continues:
             unbeaten, first_word = windows.runs(~windows.repeated)
-            starts = offsets[first_word]
-            lengths = offsets[first_word + unbeaten["windows"] + window - 1] - starts
-            carried_runs, carried_data = [unbeaten], [data[arrays.ranges(starts, lengths)]]
+            bounds = offsets[first_word], offsets[first_word + unbeaten["windows"] + window - 1]
+            carried = [unbeaten | {"words": substrings(data, *bounds)}]
 
 
 def _merge(chunks: Iterator[Chunk], window: int) -> Iterator[Columns]:

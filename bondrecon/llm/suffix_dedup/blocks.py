@@ -1,7 +1,7 @@
 """Laying out the suffixes that need ranking, in document order.
 
 Most suffixes of a corpus are unique long before the threshold, and ranking them would cost
-several times the corpus in every round. Winnowing (Schleimer et al., 2003) proves most of them
+several times the corpus at every depth. Winnowing (Schleimer et al., 2003) proves most of them
 unique beforehand: every string of the threshold length picks an anchor inside itself by content
 alone, so equal strings pick equal anchors. Only the surroundings of anchors that occur twice go
 on. A hash collision can add a region but never lose one.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bondrecon.llm.support import arrays, spans
 from bondrecon.llm.support.frames import Columns, map_batches, map_texts, stage
-from bondrecon.llm.support.packets import Chunk, Packets, bucket_count, reduce_buckets
+from bondrecon.llm.support.packets import Chunk, Packets, Shuffle, bucket_count, split_settled
 from bondrecon.llm.support.words import cut_bytes, slice_bytes, text_bytes
 
 # A position is a block's number followed by this many bits of offset into the block's text.
@@ -59,21 +59,16 @@ def _surroundings(texts: DataFrame, length: int) -> DataFrame:
     """Per ``doc_id``, the ``spans`` of all strings of ``length`` that hold a repeated anchor."""
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(2 * total_bytes / (length - _anchor_bytes(length) + 2))
-    anchors = map_texts(
-        texts.select("doc_id", "text"),
-        partial(_anchors, length=length, buckets=buckets),
-        _ANCHORS.ddl,
-    )
-    repeats = reduce_buckets(anchors, buckets, partial(_repeats, buckets=buckets), _REPEATS.ddl)
-    around = reduce_buckets(repeats, buckets, partial(_around, length=length), spans.DOCUMENT_SPANS)
+    by_hash, home = Shuffle(_ANCHORS, buckets), Shuffle(_REPEATS, buckets)
+    pick = partial(_anchors, length=length, by_hash=by_hash, home=home)
+    anchors = map_texts(texts.select("doc_id", "text"), pick, _ANCHORS.ddl)
+    repeats = by_hash.reduce(anchors, partial(_repeats, home=home), _REPEATS.ddl)
+    around = home.reduce(repeats, partial(_around, length=length), spans.DOCUMENT_SPANS)
     return spans.gather_spans(around, "spans").drop("version")
 
 
-def _anchors(batch: pa.RecordBatch, length: int, buckets: int) -> Columns:
-    """Each anchor for its hash's bucket; those that repeat in the batch for negative buckets too.
-
-    A hash leaves the batch only once, however often it occurs.
-    """
+def _anchors(batch: pa.RecordBatch, length: int, by_hash: Shuffle, home: Shuffle) -> Columns:
+    """One anchor of each hash, however often it occurs. Those that repeat here are settled."""
     data, text_offsets = text_bytes(batch["text"])
     width = _anchor_bytes(length)
     hashes = arrays.byte_window_hashes(data, width)
@@ -87,15 +82,14 @@ def _anchors(batch: pa.RecordBatch, length: int, buckets: int) -> Columns:
     hashes = hashes[position]
     distinct, repeated = _distinct_and_repeated(hashes)
     doc_id = batch["doc_id"].to_numpy()[text]
-    by_hash = (arrays.mix(hashes[distinct]) % buckets).astype(np.int64)
     sent = np.concatenate([distinct, repeated])
-    packets = _ANCHORS.pack(
-        np.concatenate([by_hash + buckets, _doc_bucket(doc_id[repeated], buckets)]),
-        hash=np.concatenate([hashes[distinct], np.zeros(len(repeated), np.uint64)]),
-        doc_id=doc_id[sent],
-        offset=(position - text_offsets[text])[sent],
-    )
-    return packets | {"bucket": packets["bucket"] - buckets}
+    anchors = {
+        "hash": np.concatenate([hashes[distinct], np.zeros(len(repeated), np.uint64)]),
+        "doc_id": doc_id[sent],
+        "offset": (position - text_offsets[text])[sent],
+    }
+    buckets = [by_hash.bucket_of(hashes[distinct]), ~home.bucket_of(doc_id[repeated])]
+    return by_hash.pack(np.concatenate(buckets), anchors)
 
 
 def _distinct_and_repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,20 +99,16 @@ def _distinct_and_repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(counts), np.flatnonzero(counts[first] > 1)
 
 
-def _doc_bucket(doc_id: np.ndarray, buckets: int) -> np.ndarray:
-    return (arrays.mix(doc_id) % buckets).astype(np.int64)
-
-
-def _repeats(chunks: Iterator[Chunk], buckets: int) -> Iterator[Columns]:
+def _repeats(chunks: Iterator[Chunk], home: Shuffle) -> Iterator[Columns]:
     carried = []
-    for packets, continues in chunks:
-        settled = packets.slice(0, np.searchsorted(packets["bucket"].to_numpy(), 0))
-        yield settled.set_column(0, "bucket", pa.array(settled["bucket"].to_numpy() + buckets))
+    for chunk, continues in chunks:
+        settled, packets = split_settled(chunk)
+        yield settled
 
-        anchors = _ANCHORS.unpack(packets.slice(len(settled)), *carried)
+        anchors = _ANCHORS.unpack(packets, *carried)
         distinct, repeated = _distinct_and_repeated(anchors["hash"])
-        doc_id, offset = anchors["doc_id"][repeated], anchors["offset"][repeated]
-        yield _REPEATS.pack(_doc_bucket(doc_id, buckets), doc_id=doc_id, offset=offset)
+        repeats = {key: anchors[key][repeated] for key in _REPEATS.fields}
+        yield home.pack(home.bucket_of(repeats["doc_id"]), repeats)
         carried = [{key: anchors[key][distinct] for key in anchors}] if continues else []
 
 

@@ -6,7 +6,8 @@ by ``offset``, so sorting the pairs and reranking doubles the depth without touc
 
 Naming ranks by first positions has two uses. A suffix has an earlier occurrence exactly when its
 rank is below its position. And along a copied passage, ranks count up with the positions, so both
-ranks and pairs travel as runs, a few numbers for hundreds of suffixes.
+ranks and pairs travel as runs, a few numbers for hundreds of suffixes. Only the seed ranking, by
+the leading bytes themselves, settles for any one position of a kind.
 
 Every block ranks its own suffixes before it sends them, and sends one of each kind. A suffix
 whose rank lies in its own block therefore takes on the rank that comes back for that position.
@@ -24,8 +25,8 @@ from bondrecon.llm.suffix_dedup.blocks import BLOCKS, OFFSET_BITS
 from bondrecon.llm.support import arrays
 from bondrecon.llm.support.frames import Columns, map_batches, stage, tasks_for
 from bondrecon.llm.support.packets import Chunk, Packets, reduce_buckets
-from bondrecon.llm.support.superkmers import Routing, pack_strings, plan_routing, unpack_strings
-from bondrecon.llm.support.words import text_bytes
+from bondrecon.llm.support.superkmers import Routing, plan_routing
+from bondrecon.llm.support.words import substrings, text_bytes
 
 Keys = list[np.ndarray]
 
@@ -42,53 +43,55 @@ _BLOCKS_PER_TASK = 64
 _RANKS = Packets(start=np.int32, length=np.int32, distance=np.int64)
 _RANK_LIST = "array<struct<start: binary, length: binary, distance: binary>>"
 _PAIR_LIST = "array<struct<bucket: long, size: long, position: long, left: long, right: long>>"
-_SEEDS = Packets(start=np.int32, length=np.int32)
+_SEEDS = Packets(work="length", position=np.int64, length=np.int32, text=bytes)
 
 
 def rank_suffixes(blocks: DataFrame, length: int) -> DataFrame:
     """The ``regions`` of each ``block`` and its ``ranks`` at depth ``length``; see ``ranks_in``.
 
-    Ranking stops early once every suffix is unique. Each round is staged in the shared folder.
+    Ranking stops early once every suffix is unique. Each doubling is staged in the shared folder.
     """
     depth = min(_SEED_BYTES, (length + 2) // 3)
     ddl = f"{BLOCKS}, own {_RANK_LIST}"
     blocks = stage(map_blocks(blocks, partial(_rank_own_seeds, depth=depth), ddl))
     tasks = tasks_for(blocks, blocks.count(), _BLOCKS_PER_TASK)
-    routing = plan_routing(blocks, partial(_batch_minimisers, depth=depth))
-    ddl = f"{_SEEDS.ddl}, block long, strings binary"
-    seeds = map_blocks(blocks, partial(_send_seeds, depth=depth, routing=routing), ddl)
+    routing = plan_routing(blocks, partial(_batch_minimisers, depth=depth), _SEEDS)
+    seeds = map_blocks(blocks, partial(_send_seeds, depth=depth, routing=routing), _SEEDS.ddl)
     rerank = partial(_rerank, unpack=partial(_unpack_seeds, depth=depth))
-    answers = reduce_buckets(seeds, routing.buckets, rerank, _RANKS.ddl, ["block"])
-    ranked = _by_block(blocks, answers, tasks)
+    ranked = _by_block(blocks, routing.shuffle.reduce(seeds, rerank, _RANKS.ddl), tasks)
 
-    while depth < length:
+    while True:
         offset = min(depth, length - depth)
         ddl = f"block long, own {_RANK_LIST}, pairs {_PAIR_LIST}"
         paired = stage(map_blocks(ranked, partial(_pair, offset=offset), ddl))
         pairs = paired.select(F.inline("pairs"))
         rerank = partial(_rerank, unpack=_unpack_pairs)
-        answers = reduce_buckets(pairs, routing.buckets, rerank, _RANKS.ddl, ["position"])
-        ranked = _by_block(paired, answers, tasks)
-        depth = length if pairs.isEmpty() else depth + offset
-    return ranked.join(blocks.select("block", "regions"), "block")
+        answers = reduce_buckets(pairs, routing.shuffle.buckets, rerank, _RANKS.ddl, ["position"])
+        ranked, depth = _by_block(paired, answers, tasks), depth + offset
+        if depth == length or pairs.isEmpty():
+            return ranked.join(blocks.select("block", "regions"), "block")
 
 
-def ranks_in(block: pa.RecordBatch, column: str = "ranks") -> tuple[np.ndarray, np.ndarray]:
+def ranks_in(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The offsets of one block's suffixes that are not unique, and the rank at every offset.
 
     The rank of a unique suffix is -1.
     """
-    packets = pa.RecordBatch.from_struct_array(block[column].flatten())
+    packets = pa.RecordBatch.from_struct_array(block["ranks"].flatten())
     start, length, distance = _RANKS.unpack(packets).values()
-    base, offsets = _base(block), arrays.ranges(start, length)
-    distances = np.full(offsets.max(initial=0) + 1, -1)
-    np.maximum.at(distances, offsets, np.repeat(distance, length))
-    shared = np.flatnonzero(distances >= 0)
-    targets = shared - distances[shared]
-    own = np.flatnonzero(targets >= 0)
-    targets[own] -= distances[targets[own]]
-    distances[shared] = base + targets
-    return shared, distances
+    starts, ends = arrays.merge_spans(start, start + length)
+    shared, ranks = arrays.ranges(starts, ends - starts), np.full(ends.max(initial=0), -1)
+    ranks[shared] = _base(block) + shared
+
+    def offsets_and_targets(chosen: np.ndarray) -> list[np.ndarray]:
+        return [arrays.ranges(first[chosen], length[chosen]) for first in (start, start - distance)]
+
+    in_block = (start - distance) >> OFFSET_BITS == 0
+    offsets, elsewhere = offsets_and_targets(~in_block)
+    ranks[offsets] = _base(block) + elsewhere
+    offsets, leaders = offsets_and_targets(in_block & (distance != 0))
+    ranks[offsets] = ranks[leaders]
+    return shared, ranks
 
 
 def _base(block: pa.RecordBatch) -> int:
@@ -132,7 +135,7 @@ def _rank_packets(positions: np.ndarray, first: np.ndarray) -> dict[str, object]
     positions, distances = positions[shared], positions[shared] - positions[first[shared]]
     starts, lengths = arrays.runs(arrays.lag_behind_index(positions), distances)
     block, start = np.divmod(positions[starts], 1 << OFFSET_BITS)
-    return _RANKS.pack(block, start=start, length=lengths, distance=distances[starts])
+    return _RANKS.pack(block, {"start": start, "length": lengths, "distance": distances[starts]})
 
 
 def _one_list(**fields: object) -> pa.Array:
@@ -148,7 +151,7 @@ def _own_ranks(offsets: np.ndarray, first: np.ndarray) -> pa.Array:
 def _rerank(
     chunks: Iterator[Chunk], unpack: Callable[[pa.RecordBatch], tuple[np.ndarray, Keys]]
 ) -> Iterator[Columns]:
-    """Rank suffixes by the first position with their key. A bucket's blocks come in order."""
+    """Rank suffixes by the position that comes first, in their bucket's order, with their key."""
     carried = None
     for rows, continues in chunks:
         positions, keys = unpack(rows)
@@ -201,19 +204,16 @@ def _send_seeds(block: pa.RecordBatch, depth: int, routing: Routing) -> Columns:
     offsets, minimisers = _leading_seeds(block, depth)
     hashes = arrays.byte_window_hashes(data, depth)[offsets]
     buckets, start, length = routing.superkmers(offsets, minimisers, hashes)
-    packets = _SEEDS.pack(buckets, start=start, length=length)
-    return packets | {
-        "block": np.repeat(block["block"].to_numpy(), len(packets["size"])),
-        "strings": pack_strings(data, start, start + length + depth - 1, packets["size"]),
-        "size": arrays.sums(length, packets["size"]),
-    }
+    text = substrings(data, start, start + length + depth - 1)
+    seeds = {"position": _base(block) + start, "length": length, "text": text}
+    return routing.shuffle.pack(buckets, seeds)
 
 
 def _unpack_seeds(packets: pa.RecordBatch, depth: int) -> tuple[np.ndarray, Keys]:
-    start, length = _SEEDS.unpack(packets).values()
-    positions = arrays.ranges((_SEEDS.per_record(packets, "block") << OFFSET_BITS) + start, length)
-    offsets = arrays.ranges(arrays.offsets_of(length + depth - 1)[:-1], length)
-    return positions, _seed_keys(unpack_strings(packets["strings"]), offsets, depth)
+    position, length, text = _SEEDS.unpack(packets).values()
+    (data, starts), order = text_bytes(text), np.argsort(position)
+    offsets = arrays.ranges(starts[order], length[order])
+    return arrays.ranges(position[order], length[order]), _seed_keys(data, offsets, depth)
 
 
 def _pair(block: pa.RecordBatch, offset: int) -> Columns:

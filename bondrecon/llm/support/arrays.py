@@ -7,6 +7,8 @@ import numpy as np
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 GOLDEN = 0x9E3779B97F4A7C15
 
+_COMPARED_AT_ONCE = 1 << 15
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned integers one to one, with the SplitMix64 finaliser."""
@@ -114,7 +116,9 @@ def first_equal(
         leader = np.repeat(index[starts], lengths)
         follows = np.flatnonzero(index != leader)
         index, leader = index[follows], leader[follows]
-        collides = differ(index, leader)
+        parts = len(index) // _COMPARED_AT_ONCE + 1
+        verdicts = map(differ, np.array_split(index, parts), np.array_split(leader, parts))
+        collides = np.concatenate(list(verdicts))
         first[index] = np.where(collides, index, leader)
         pending = pending[follows[collides]]
     return first

@@ -3,67 +3,131 @@
 A Spark row per word or byte position costs several times its content. A packet is one row with
 all the records that a batch has for one ``bucket``, one binary column per field. Its ``size`` is
 the work that it stands for.
+
+Buckets have a fixed size, so a large corpus has more of them than a batch has records. Packets
+then first go to ranges of buckets and are divided further there, like digits in a radix sort. No
+step feeds more than ``FAN_OUT`` destinations, which keeps both packets and shuffle blocks large.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bondrecon.llm.support.arrays import offsets_of, runs
+from bondrecon.llm.support.arrays import mix, offsets_of, runs, sums
 from bondrecon.llm.support.frames import Columns, map_batches, tasks_for
 from bondrecon.llm.support.words import cut_bytes, text_bytes
 
-Records = dict[str, np.ndarray]
+Records = dict[str, np.ndarray | pa.Array]
 
 # Rows of consecutive buckets, and whether they are only a part of one bucket that goes on.
 Chunk = tuple[pa.RecordBatch, bool]
+Reducer = Callable[[Iterator[Chunk]], Iterable[Columns]]
 
 # The total size of the packets that make a bucket of the intended size, and a chunk.
 BUCKET_SIZE = 1 << 19
 CHUNK_SIZE = BUCKET_SIZE * 3 // 2
+FAN_OUT = 1 << 12
 
 _BUCKETS_PER_TASK = 64
 
 
 class Packets:
-    """The layout of a packet: a NumPy type for each field of its records."""
-
-    def __init__(self, **fields: type):
-        self.fields = fields
-        self.ddl = ", ".join(["bucket long, size long", *(f"{name} binary" for name in fields)])
-
-    def pack(self, buckets: np.ndarray, **records: np.ndarray) -> dict[str, object]:
-        """One packet for each of the records' ``buckets``; records keep their order within it."""
-        order = bucket_order(buckets)
-        starts, sizes = runs(buckets[order])
-        offsets = offsets_of(sizes)
-        packets = {"bucket": buckets[order[starts]].astype(np.int64), "size": sizes}
+    """The layout of a packet: for each field a NumPy type, or ``bytes`` for compressed strings.
+
+    A record's work is its value of the field ``work``, or else 1. The first field is a number.
+    """
+
+    def __init__(self, work: str | None = None, **fields: type):
+        self.work, self.fields = work, fields
+        lengths = [f"{name}_lengths" for name, kind in fields.items() if kind is bytes]
+        columns = (f"{name} binary" for name in ("beyond", *fields, *lengths))
+        self.ddl = ", ".join(["bucket long, size long", *columns])
+
+    def pack(self, buckets: np.ndarray, records: Records, width: int = 1) -> dict[str, object]:
+        """One packet for each ``width`` consecutive ``buckets``; records keep their order in it."""
+        ranges, beyond = np.divmod(buckets.astype(np.int64), width)
+        above_least = ranges - ranges.min(initial=0)
+        # Narrow integers sort in linear time.
+        narrow = above_least.astype(np.min_scalar_type(above_least.max(initial=0)))
+        order = np.argsort(narrow, kind="stable")
+        starts, counts = runs(narrow[order])
+        offsets = offsets_of(counts)
+        packets = {
+            "bucket": ranges[order[starts]] * width,
+            "size": sums(records[self.work][order], counts) if self.work else counts,
+            "beyond": cut_bytes(beyond[order].astype(np.int32), offsets * (width > 1)),
+        }
         for name, kind in self.fields.items():
-            packets[name] = cut_bytes(records[name][order].astype(kind, copy=False), offsets)
+            values = records[name].take(order)
+            if kind is bytes:
+                packets[name], packets[f"{name}_lengths"] = _compress(values, offsets)
+            else:
+                packets[name] = cut_bytes(values.astype(kind, copy=False), offsets)
         return packets
 
     def unpack(self, packets: pa.RecordBatch, *earlier: Records) -> Records:
         """The records of all ``packets`` in order, after any ``earlier`` ones."""
-        return {
-            name: np.concatenate(
-                [*(records[name] for records in earlier), text_bytes(packets[name])[0].view(kind)]
-            )
-            for name, kind in self.fields.items()
-        }
-
-    def per_record(self, packets: pa.RecordBatch, column: str) -> np.ndarray:
-        """For each record, its packet's value of ``column``."""
+        records = {}
+        for name, kind in self.fields.items():
+            before = [part[name] for part in earlier]
+            if kind is bytes:
+                strings = _decompress(packets[name], packets[f"{name}_lengths"])
+                records[name] = pa.concat_arrays([*before, strings])
+            else:
+                records[name] = np.concatenate([*before, text_bytes(packets[name])[0].view(kind)])
+        return records
+
+    def divide(self, chunks: Iterator[Chunk], width: int) -> Iterator[Columns]:
+        """The same records in packets for fewer buckets each."""
         name, kind = next(iter(self.fields.items()))
-        counts = pc.binary_length(packets[name]).to_numpy() // np.dtype(kind).itemsize
-        return np.repeat(packets[column].to_numpy(), counts)
+        for packets, _ in chunks:
+            counts = pc.binary_length(packets[name]).to_numpy() // np.dtype(kind).itemsize
+            buckets = np.repeat(packets["bucket"].to_numpy(), counts)
+            in_range = np.repeat(pc.binary_length(packets["beyond"]).to_numpy() > 0, counts)
+            buckets[in_range] += text_bytes(packets["beyond"])[0].view(np.int32)
+            yield self.pack(buckets, self.unpack(packets), width)
+
 
+@dataclass(frozen=True)
+class Shuffle:
+    """Takes records of a ``layout`` to so many ``buckets``.
+
+    A record whose outcome is settled already can ride along in the negative bucket ``~n``, to be
+    passed on unread to bucket ``n`` of the next shuffle; see ``split_settled``.
+    """
 
-def bucket_order(buckets: np.ndarray) -> np.ndarray:
-    """The stable order of non-negative bucket numbers; narrow types sort in linear time."""
-    return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    layout: Packets
+    buckets: int
+
+    def bucket_of(self, keys: np.ndarray) -> np.ndarray:
+        """An evenly spread bucket for each of the integer ``keys``."""
+        return (mix(keys) % self.buckets).view(np.int64)
+
+    def pack(self, buckets: np.ndarray, records: Records) -> Columns:
+        """The packets in which ``records`` set out for their ``buckets``."""
+        return self.layout.pack(buckets, records, self._widths()[0])
+
+    def reduce(self, packets: DataFrame, function: Reducer, ddl: str) -> DataFrame:
+        """Deliver the ``packets`` and apply ``function`` to the buckets; see ``reduce_buckets``."""
+        widths = self._widths()
+        for width, narrower in zip(widths, widths[1:]):
+            divide = partial(self.layout.divide, width=narrower)
+            lanes = ceil(width / _BUCKETS_PER_TASK * 4)
+            packets = reduce_buckets(packets, self.buckets, divide, self.layout.ddl, lanes=lanes)
+        return reduce_buckets(packets, self.buckets, function, ddl)
+
+    def _widths(self) -> list[int]:
+        """How many buckets a packet is for on each step of its way."""
+        steps = max(ceil(log(self.buckets, FAN_OUT)), 1)
+        return [ceil(self.buckets ** (1 / steps)) ** power for power in reversed(range(steps))]
 
 
 def bucket_count(records: float) -> int:
@@ -71,19 +135,29 @@ def bucket_count(records: float) -> int:
     return int(records) // BUCKET_SIZE + 1
 
 
+def split_settled(packets: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """A chunk's packets in negative buckets, readdressed for the next shuffle, and the others."""
+    buckets = packets["bucket"].to_numpy()
+    count = np.searchsorted(buckets, 0)
+    return packets[:count].set_column(0, "bucket", pa.array(~buckets[:count])), packets[count:]
+
+
 def reduce_buckets(
-    packets: DataFrame,
+    rows: DataFrame,
     buckets: int,
-    function: Callable[[Iterator[Chunk]], Iterable[Columns]],
+    function: Reducer,
     ddl: str,
     order: Iterable[str] = (),
+    lanes: int = 1,
 ) -> DataFrame:
     """Sort rows by ``bucket`` and ``order``, and pass each task's share on in bounded chunks.
 
-    An oversized bucket comes as several chunks, between which ``function`` carries a summary.
+    An oversized bucket comes as several chunks, between which ``function`` carries a summary. With
+    several ``lanes``, each bucket is dealt over that many tasks instead of meeting in one.
     """
-    tasks, limit = tasks_for(packets, buckets, _BUCKETS_PER_TASK), CHUNK_SIZE
-    ordered = packets.repartition(tasks, "bucket").sortWithinPartitions("bucket", *order)
+    tasks, limit = tasks_for(rows, buckets, _BUCKETS_PER_TASK), CHUNK_SIZE
+    dealt = rows.withColumn("lane", F.spark_partition_id() % lanes if lanes > 1 else F.lit(0))
+    ordered = dealt.repartition(tasks, "bucket", "lane").sortWithinPartitions("bucket", *order)
     return map_batches(ordered, lambda batches: function(_chunks(batches, limit)), ddl)
 
 
@@ -100,3 +174,17 @@ def _chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[Chunk]:
             start = cut
         held = [rows.slice(start)]
     yield from ((rows, False) for rows in held if len(rows))
+
+
+def _compress(strings: pa.Array, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The strings between each two ``offsets``, joined and compressed, and their lengths."""
+    data, bounds = text_bytes(strings)
+    joined = cut_bytes(data, bounds[offsets]).to_numpy(zero_copy_only=False)
+    packed = pa.array(map(zstandard.ZstdCompressor(level=1).compress, joined), pa.binary())
+    return packed, cut_bytes(np.diff(bounds).astype(np.int32), offsets)
+
+
+def _decompress(packed: pa.Array, lengths: pa.Array) -> pa.Array:
+    parts = map(zstandard.ZstdDecompressor().decompress, packed.to_numpy(zero_copy_only=False))
+    bounds = offsets_of(text_bytes(lengths)[0].view(np.int32))
+    return cut_bytes(np.frombuffer(b"".join(parts), np.uint8), bounds)

@@ -7,19 +7,16 @@ minimiser's bucket as one string: a super-k-mer (Li et al., 2013).
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondrecon.llm.support.arrays import lag_behind_index, mix, offsets_of, runs
+from bondrecon.llm.support.arrays import lag_behind_index, runs
 from bondrecon.llm.support.frames import Columns, map_texts, stage
-from bondrecon.llm.support.packets import bucket_count, bucket_order
-from bondrecon.llm.support.words import slice_bytes
+from bondrecon.llm.support.packets import Packets, Shuffle, bucket_count
 
 # Bucket loads are estimated from one in so many windows of every text.
 _SAMPLE_STEP = 2048
@@ -30,18 +27,18 @@ _MAX_CROWDED = 1 << 22
 
 @dataclass(frozen=True)
 class Routing:
-    """Sends each window to one of ``buckets``. It decides the balance, never a result.
+    """Sends each window to a bucket of a ``shuffle``. It decides the balance, never a result.
 
     The windows of a ``crowded`` minimiser, such as a very common phrase, go by their own hashes.
     """
 
-    buckets: int
+    shuffle: Shuffle
     crowded: Broadcast
 
     def superkmers(
         self, starts: np.ndarray, minimisers: np.ndarray, hashes: np.ndarray, *texts: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bucket, first start and window count of each super-k-mer, sorted by bucket.
+        """The bucket, first start and window count of each super-k-mer.
 
         Where windows of different texts can have consecutive starts, ``texts`` keeps them apart.
         """
@@ -51,12 +48,12 @@ class Routing:
             nearest = crowded.take(np.searchsorted(crowded, minimisers[first]), mode="clip")
             keys = np.where(np.repeat(nearest == minimisers[first], counts), hashes, minimisers)
         first, counts = runs(keys, lag_behind_index(starts), *texts)
-        buckets = mix(keys[first]) % self.buckets
-        order = bucket_order(buckets)
-        return buckets[order], starts[first[order]], counts[order]
+        return self.shuffle.bucket_of(keys[first]), starts[first], counts
 
 
-def plan_routing(texts: DataFrame, minimisers: Callable[[pa.RecordBatch], np.ndarray]) -> Routing:
+def plan_routing(
+    texts: DataFrame, minimisers: Callable[[pa.RecordBatch], np.ndarray], layout: Packets
+) -> Routing:
     """Size the buckets for the windows whose ``minimisers`` each batch of ``texts`` gives."""
     step = _SAMPLE_STEP
 
@@ -70,20 +67,4 @@ def plan_routing(texts: DataFrame, minimisers: Callable[[pa.RecordBatch], np.nda
     if crowded.count() > _MAX_CROWDED:
         crowded = crowded.orderBy(F.desc("count")).limit(_MAX_CROWDED)
     listed = np.sort(crowded.toArrow()["minimiser"].to_numpy().astype(np.uint64))
-    return Routing(buckets, texts.sparkSession.sparkContext.broadcast(listed))
-
-
-def pack_strings(
-    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, per_packet: np.ndarray
-) -> pa.Array:
-    """The stretches of ``data``, joined and compressed in groups of ``per_packet``."""
-    strings, compressor = slice_bytes(data, starts, ends), zstandard.ZstdCompressor(level=1)
-    bounds = pairwise(offsets_of(per_packet).tolist())
-    packed = [compressor.compress(b"".join(strings[start:end])) for start, end in bounds]
-    return pa.array(packed, pa.binary())
-
-
-def unpack_strings(packed: pa.Array) -> np.ndarray:
-    """The bytes of all strings in ``packed``, end to end."""
-    parts = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
-    return np.frombuffer(b"".join(parts), np.uint8)
+    return Routing(Shuffle(layout, buckets), texts.sparkSession.sparkContext.broadcast(listed))

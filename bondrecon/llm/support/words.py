@@ -61,6 +61,11 @@ def slice_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[
     return [whole[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
+def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """``slice_bytes`` as binary values."""
+    return pa.array(slice_bytes(data, starts, ends), pa.binary())
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, each followed by one space, in a single byte array."""

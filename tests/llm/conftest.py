@@ -8,10 +8,11 @@ from bondrecon.llm.support import frames, packets, superkmers
 
 @pytest.fixture
 def tiny_buckets(monkeypatch):
-    """Many batches, blocks and buckets, crowded minimisers, and buckets of several chunks."""
+    """Many batches and blocks, crowded minimisers, and buckets of several steps and chunks."""
     monkeypatch.setattr(frames, "BATCH_BYTES", 2000)
     monkeypatch.setattr(packets, "BUCKET_SIZE", 500)
     monkeypatch.setattr(packets, "CHUNK_SIZE", 150)
+    monkeypatch.setattr(packets, "FAN_OUT", 4)
     monkeypatch.setattr(superkmers, "_SAMPLE_STEP", 2)
     monkeypatch.setattr(blocks, "_BLOCK_BYTES", 2500)
     monkeypatch.setattr(blocks, "_REGION_STARTS", 150)
