@@ -16,6 +16,7 @@ from bondrecon.llm.quality_rules import LikelihoodRatio, judge_quality
 from bondrecon.llm.simhash.groups import simhash_groups
 from bondrecon.llm.substring_dedup import remove_repeated_windows
 from bondrecon.llm.suffix_dedup.removal import remove_repeated_bytes
+from bondrecon.llm.support.frames import stage
 from bondrecon.llm.support.words import words_of
 from bondrecon.llm.tables import read_corpus_table
 
@@ -28,9 +29,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _fold(10) == 0)
     training = docs.where("NOT held_out")
     scored = score_unigrams(train_ngram_model(training).score(docs), training)
-    return scored.select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
-    )
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return stage(scored.select("doc_id", "held_out", *counts, "base_score", "score"))
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
