@@ -20,6 +20,8 @@ BROADCAST_A_CALENDAR = {
     "top_price_movers",
     "market_price_index",
     "approx_price_quantiles",
+    "book_value_at_risk",
+    "weekly_report_restatements",
 }
 
 
