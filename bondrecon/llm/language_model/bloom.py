@@ -6,7 +6,7 @@ level too low, and rarely one too high. All bits of a key lie in one small block
 be built, stored and probed in pieces.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -14,25 +14,27 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bondrecon.llm.support import arrays
 from bondrecon.llm.support.frames import Columns, map_batches, stage
 from bondrecon.llm.support.packets import Chunk, Packets, Records, Shuffle
 from bondrecon.llm.support.words import cut_bytes, text_bytes
 
+# Gives the estimated count of each key.
+Lookup = Callable[[np.ndarray], np.ndarray]
+
 COUNTS = Packets(key=np.uint64, count=np.int64)
 
 BLOCK_BYTES = 256
 _BLOCK_WORDS = BLOCK_BYTES // 8
 _WORD_SHIFT = 65 - _BLOCK_WORDS.bit_length()
-_SEGMENT_BLOCKS = 2048
-_SEGMENT_BYTES = _SEGMENT_BLOCKS * BLOCK_BYTES
+SEGMENT_BLOCKS = 2048
+SEGMENT_BYTES = SEGMENT_BLOCKS * BLOCK_BYTES
 
 # The least count of each level, and the count that a level is read back as: its middle.
 _LEVEL_RATIO = 1.5
 _LEVELS = np.unique([ceil(_LEVEL_RATIO**power) for power in range(100)])
-_ESTIMATES = np.concatenate([[0], (_LEVELS[:-1] + _LEVELS[1:] - 1) / 2, _LEVELS[-1:]])
+ESTIMATES = np.concatenate([[0], (_LEVELS[:-1] + _LEVELS[1:] - 1) / 2, _LEVELS[-1:]])
 
 # One probe tests a pattern of four bits in one 64-bit word. The first level takes two probes and
 # each later one takes one. At this size an absent key passes the first level about once in 200
@@ -54,29 +56,21 @@ class CountFilter:
     @property
     def blocks(self) -> int:
         """The number of blocks that keys are spread over."""
-        return self.segments * _SEGMENT_BLOCKS
+        return self.segments * SEGMENT_BLOCKS
 
     @property
     def size_bytes(self) -> int:
         """The size of the whole bit array."""
-        return self.segments * _SEGMENT_BYTES
+        return self.segments * SEGMENT_BYTES
 
     def collect(self) -> np.ndarray:
         """The whole bit array. Check ``size_bytes`` first."""
-        bits = np.zeros((self.segments, _SEGMENT_BYTES), np.uint8)
+        bits = np.zeros((self.segments, SEGMENT_BYTES), np.uint8)
         for batch in self.table.toArrow().to_batches():
-            rows = text_bytes(batch["bits"])[0].reshape(-1, _SEGMENT_BYTES)
+            rows = text_bytes(batch["bits"])[0].reshape(-1, SEGMENT_BYTES)
             bits[batch["segment"].to_numpy()] = rows
         return bits.ravel()
 
-    def block_table(self) -> DataFrame:
-        """The ``bits`` of each ``block``."""
-        index = F.explode(F.sequence(F.lit(0), F.lit(_SEGMENT_BLOCKS - 1)))
-        return self.table.withColumn("index", index).select(
-            (F.col("segment") * _SEGMENT_BLOCKS + F.col("index")).alias("block"),
-            F.substring("bits", F.col("index") * BLOCK_BYTES + 1, BLOCK_BYTES).alias("bits"),
-        )
-
 
 def bits_to_set(counts: np.ndarray) -> int:
     """How many bits inserting these positive ``counts`` sets at most."""
@@ -90,29 +84,39 @@ def blocks_for(set_bits: int) -> int:
 
 def build_filter(counts: DataFrame, set_bits: int) -> CountFilter:
     """A half-full filter of the ``COUNTS`` packets, in which counts of one key add up."""
-    segments = blocks_for(set_bits) // _SEGMENT_BLOCKS + 1
-    blocks, shuffle = segments * _SEGMENT_BLOCKS, Shuffle(COUNTS, segments)
+    segments = blocks_for(set_bits) // SEGMENT_BLOCKS + 1
+    blocks, shuffle = segments * SEGMENT_BLOCKS, Shuffle(COUNTS, segments)
     packets = map_batches(counts, partial(_to_segments, blocks=blocks, shuffle=shuffle), COUNTS.ddl)
     fill = partial(_fill_segments, blocks=blocks)
     table = shuffle.reduce(packets, fill, "segment long, bits binary")
     return CountFilter(segments, stage(table))
 
 
+def place_of(keys: np.ndarray) -> np.ndarray:
+    """A different number for each key, which decides its block and its bits in any filter."""
+    return arrays.mix(keys)
+
+
+def block_at(places: np.ndarray, blocks: int) -> np.ndarray:
+    """The block at each place; blocks ascend with places."""
+    return (places // (2**64 // blocks + 1)).view(np.int64)
+
+
 def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
     """The block that holds each key."""
-    return (arrays.mix(keys) // (2**64 // blocks + 1)).view(np.int64)
+    return block_at(place_of(keys), blocks)
 
 
 def block_order(keys: np.ndarray) -> np.ndarray:
     """An order that walks through any filter from front to back, and brings equal keys together."""
     bits = len(keys).bit_length()
-    placed = arrays.mix(keys) >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    placed = place_of(keys) >> bits << bits | np.arange(len(keys), dtype=np.uint64)
     return (np.sort(placed) & (1 << bits) - 1).view(np.int64)
 
 
 def insert(bits: np.ndarray, block: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
     """Set the bits of each key's levels in its ``block`` of ``bits``."""
-    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, arrays.mix(keys) | 1
+    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, place_of(keys) | 1
     for least in _LEAST_COUNT_PER_PROBE:
         if not len(reach := np.flatnonzero(counts >= least)):
             break
@@ -122,15 +126,20 @@ def insert(bits: np.ndarray, block: np.ndarray, keys: np.ndarray, counts: np.nda
 
 def probe(bits: np.ndarray, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The estimated count of each key; 0 for an absent one."""
-    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, arrays.mix(keys) | 1
-    levels, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    return ESTIMATES[levels_at(bits, block, place_of(keys))]
+
+
+def levels_at(bits: np.ndarray, block: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For the key at each place, the last level before one that is absent."""
+    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, places | 1
+    levels, alive = np.zeros(len(places), np.uint8), np.arange(len(places))
     for level in range(len(_LEAST_COUNT_PER_PROBE)):
         word, pattern = _next_probe(starts, hashes)
         if not len(present := np.flatnonzero(words.take(word) & pattern == pattern)):
             break
         starts, hashes, alive = starts.take(present), hashes.take(present), alive.take(present)
         levels[alive] = level
-    return _ESTIMATES[levels]
+    return levels
 
 
 def add_up(records: Records) -> Records:
@@ -164,15 +173,15 @@ def _to_segments(
 ) -> Iterator[Columns]:
     for batch in batches:
         records = COUNTS.unpack(batch)
-        yield shuffle.pack(block_of(records["key"], blocks) // _SEGMENT_BLOCKS, records)
+        yield shuffle.pack(block_of(records["key"], blocks) // SEGMENT_BLOCKS, records)
 
 
 def _fill_segments(chunks: Iterator[Chunk], blocks: int) -> Iterator[Columns]:
     for totals in bucket_totals(chunks, COUNTS):
-        segment, block = np.divmod(block_of(totals["key"], blocks), _SEGMENT_BLOCKS)
+        segment, block = np.divmod(block_of(totals["key"], blocks), SEGMENT_BLOCKS)
         first, sizes = arrays.runs(segment)
-        bits = np.zeros(len(first) * _SEGMENT_BYTES, np.uint8)
-        block += np.repeat(np.arange(len(first)) * _SEGMENT_BLOCKS, sizes)
+        bits = np.zeros(len(first) * SEGMENT_BYTES, np.uint8)
+        block += np.repeat(np.arange(len(first)) * SEGMENT_BLOCKS, sizes)
         insert(bits, block, totals["key"], totals["count"])
-        bounds = np.arange(len(first) + 1) * _SEGMENT_BYTES
+        bounds = np.arange(len(first) + 1) * SEGMENT_BYTES
         yield {"segment": segment[first], "bits": cut_bytes(bits, bounds)}

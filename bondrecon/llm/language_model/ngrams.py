@@ -12,25 +12,23 @@ each context, the sum ``r`` of those that follow it::
 for ``N`` training tokens of ``V`` kinds. All unknown words together count as one more kind.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondrecon.llm.language_model import bloom
+from bondrecon.llm.language_model import bloom, sharded
 from bondrecon.llm.support import arrays, frames
 from bondrecon.llm.support.frames import Columns
 from bondrecon.llm.support.packets import Chunk, Packets, Shuffle, bucket_count
-from bondrecon.llm.support.words import LOWER_CASE, Words, cut_bytes, text_bytes
-
-Lookup = Callable[[np.ndarray], np.ndarray]
+from bondrecon.llm.support.words import LOWER_CASE, Words, cut_bytes
+from bondrecon.storage.scratch import pin
 
 ORDER = 3
 MAX_BROADCAST_BYTES = 192 << 20
@@ -48,6 +46,9 @@ _COUNTS_PER_ROW = 128
 _NGRAMS = Packets(key=np.uint64, tail=np.uint32, count=np.int32)
 _SCORES = "n_tokens long, score double"
 
+# A batch of texts as one row: their keys and token counts, and the tokens as ids in a vocabulary.
+_BATCH = "row_id binary, row_digest binary, counts binary, vocabulary binary, ids binary"
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -71,29 +72,27 @@ class NgramModel:
         They replace columns of the same names. A null or empty text is the end token alone, equal
         texts score the same, and an untrained model gives every text 0.
 
-        The filter is broadcast if it has at most ``max_broadcast_bytes``. A larger one stays a
-        table to which each document's keys are joined, with the same scores.
+        The filter is broadcast if it has at most ``max_broadcast_bytes``. A larger one stays
+        spread over the cluster and the keys travel to it, with the same scores.
         """
         if self.counts.size_bytes <= max_broadcast_bytes:
             bits = docs.sparkSession.sparkContext.broadcast(self.counts.collect())
             score = partial(_score_by_probing, bits=bits, shape=self.shape)
             return frames.with_fields(docs, frames.text_function(score, _SCORES, text=docs["text"]))
-
-        found = frames.unused_name()
-        informed = frames.attach(docs, self._look_up(docs, found), **frames.text_key())
-        score = partial(_score_from_lists, shape=self.shape)
-        scores = frames.text_function(score, _SCORES, text=F.col("text"), found=F.col(found))
-        return frames.with_fields(informed, scores).drop(found)
-
-    def _look_up(self, docs: DataFrame, name: str) -> DataFrame:
-        """Per text, the keys that scoring it may ask for and that the filter has a count of."""
-        texts = docs.select(*frames.named(frames.text_key()), "text")
-        ask = partial(_wanted_keys, order=self.shape.order, blocks=self.counts.blocks)
-        wanted = frames.map_texts(texts, ask, f"{frames.TEXT_KEY}, key long, block long")
-        placed = wanted.join(self.counts.block_table(), "block")
-        probed = frames.map_batches(placed, _probe_rows, f"{frames.TEXT_KEY}, key long, n double")
-        per_text = probed.where("n > 0").groupBy(*frames.text_key())
-        return frames.stage(per_text.agg(F.collect_set(F.struct("key", "n")).alias(name)))
+        return frames.attach(docs, self._score_sharded(docs), **frames.text_key())
+
+    def _score_sharded(self, docs: DataFrame) -> DataFrame:
+        """The scores under each ``text_key``. Texts are cut into tokens once, in fixed batches."""
+        key, order = frames.text_key(), self.shape.order
+        batches = frames.map_texts(docs.select(*frames.named(key), "text"), _pack_batch, _BATCH)
+        with frames.staging(docs.sparkSession):
+            askers = pin(batches.withColumn("asker", F.monotonically_increasing_id()))
+        informed = sharded.fetch_levels(
+            self.counts, askers, lambda row: _Tokens.unpack(row).keys(order), turns=order
+        )
+        score = partial(_score_from_levels, shape=self.shape)
+        scores = frames.stage(frames.map_rows(informed, score, f"{frames.TEXT_KEY}, {_SCORES}"))
+        return scores.dropDuplicates(list(key))
 
 
 def train_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
@@ -123,6 +122,18 @@ class _Tokens:
         words = Words.split(texts, LOWER_CASE)
         return _Tokens(np.insert(words.hashes(), words.text_offsets[1:], _END), words.counts() + 1)
 
+    @staticmethod
+    def unpack(row: Columns) -> "_Tokens":
+        """The tokens in a ``_BATCH`` row."""
+        hashes = np.frombuffer(row["vocabulary"], np.uint64)[np.frombuffer(row["ids"], np.int32)]
+        return _Tokens(hashes, np.frombuffer(row["counts"], np.int64))
+
+    def keys(self, order: int) -> np.ndarray:
+        """Every key that scoring may look up, with repeats."""
+        longer = islice(self.ngrams(order), 1, None)
+        parts = (part[whole] for keys, contexts, whole in longer for part in (keys, contexts))
+        return np.concatenate([self.hashes, *parts])
+
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """From order 1 up: the key and context key of the n-gram that ends at each token, and
         whether that n-gram lies within its text."""
@@ -168,7 +179,7 @@ def _discount(chunks: Iterator[Chunk], n: int) -> Iterator[Columns]:
         }
 
 
-def _score(texts: pa.Array, lookup: Lookup, shape: Shape) -> Columns:
+def _score(tokens: _Tokens, lookup: bloom.Lookup, shape: Shape) -> Columns:
     """Interpolate the orders. An n-gram is probed only if its parts are present, and its count is
     capped by theirs, which screens out most of the filter's false positives."""
 
@@ -179,7 +190,6 @@ def _score(texts: pa.Array, lookup: Lookup, shape: Shape) -> Columns:
         found[asked] = np.repeat(lookup(keys[asked[first]]), copies)
         return found
 
-    tokens = _Tokens.of(texts)
     count = look_up_where(np.ones(len(tokens.hashes), bool), tokens.hashes)
     probability = (count + max(shape.kinds, 1) / (shape.kinds + 1)) / max(shape.tokens, 1)
     for keys, contexts, whole in islice(tokens.ngrams(shape.order), 1, None):
@@ -198,34 +208,23 @@ def _score_by_probing(batch: pa.RecordBatch, bits: Broadcast, shape: Shape) -> C
         block = bloom.block_of(keys, len(bits.value) // bloom.BLOCK_BYTES)
         return bloom.probe(bits.value, block, keys)
 
-    return _score(batch["text"], lookup, shape)
-
-
-def _score_from_lists(batch: pa.RecordBatch, shape: Shape) -> Columns:
-    known, counts = batch["found"].flatten().flatten()
-
-    def lookup(keys: np.ndarray) -> np.ndarray:
-        return counts.take(pc.index_in(keys.view(np.int64), known)).fill_null(0).to_numpy()
-
-    return _score(batch["text"], lookup, shape)
+    return _score(_Tokens.of(batch["text"]), lookup, shape)
 
 
-def _wanted_keys(batch: pa.RecordBatch, order: int, blocks: int) -> Columns:
+def _pack_batch(batch: pa.RecordBatch) -> Columns:
     tokens = _Tokens.of(batch["text"])
-    keys = np.concatenate([part for *parts, _ in tokens.ngrams(order) for part in parts])
-    rows = np.tile(np.repeat(np.arange(len(batch)), tokens.counts), 2 * order)
-    by_row = np.lexsort((keys, rows))
-    distinct = by_row[arrays.runs(rows[by_row], keys[by_row])[0]]
-    return (
-        batch.drop_columns("text")
-        .take(rows[distinct])
-        .append_column("key", pa.array(keys[distinct].view(np.int64)))
-        .append_column("block", pa.array(bloom.block_of(keys[distinct], blocks)))
-    )
-
-
-def _probe_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        keys = batch["key"].to_numpy().view(np.uint64)
-        counts = bloom.probe(text_bytes(batch["bits"])[0], np.arange(len(batch)), keys)
-        yield batch.append_column("n", pa.array(counts))
+    coded = pa.array(tokens.hashes).dictionary_encode()
+    fields = {
+        "row_id": batch["row_id"],
+        "row_digest": batch["row_digest"],
+        "counts": tokens.counts,
+        "vocabulary": coded.dictionary,
+        "ids": coded.indices,
+    }
+    return {name: [np.asarray(values).tobytes()] for name, values in fields.items()}
+
+
+def _score_from_levels(row: Columns, shape: Shape) -> Columns:
+    tokens = _Tokens.unpack(row)
+    scores = _score(tokens, sharded.lookup_in(tokens.keys(shape.order), row["levels"]), shape)
+    return {name: np.frombuffer(row[name], np.int64) for name in ("row_id", "row_digest")} | scores

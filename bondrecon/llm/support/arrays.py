@@ -51,6 +51,14 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(opens))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Each value once, in order. For mostly distinct values this is faster than ``np.unique``."""
+    ordered = np.sort(values)
+    opens = np.ones(len(ordered), bool)
+    opens[1:] = ordered[1:] != ordered[:-1]
+    return ordered[opens]
+
+
 def lag_behind_index(values: np.ndarray) -> np.ndarray:
     """Each value less its index, which stays the same for as long as the values count up."""
     return values - np.arange(len(values))

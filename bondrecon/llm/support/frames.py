@@ -1,13 +1,13 @@
 """Adding results to a caller's table without disturbing its columns, and staging heavy steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,15 +32,22 @@ _STAGE_SETTINGS = {
 }
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[None]:
+    """The settings under which a heavy step runs: small Arrow batches and safe retries."""
+    with ExitStack() as settings:
+        for key, value in _STAGE_SETTINGS.items():
+            settings.enter_context(setting(spark, key, value))
+        yield
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder, continue from there, and free its shuffle files.
 
     A job of several staged steps needs disk for its largest shuffle only, and a lost executor
     costs it no more than the current step.
     """
-    with ExitStack() as settings:
-        for key, value in _STAGE_SETTINGS.items():
-            settings.enter_context(setting(df.sparkSession, key, value))
+    with staging(df.sparkSession):
         return materialize(df)
 
 
@@ -102,6 +109,13 @@ def map_texts(df: DataFrame, function: Callable[[pa.RecordBatch], Columns], ddl:
     return map_batches(df, lambda batches: map(function, text_batches(batches)), ddl)
 
 
+def map_rows(df: DataFrame, function: Callable[[Columns], Columns], ddl: str) -> DataFrame:
+    """Apply ``function`` to one row at a time, for rows that each pack a whole batch of work."""
+    return map_batches(
+        df, lambda batches: (function(row) for batch in batches for row in batch.to_pylist()), ddl
+    )
+
+
 def text_function(
     function: Callable[[pa.RecordBatch], Columns], ddl: str, **inputs: Column
 ) -> Column:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondrecon.llm.support.arrays import mix, offsets_of, runs, sums
@@ -115,14 +115,21 @@ class Shuffle:
         """The packets in which ``records`` set out for their ``buckets``."""
         return self.layout.pack(buckets, records, self._widths()[0])
 
-    def reduce(self, packets: DataFrame, function: Reducer, ddl: str) -> DataFrame:
-        """Deliver the ``packets`` and apply ``function`` to the buckets; see ``reduce_buckets``."""
+    def route(self, packets: DataFrame) -> DataFrame:
+        """Take all steps but the last, after which each packet is for a single bucket.
+
+        Records that set out in one packet for the same bucket stay together and in order.
+        """
         widths = self._widths()
         for width, narrower in zip(widths, widths[1:]):
             divide = partial(self.layout.divide, width=narrower)
             lanes = ceil(width / _BUCKETS_PER_TASK * 4)
             packets = reduce_buckets(packets, self.buckets, divide, self.layout.ddl, lanes=lanes)
-        return reduce_buckets(packets, self.buckets, function, ddl)
+        return packets
+
+    def reduce(self, packets: DataFrame, function: Reducer, ddl: str) -> DataFrame:
+        """Deliver the ``packets`` and apply ``function`` to the buckets; see ``reduce_buckets``."""
+        return reduce_buckets(self.route(packets), self.buckets, function, ddl)
 
     def _widths(self) -> list[int]:
         """How many buckets a packet is for on each step of its way."""
@@ -147,7 +154,7 @@ def reduce_buckets(
     buckets: int,
     function: Reducer,
     ddl: str,
-    order: Iterable[str] = (),
+    order: Iterable[str | Column] = (),
     lanes: int = 1,
 ) -> DataFrame:
     """Sort rows by ``bucket`` and ``order``, and pass each task's share on in bounded chunks.

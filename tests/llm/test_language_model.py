@@ -5,10 +5,11 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bondrecon.llm import queries
-from bondrecon.llm.language_model import bloom
+from bondrecon.llm.language_model import bloom, sharded
 from bondrecon.llm.language_model.ngrams import train_ngram_model
 from bondrecon.llm.language_model.unigrams import score_unigrams
 from tests.llm import corpora
@@ -86,6 +87,40 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
     assert Counter(joined.collect()) == Counter(model.score(docs).collect())
 
 
+def test_sharded_scoring_handles_many_batches_clashing_columns_and_no_rows(
+    spark, model, tiny_buckets
+):
+    docs = corpora.with_clashing_columns(corpus(spark, ROWS * 2), "score", "asker", "levels")
+    found, expected = (model.score(docs, limit).collect() for limit in (0, 2**30))
+    names = sorted(expected[0].asDict())
+    assert Counter(tuple(row[name] for name in names) for row in found) == Counter(
+        tuple(row[name] for name in names) for row in expected
+    )
+    assert model.score(corpus(spark, []), max_broadcast_bytes=0).collect() == []
+
+
+def test_levels_fetched_from_many_segments_equal_those_probed_in_place(spark, tiny_buckets):
+    rng, segments = np.random.default_rng(1), 23
+    keys, blocks = rng.integers(0, 2**64, 4000, np.uint64), segments * bloom.SEGMENT_BLOCKS
+    bits = np.zeros((segments, bloom.SEGMENT_BYTES), np.uint8)
+    bloom.insert(bits.ravel(), bloom.block_of(keys, blocks), keys, rng.integers(0, 50, len(keys)))
+    bits[[0, 7, 8]] = 0
+    stored = np.flatnonzero(bits.any(axis=1))
+    table = pa.table({"segment": stored, "bits": [row.tobytes() for row in bits[stored]]})
+    counts = bloom.CountFilter(segments, spark.createDataFrame(table))
+
+    wanted = [rng.choice(keys, size) for size in (1, 20_000, *rng.integers(1, 300, 48))]
+    askers = spark.createDataFrame(enumerate(map(bytes, wanted)), "asker long, wanted binary")
+    found = sharded.fetch_levels(
+        counts, askers, lambda row: np.frombuffer(row["wanted"], np.uint64), turns=2
+    ).collect()
+    assert sorted(row.asker for row in found) == list(range(len(wanted)))
+    for row in found:
+        asked = wanted[row.asker]
+        expected = bloom.probe(bits.ravel(), bloom.block_of(asked, blocks), asked)
+        assert np.array_equal(sharded.lookup_in(asked, row.levels)(asked), expected)
+
+
 def test_counts_do_not_depend_on_batches_or_buckets(spark, model, tiny_buckets):
     retrained = train_ngram_model(corpus(spark, TRAINING, partitions=5))
     assert retrained.shape == model.shape
