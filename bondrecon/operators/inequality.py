@@ -11,25 +11,30 @@ _VALUE_BITS = 63
 
 
 def less_than_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], low: str, high: str
+    left: DataFrame, right: DataFrame, on: Sequence[str], *conditions: tuple[str, str]
 ) -> DataFrame:
-    """The pairs with equal ``on`` in which the left row's ``low`` is below the right's ``high``.
+    """The pairs with equal ``on`` that meet all ``conditions``: a left column below a right one.
 
-    Both values are non-negative longs. Rows that the other side's extreme rules out go first. For
-    the rest, one number is below another exactly if they agree down to some bit where it has 0
-    and the other has 1. That bit is unique, so an equi-join on it and the bits above makes every
-    wanted pair once and no other.
+    The values are non-negative longs. One number is below another exactly if they agree down to
+    some bit where it has 0 and the other has 1. That *fork* is unique, so an equi-join on it makes
+    every wanted pair once and no other. Rows and forks that the other side's extreme rules out go
+    first, and each condition's fork joins the key of the next.
     """
-    highest = right.groupBy(*on).agg(F.max(high).alias("_extreme"))
-    lowest = left.groupBy(*on).agg(F.min(low).alias("_extreme"))
-    lows = skew_join(left, highest, on).where(F.col(low) < F.col("_extreme"))
-    highs = skew_join(right, lowest, on).where(F.col(high) > F.col("_extreme"))
-    pairs = skew_join(
-        lows.drop("_extreme").withColumn("_fork", _forks(low, bit=0)),
-        highs.drop("_extreme").withColumn("_fork", _forks(high, bit=1)),
-        [*on, "_fork"],
-    )
-    return pairs.drop("_fork")
+    forks, extremes = [], F.col("_extremes")
+    for step, (low, high) in enumerate(conditions):
+        key, fork, pending = [*on, *forks], f"_fork_{step}", conditions[step:]
+        highest = F.array(*(F.max(above) for _, above in pending)).alias("_extremes")
+        lowest = F.array(*(F.min(below) for below, _ in pending)).alias("_extremes")
+        lows = skew_join(left, right.groupBy(*key).agg(highest), key)
+        highs = skew_join(right, left.groupBy(*key).agg(lowest), key)
+        for index, (below, above) in enumerate(pending):
+            lows = lows.where(F.col(below) < extremes[index])
+            highs = highs.where(F.col(above) > extremes[index])
+        lows = lows.withColumn(fork, _forks(low, bit=0)).where(F.col(fork) <= extremes[0])
+        highs = highs.withColumn(fork, _forks(high, bit=1)).where(F.col(fork) > extremes[0])
+        left, right = lows.drop("_extremes"), highs.drop("_extremes")
+        forks.append(fork)
+    return skew_join(left, right, [*on, *forks]).drop(*forks)
 
 
 def _forks(column: str, bit: int) -> Column:

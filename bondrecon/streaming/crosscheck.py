@@ -16,14 +16,15 @@ _PRICES = ("mid_price", "bid_price", "ask_price")
 
 # Prices have six decimals and at most eighteen digits.
 _UNITS_PER_POINT, _UNIT_LIMIT = 10**6, 10**18
+_MICROSECONDS_PER_DAY = 24 * 60 * 60 * 10**6
 
 
 class BrokerCrosscheck(StreamJob):
     """Flags each mid price outside a bid and ask for the same bond and date within 24 hours.
 
     A batch meets the stored quotes that were received around the same days, however late it comes.
-    Copies are counted, and quotes are paired only where their prices conflict, so a bond may be
-    requoted without limit.
+    Copies are counted, and quotes are paired only where their times are close and their prices
+    conflict, so a bond may be requoted without limit.
     """
 
     inputs = ("quotes_ak", "quotes_rbc")
@@ -53,7 +54,7 @@ class BrokerCrosscheck(StreamJob):
 
     def _stored_around(self, batch: DataFrame, like: DataFrame) -> DataFrame:
         """The stored quotes within a day of the batch's; the calendar bounds the list of days."""
-        days = batch.select(_days_around().alias("day"))
+        days = _with_shifts(batch).select((_arrival_day() + F.col("shift")).alias("day"))
         spans = days.groupBy(F.trunc("day", "week")).agg(F.min("day"), F.max("day") + 1).collect()
         arrival, is_near = F.col("received_at"), F.lit(False)
         for _, first, end in spans:
@@ -61,14 +62,25 @@ class BrokerCrosscheck(StreamJob):
         return self.quotes.read([week for week, *_ in spans], like).where(is_near)
 
 
+def _arrival() -> Column:
+    """The time of arrival; placeholders at the ends of the calendar are moved inside it."""
+    first, last = (F.expr(f"TIMESTAMP_NTZ '{day}'") for day in ("1900-01-01", "9999-01-01"))
+    return F.least(F.greatest("received_at", first), last)
+
+
 def _arrival_day() -> Column:
-    """The day of arrival; placeholder times at the ends of the calendar are moved inside it."""
-    day = F.col("received_at").cast("date")
-    return F.least(F.greatest(day, F.expr("DATE '1900-01-01'")), F.expr("DATE '9999-01-01'"))
+    return _arrival().cast("date")
+
+
+def _with_shifts(quotes: DataFrame) -> DataFrame:
+    """A row for each ``shift``: the days from a mid price's arrival to that of a bid and ask."""
+    return quotes.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
 
 
-def _days_around() -> Column:
-    return F.explode(F.array(*(_arrival_day() + days for days in (-1, 0, 1))))
+def _clock() -> Column:
+    """The time of day, turned so that a pair is within 24 hours unless the mid's is the greater."""
+    elapsed = F.timestamp_diff("MICROSECOND", _arrival_day().cast("timestamp_ntz"), _arrival())
+    return _MICROSECONDS_PER_DAY - F.col("shift") * elapsed
 
 
 def _sides(below: str, above: str, name: str) -> Column:
@@ -80,20 +92,23 @@ def _sides(below: str, above: str, name: str) -> Column:
 def _new_conflicts(quotes: DataFrame) -> DataFrame:
     """The flagged pairs that have a new quote, with their number of ``copies``."""
     mids = (
-        quotes.where(F.isnotnull("mid_price"))
+        _with_shifts(quotes.where(F.isnotnull("mid_price")))
         .select("*", _sides("mid_price", "mid_price", "low"))
-        .withColumn("day", _days_around())
+        .withColumns({"day": _arrival_day() + F.col("shift"), "clock": _clock()})
         .withColumn("is_new", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))))
         .drop("bid_price", "ask_price", _WEEK)
         .withColumnsRenamed({"received_at": "ak_received_at", "copies": "ak_copies"})
     )
     markets = (
-        quotes.where(F.isnull("mid_price"))
-        .select("*", _sides("bid_price", "ask_price", "high"), _arrival_day().alias("day"))
+        _with_shifts(quotes.where(F.isnull("mid_price")))
+        .select("*", _sides("bid_price", "ask_price", "high"))
+        .withColumns({"day": _arrival_day(), "deadline": _clock() + 1})
         .drop("mid_price", _WEEK)
         .withColumnRenamed("received_at", "rbc_received_at")
     )
-    pairs = less_than_join(mids, markets, [*BOND_DAY, "day", "is_new", "side"], "low", "high")
+    key = [*BOND_DAY, "day", "shift", "is_new", "side"]
+    pairs = less_than_join(mids, markets, key, ("clock", "deadline"), ("low", "high"))
+    # Only placeholder times, which were moved, can still be too far apart.
     return pairs.where("abs(ak_received_at - rbc_received_at) <= INTERVAL 24 HOURS").select(
         *BOND_DAY,
         "ak_received_at",

@@ -83,7 +83,15 @@ def test_the_less_than_join_makes_each_pair_once(spark, lows, highs):
     left = spark.createDataFrame(lows, "key int, low long")
     right = spark.createDataFrame(highs, "key int, high long")
     expected = [(key, a, b) for key, a in lows for other, b in highs if key == other and a < b]
-    assert rows_of(less_than_join(left, right, ["key"], "low", "high")) == Counter(expected)
+    assert rows_of(less_than_join(left, right, ["key"], ("low", "high"))) == Counter(expected)
+
+
+def test_the_less_than_join_meets_two_conditions_at_once(spark):
+    points = [(0, x, y) for x in (0, 1, 2, 5, 8, 2**62) for y in (0, 3, 3, 4, 2**63 - 1)]
+    left = spark.createDataFrame(points, "key int, a long, b long")
+    pairs = less_than_join(left, left.toDF("key", "c", "d"), ["key"], ("a", "c"), ("b", "d"))
+    expected = [(0, a, b, c, d) for _, a, b in points for _, c, d in points if a < c and b < d]
+    assert rows_of(pairs) == Counter(expected)
 
 
 def test_repeat_rows_spreads_a_large_count_over_tasks(spark):

@@ -191,6 +191,21 @@ def test_crosscheck_copes_with_a_bond_that_turns_hot(spark, landing, output):
     assert Counter(map(float, column_of(job.read(), "mid_price"))) == {95: 6, 100.099999: 2}
 
 
+def test_crosscheck_does_not_pair_masses_of_quotes_just_over_a_day_apart(spark, landing, output):
+    def flood(start, first, **prices):
+        bond = {"cusip": "A", "indication_date": RUN_DATE} | prices
+        return [bond | {"received_at": f"{start}.{first + n:06}"} for n in range(50_000)]
+
+    # Five billion pairs conflict in price. On either side, one is exactly 24 hours apart.
+    before = flood("2024-06-27 10:00:00", 1, mid_price=80)
+    markets = flood("2024-06-28 10:00:00", 50_000, bid_price=90, ask_price=110)
+    after = flood("2024-06-29 10:00:00", 99_999, mid_price=120)
+    job = BrokerCrosscheck(spark, output)
+    feeds = {"quotes_ak": before + after, "quotes_rbc": markets}
+    landing.deliver(job, {name: arrow_table(name, rows) for name, rows in feeds.items()})
+    assert sorted(column_of(job.read(), "mid_price")) == [80, 120]
+
+
 def test_a_far_future_arrival_shuts_out_no_later_batch(spark, landing, output):
     job = FeedArrivals(spark, output)
     placeholder = [{"received_at": "9999-12-31"}]
