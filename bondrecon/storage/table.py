@@ -1,5 +1,6 @@
 """A Parquet table that merges and streams can update safely, one partition at a time."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -10,10 +11,13 @@ from pyspark.sql.types import StructType
 from bondrecon.functions.text import quoted
 from bondrecon.session import shuffle_partitions
 from bondrecon.storage.files import Location
-from bondrecon.storage.revisions import Revisions
+from bondrecon.storage.revisions import Manifest, Revisions
 
 Partitions = Collection[date | int]
 
+# So many appended folders of a partition are compacted into one, and so many of those again.
+FOLDERS_PER_COMPACTION = 16
+
 
 class Table:
     """Rows under ``path``, optionally in one folder per value of the column ``partition_by``.
@@ -66,16 +70,17 @@ class Table:
         if not manifest and like is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(manifest["schema"]) if manifest else like.schema
-        paths = [f"{self.path}/{name}" for name in _among(manifest.get("folders", []), partitions)]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return rows.select(*map(quoted, schema.names))
+        return self._scan(_among(manifest.get("folders", []), partitions), schema)
 
     def append(self, df: DataFrame, load: int | None = None) -> None:
-        """Add the rows of ``df``."""
+        """Add the rows of ``df``, and compact the folders that appends have piled up.
+
+        The folders of a partition, and the times that a row is rewritten, thus grow only with the
+        logarithm of the number of appends. Compaction changes no row.
+        """
         self.replace(df, (), load)
+        while piled := _piled_up(self._revisions.current()):
+            self._compact(piled)
 
     def replace(
         self, df: DataFrame, partitions: Partitions | None = None, load: int | None = None
@@ -116,6 +121,23 @@ class Table:
     def _folders(self) -> list[str]:
         return self._revisions.current().get("folders", [])
 
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        paths = (f"{self.path}/{name}" for name in folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return rows.select(*map(quoted, schema.names))
+
+    def _compact(self, piled: list[str]) -> None:
+        with self._revisions.write() as (revision, manifest):
+            rows = self._scan(piled, StructType.fromJson(manifest["schema"]))
+            written = self._save(rows if self.partition_by else rows.hint("rebalance"), revision)
+            passes = manifest.get("compactions", {})
+            passes |= dict.fromkeys(written, passes.get(piled[0], 0) + 1)
+            folders = manifest["folders"] = sorted({*manifest["folders"], *written} - set(piled))
+            manifest["compactions"] = {name: passes[name] for name in folders if name in passes}
+
     def _layout(self) -> dict[str, int]:
         return {}
 
@@ -165,6 +187,15 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _piled_up(manifest: Manifest) -> list[str]:
+    """The folders that are due for compaction, all of which were compacted equally often."""
+    passes, folders = manifest.get("compactions", {}), manifest["folders"]
+    piles = {name: (passes.get(name, 0), name.partition("/")[2]) for name in folders}
+    full = {pile for pile, n in Counter(piles.values()).items() if n >= FOLDERS_PER_COMPACTION}
+    fewest = min((times for times, _ in full), default=None)
+    return [name for name, pile in piles.items() if pile in full and pile[0] == fewest]
+
+
 def _among(folders: list[str], partitions: Partitions | None) -> list[str]:
     wanted = None if partitions is None else set(map(str, partitions))
     return [name for name in folders if wanted is None or _partition_of(name) in wanted]

@@ -45,6 +45,35 @@ def test_a_load_is_applied_once(spark, tmp_path):
     assert sorted(column_of(Table(spark, str(tmp_path)).read(), "id")) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("layout", [(Table,), (Table, "day"), (BucketedTable, ["day"])])
+def test_appends_keep_every_row_in_few_files(spark, tmp_path, monkeypatch, layout):
+    monkeypatch.setattr("bondrecon.storage.table.FOLDERS_PER_COMPACTION", 2)
+    kind, *arguments = layout
+    table, files = kind(spark, str(tmp_path), *arguments), []
+    for load in range(5):
+        table.append(days(spark, (load // 2, MONDAY)).coalesce(1), load)
+        files.append(len(table.read().inputFiles()))
+
+    assert files == [1, 1, 2, 1, 2]
+    assert rows_of(table.read()) == Counter((value, MONDAY) for value in (0, 0, 1, 1, 2))
+    assert table.last_load() == 4
+
+
+def test_a_failed_compaction_is_made_up_for_in_its_own_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("bondrecon.storage.table.FOLDERS_PER_COMPACTION", 2)
+    table = Table(spark, str(tmp_path), partition_by="day")
+    table.append(days(spark, (1, MONDAY), (2, TUESDAY)), load=0)
+    mondays_files = table.read([MONDAY]).inputFiles()
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(table, "_scan", Mock(side_effect=OSError))
+        table.append(days(spark, (3, TUESDAY)), load=1)
+    table.append(days(spark, (3, TUESDAY)), load=1)
+
+    assert rows_of(table.read()) == Counter([(1, MONDAY), (2, TUESDAY), (3, TUESDAY)])
+    assert len(table.read([TUESDAY]).inputFiles()) == 1
+    assert table.read([MONDAY]).inputFiles() == mondays_files
+
+
 def test_replacing_dates_touches_no_other_date_and_can_empty_one(spark, tmp_path):
     table = Table(spark, str(tmp_path), partition_by="day")
     table.replace(days(spark, (1, MONDAY), (2, TUESDAY), (3, WEDNESDAY)))
