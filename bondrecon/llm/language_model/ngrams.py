@@ -2,12 +2,11 @@
 
 Tokens are the words of a text, with A to Z in lower case, and then an end token, which also serves
 as the context of the first word. Smoothing is interpolated absolute discounting with a discount
-of one. Every n-gram is counted, and one that occurs once passes all its weight to the next lower
-order and so needs no bits. The filter holds the discounted count ``d`` of each n-gram and, for
-each context, the sum ``r`` of those that follow it::
+``D`` below one, so an n-gram that occurs once keeps some weight. The filter holds the count ``c`` of
+every n-gram and, for each context, the number ``t`` of different tokens that follow it::
 
-    P(w)     = (d(w) + V / (V + 1)) / N
-    P(w | h) = s * d(h w) / r(h) + (1 - s) * P(w | shorter h),  s = r(h) / (d(h) + 1)
+    P(w)     = (max(c(w) - D, 0) + D * V / (V + 1)) / N
+    P(w | h) = (max(c(h w) - D, 0) + D * t(h) * P(w | shorter h)) / c(h)
 
 for ``N`` training tokens of ``V`` kinds. All unknown words together count as one more kind.
 """
@@ -31,14 +30,12 @@ from bondrecon.llm.support.words import LOWER_CASE, Words, cut_bytes
 from bondrecon.storage.scratch import pin
 
 ORDER = 3
+DISCOUNT = 0.75
 MAX_BROADCAST_BYTES = 192 << 20
 
 _END = np.uint64(arrays.GOLDEN)
 _TYPICAL_TOKEN_BYTES = 6
 
-# Quantised counts could otherwise leave the lower orders no weight at all.
-_MAX_SHARE = 0.9
-
 # Counts are stored so many to a row, since Parquet is read in batches of thousands of rows.
 _COUNTS_PER_ROW = 128
 
@@ -105,7 +102,7 @@ def train_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
     texts = docs.select("text")
     expected = F.sum(F.zeroifnull(F.octet_length("text")) / _TYPICAL_TOKEN_BYTES + 1)
     shuffle = Shuffle(_NGRAMS, bucket_count(texts.agg(expected).first()[0] or 0))
-    counts = reduce(DataFrame.union, (_discounted(texts, n, shuffle) for n in range(order, 0, -1)))
+    counts = reduce(DataFrame.union, (_counted(texts, n, shuffle) for n in range(order, 0, -1)))
     sums = (F.zeroifnull(F.sum(name)) for name in ("bits", "tokens", "kinds"))
     bits, tokens, kinds = counts.agg(*sums).first()
     stored = bloom.build_filter(counts.select(*bloom.COUNTS.fields), bits)
@@ -146,11 +143,11 @@ class _Tokens:
             yield keys, contexts, place >= n - 2
 
 
-def _discounted(texts: DataFrame, n: int, shuffle: Shuffle) -> DataFrame:
-    """The discounted counts of one order. Orders take turns, so only one shuffle is on disk."""
+def _counted(texts: DataFrame, n: int, shuffle: Shuffle) -> DataFrame:
+    """The counts of one order. Orders take turns, so only one shuffle is on disk."""
     packets = frames.map_texts(texts, partial(_count, n=n, shuffle=shuffle), _NGRAMS.ddl)
     ddl = "key binary, count binary, bits long, tokens long, kinds long"
-    return frames.stage(shuffle.reduce(packets, partial(_discount, n=n), ddl))
+    return frames.stage(shuffle.reduce(packets, partial(_total, n=n), ddl))
 
 
 def _count(batch: pa.RecordBatch, n: int, shuffle: Shuffle) -> Columns:
@@ -160,13 +157,12 @@ def _count(batch: pa.RecordBatch, n: int, shuffle: Shuffle) -> Columns:
     return shuffle.pack(counted["key"] % shuffle.buckets, counted)
 
 
-def _discount(chunks: Iterator[Chunk], n: int) -> Iterator[Columns]:
-    """The counts to store, with a part of each context's sum, and their statistics."""
+def _total(chunks: Iterator[Chunk], n: int) -> Iterator[Columns]:
+    """The counts to store, with a part of each context's followers, and their statistics."""
     for totals in bloom.bucket_totals(chunks, _NGRAMS):
-        kept = np.flatnonzero(totals["count"] > 1)
-        keys, counts = totals["key"][kept], totals["count"][kept] - 1
+        keys, counts = totals["key"], totals["count"]
         if n > 1:
-            sums = bloom.add_up({"key": keys - totals["tail"][kept], "count": counts})
+            sums = bloom.add_up({"key": keys - totals["tail"], "count": np.ones_like(counts)})
             keys, counts = np.append(keys, sums["key"]), np.append(counts, sums["count"])
         bounds = np.append(np.arange(0, len(keys) + 1, _COUNTS_PER_ROW), len(keys))
         first_row = np.arange(len(bounds) - 1) == 0
@@ -191,14 +187,15 @@ def _score(tokens: _Tokens, lookup: bloom.Lookup, shape: Shape) -> Columns:
         return found
 
     count = look_up_where(np.ones(len(tokens.hashes), bool), tokens.hashes)
-    probability = (count + max(shape.kinds, 1) / (shape.kinds + 1)) / max(shape.tokens, 1)
+    spread = DISCOUNT * shape.kinds / (shape.kinds + 1) if shape.kinds else 1
+    probability = (np.maximum(count - DISCOUNT, 0) + spread) / max(shape.tokens, 1)
     for keys, contexts, whole in islice(tokens.ngrams(shape.order), 1, None):
         context_count = np.roll(count, 1)
-        following = look_up_where(whole & (context_count > 0), contexts)
-        bound = np.minimum(np.minimum(count, context_count), following)
+        followers = np.minimum(look_up_where(whole & (context_count > 0), contexts), context_count)
+        bound = np.where(followers > 0, np.minimum(count, context_count), 0)
         count = np.minimum(look_up_where(bound > 0, keys), bound)
-        share = np.minimum(following / (context_count + 1), _MAX_SHARE)
-        probability = share * count / np.maximum(following, 1) + (1 - share) * probability
+        weight = np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * probability
+        np.divide(weight, context_count, out=probability, where=followers > 0)
     logs = np.log10(np.minimum(probability, 1))
     return {"n_tokens": tokens.counts, "score": arrays.sums(logs, tokens.counts)}
 

@@ -34,16 +34,15 @@ def exact_scores(texts):
     """The model's formula on exact counts."""
     endings = (grams for _, text in TRAINING for grams in ngrams_ending_at_each_token(text))
     counts = Counter(gram for grams in endings for gram in grams)
-    following = Counter()
+    following, followers = Counter(), Counter(gram[:-1] for gram in counts)
     for gram, count in counts.items():
-        following[gram[:-1]] += count - 1
-    kinds = sum(len(gram) == 1 for gram in counts)
-
-    def probability(word, *longer):
-        value = (max(counts[word] - 1, 0) + kinds / (kinds + 1)) / (following[()] + kinds)
-        for gram in (gram for gram in longer if following[gram[:-1]]):
-            share = min(following[gram[:-1]] / counts[gram[:-1]], 0.9)
-            value = share * max(counts[gram] - 1, 0) / following[gram[:-1]] + (1 - share) * value
+        following[gram[:-1]] += count
+
+    def probability(*grams):
+        value = 1 / (followers[()] + 1)
+        for gram in (gram for gram in grams if following[gram[:-1]]):
+            weight = max(counts[gram] - 0.75, 0) + 0.75 * followers[gram[:-1]] * value
+            value = weight / following[gram[:-1]]
         return value
 
     return [
@@ -81,6 +80,14 @@ def test_scores_are_close_to_those_from_exact_counts(spark, model):
     corpora.assert_clashing_columns_kept(found)
 
 
+@pytest.mark.parametrize(("order", "unseen"), [(1, "a b z"), (2, "a c b"), (3, "a b e")])
+def test_an_ngram_seen_once_beats_one_never_seen(spark, order, unseen):
+    trained = train_ngram_model(corpus(spark, [(1, "a b c"), (2, "d b e")]), order)
+    found = trained.score(corpus(spark, [(1, "a b c"), (2, unseen)])).collect()
+    scores = {row.text: row.score for row in found}
+    assert scores["a b c"] > scores[unseen] + 0.1
+
+
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model):
     docs = corpus(spark, ROWS)
     joined = model.score(docs, max_broadcast_bytes=0)
