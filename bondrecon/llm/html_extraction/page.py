@@ -64,6 +64,7 @@ class Element:
     role: int
     parent: int
     furniture: bool
+    named: bool = False
 
 
 @dataclass(slots=True)
@@ -135,7 +136,7 @@ class Page:
             role = _token(f"<{tag} {names[:1]}", self.elements[parent].role)
             self._open.append(len(self.elements))
             self._open_tags[tag] += 1
-            self.elements.append(Element(tag, role, parent, furniture))
+            self.elements.append(Element(tag, role, parent, furniture, bool(names)))
             self.tokens.append(role)
 
     def _end_tag(self, tag: str) -> None:

@@ -18,23 +18,33 @@ _MAIN_SHARE, _ARTICLE_SHARE, _PARAGRAPH_SHARE = 0.6, 0.2, 0.1
 # Comments and teasers repeat a class of several elements. Their text counts for this much.
 _RECORD_WEIGHT, _RECORD_TOKENS = 0.1, 4
 
-# On fewer pages than this, a mostly constant article is more likely a copy than a template.
-_CONVINCING_PAGES = 8
-
 
 class Member(NamedTuple):
-    """What a template knows of a token: its class, that class's ``size`` in tokens, on how many
-    ``pages`` it occurs and whether it ``repeats`` on any."""
+    """What a template knows of a token: its class, that class's ``size`` in tokens, whether it
+    ``repeats`` on any page, and whether its text in the main slot is a ``copied`` article."""
 
     class_id: int
     size: int
-    pages: int
     repeats: bool
+    copied: bool
 
 
 Template = Mapping[int, Member]
 
 
+def article_key(page: Page) -> int:
+    """A hash that copies of one article share, whatever their headings and declared furniture."""
+    elements, furniture = page.elements, _furniture(page)
+    shown = (block for block in page.blocks if not furniture[block.element])
+    return hash(tuple(b.token for b in shown if elements[b.element].tag not in HEADINGS))
+
+
+def prose_roles(page: Page) -> set[int]:
+    """The roles of plain paragraphs, headings, lists and the like, which any author may write."""
+    parts = zip(page.elements, _in_text(page))
+    return {element.role for element, in_text in parts if in_text and not element.named}
+
+
 def class_fits(page: Page, template: Template) -> Iterator[tuple[int, int | None, int]]:
     """For each class on the page: its id, a hash of its token order, and the enclosing class.
 
@@ -69,7 +79,8 @@ def main_role(page: Page, template: Template) -> int:
 
     That is an ``<article>`` if the page has a substantial one. Otherwise it is the innermost
     element that holds most of the text, is no repeating part of the template, and leaves no
-    sizeable paragraph beside it.
+    sizeable paragraph beside it. A page whose own text is all headings is a copy under a new
+    headline, so its element has to hold a body as well.
     """
     elements, factors = page.elements, []
     for element, excluded in zip(page.elements, _furniture(page)):
@@ -78,13 +89,7 @@ def main_role(page: Page, template: Template) -> int:
         inherited = factors[element.parent] if factors else 1
         factors.append(0 if excluded else min(inherited, _RECORD_WEIGHT if is_record else 1))
 
-    weights = [0.0] * len(elements)
-    for block in page.blocks:
-        if block.token not in template:
-            weights[block.element] += (len(block.text) - block.linked) * factors[block.element]
-    for index in range(len(elements) - 1, 0, -1):
-        weights[elements[index].parent] += weights[index]
-
+    weights = _subtree_text(page, [b for b in page.blocks if b.token not in template], factors)
     beside = _PARAGRAPH_SHARE * weights[0]
     has_prose = {e.parent for e, text in zip(elements, weights) if e.tag == "p" and text > beside}
     main, occurrences = 0, Counter(element.role for element in elements)
@@ -95,13 +100,38 @@ def main_role(page: Page, template: Template) -> int:
             member = template.get(element.role)
             repeats = member.repeats if member else occurrences[element.role] > 1
             main = main if repeats or element.tag in _TEXT_TAGS else index
+
+    shown = (block for block in page.blocks if factors[block.element])
+    body = [block for block in shown if elements[block.element].tag not in HEADINGS]
+    if all(block.token in template for block in body):
+        lengths = _subtree_text(page, body, factors)
+        while lengths[main] < _PARAGRAPH_SHARE * lengths[0]:
+            main = elements[main].parent
     return elements[main].role
 
 
+def copied_classes(page: Page, template: Template, role: int) -> set[int]:
+    """If constant text is most of the slot in ``role``, the classes with a sizeable part of it."""
+    blocks, constant = _slot_blocks(page, role), Counter()
+    for block in blocks:
+        if block.token in template:
+            constant[template[block.token].class_id] += len(block.text)
+    total = sum(len(block.text) for block in blocks)
+    if 2 * constant.total() <= total:
+        return set()
+    return {class_id for class_id, length in constant.items() if length > _PARAGRAPH_SHARE * total}
+
+
 def main_text(page: Page, template: Template, role: int | None) -> str:
     """The text in the slots of the elements in ``role``, or of the page's own ``main_role``."""
     if not any(element.role == role for element in page.elements):
         role = main_role(page, template)
+    blocks = _slot_blocks(page, role)
+    own = [b for b in blocks if b.token not in template or template[b.token].copied]
+    return " ".join(block.text for block in own or blocks)
+
+
+def _slot_blocks(page: Page, role: int) -> list[Block]:
     inside, furniture = [], _furniture(page)
     for element in page.elements:
         inside.append(element.role == role or bool(inside) and inside[element.parent])
@@ -116,18 +146,25 @@ def main_text(page: Page, template: Template, role: int | None) -> str:
         return inside[block.element] and not is_link
 
     has_headline = any(e.tag == "h1" and within for e, within in zip(page.elements, inside))
-    blocks = [block for block in page.blocks if belongs(block)]
-    return " ".join(block.text for block in _without_template_text(blocks, template))
-
-
-def _without_template_text(blocks: list[Block], template: Template) -> list[Block]:
-    """The slot text. Copies of one article look like a template, but leave little or no slot."""
-    slots = [block for block in blocks if block.token not in template]
-    if 2 * sum(len(block.text) for block in slots) < sum(len(block.text) for block in blocks):
-        constant = (template[block.token].pages for block in blocks if block.token in template)
-        if not slots or max(constant) < _CONVINCING_PAGES:
-            return blocks
-    return slots
+    return [block for block in page.blocks if belongs(block)]
+
+
+def _subtree_text(page: Page, blocks: list[Block], factors: list[float]) -> list[float]:
+    """The weighted length of the unlinked text that ``blocks`` have within each element."""
+    weights = [0.0] * len(page.elements)
+    for block in blocks:
+        weights[block.element] += (len(block.text) - block.linked) * factors[block.element]
+    for index in range(len(weights) - 1, 0, -1):
+        weights[page.elements[index].parent] += weights[index]
+    return weights
+
+
+def _in_text(page: Page) -> list[bool]:
+    """Whether each element is, or lies in, a paragraph, heading, list or the like."""
+    inside = [False]
+    for element in page.elements[1:]:
+        inside.append(inside[element.parent] or element.tag in _TEXT_TAGS)
+    return inside
 
 
 def _furniture(page: Page) -> list[bool]:

@@ -3,6 +3,7 @@
 Tokens that one part of a template writes occur equally often on every page. So the steps are:
 
 1. Aggregate each token's *occurrence vector* over its host's pages, as an additive hash.
+   Copies of one article count once.
 2. Group tokens with equal vectors into classes, and keep the frequent ones that have markup.
 3. Check on every page that each class is ordered and nests within the others. Each page also votes
    for the slot that holds its article.
@@ -17,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondrecon.llm.html_extraction import slots
@@ -28,38 +29,51 @@ from bondrecon.llm.support.urls import host_of
 
 MIN_PAGES = 3
 
+_OUTLINE = (
+    "host string, row long, page long, article long,"
+    " token array<long>, role array<long>, n array<int>, prose array<boolean>"
+)
+_FIT = (
+    "host string, row long, main_role long,"
+    " classes array<struct<class_id long, token_order long, parent long, copied boolean>>"
+)
+
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """The template of each ``host`` with at least ``min_pages`` rows of ``url`` and ``html``.
+    """The template of each ``host`` with ``min_pages`` different pages in ``url`` and ``html``.
 
     ``members`` lists its tokens with their classes and the ``parent`` class that each is nested
     in. ``main_role`` is the element, if any, that most pages have their article in. A class that is
     out of order on some page is split into its single elements, which cannot be.
     """
-    sources = pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("text"))
-    sources = sources.where("host != '' AND text != ''")
-    candidates = frames.stage(_with_markup(_frequent_tokens(sources, min_pages)))
-
-    drafts = frames.stage(_per_host(candidates))
-    ddl = "host string, class_id long, token_order long, parent long, main_role long"
-    fits = frames.map_texts(sources.join(drafts, "host"), _fit_classes, ddl)
+    sources = _sources(pages)
+    samples = _without_copies(_outlines(sources), min_pages)
+    tokens = _frequent_tokens(samples, min_pages)
+    candidates = frames.stage(_with_markup(_without_passages(tokens)))
+
+    drafts = frames.stage(_collected(candidates.withColumn("copied", F.lit(False))))
+    voters = frames.stage(samples.select("row"))
+    fitted = sources.join(voters, "row").join(drafts, "host")
+    fits = frames.stage(frames.map_texts(fitted, _fit_classes, _FIT).dropDuplicates(["row"]))
+    classes = fits.select("host", F.inline("classes"))
     verdicts = frames.stage(
-        fits.groupBy("host", "class_id", "main_role").agg(
-            F.count("*").alias("votes"),
+        classes.groupBy("host", "class_id").agg(
             F.expr(
                 "count(token_order) = count(*) AND min(token_order) = max(token_order)"
                 " AND min(parent) = max(parent) AS valid"
             ),
+            F.expr("2 * count_if(copied) >= count(*) AS copied"),
             F.min("parent").alias("parent"),
         )
     )
 
-    judged = candidates.join(verdicts.drop("main_role", "votes"), ["host", "class_id"])
+    judged = candidates.join(verdicts, ["host", "class_id"])
     split = F.when(F.col("valid"), F.col("class_id")).otherwise(F.xxhash64("class_id", "role"))
     nested = {"class_id": split, "parent": F.when(F.col("valid"), F.col("parent"))}
-    winner = F.when(2 * F.max("votes") > F.sum("votes"), F.max_by("main_role", "votes"))
-    elected = verdicts.where("main_role IS NOT NULL").groupBy("host").agg(winner.alias("main_role"))
-    templates = _per_host(_with_markup(judged.withColumns(nested)), "parent")
+    votes = fits.groupBy("host", "main_role").count()
+    winner = F.when(2 * F.max("count") > F.sum("count"), F.max_by("main_role", "count"))
+    elected = votes.groupBy("host").agg(winner.alias("main_role"))
+    templates = _collected(_with_markup(judged.withColumns(nested)), "parent")
     return frames.stage(templates.join(elected, "host"))
 
 
@@ -82,13 +96,38 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     return frames.with_fields(frames.attach(pages, packed, host=host), text).drop(name)
 
 
-def _frequent_tokens(sources: DataFrame, min_pages: int) -> DataFrame:
+def _row_key() -> Column:
+    return F.xxhash64("url", F.isnull("html"), "html")
+
+
+def _sources(pages: DataFrame) -> DataFrame:
+    columns = {"host": host_of(F.col("url")), "row": _row_key(), "text": F.col("html")}
+    return pages.select(*frames.named(columns)).where("host != '' AND text != ''")
+
+
+def _outlines(sources: DataFrame) -> DataFrame:
+    """Each page's keys and counted tokens, under an ``id`` that tells repeated rows apart."""
+    found = frames.map_texts(sources.withColumn("page", F.xxhash64("text")), _outline, _OUTLINE)
+    return frames.stage(found.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _without_copies(outlines: DataFrame, min_pages: int) -> DataFrame:
+    """One page per article. A host with too few articles for a template keeps one of each
+    different page, since the headlines of its copies still show where the article is."""
+    enough = (F.count_distinct("article") >= min_pages).alias("enough")
+    hosts = frames.stage(outlines.groupBy("host").agg(enough))
+    copy = F.when(F.col("enough"), F.col("article")).otherwise(F.col("page"))
+    first = F.min_by("id", F.struct("page", "row")).alias("id")
+    chosen = outlines.join(hosts, "host").groupBy("host", copy).agg(first).select("id")
+    return outlines.join(frames.stage(chosen), "id", "semi")
+
+
+def _frequent_tokens(samples: DataFrame, min_pages: int) -> DataFrame:
     """The tokens on at least half of their host's pages, with their vector's hash as class."""
-    ddl = "host string, page long, token long, role long, n long"
-    found = frames.map_texts(sources.withColumn("page", F.xxhash64("text")), _count_tokens, ddl)
+    found = samples.select("host", "page", F.inline(F.arrays_zip("token", "role", "n", "prose")))
     entry = F.xxhash64("page", "n")
     vector = F.xxhash64(F.count("*"), F.bit_xor(entry), F.sum(F.shiftright(entry, 40)))
-    vectors = found.groupBy("host", "token", "role").agg(
+    vectors = found.groupBy("host", "token", "role", "prose").agg(
         vector.alias("class_id"), F.count("*").alias("pages"), (F.max("n") > 1).alias("repeats")
     )
     vectors = frames.stage(vectors.where(F.col("pages") >= min_pages))
@@ -96,6 +135,13 @@ def _frequent_tokens(sources: DataFrame, min_pages: int) -> DataFrame:
     return vectors.join(hosts, "host").where("2 * pages >= host_pages").drop("host_pages")
 
 
+def _without_passages(tokens: DataFrame) -> DataFrame:
+    """All but the text of classes whose only tags are those of prose, which pages merely share."""
+    is_tag = F.col("token").isin(F.col("role"), F.col("role") + 1)
+    framed = F.max(is_tag & ~F.col("prose")).over(Window.partitionBy("host", "class_id"))
+    return tokens.withColumn("kept", is_tag | framed).where("kept").drop("kept")
+
+
 def _with_markup(tokens: DataFrame) -> DataFrame:
     """The classes that have a tag, with their ``size``. Bare text is a passage that pages quote."""
     in_class = Window.partitionBy("host", "class_id")
@@ -104,7 +150,7 @@ def _with_markup(tokens: DataFrame) -> DataFrame:
     return tokens.withColumns(described).where("has_tag").drop("has_tag")
 
 
-def _per_host(tokens: DataFrame, *details: str) -> DataFrame:
+def _collected(tokens: DataFrame, *details: str) -> DataFrame:
     member = F.struct("token", *slots.Member._fields, *details)
     return tokens.groupBy("host").agg(F.collect_list(member).alias("members"))
 
@@ -129,21 +175,26 @@ def _columns(rows: list[tuple], names: str) -> Columns:
     return dict(zip(names.split(), zip(*rows)))
 
 
-def _count_tokens(batch: pa.RecordBatch) -> Columns:
+def _outline(batch: pa.RecordBatch) -> Columns:
     rows = []
-    for host, key, page in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), _pages(batch)):
-        roles = {block.token: page.elements[block.element].role for block in page.blocks}
-        for token, count in Counter(page.tokens).items():
-            rows.append((host, key, token, roles.get(token, token & ~1), count))
-    return _columns(rows, "host page token role n")
+    for page in _pages(batch):
+        owners = {block.token: page.elements[block.element].role for block in page.blocks}
+        counts, plain = Counter(page.tokens), slots.prose_roles(page)
+        roles = [owners.get(token, token & ~1) for token in counts]
+        tokens = list(counts), roles, list(counts.values()), [role in plain for role in roles]
+        rows.append((slots.article_key(page), *tokens))
+    keys = {name: batch[name] for name in ("host", "row", "page")}
+    return keys | _columns(rows, "article token role n prose")
 
 
 def _fit_classes(batch: pa.RecordBatch) -> Columns:
     rows = []
-    for host, page, template in _with_templates(batch):
-        rows.extend((host, *fit, None) for fit in slots.class_fits(page, template))
-        rows.append((host, None, None, None, slots.main_role(page, template)))
-    return _columns(rows, "host class_id token_order parent main_role")
+    for _, page, template in _with_templates(batch):
+        role = slots.main_role(page, template)
+        copied = slots.copied_classes(page, template, role)
+        rows.append((role, [(*fit, fit[0] in copied) for fit in slots.class_fits(page, template)]))
+    keys = {name: batch[name] for name in ("host", "row")}
+    return keys | _columns(rows, "main_role classes")
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:

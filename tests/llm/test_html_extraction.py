@@ -40,6 +40,15 @@ def unlabelled_site(host, pages, advert_moves=False):
         yield f"http://{host}/{number}", html, " ".join([title, *paragraphs])
 
 
+def near_copies(host, pages, markup="<div class=y><h2>{}</h2><p>{}</p><p>{}</p></div>"):
+    """One article under a new headline on every page."""
+    rng = random.Random(f"copies on {host}")
+    body = prose(rng, 60), prose(rng, 60)
+    for number in range(pages):
+        parts = f"Headline {number}", *body
+        yield f"http://{host}/c{number}", "<nav>Home</nav>" + markup.format(*parts), " ".join(parts)
+
+
 def assert_articles_found(spark, rows):
     pages = corpora.with_clashing_columns(spark.createDataFrame(rows, COLUMNS), "text", "members")
     found = extract_main_text(pages).collect()
@@ -69,6 +78,16 @@ def test_nulls_copies_and_very_long_pages(spark):
     assert_articles_found(spark, [*[copy] * 9, long, *odd])
 
 
+def test_any_number_of_copies_keep_their_article(spark):
+    rows = [row for pages in (7, 8, 1000) for row in near_copies(f"n{pages}", pages)]
+    rows += near_copies("wrapped", 8, "<div class=y><div class=h><h2>{}</h2></div><p>{}<p>{}</div>")
+    rows += unlabelled_site("mixed", 12)
+    rows += near_copies("mixed", 20, "<body><div class=y><h2>{}</h2><p>{}<blockquote>{}</div>")
+    refrain = "<article><h1>Song</h1>Refrain<p>A long verse</p>Refrain</article>"
+    rows += [("http://exact/", refrain, "Song Refrain A long verse Refrain")] * 8
+    assert_articles_found(spark, rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], COLUMNS)).collect() == []
 
