@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 from bondrecon.llm.html_extraction.page import Block, Page
@@ -39,6 +40,21 @@ def article_key(page: Page) -> int:
     return hash(tuple(b.token for b in shown if elements[b.element].tag not in HEADINGS))
 
 
+def layout_keys(page: Page, seed: int) -> list[int]:
+    """From ``seed`` on, hashes of the page's tag skeleton down to each depth in turn.
+
+    The skeleton leaves out prose and declared furniture, and the order and number of elements.
+    """
+    depths, levels = [0], defaultdict(set)
+    parts = zip(page.elements[1:], _in_text(page)[1:], _furniture(page)[1:])
+    for element, in_text, excluded in parts:
+        depths.append(depths[element.parent] + 1)
+        if not in_text and not excluded:
+            levels[depths[-1]].add(element.role)
+    skeleton = (sorted(levels[depth]) for depth in sorted(levels))
+    return list(accumulate(skeleton, lambda key, roles: hash((key, *roles)), initial=seed))
+
+
 def prose_roles(page: Page) -> set[int]:
     """The roles of plain paragraphs, headings, lists and the like, which any author may write."""
     parts = zip(page.elements, _in_text(page))
@@ -110,8 +126,8 @@ def main_role(page: Page, template: Template) -> int:
     return elements[main].role
 
 
-def copied_classes(page: Page, template: Template, role: int) -> set[int]:
-    """If constant text is most of the slot in ``role``, the classes with a sizeable part of it."""
+def copied_tokens(page: Page, template: Template, role: int) -> set[int]:
+    """If constant text is most of the slot in ``role``, that of classes with a sizeable part."""
     blocks, constant = _slot_blocks(page, role), Counter()
     for block in blocks:
         if block.token in template:
@@ -119,7 +135,8 @@ def copied_classes(page: Page, template: Template, role: int) -> set[int]:
     total = sum(len(block.text) for block in blocks)
     if 2 * constant.total() <= total:
         return set()
-    return {class_id for class_id, length in constant.items() if length > _PARAGRAPH_SHARE * total}
+    known = (block.token for block in blocks if block.token in template)
+    return {t for t in known if constant[template[t].class_id] > _PARAGRAPH_SHARE * total}
 
 
 def main_text(page: Page, template: Template, role: int | None) -> str:

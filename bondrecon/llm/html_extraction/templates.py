@@ -1,17 +1,19 @@
-"""Deducing a template per host from equivalence classes (Arasu and Garcia-Molina, 2003).
+"""Deducing templates per host and layout from equivalence classes (Arasu and Garcia-Molina, 2003).
+
+A *layout* is the pages of a host whose tag skeletons agree down to some depth, so layouts nest, and
+the widest is the whole host. A page takes the template of its narrowest layout with enough pages.
 
 Tokens that one part of a template writes occur equally often on every page. So the steps are:
 
-1. Aggregate each token's *occurrence vector* over its host's pages, as an additive hash.
+1. Aggregate each token's *occurrence vector* over its layout's pages, as an additive hash.
    Copies of one article count once.
 2. Group tokens with equal vectors into classes, and keep the frequent ones that have markup.
 3. Check on every page that each class is ordered and nests within the others. Each page also votes
    for the slot that holds its article.
 4. Lay the template over each page and take the text that fills that slot.
 
-Pages are only ever aggregated, or joined with their host's one template row, so a host may have
-any number of them. A frequent token is on at least half of the pages, which bounds a template by
-twice the size of the host's average page.
+Pages are only ever aggregated, or joined with their layout's one template row, so a host may have
+any number of pages and layouts.
 """
 
 from collections import Counter
@@ -30,51 +32,24 @@ from bondrecon.llm.support.urls import host_of
 MIN_PAGES = 3
 
 _OUTLINE = (
-    "host string, row long, page long, article long,"
+    "host string, row long, page long, article long, layouts array<long>,"
     " token array<long>, role array<long>, n array<int>, prose array<boolean>"
 )
 _FIT = (
-    "host string, row long, main_role long,"
-    " classes array<struct<class_id long, token_order long, parent long, copied boolean>>"
+    "row long, main_role long,"
+    " classes array<struct<class_id long, token_order long, parent long>>, copied array<long>"
 )
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """The template of each ``host`` with ``min_pages`` different pages in ``url`` and ``html``.
+    """The template of each ``host`` and ``layout`` with at least ``min_pages`` different pages.
 
     ``members`` lists its tokens with their classes and the ``parent`` class that each is nested
     in. ``main_role`` is the element, if any, that most pages have their article in. A class that is
     out of order on some page is split into its single elements, which cannot be.
     """
     sources = _sources(pages)
-    samples = _without_copies(_outlines(sources), min_pages)
-    tokens = _frequent_tokens(samples, min_pages)
-    candidates = frames.stage(_with_markup(_without_passages(tokens)))
-
-    drafts = frames.stage(_collected(candidates.withColumn("copied", F.lit(False))))
-    voters = frames.stage(samples.select("row"))
-    fitted = sources.join(voters, "row").join(drafts, "host")
-    fits = frames.stage(frames.map_texts(fitted, _fit_classes, _FIT).dropDuplicates(["row"]))
-    classes = fits.select("host", F.inline("classes"))
-    verdicts = frames.stage(
-        classes.groupBy("host", "class_id").agg(
-            F.expr(
-                "count(token_order) = count(*) AND min(token_order) = max(token_order)"
-                " AND min(parent) = max(parent) AS valid"
-            ),
-            F.expr("2 * count_if(copied) >= count(*) AS copied"),
-            F.min("parent").alias("parent"),
-        )
-    )
-
-    judged = candidates.join(verdicts, ["host", "class_id"])
-    split = F.when(F.col("valid"), F.col("class_id")).otherwise(F.xxhash64("class_id", "role"))
-    nested = {"class_id": split, "parent": F.when(F.col("valid"), F.col("parent"))}
-    votes = fits.groupBy("host", "main_role").count()
-    winner = F.when(2 * F.max("count") > F.sum("count"), F.max_by("main_role", "count"))
-    elected = votes.groupBy("host").agg(winner.alias("main_role"))
-    templates = _collected(_with_markup(judged.withColumns(nested)), "parent")
-    return frames.stage(templates.join(elected, "host"))
+    return _deduce(sources, _outlines(sources), min_pages)[0]
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -88,12 +63,61 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     null ``url``, is judged by its own markup and text density. Null or empty HTML gives an empty
     text. Repeated rows get equal texts, and copies of one article keep it.
     """
-    templates = deduce_templates(pages) if templates is None else templates
-    name, host = frames.unused_name(), host_of(F.col("url"))
-    packed = templates.select("host", F.struct("members", "main_role").alias(name))
-    inputs = {field: F.col(name)[field] for field in ("members", "main_role")}
-    text = frames.text_function(_extract, "text string", text=F.col("html"), host=host, **inputs)
-    return frames.with_fields(frames.attach(pages, packed, host=host), text).drop(name)
+    sources = _sources(pages)
+    outlines = _outlines(sources)
+    if templates is None:
+        templates, assigned = _deduce(sources, outlines, MIN_PAGES)
+    else:
+        assigned = _narrowest(outlines, templates)
+
+    key, name = frames.unused_name(), frames.unused_name()
+    keyed = _with_layout(pages, assigned, key, host_of(F.col("url")), _row_key())
+    packed = templates.select("layout", F.struct("layout", "members", "main_role").alias(name))
+    # Pages without a layout go by their own key, so that they do not gather in one task.
+    matched = frames.attach(keyed, packed, layout=F.coalesce(key, _row_key()))
+    inputs = {field: F.col(name)[field] for field in ("layout", "members", "main_role")}
+    text = frames.text_function(_extract, "text string", text=F.col("html"), **inputs)
+    return frames.with_fields(matched, text).drop(key, name)
+
+
+def _deduce(sources: DataFrame, outlines: DataFrame, min_pages: int) -> tuple[DataFrame, DataFrame]:
+    """The templates, and the ``layout`` whose template each ``row`` takes."""
+    samples = _without_copies(outlines, min_pages)
+    sizes = samples.select(F.explode("layouts").alias("layout")).groupBy("layout").count()
+    assigned = _narrowest(outlines, frames.stage(sizes.where(F.col("count") >= min_pages)))
+    samples = samples.join(assigned.select("row", "layout"), "row")
+    tokens = _frequent_tokens(samples, min_pages)
+    candidates = frames.stage(_with_markup(_without_passages(tokens)))
+
+    drafts = frames.stage(_collected(candidates.withColumn("copied", F.lit(False))))
+    placed = _with_layout(sources, assigned, "layout", F.col("host"), F.col("row"))
+    fitted = frames.map_texts(placed.join(drafts, "layout"), _fit_classes, _FIT)
+    voters = samples.select("host", "row", "layout", "layouts")
+    fits = frames.stage(fitted.dropDuplicates(["row"]).join(voters, "row"))
+    classes = fits.select("layout", F.inline("classes"))
+    verdicts = classes.groupBy("layout", "class_id").agg(
+        F.expr(
+            "count(token_order) = count(*) AND min(token_order) = max(token_order)"
+            " AND min(parent) = max(parent) AS valid"
+        ),
+        F.min("parent").alias("parent"),
+    )
+
+    # A page votes in every layout that it is in, so a rare variant is not judged alone.
+    ballots = fits.withColumn("layout", F.explode("layouts"))
+    copies = ballots.withColumn("token", F.explode("copied")).groupBy("layout", "token").count()
+    judged = (
+        candidates.join(verdicts, ["layout", "class_id"])
+        .join(copies, ["layout", "token"], "left")
+        .withColumn("copied", 2 * F.zeroifnull("count") >= F.col("pages"))
+    )
+    split = F.when(F.col("valid"), F.col("class_id")).otherwise(F.xxhash64("class_id", "role"))
+    nested = {"class_id": split, "parent": F.when(F.col("valid"), F.col("parent"))}
+    votes = ballots.groupBy("host", "layout", "main_role").count()
+    winner = F.when(2 * F.max("count") > F.sum("count"), F.max_by("main_role", "count"))
+    elected = votes.groupBy("host", "layout").agg(winner.alias("main_role"))
+    templates = _collected(_with_markup(judged.withColumns(nested)), "parent")
+    return frames.stage(templates.join(elected, "layout")), assigned
 
 
 def _row_key() -> Column:
@@ -107,7 +131,8 @@ def _sources(pages: DataFrame) -> DataFrame:
 
 def _outlines(sources: DataFrame) -> DataFrame:
     """Each page's keys and counted tokens, under an ``id`` that tells repeated rows apart."""
-    found = frames.map_texts(sources.withColumn("page", F.xxhash64("text")), _outline, _OUTLINE)
+    hashed = sources.withColumns({"page": F.xxhash64("text"), "seed": F.xxhash64("host")})
+    found = frames.map_texts(hashed, _outline, _OUTLINE)
     return frames.stage(found.withColumn("id", F.monotonically_increasing_id()))
 
 
@@ -122,29 +147,60 @@ def _without_copies(outlines: DataFrame, min_pages: int) -> DataFrame:
     return outlines.join(frames.stage(chosen), "id", "semi")
 
 
+def _narrowest(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """For each ``row``, its narrowest ``layout`` among the ``layouts``, or else its widest."""
+    nested = outlines.select("host", "row", F.posexplode("layouts").alias("depth", "layout"))
+    listed = layouts.select("layout", F.lit(True).alias("listed"))
+    known = nested.join(listed, "layout", "left").where("listed OR depth = 0")
+    narrowest = F.max_by("layout", "depth").alias("layout")
+    return frames.stage(known.groupBy("host", "row").agg(narrowest))
+
+
+def _with_layout(
+    pages: DataFrame, assigned: DataFrame, name: str, host: Column, row: Column
+) -> DataFrame:
+    """Add each page's layout as ``name``. Only pages outside their host's usual layout are joined
+    by row, so that the HTML needs no shuffle while those are few."""
+    sizes = assigned.groupBy("host", "layout").count()
+    usual = frames.stage(sizes.groupBy("host").agg(F.max_by("layout", "count").alias(name)))
+    other = frames.unused_name()
+    unusual = assigned.withColumnRenamed("layout", other).join(usual, "host")
+    unusual = frames.stage(unusual.where(F.col(other) != F.col(name)).select("row", other))
+    both = frames.attach(frames.attach(pages, usual, host=host), unusual, row=row)
+    return both.withColumn(name, F.coalesce(other, name)).drop(other)
+
+
 def _frequent_tokens(samples: DataFrame, min_pages: int) -> DataFrame:
-    """The tokens on at least half of their host's pages, with their vector's hash as class."""
-    found = samples.select("host", "page", F.inline(F.arrays_zip("token", "role", "n", "prose")))
+    """The tokens on ``min_pages`` pages of a layout, with their vector's hash as class.
+
+    All its pages count, but a template needs only the tokens of those that take it.
+    """
+    taken = frames.stage(samples.select("layout").distinct())
+    nested = samples.withColumnRenamed("layout", "own").withColumn("layout", F.explode("layouts"))
+    found = nested.join(taken, "layout", "semi").select(
+        "layout", "own", "page", F.inline(F.arrays_zip("token", "role", "n", "prose"))
+    )
     entry = F.xxhash64("page", "n")
     vector = F.xxhash64(F.count("*"), F.bit_xor(entry), F.sum(F.shiftright(entry, 40)))
-    vectors = found.groupBy("host", "token", "role", "prose").agg(
-        vector.alias("class_id"), F.count("*").alias("pages"), (F.max("n") > 1).alias("repeats")
+    vectors = found.groupBy("layout", "token", "role", "prose").agg(
+        vector.alias("class_id"),
+        F.count("*").alias("pages"),
+        (F.max("n") > 1).alias("repeats"),
+        F.max(F.col("own") == F.col("layout")).alias("needed"),
     )
-    vectors = frames.stage(vectors.where(F.col("pages") >= min_pages))
-    hosts = vectors.where("token = 0").select("host", F.col("pages").alias("host_pages"))
-    return vectors.join(hosts, "host").where("2 * pages >= host_pages").drop("host_pages")
+    return vectors.where(F.col("needed") & (F.col("pages") >= min_pages)).drop("needed")
 
 
 def _without_passages(tokens: DataFrame) -> DataFrame:
     """All but the text of classes whose only tags are those of prose, which pages merely share."""
     is_tag = F.col("token").isin(F.col("role"), F.col("role") + 1)
-    framed = F.max(is_tag & ~F.col("prose")).over(Window.partitionBy("host", "class_id"))
+    framed = F.max(is_tag & ~F.col("prose")).over(Window.partitionBy("layout", "class_id"))
     return tokens.withColumn("kept", is_tag | framed).where("kept").drop("kept")
 
 
 def _with_markup(tokens: DataFrame) -> DataFrame:
     """The classes that have a tag, with their ``size``. Bare text is a passage that pages quote."""
-    in_class = Window.partitionBy("host", "class_id")
+    in_class = Window.partitionBy("layout", "class_id")
     is_tag = F.col("token").isin(F.col("role"), F.col("role") + 1)
     described = {"size": F.count("*").over(in_class), "has_tag": F.max(is_tag).over(in_class)}
     return tokens.withColumns(described).where("has_tag").drop("has_tag")
@@ -152,7 +208,7 @@ def _with_markup(tokens: DataFrame) -> DataFrame:
 
 def _collected(tokens: DataFrame, *details: str) -> DataFrame:
     member = F.struct("token", *slots.Member._fields, *details)
-    return tokens.groupBy("host").agg(F.collect_list(member).alias("members"))
+    return tokens.groupBy("layout").agg(F.collect_list(member).alias("members"))
 
 
 def _pages(batch: pa.RecordBatch) -> Iterator[Page]:
@@ -160,15 +216,15 @@ def _pages(batch: pa.RecordBatch) -> Iterator[Page]:
     return (Page((source or b"").decode(errors="replace")) for source in sources)
 
 
-def _with_templates(batch: pa.RecordBatch) -> Iterator[tuple[str, Page, slots.Template]]:
-    templates: dict[str, slots.Template] = {}
-    for row, (host, page) in enumerate(zip(batch["host"].to_pylist(), _pages(batch))):
-        if host not in templates:
+def _with_templates(batch: pa.RecordBatch) -> Iterator[tuple[Page, slots.Template]]:
+    templates: dict[int | None, slots.Template] = {}
+    for row, (layout, page) in enumerate(zip(batch["layout"].to_pylist(), _pages(batch))):
+        if layout not in templates:
             members = batch["members"].slice(row, 1).flatten()
             fields = (members.field(name).to_pylist() for name in slots.Member._fields)
             tokens = members.field("token").to_pylist()
-            templates[host] = dict(zip(tokens, map(slots.Member, *fields)))
-        yield host, page, templates[host]
+            templates[layout] = dict(zip(tokens, map(slots.Member, *fields)))
+        yield page, templates[layout]
 
 
 def _columns(rows: list[tuple], names: str) -> Columns:
@@ -177,26 +233,25 @@ def _columns(rows: list[tuple], names: str) -> Columns:
 
 def _outline(batch: pa.RecordBatch) -> Columns:
     rows = []
-    for page in _pages(batch):
+    for seed, page in zip(batch["seed"].to_pylist(), _pages(batch)):
         owners = {block.token: page.elements[block.element].role for block in page.blocks}
         counts, plain = Counter(page.tokens), slots.prose_roles(page)
         roles = [owners.get(token, token & ~1) for token in counts]
         tokens = list(counts), roles, list(counts.values()), [role in plain for role in roles]
-        rows.append((slots.article_key(page), *tokens))
+        rows.append((slots.article_key(page), slots.layout_keys(page, seed), *tokens))
     keys = {name: batch[name] for name in ("host", "row", "page")}
-    return keys | _columns(rows, "article token role n prose")
+    return keys | _columns(rows, "article layouts token role n prose")
 
 
 def _fit_classes(batch: pa.RecordBatch) -> Columns:
     rows = []
-    for _, page, template in _with_templates(batch):
+    for page, template in _with_templates(batch):
         role = slots.main_role(page, template)
-        copied = slots.copied_classes(page, template, role)
-        rows.append((role, [(*fit, fit[0] in copied) for fit in slots.class_fits(page, template)]))
-    keys = {name: batch[name] for name in ("host", "row")}
-    return keys | _columns(rows, "main_role classes")
+        copied = list(slots.copied_tokens(page, template, role))
+        rows.append((role, list(slots.class_fits(page, template)), copied))
+    return {"row": batch["row"]} | _columns(rows, "main_role classes copied")
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
     pages = zip(_with_templates(batch), batch["main_role"].to_pylist())
-    return {"text": [slots.main_text(page, template, role) for (_, page, template), role in pages]}
+    return {"text": [slots.main_text(page, template, role) for (page, template), role in pages]}

@@ -88,6 +88,29 @@ def test_any_number_of_copies_keep_their_article(spark):
     assert_articles_found(spark, rows)
 
 
+def site_with_layouts(host, sizes):
+    """Layouts of so many pages each, which share no class name and no notice."""
+    for name, pages in zip("abcd", sizes):
+        for number, (_, html, article) in enumerate(unlabelled_site(f"{host}{name}", pages)):
+            html = html.replace("class=", f"class={name}").replace("Terms", f"Terms {name}")
+            yield f"http://{host}/{name}{number}", html, article
+
+
+def test_every_layout_of_a_host_gets_its_template(spark):
+    rows = [*site_with_layouts("even", (12, 12, 12)), *site_with_layouts("uneven", (40, 6, 6))]
+    url, html, article = rows[0]
+    variant = html.replace("<h2>", "<div class=video>Clip</div><h2>")
+    assert_articles_found(spark, [*rows, (f"{url}v", variant, f"Clip {article}")])
+
+
+def test_templates_apply_to_new_pages_of_their_layouts(spark):
+    rows = list(site_with_layouts("even", (12, 12, 12)))
+    new = rows[5::12]
+    known = spark.createDataFrame([row for row in rows if row not in new], COLUMNS)
+    found = extract_main_text(spark.createDataFrame(new, COLUMNS), deduce_templates(known))
+    assert sorted(row.text for row in found.collect()) == sorted(row[2] for row in new)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], COLUMNS)).collect() == []
 
