@@ -7,6 +7,7 @@ and price both moved counts once, and a missing coupon or price is never a chang
 
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from bondrecon.defaults import PRICE_TOLERANCE
 from bondrecon.functions.cusip import cusip_key
 from bondrecon.functions.labels import bond_label, wrap_label
 from bondrecon.functions.prices import has_moved, price_change
-from bondrecon.operators.latest import TIMES
+from bondrecon.operators.latest import TIMES, greatest_per_key
+from bondrecon.operators.skew import deal_groups
 from bondrecon.operators.snapshots import SNAPSHOT, named_snapshots
 
 NEW = "New"
@@ -69,7 +71,7 @@ def weekly_change_history(
     )
     uses = weeks.unpivot("indication_date", ["prev", "curr"], SNAPSHOT, "run_date").dropna()
     # At most two rows per calendar week, however many quotes there are.
-    return compare_sheets(quotes.join(F.broadcast(uses), "indication_date"), tolerance, "run_date")
+    return compare_weeks(quotes.join(F.broadcast(uses), "indication_date"), tolerance)
 
 
 def next_run_date(day: Column, until: date) -> Column:
@@ -92,7 +94,27 @@ def price_change_series(changes: DataFrame, *keep: str) -> DataFrame:
 
 def compare_sheets(quotes: DataFrame, tolerance: Decimal, *within: str) -> DataFrame:
     """The changes from the ``prev`` to the ``curr`` snapshot, lined up in a single aggregation."""
-    row = F.struct(*(name for name in ROW_ORDER if name in quotes.columns))
+    return _changes(_keyed_rows(quotes, *within), tolerance, *within)
+
+
+def compare_weeks(quotes: DataFrame, tolerance: Decimal) -> DataFrame:
+    """``compare_sheets`` within each ``run_date``, in tasks that do not grow with the history."""
+    rows, keys = _keyed_rows(quotes, "run_date"), ["run_date", "cusip_key"]
+    winners = partial(greatest_per_key, keys=[*keys, SNAPSHOT], order=_row_order(rows))
+    return _changes(deal_groups(rows, keys, thin=winners), tolerance, "run_date")
+
+
+def _row_order(quotes: DataFrame) -> list[str]:
+    return [name for name in ROW_ORDER if name in quotes.columns]
+
+
+def _keyed_rows(quotes: DataFrame, *within: str) -> DataFrame:
+    identified = quotes.where(F.isnotnull("cusip"))
+    return identified.select(*within, cusip_key(), SNAPSHOT, *_row_order(quotes))
+
+
+def _changes(rows: DataFrame, tolerance: Decimal, *within: str) -> DataFrame:
+    row = F.struct(*_row_order(rows))
     sides = (F.max(F.when(F.col(SNAPSHOT) == side, row)).alias(side) for side in ("prev", "curr"))
     status = (
         F.when(F.isnull("prev"), NEW)
@@ -100,7 +122,7 @@ def compare_sheets(quotes: DataFrame, tolerance: Decimal, *within: str) -> DataF
         .when(F.col("curr.coupon") != F.col("prev.coupon"), COUPON_CHANGED)
         .when(has_moved("curr.mid_price", "prev.mid_price", tolerance), PRICE_CHANGED)
     )
-    bonds = quotes.where(F.isnotnull("cusip")).groupBy(*within, cusip_key()).agg(*sides)
+    bonds = rows.groupBy(*within, "cusip_key").agg(*sides)
     return bonds.select(
         *within,
         "cusip_key",

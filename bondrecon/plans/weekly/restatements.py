@@ -11,7 +11,7 @@ from bondrecon.functions.prices import price_change
 from bondrecon.operators.snapshots import SNAPSHOT
 from bondrecon.plans.weekly.changes import (
     WEEK_DAYS,
-    compare_sheets,
+    compare_weeks,
     next_run_date,
     weekly_change_history,
 )
@@ -64,4 +64,4 @@ def _reports_as_sent(feed: DataFrame, until: date, tolerance: Decimal) -> DataFr
     compared = runs.unpivot("run_date", ["prev", "curr"], SNAPSHOT, "indication_date").dropna()
     # At most two rows per calendar week, however many quotes there are.
     seen = quotes.join(F.broadcast(compared), "indication_date").where(arrival <= F.col("run_date"))
-    return compare_sheets(seen, tolerance, "run_date")
+    return compare_weeks(seen, tolerance)

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from bondrecon.catalog import TOPICS, queries_of
+from bondrecon.operators import skew
 from bondrecon.operators.skew import skew_join
 from bondrecon.operators.snapshots import latest_snapshot
+from bondrecon.plans.weekly.changes import weekly_change_history
 from bondrecon.sources.folder import read_table
+from tests.support import RUN_DATE, rows_of
 
 REPORTS = {
     name: query
@@ -74,6 +77,35 @@ def test_both_weekly_sheets_are_picked_in_the_scan(large, tiny_dir, plan_of):
     assert "In(indication_date, [2024-06-21,2024-06-28])" in plan
 
 
+def sheets_of(rows, bond, week):
+    return rows.select(
+        F.concat(F.lit("b"), bond).alias("cusip"),
+        F.date_sub(F.lit(RUN_DATE), (7 * week).cast("int")).alias("indication_date"),
+        *(F.col("id").cast("decimal(18,6)").alias(name) for name in ("mid_price", "coupon")),
+        F.lit("A bond").alias("bond_name"),
+    )
+
+
+def test_a_longer_history_is_sorted_in_more_tasks(large, plan_of, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 1000, raising=False)
+    feed = sheets_of(large.range(20_000), F.col("id") % 2000, F.floor(F.col("id") / 2000))
+    history = weekly_change_history(feed, RUN_DATE)
+    assert "SortAggregate" not in plan_of(history).partition("Exchange ")[2]
+    tasks = rows_of(history.select(F.spark_partition_id()))
+    assert tasks.total() == 20_000
+    assert max(tasks.values()) < 1000
+
+
+def test_a_bond_requoted_in_bulk_is_reduced_before_it_is_gathered(large, plan_of):
+    others = sheets_of(large.range(20), F.col("id") % 10, F.floor(F.col("id") / 10))
+    flood = sheets_of(large.range(150_000), F.lit(0), F.lit(0))
+    history = weekly_change_history(others.union(flood), RUN_DATE)
+    assert "partial_max(struct" in plan_of(history).partition("Exchange ")[2]
+    week = history.where(history.run_date == RUN_DATE)
+    found = week.select("cusip_key", "prev_coupon", "curr_coupon").collect()
+    assert sorted(found) == [("B0", 10, 149_999), *((f"B{n}", n + 10, n) for n in range(1, 10))]
+
+
 def test_recent_quotes_filter_in_the_scan_and_reduce_before_shuffling(large, tiny_dir, plan_of):
     plan = plan_of(REPORTS["recent_quotes"](large, tiny_dir))
     assert "GreaterThanOrEqual(indication_date,2024-03-21)" in plan
