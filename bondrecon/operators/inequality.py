@@ -5,36 +5,74 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bondrecon.operators.skew import skew_join
+from bondrecon.operators.skew import crowded_groups, skew_join
+from bondrecon.storage.scratch import materialize
+
+Condition = tuple[str, str]
 
 _VALUE_BITS = 63
 
+# Comparing a row with so many others costs less than shuffling its forks.
+_FEW_ROWS = 16
+
 
 def less_than_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], *conditions: tuple[str, str]
+    left: DataFrame, right: DataFrame, on: Sequence[str], *conditions: Condition
 ) -> DataFrame:
     """The pairs with equal ``on`` that meet all ``conditions``: a left column below a right one.
 
-    The values are non-negative longs. One number is below another exactly if they agree down to
-    some bit where it has 0 and the other has 1. That *fork* is unique, so an equi-join on it makes
-    every wanted pair once and no other. Rows and forks that the other side's extreme rules out go
-    first, and each condition's fork joins the key of the next.
+    The values are non-negative longs. Where a key has few right rows, each left row is compared
+    with all of them. In larger groups only the wanted pairs are ever formed.
+    """
+    crowded = crowded_groups(right, on, _FEW_ROWS).select(*on)
+    if crowded.isEmpty():
+        return _compare_all(left, right, on, conditions)
+    pairs = _compare_all(left, _shuffled_join(right, crowded, on, "anti"), on, conditions)
+    left, right = (materialize(_shuffled_join(side, crowded, on, "semi")) for side in (left, right))
+    return pairs.unionByName(_join_on_forks(left, right, on, conditions))
+
+
+def _compare_all(
+    left: DataFrame, right: DataFrame, on: Sequence[str], conditions: Sequence[Condition]
+) -> DataFrame:
+    pairs = _shuffled_join(left, right, on)
+    for low, high in conditions:
+        pairs = pairs.where(F.col(low) < F.col(high))
+    return pairs
+
+
+def _join_on_forks(
+    left: DataFrame, right: DataFrame, on: Sequence[str], conditions: Sequence[Condition]
+) -> DataFrame:
+    """One number is below another exactly if they agree down to a bit where only the other has 1.
+
+    That *fork* is unique, so an equi-join on it makes every wanted pair once and no other. Rows and
+    forks that the other side's extreme rules out go first, and each condition's fork joins the key
+    of the next.
     """
     forks, extremes = [], F.col("_extremes")
     for step, (low, high) in enumerate(conditions):
         key, fork, pending = [*on, *forks], f"_fork_{step}", conditions[step:]
         highest = F.array(*(F.max(above) for _, above in pending)).alias("_extremes")
         lowest = F.array(*(F.min(below) for below, _ in pending)).alias("_extremes")
-        lows = skew_join(left, right.groupBy(*key).agg(highest), key)
-        highs = skew_join(right, left.groupBy(*key).agg(lowest), key)
+        lows = _shuffled_join(left, right.groupBy(*key).agg(highest), key)
+        highs = _shuffled_join(right, left.groupBy(*key).agg(lowest), key)
         for index, (below, above) in enumerate(pending):
             lows = lows.where(F.col(below) < extremes[index])
             highs = highs.where(F.col(above) > extremes[index])
         lows = lows.withColumn(fork, _forks(low, bit=0)).where(F.col(fork) <= extremes[0])
         highs = highs.withColumn(fork, _forks(high, bit=1)).where(F.col(fork) > extremes[0])
-        left, right = lows.drop("_extremes"), highs.drop("_extremes")
+        # Each side depends on both earlier ones, so an uncut plan would double with every step.
+        left, right = (materialize(side.drop("_extremes")) for side in (lows, highs))
         forks.append(fork)
-    return skew_join(left, right, [*on, *forks]).drop(*forks)
+    return _shuffled_join(left, right, [*on, *forks]).drop(*forks)
+
+
+def _shuffled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Spark takes exploded or compressed rows for few, and would gather them to broadcast them."""
+    return skew_join(left, right.hint("merge"), on, how)
 
 
 def _forks(column: str, bit: int) -> Column:

@@ -13,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from bondrecon.operators import inequality
 from bondrecon.operators.counts import value_counts
 from bondrecon.operators.fuzzy import similar_texts
 from bondrecon.operators.graphs import connected_components, find_roots
@@ -94,6 +95,28 @@ def test_the_less_than_join_meets_two_conditions_at_once(spark):
     assert rows_of(pairs) == Counter(expected)
 
 
+@pytest.mark.parametrize("few_rows", [0, 5, 100])
+def test_the_less_than_join_treats_small_and_large_groups_alike(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(inequality, "_FEW_ROWS", few_rows)
+    values = [None, 0, 1, 1, 2, 7, 8, 2**62, 2**63 - 1]
+    rows = [(key, value) for key, n in ((None, 9), (1, 9), (2, 5), (3, 6)) for value in values[:n]]
+    left = spark.createDataFrame([*rows, (4, 0)], "key int, low long")
+    right = spark.createDataFrame([*rows, (5, 9)], "key int, high long")
+    known = [row for row in rows if None not in row]
+    expected = [(key, a, b) for key, a in known for other, b in known if key == other and a < b]
+    assert rows_of(less_than_join(left, right, ["key"], ("low", "high"))) == Counter(expected)
+
+
+@pytest.mark.parametrize("group_rows", [3, 40])
+def test_the_less_than_join_broadcasts_no_exploded_rows(spark, capsys, group_rows):
+    values = F.explode(F.sequence(F.lit(1), F.lit(group_rows).cast("long"))).alias("a")
+    left = spark.range(50).select("id", values).withColumn("b", F.col("a"))
+    pairs = less_than_join(left, left.toDF("id", "c", "d"), ["id"], ("a", "c"), ("b", "d"))
+    assert len(pairs.collect()) == 50 * group_rows * (group_rows - 1) // 2
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_repeat_rows_spreads_a_large_count_over_tasks(spark):
     counts = {"one": 1, "full": 10, "over": 11, "many": 1000}
     df = spark.createDataFrame(list(counts.items()), "name string, copies long")
