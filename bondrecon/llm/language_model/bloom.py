@@ -4,30 +4,34 @@ A count is quantised to a level on a logarithmic scale, and its key is inserted
 level up to that one. Probing level after level until one is absent gives the count back: never a
 level too low, and rarely one too high. All bits of a key lie in one small block, so a filter can
 be built, stored and probed in pieces.
+
+Keys are evenly spread 64-bit hashes. A *segment* holds an equal range of them, and has as many
+blocks as its own counts need.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bondrecon.llm.support import arrays
-from bondrecon.llm.support.frames import Columns, map_batches, stage
-from bondrecon.llm.support.packets import Chunk, Packets, Records, Shuffle
-from bondrecon.llm.support.words import cut_bytes, text_bytes
+from bondrecon.llm.support.packets import Chunk, Packets, Records
 
 # Gives the estimated count of each key.
 Lookup = Callable[[np.ndarray], np.ndarray]
 
-COUNTS = Packets(key=np.uint64, count=np.int64)
+_LAST_KEY = 2**64 - 1
 
 BLOCK_BYTES = 256
 _BLOCK_WORDS = BLOCK_BYTES // 8
 _WORD_SHIFT = 65 - _BLOCK_WORDS.bit_length()
+
+# The size of a segment is a multiple of this.
 SEGMENT_BLOCKS = 2048
 SEGMENT_BYTES = SEGMENT_BLOCKS * BLOCK_BYTES
 
@@ -46,6 +50,20 @@ _SHUFFLED_BITS = arrays.mix(np.arange(_PATTERN_COUNT * 64)).reshape(-1, 64).args
 _PATTERNS = (np.uint64(1) << _SHUFFLED_BITS[:, :_PATTERN_BITS].astype(np.uint64)).sum(axis=1)
 
 
+@dataclass(frozen=True)
+class WholeFilter:
+    """The ``bits`` of all segments laid end to end, and the number of ``blocks`` in each."""
+
+    bits: np.ndarray
+    blocks: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """The estimated count of each key; 0 for an absent one."""
+        segment = segment_of(keys, len(self.blocks))
+        block = block_in_segment(keys, len(self.blocks), self.blocks[segment])
+        return probe(self.bits, arrays.offsets_of(self.blocks)[segment] + block, keys)
+
+
 @dataclass(frozen=True)
 class CountFilter:
     """A filter of so many ``segments``, stored as a ``table`` of those that have bits set."""
@@ -53,23 +71,24 @@ class CountFilter:
     segments: int
     table: DataFrame
 
-    @property
-    def blocks(self) -> int:
-        """The number of blocks that keys are spread over."""
-        return self.segments * SEGMENT_BLOCKS
-
-    @property
+    @cached_property
     def size_bytes(self) -> int:
         """The size of the whole bit array."""
-        return self.segments * SEGMENT_BYTES
+        growth = F.zeroifnull(F.sum(F.length("bits") - SEGMENT_BYTES))
+        return self.segments * SEGMENT_BYTES + self.table.agg(growth).first()[0]
 
-    def collect(self) -> np.ndarray:
+    def collect(self) -> WholeFilter:
         """The whole bit array. Check ``size_bytes`` first."""
-        bits = np.zeros((self.segments, SEGMENT_BYTES), np.uint8)
-        for batch in self.table.toArrow().to_batches():
-            rows = text_bytes(batch["bits"])[0].reshape(-1, SEGMENT_BYTES)
-            bits[batch["segment"].to_numpy()] = rows
-        return bits.ravel()
+        parts = [np.zeros(SEGMENT_BYTES, np.uint8)] * self.segments
+        stored = self.table.toArrow()
+        for segment, bits in zip(stored["segment"].to_pylist(), stored["bits"]):
+            parts[segment] = np.frombuffer(bits.as_buffer(), np.uint8)
+        return WholeFilter(np.concatenate(parts), np.array(list(map(len, parts))) // BLOCK_BYTES)
+
+
+def quantised(counts: np.ndarray) -> np.ndarray:
+    """What ``counts`` are read back as."""
+    return ESTIMATES[np.searchsorted(_LEVELS, counts, "right")]
 
 
 def bits_to_set(counts: np.ndarray) -> int:
@@ -82,41 +101,52 @@ def blocks_for(set_bits: int) -> int:
     return int(set_bits * _SIZE_PER_BIT_SET) // (8 * BLOCK_BYTES) + 1
 
 
-def build_filter(counts: DataFrame, set_bits: int) -> CountFilter:
-    """A half-full filter of the ``COUNTS`` packets, in which counts of one key add up."""
-    segments = blocks_for(set_bits) // SEGMENT_BLOCKS + 1
-    blocks, shuffle = segments * SEGMENT_BLOCKS, Shuffle(COUNTS, segments)
-    packets = map_batches(counts, partial(_to_segments, blocks=blocks, shuffle=shuffle), COUNTS.ddl)
-    fill = partial(_fill_segments, blocks=blocks)
-    table = shuffle.reduce(packets, fill, "segment long, bits binary")
-    return CountFilter(segments, stage(table))
+def fill_segment(keys: np.ndarray, counts: np.ndarray, segments: int) -> bytes:
+    """The bits of one among so many ``segments``, at most half full, from all its ``keys``."""
+    blocks = (blocks_for(bits_to_set(counts)) // SEGMENT_BLOCKS + 1) * SEGMENT_BLOCKS
+    bits = np.zeros(blocks * BLOCK_BYTES, np.uint8)
+    insert(bits, block_in_segment(keys, segments, blocks), keys, counts)
+    return bits.tobytes()
+
+
+def parts_of(segments: int, turns: int) -> list[range]:
+    """The segments in up to ``turns`` ranges of about equal length."""
+    bounds = sorted({segments * turn // turns for turn in range(turns + 1)})
+    return [range(start, stop) for start, stop in pairwise(bounds)]
+
+
+def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment that holds each key; segments ascend with keys."""
+    return np.minimum(keys // (_LAST_KEY // segments), segments - 1).view(np.int64)
 
 
-def place_of(keys: np.ndarray) -> np.ndarray:
-    """A different number for each key, which decides its block and its bits in any filter."""
-    return arrays.mix(keys)
+def beside(keys: np.ndarray, others: np.ndarray, segments: int) -> np.ndarray:
+    """The ``keys`` scaled down so that each lies in the same segment as its one of ``others``."""
+    width = _LAST_KEY // segments
+    starts = segment_of(others, segments).view(np.uint64) * width
+    return starts + np.minimum(keys // segments, width - 1)
 
 
-def block_at(places: np.ndarray, blocks: int) -> np.ndarray:
-    """The block at each place; blocks ascend with places."""
-    return (places // (2**64 // blocks + 1)).view(np.int64)
+def block_of(keys: np.ndarray, blocks: int | np.ndarray) -> np.ndarray:
+    """The block that holds each key; blocks ascend with keys."""
+    return (keys // (_LAST_KEY // np.uint64(blocks) + 1)).view(np.int64)
 
 
-def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
-    """The block that holds each key."""
-    return block_at(place_of(keys), blocks)
+def block_in_segment(keys: np.ndarray, segments: int, blocks: int | np.ndarray) -> np.ndarray:
+    """The block of each key within its segment, which has so many ``blocks``."""
+    return block_of(keys * segments, blocks)
 
 
 def block_order(keys: np.ndarray) -> np.ndarray:
     """An order that walks through any filter from front to back, and brings equal keys together."""
     bits = len(keys).bit_length()
-    placed = place_of(keys) >> bits << bits | np.arange(len(keys), dtype=np.uint64)
+    placed = keys >> bits << bits | np.arange(len(keys), dtype=np.uint64)
     return (np.sort(placed) & (1 << bits) - 1).view(np.int64)
 
 
 def insert(bits: np.ndarray, block: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
     """Set the bits of each key's levels in its ``block`` of ``bits``."""
-    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, place_of(keys) | 1
+    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, keys | 1
     for least in _LEAST_COUNT_PER_PROBE:
         if not len(reach := np.flatnonzero(counts >= least)):
             break
@@ -126,13 +156,13 @@ def insert(bits: np.ndarray, block: np.ndarray, keys: np.ndarray, counts: np.nda
 
 def probe(bits: np.ndarray, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The estimated count of each key; 0 for an absent one."""
-    return ESTIMATES[levels_at(bits, block, place_of(keys))]
+    return ESTIMATES[levels_at(bits, block, keys)]
 
 
-def levels_at(bits: np.ndarray, block: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """For the key at each place, the last level before one that is absent."""
-    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, places | 1
-    levels, alive = np.zeros(len(places), np.uint8), np.arange(len(places))
+def levels_at(bits: np.ndarray, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each key, the last level before one that is absent."""
+    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, keys | 1
+    levels, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(len(_LEAST_COUNT_PER_PROBE)):
         word, pattern = _next_probe(starts, hashes)
         if not len(present := np.flatnonzero(words.take(word) & pattern == pattern)):
@@ -166,22 +196,3 @@ def _next_probe(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.
     hashes *= arrays.GOLDEN
     pattern = (hashes >> 40 & _PATTERN_COUNT - 1).view(np.int64)
     return starts + (hashes >> _WORD_SHIFT).view(np.int64), _PATTERNS.take(pattern)
-
-
-def _to_segments(
-    batches: Iterator[pa.RecordBatch], blocks: int, shuffle: Shuffle
-) -> Iterator[Columns]:
-    for batch in batches:
-        records = COUNTS.unpack(batch)
-        yield shuffle.pack(block_of(records["key"], blocks) // SEGMENT_BLOCKS, records)
-
-
-def _fill_segments(chunks: Iterator[Chunk], blocks: int) -> Iterator[Columns]:
-    for totals in bucket_totals(chunks, COUNTS):
-        segment, block = np.divmod(block_of(totals["key"], blocks), SEGMENT_BLOCKS)
-        first, sizes = arrays.runs(segment)
-        bits = np.zeros(len(first) * SEGMENT_BYTES, np.uint8)
-        block += np.repeat(np.arange(len(first)) * SEGMENT_BLOCKS, sizes)
-        insert(bits, block, totals["key"], totals["count"])
-        bounds = np.arange(len(first) + 1) * SEGMENT_BYTES
-        yield {"segment": segment[first], "bits": cut_bytes(bits, bounds)}

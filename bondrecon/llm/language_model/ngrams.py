@@ -8,26 +8,31 @@ every n-gram and, for each context, the number ``t`` of different tokens that fo
     P(w)     = (max(c(w) - D, 0) + D * V / (V + 1)) / N
     P(w | h) = (max(c(h w) - D, 0) + D * t(h) * P(w | shorter h)) / c(h)
 
-for ``N`` training tokens of ``V`` kinds. All unknown words together count as one more kind.
+for ``N`` training tokens of ``V`` kinds. All unknown words together count as one more kind. For
+the few crowded contexts, ``t`` is added up over all segments and kept beside the filter.
 """
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondrecon.llm.language_model import bloom, sharded
+from bondrecon.llm.language_model.layout import Keys, Layout
 from bondrecon.llm.support import arrays, frames
 from bondrecon.llm.support.frames import Columns
-from bondrecon.llm.support.packets import Chunk, Packets, Shuffle, bucket_count
-from bondrecon.llm.support.words import LOWER_CASE, Words, cut_bytes
-from bondrecon.storage.scratch import pin
+from bondrecon.llm.support.packets import Chunk, Packets, Records, Shuffle, bucket_count
+from bondrecon.llm.support.words import LOWER_CASE, Words
+from bondrecon.session import setting
+from bondrecon.storage.scratch import materialized
 
 ORDER = 3
 DISCOUNT = 0.75
@@ -36,11 +41,16 @@ MAX_BROADCAST_BYTES = 192 << 20
 _END = np.uint64(arrays.GOLDEN)
 _TYPICAL_TOKEN_BYTES = 6
 
-# Counts are stored so many to a row, since Parquet is read in batches of thousands of rows.
-_COUNTS_PER_ROW = 128
+# A context is crowded from this share of a segment's tokens. One n-gram in so many, of one text in
+# so many, is looked at to find those. That decides only where n-grams lie; all of them are counted.
+_CROWDED_SHARE = 1 / 8
+_SAMPLE_STEP = 32
+
+_LARGE_ROWS_PER_FILE = 12
 
 # An n-gram's key is its context's key plus a ``tail`` taken from the hash of its last word.
 _NGRAMS = Packets(key=np.uint64, tail=np.uint32, count=np.int32)
+_SEGMENTS = "segment long, bits binary, tokens long, kinds long, followers map<int, long>"
 _SCORES = "n_tokens long, score double"
 
 # A batch of texts as one row: their keys and token counts, and the tokens as ids in a vocabulary.
@@ -62,6 +72,8 @@ class NgramModel:
 
     shape: Shape
     counts: bloom.CountFilter
+    layout: Layout
+    crowd_followers: np.ndarray
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Add ``n_tokens`` and ``score``, the log10 probability of each whole ``text``.
@@ -72,41 +84,50 @@ class NgramModel:
         The filter is broadcast if it has at most ``max_broadcast_bytes``. A larger one stays
         spread over the cluster and the keys travel to it, with the same scores.
         """
+        scorer = _Scorer(self.shape, self.layout, self.crowd_followers)
         if self.counts.size_bytes <= max_broadcast_bytes:
             bits = docs.sparkSession.sparkContext.broadcast(self.counts.collect())
-            score = partial(_score_by_probing, bits=bits, shape=self.shape)
+            score = partial(_score_by_probing, bits=bits, scorer=scorer)
             return frames.with_fields(docs, frames.text_function(score, _SCORES, text=docs["text"]))
-        return frames.attach(docs, self._score_sharded(docs), **frames.text_key())
+        return frames.attach(docs, self._score_sharded(docs, scorer), **frames.text_key())
 
-    def _score_sharded(self, docs: DataFrame) -> DataFrame:
+    def _score_sharded(self, docs: DataFrame, scorer: "_Scorer") -> DataFrame:
         """The scores under each ``text_key``. Texts are cut into tokens once, in fixed batches."""
-        key, order = frames.text_key(), self.shape.order
+        spark, key, turns = docs.sparkSession, frames.text_key(), self.shape.order + 1
         batches = frames.map_texts(docs.select(*frames.named(key), "text"), _pack_batch, _BATCH)
-        with frames.staging(docs.sparkSession):
-            askers = pin(batches.withColumn("asker", F.monotonically_increasing_id()))
-        informed = sharded.fetch_levels(
-            self.counts, askers, lambda row: _Tokens.unpack(row).keys(order), turns=order
-        )
-        score = partial(_score_from_levels, shape=self.shape)
-        scores = frames.stage(frames.map_rows(informed, score, f"{frames.TEXT_KEY}, {_SCORES}"))
+        score = partial(_score_from_levels, scorer=scorer)
+        with ExitStack() as held:
+            with frames.staging(spark), _large_rows(spark):
+                numbered = batches.withColumn("asker", F.monotonically_increasing_id())
+                askers = held.enter_context(materialized(numbered))
+            informed = sharded.fetch_levels(
+                self.counts, askers, lambda row: scorer.probes(_Tokens.unpack(row)).keys(), turns
+            )
+            scores = frames.stage(frames.map_rows(informed, score, f"{frames.TEXT_KEY}, {_SCORES}"))
         return scores.dropDuplicates(list(key))
 
 
 def train_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
     """Count the n-grams up to ``order`` in every row's ``text``, repeated rows included.
 
-    The filter is sized to what was counted, so its error rate is the same for any corpus.
+    Each segment of the filter is sized to what was counted, so the error rate has the same bound
+    for any corpus. Segments are filled in turns, and only the n-grams of one turn are on disk.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     texts = docs.select("text")
-    expected = F.sum(F.zeroifnull(F.octet_length("text")) / _TYPICAL_TOKEN_BYTES + 1)
-    shuffle = Shuffle(_NGRAMS, bucket_count(texts.agg(expected).first()[0] or 0))
-    counts = reduce(DataFrame.union, (_counted(texts, n, shuffle) for n in range(order, 0, -1)))
-    sums = (F.zeroifnull(F.sum(name)) for name in ("bits", "tokens", "kinds"))
-    bits, tokens, kinds = counts.agg(*sums).first()
-    stored = bloom.build_filter(counts.select(*bloom.COUNTS.fields), bits)
-    return NgramModel(Shape(order, tokens, kinds), stored)
+    size = F.sum(F.zeroifnull(F.octet_length("text")) / _TYPICAL_TOKEN_BYTES + 1)
+    layout = _layout_for(texts, order, texts.agg(size).first()[0] or 0)
+    parts = bloom.parts_of(layout.segments, max(order - 1, 1))
+    filled = reduce(DataFrame.union, (_filled(texts, order, layout, part) for part in parts))
+
+    tokens, kinds = filled.agg(*(F.zeroifnull(F.sum(name)) for name in ("tokens", "kinds"))).first()
+    totals = filled.select(F.explode("followers")).groupBy("key").agg(F.sum("value"))
+    followers = np.zeros(len(layout.crowded), np.int64)
+    for crowd, total in totals.collect():
+        followers[crowd] = total
+    stored = bloom.CountFilter(layout.segments, filled.select("segment", "bits"))
+    return NgramModel(Shape(order, tokens, kinds), stored, layout, bloom.quantised(followers))
 
 
 @dataclass(frozen=True)
@@ -122,15 +143,9 @@ class _Tokens:
     @staticmethod
     def unpack(row: Columns) -> "_Tokens":
         """The tokens in a ``_BATCH`` row."""
-        hashes = np.frombuffer(row["vocabulary"], np.uint64)[np.frombuffer(row["ids"], np.int32)]
+        hashes = np.frombuffer(row["vocabulary"], np.uint64).take(_unpack_ids(row["ids"]))
         return _Tokens(hashes, np.frombuffer(row["counts"], np.int64))
 
-    def keys(self, order: int) -> np.ndarray:
-        """Every key that scoring may look up, with repeats."""
-        longer = islice(self.ngrams(order), 1, None)
-        parts = (part[whole] for keys, contexts, whole in longer for part in (keys, contexts))
-        return np.concatenate([self.hashes, *parts])
-
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """From order 1 up: the key and context key of the n-gram that ends at each token, and
         whether that n-gram lies within its text."""
@@ -143,69 +158,140 @@ class _Tokens:
             yield keys, contexts, place >= n - 2
 
 
-def _counted(texts: DataFrame, n: int, shuffle: Shuffle) -> DataFrame:
-    """The counts of one order. Orders take turns, so only one shuffle is on disk."""
-    packets = frames.map_texts(texts, partial(_count, n=n, shuffle=shuffle), _NGRAMS.ddl)
-    ddl = "key binary, count binary, bits long, tokens long, kinds long"
-    return frames.stage(shuffle.reduce(packets, partial(_total, n=n), ddl))
+@dataclass(frozen=True)
+class _Probes:
+    """The filter's keys at each token of a batch of texts."""
+
+    counts: np.ndarray  # of tokens, per text
+    words: np.ndarray
+    longer: list[tuple[Keys, np.ndarray]]  # per order, with whether the n-gram is within its text
 
+    def keys(self) -> np.ndarray:
+        """Every key that scoring may look up, with repeats."""
+        parts = (key[whole] for keys, whole in self.longer for key in (keys.ngrams, keys.contexts))
+        return np.concatenate([self.words, *parts])
 
-def _count(batch: pa.RecordBatch, n: int, shuffle: Shuffle) -> Columns:
-    *_, (keys, contexts, whole) = _Tokens.of(batch["text"]).ngrams(n)
-    keys, tails = keys[whole], (keys - contexts)[whole]
-    counted = bloom.add_up({"key": keys, "tail": tails, "count": np.ones(len(keys), np.int64)})
-    return shuffle.pack(counted["key"] % shuffle.buckets, counted)
 
+@dataclass(frozen=True)
+class _Scorer:
+    """All of a model but its filter."""
 
-def _total(chunks: Iterator[Chunk], n: int) -> Iterator[Columns]:
-    """The counts to store, with a part of each context's followers, and their statistics."""
+    shape: Shape
+    layout: Layout
+    crowd_followers: np.ndarray
+
+    def probes(self, tokens: _Tokens) -> _Probes:
+        orders = islice(tokens.ngrams(self.shape.order), 1, None)
+        longer = [(self.layout.keys(keys, contexts), whole) for keys, contexts, whole in orders]
+        return _Probes(tokens.counts, self.layout.word_keys(tokens.hashes), longer)
+
+    def score(self, probes: _Probes, lookup: bloom.Lookup) -> Columns:
+        """Interpolate the orders. An n-gram is probed only if its parts are present, and its count
+        is capped by theirs, which screens out most of the filter's false positives."""
+
+        def look_up_where(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
+            found, asked = np.zeros(len(keys)), np.flatnonzero(chosen)
+            asked = asked[bloom.block_order(keys[asked])]
+            first, copies = arrays.runs(keys[asked])
+            found[asked] = np.repeat(lookup(keys[asked[first]]), copies)
+            return found
+
+        shape, if_crowded = self.shape, np.append(self.crowd_followers, 0)
+        count = look_up_where(np.ones(len(probes.words), bool), probes.words)
+        spread = DISCOUNT * shape.kinds / (shape.kinds + 1) if shape.kinds else 1
+        probability = (np.maximum(count - DISCOUNT, 0) + spread) / max(shape.tokens, 1)
+        for keys, whole in probes.longer:
+            context_count = np.roll(count, 1) * whole
+            followers = look_up_where((context_count > 0) & (keys.crowd < 0), keys.contexts)
+            followers = np.minimum(followers + if_crowded.take(keys.crowd), context_count)
+            bound = np.where(followers > 0, np.minimum(count, context_count), 0)
+            count = np.minimum(look_up_where(bound > 0, keys.ngrams), bound)
+            weight = np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * probability
+            np.divide(weight, context_count, out=probability, where=followers > 0)
+        logs = np.log10(np.minimum(probability, 1))
+        return {"n_tokens": probes.counts, "score": arrays.sums(logs, probes.counts)}
+
+
+def _large_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Parquet is read in batches of thousands of rows, so a file may hold only a few large ones."""
+    return setting(spark, "spark.sql.files.maxRecordsPerFile", str(_LARGE_ROWS_PER_FILE))
+
+
+def _layout_for(texts: DataFrame, order: int, expected_tokens: float) -> Layout:
+    segments, crowded = bucket_count(expected_tokens), []
+    if segments > 1:
+        some = texts.where(F.pmod(F.xxhash64("text"), _SAMPLE_STEP) == 0)
+        pick = partial(_sample_contexts, order=order, step=_SAMPLE_STEP)
+        hits = frames.map_texts(some, pick, "context long").groupBy("context").count()
+        least = _CROWDED_SHARE * expected_tokens / segments / _SAMPLE_STEP**2
+        crowded = sorted(row.context for row in hits.where(F.col("count") > least).collect())
+    return Layout(segments, np.array(crowded, np.int64).view(np.uint64))
+
+
+def _ngrams_in(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and context keys of all orders."""
+    keys, contexts, whole = map(np.concatenate, zip(*_Tokens.of(batch["text"]).ngrams(order)))
+    return keys[whole], contexts[whole]
+
+
+def _add_up(keys: np.ndarray, contexts: np.ndarray, **more: np.ndarray) -> Records:
+    ones = np.ones(len(keys), np.int64)
+    return bloom.add_up({"key": keys, "tail": keys - contexts, "count": ones} | more)
+
+
+def _sample_contexts(batch: pa.RecordBatch, order: int, step: int) -> Columns:
+    counted = _add_up(*_ngrams_in(batch, order))
+    contexts = (counted["key"] - counted["tail"])[counted["tail"] > 0]
+    return {"context": contexts.view(np.int64)[::step]}
+
+
+def _filled(texts: DataFrame, order: int, layout: Layout, part: range) -> DataFrame:
+    """The ``_SEGMENTS`` in ``part``, each of which is one bucket of a shuffle."""
+    shuffle = Shuffle(_NGRAMS, len(part))
+    count = partial(_count, order=order, layout=layout, part=part, shuffle=shuffle)
+    packets = frames.map_texts(texts, count, _NGRAMS.ddl)
+    with _large_rows(texts.sparkSession):
+        return frames.stage(shuffle.reduce(packets, partial(_fill, layout=layout), _SEGMENTS))
+
+
+def _count(
+    batch: pa.RecordBatch, order: int, layout: Layout, part: range, shuffle: Shuffle
+) -> Columns:
+    keys, contexts = _ngrams_in(batch, order)
+    segment = layout.segment_of(keys, contexts)
+    due = np.flatnonzero((segment >= part.start) & (segment < part.stop))
+    counted = _add_up(keys[due], contexts[due], bucket=segment[due] - part.start)
+    return shuffle.pack(counted["bucket"], counted)
+
+
+def _fill(chunks: Iterator[Chunk], layout: Layout) -> Iterator[Columns]:
     for totals in bloom.bucket_totals(chunks, _NGRAMS):
-        keys, counts = totals["key"], totals["count"]
-        if n > 1:
-            sums = bloom.add_up({"key": keys - totals["tail"], "count": np.ones_like(counts)})
-            keys, counts = np.append(keys, sums["key"]), np.append(counts, sums["count"])
-        bounds = np.append(np.arange(0, len(keys) + 1, _COUNTS_PER_ROW), len(keys))
-        first_row = np.arange(len(bounds) - 1) == 0
-        yield {
-            "key": cut_bytes(keys, bounds),
-            "count": cut_bytes(counts, bounds),
-            "bits": first_row * bloom.bits_to_set(counts),
-            "tokens": first_row * (totals["count"].sum() if n == 1 else 0),
-            "kinds": first_row * (len(totals["count"]) if n == 1 else 0),
-        }
-
-
-def _score(tokens: _Tokens, lookup: bloom.Lookup, shape: Shape) -> Columns:
-    """Interpolate the orders. An n-gram is probed only if its parts are present, and its count is
-    capped by theirs, which screens out most of the filter's false positives."""
-
-    def look_up_where(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        found, asked = np.zeros(len(keys)), np.flatnonzero(chosen)
-        asked = asked[bloom.block_order(keys[asked])]
-        first, copies = arrays.runs(keys[asked])
-        found[asked] = np.repeat(lookup(keys[asked[first]]), copies)
-        return found
-
-    count = look_up_where(np.ones(len(tokens.hashes), bool), tokens.hashes)
-    spread = DISCOUNT * shape.kinds / (shape.kinds + 1) if shape.kinds else 1
-    probability = (np.maximum(count - DISCOUNT, 0) + spread) / max(shape.tokens, 1)
-    for keys, contexts, whole in islice(tokens.ngrams(shape.order), 1, None):
-        context_count = np.roll(count, 1)
-        followers = np.minimum(look_up_where(whole & (context_count > 0), contexts), context_count)
-        bound = np.where(followers > 0, np.minimum(count, context_count), 0)
-        count = np.minimum(look_up_where(bound > 0, keys), bound)
-        weight = np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * probability
-        np.divide(weight, context_count, out=probability, where=followers > 0)
-    logs = np.log10(np.minimum(probability, 1))
-    return {"n_tokens": tokens.counts, "score": arrays.sums(logs, tokens.counts)}
-
-
-def _score_by_probing(batch: pa.RecordBatch, bits: Broadcast, shape: Shape) -> Columns:
-    def lookup(keys: np.ndarray) -> np.ndarray:
-        block = bloom.block_of(keys, len(bits.value) // bloom.BLOCK_BYTES)
-        return bloom.probe(bits.value, block, keys)
-
-    return _score(_Tokens.of(batch["text"]), lookup, shape)
+        keys, contexts, counts = totals["key"], totals["key"] - totals["tail"], totals["count"]
+        segment = layout.segment_of(keys, contexts)
+        for start, size in zip(*arrays.runs(segment)):
+            own = slice(start, start + size)
+            filled = _segment(keys[own], contexts[own], counts[own], layout)
+            yield {"segment": [segment[start]]} | filled
+
+
+def _segment(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray, layout: Layout) -> Columns:
+    """A segment's bits and statistics, with its part of each crowded context's followers."""
+    single = keys == contexts
+    longer = layout.keys(keys[~single], contexts[~single])
+    followed, followers = np.unique(longer.contexts[longer.crowd < 0], return_counts=True)
+    crowds, shares = np.unique(longer.crowd[longer.crowd >= 0], return_counts=True)
+    stored = np.concatenate([layout.word_keys(keys[single]), longer.ngrams, followed])
+    values = np.concatenate([counts[single], counts[~single], followers])
+    return {
+        "bits": [bloom.fill_segment(stored, values, layout.segments)],
+        "tokens": [counts[single].sum()],
+        "kinds": [single.sum()],
+        "followers": [list(zip(crowds.tolist(), shares.tolist()))],
+    }
+
+
+def _score_by_probing(batch: pa.RecordBatch, bits: Broadcast, scorer: _Scorer) -> Columns:
+    return scorer.score(scorer.probes(_Tokens.of(batch["text"])), bits.value.look_up)
 
 
 def _pack_batch(batch: pa.RecordBatch) -> Columns:
@@ -216,12 +302,25 @@ def _pack_batch(batch: pa.RecordBatch) -> Columns:
         "row_digest": batch["row_digest"],
         "counts": tokens.counts,
         "vocabulary": coded.dictionary,
-        "ids": coded.indices,
     }
-    return {name: [np.asarray(values).tobytes()] for name, values in fields.items()}
+    packed = {name: [np.asarray(values).tobytes()] for name, values in fields.items()}
+    return packed | {"ids": [_pack_ids(coded.indices.to_numpy())]}
+
+
+def _pack_ids(ids: np.ndarray) -> bytes:
+    """Compress ids that are numbered as they first appear; such an appearance is written as 0."""
+    is_first = np.diff(np.maximum.accumulate(ids), prepend=-1) > 0
+    codes = np.where(is_first, 0, ids + 1).astype("<u4")
+    return zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack_ids(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    codes = np.stack(planes, axis=1).ravel().view("<i4")
+    return np.where(codes == 0, np.cumsum(codes == 0), codes) - 1
 
 
-def _score_from_levels(row: Columns, shape: Shape) -> Columns:
-    tokens = _Tokens.unpack(row)
-    scores = _score(tokens, sharded.lookup_in(tokens.keys(shape.order), row["levels"]), shape)
+def _score_from_levels(row: Columns, scorer: _Scorer) -> Columns:
+    probes = scorer.probes(_Tokens.unpack(row))
+    scores = scorer.score(probes, sharded.lookup_in(probes.keys(), row["levels"]))
     return {name: np.frombuffer(row[name], np.int64) for name in ("row_id", "row_digest")} | scores

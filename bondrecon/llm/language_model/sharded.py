@@ -1,17 +1,17 @@
 """Probing a Bloom filter that is too large to broadcast, by sending the keys to its segments.
 
 An *asker* is a row that wants the counts of many keys, such as a batch of texts. It sends each
-distinct key once, in the order of their places in the filter, so even the most frequent word
-crowds no segment. A segment returns one level per key and not the keys themselves: laid end to end
-in segment order, the levels line up with the asker's sorted keys again.
+distinct key once, in ascending order, so even the most frequent word crowds no segment. A segment
+returns one level per key and not the keys themselves: laid end to end in segment order, the levels
+line up with the asker's sorted keys again.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ from bondrecon.llm.support.words import cut_bytes, text_bytes
 
 KeysOf = Callable[[Columns], np.ndarray]
 
-_QUESTIONS = Packets(place=np.uint64, asker=np.int64)
+_QUESTIONS = Packets(work="keys", asker=np.int64, keys=np.int32, wanted=bytes)
 _ANSWERS = Packets(work="keys", asker=np.int64, segment=np.int32, keys=np.int32, levels=bytes)
 _ASKERS_PER_BUCKET = 8
 
@@ -37,8 +37,7 @@ def fetch_levels(
     probed in so many ``turns``, a part in each, so only that share of the keys is on disk at once.
     """
     home = Shuffle(_ANSWERS, askers.count() // _ASKERS_PER_BUCKET + 1)
-    segments, width = range(counts.segments), ceil(counts.segments / turns)
-    parts = (segments[first : first + width] for first in segments[::width])
+    parts = bloom.parts_of(counts.segments, turns)
     answers = [stage(_probe_part(counts, part, askers, keys_of, home)) for part in parts]
     levels = home.reduce(reduce(DataFrame.union, answers), _line_up, "asker long, levels binary")
     # Spark would judge the levels by their compressed size, and might broadcast them.
@@ -47,56 +46,66 @@ def fetch_levels(
 
 def lookup_in(keys: np.ndarray, levels: bytes) -> bloom.Lookup:
     """The estimated counts of any of the ``keys`` whose ``levels`` were fetched."""
-    places, found = arrays.distinct(bloom.place_of(keys)), np.frombuffer(levels, np.uint8)
-    return lambda asked: bloom.ESTIMATES[found[np.searchsorted(places, bloom.place_of(asked))]]
+    wanted, found = arrays.distinct(keys), np.frombuffer(zstandard.decompress(levels), np.uint8)
+    return lambda asked: bloom.ESTIMATES[found[np.searchsorted(wanted, asked)]]
 
 
 def _probe_part(
     counts: bloom.CountFilter, part: range, askers: DataFrame, keys_of: KeysOf, home: Shuffle
 ) -> DataFrame:
     """The answers of the segments in ``part``. Each is a bucket, and sorts before its questions."""
-    outward, blocks = Shuffle(_QUESTIONS, len(part)), counts.blocks
-    ask = partial(_ask, keys_of=keys_of, blocks=blocks, part=part, outward=outward)
+    outward = Shuffle(_QUESTIONS, len(part))
+    ask = partial(_ask, keys_of=keys_of, segments=counts.segments, part=part, outward=outward)
     questions = outward.route(map_rows(askers, ask, _QUESTIONS.ddl))
     segments = counts.table.where(F.col("segment").between(part[0], part[-1])).select(
         (F.col("segment") - part[0]).alias("bucket"),
-        F.lit(bloom.SEGMENT_BYTES // 8).alias("size"),
+        (F.length("bits") / 8).cast("long").alias("size"),
         "bits",
     )
     rows = questions.unionByName(segments, allowMissingColumns=True)
-    answer = partial(_answer, blocks=blocks, home=home)
+    answer = partial(_answer, segments=counts.segments, home=home)
     return reduce_buckets(rows, len(part), answer, _ANSWERS.ddl, order=[F.isnull("bits")])
 
 
-def _ask(row: Columns, keys_of: KeysOf, blocks: int, part: range, outward: Shuffle) -> Columns:
-    places = arrays.distinct(bloom.place_of(keys_of(row)))
-    segments = bloom.block_at(places, blocks) // bloom.SEGMENT_BLOCKS
-    start, stop = np.searchsorted(segments, [part.start, part.stop])
-    questions = {"place": places[start:stop], "asker": np.full(stop - start, row["asker"])}
-    return outward.pack(segments[start:stop] - part.start, questions)
+def _ask(row: Columns, keys_of: KeysOf, segments: int, part: range, outward: Shuffle) -> Columns:
+    wanted = keys_of(row)
+    segment = bloom.segment_of(wanted, segments)
+    wanted = arrays.distinct(wanted.compress((segment >= part.start) & (segment < part.stop)))
+    segment = bloom.segment_of(wanted, segments)
+    first, keys = arrays.runs(segment)
+    questions = {
+        "asker": np.full(len(keys), row["asker"]),
+        "keys": keys,
+        "wanted": cut_bytes(wanted, arrays.offsets_of(keys)),
+    }
+    return outward.pack(segment[first] - part.start, questions)
 
 
 def _with_bits(chunks: Iterator[Chunk]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Rows of one segment at a time, with its bits; a segment that is not stored has none set."""
+    """Questions to one segment at a time, with its bits; one that is not stored has none set."""
     current, bits = None, None
     for rows, _ in chunks:
         buckets = rows["bucket"].to_numpy()
         for start, count in zip(*arrays.runs(buckets)):
+            stored = rows["bits"][start].as_py()
             if buckets[start] != current:
-                stored = rows["bits"][start].as_py() or bytes(bloom.SEGMENT_BYTES)
-                current, bits = buckets[start], np.frombuffer(stored, np.uint8)
-            yield rows.slice(start, count), bits
+                current = buckets[start]
+                bits = np.frombuffer(stored or bytes(bloom.SEGMENT_BYTES), np.uint8)
+            if len(questions := rows[start + bool(stored) : start + count]):
+                yield questions, bits
 
 
-def _answer(chunks: Iterator[Chunk], blocks: int, home: Shuffle) -> Iterator[Columns]:
+def _answer(chunks: Iterator[Chunk], segments: int, home: Shuffle) -> Iterator[Columns]:
     for rows, bits in _with_bits(chunks):
         asked = _QUESTIONS.unpack(rows)
-        segment, block = np.divmod(bloom.block_at(asked["place"], blocks), bloom.SEGMENT_BLOCKS)
-        first, keys = arrays.runs(asked["asker"])
-        levels = cut_bytes(bloom.levels_at(bits, block, asked["place"]), arrays.offsets_of(keys))
-        askers = asked["asker"][first]
-        answers = {"asker": askers, "segment": segment[first], "keys": keys, "levels": levels}
-        yield home.pack(home.bucket_of(askers), answers)
+        wanted = text_bytes(asked["wanted"])[0].view(np.uint64)
+        block = bloom.block_in_segment(wanted, segments, len(bits) // bloom.BLOCK_BYTES)
+        bounds = arrays.offsets_of(asked["keys"])
+        answers = asked | {
+            "segment": bloom.segment_of(wanted[bounds[:-1]], segments),
+            "levels": cut_bytes(bloom.levels_at(bits, block, wanted), bounds),
+        }
+        yield home.pack(home.bucket_of(asked["asker"]), answers)
 
 
 def _line_up(chunks: Iterator[Chunk]) -> Iterator[Columns]:
@@ -111,4 +120,5 @@ def _line_up(chunks: Iterator[Chunk]) -> Iterator[Columns]:
         levels, bounds = text_bytes(answers["levels"].take(order))
         askers = answers["asker"][order]
         first = arrays.runs(askers)[0]
-        yield {"asker": askers[first], "levels": cut_bytes(levels, bounds[[*first, len(order)]])}
+        own = np.split(levels, bounds[first[1:]])
+        yield {"asker": askers[first], "levels": [zstandard.compress(part, 1) for part in own]}

@@ -3,15 +3,18 @@
 import random
 from collections import Counter
 from math import log10
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from bondrecon.llm import queries
-from bondrecon.llm.language_model import bloom, sharded
+from bondrecon.llm.language_model import bloom, ngrams, sharded
 from bondrecon.llm.language_model.ngrams import train_ngram_model
 from bondrecon.llm.language_model.unigrams import score_unigrams
+from bondrecon.storage.scratch import shared_folder
 from tests.llm import corpora
 from tests.llm.corpora import corpus
 
@@ -136,6 +139,39 @@ def test_counts_do_not_depend_on_batches_or_buckets(spark, model, tiny_buckets):
     assert totals[0] == pytest.approx(totals[1], rel=0.01)
 
 
+def test_training_and_scoring_leave_little_but_the_filter_on_disk(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.iterdir())
+
+    def bytes_left():
+        files = (file for new in set(folder.iterdir()) - before for file in new.rglob("part-*"))
+        return sum(file.stat().st_size for file in files)
+
+    docs = corpus(spark, [(n, " ".join(f"w{n}x{k}" for k in range(1000))) for n in range(100)])
+    trained = train_ngram_model(docs)
+    assert trained.shape.kinds == 100_001
+    assert 0 < bytes_left() < 1.2 * trained.counts.size_bytes
+    scored = trained.score(docs, max_broadcast_bytes=0)
+    assert bytes_left() < 1.5 * trained.counts.size_bytes
+    assert Counter(scored.collect()) == Counter(trained.score(docs).collect())
+
+
+def test_a_word_with_many_followers_is_spread_and_scores_the_same(spark, request, monkeypatch):
+    rows = [(n, " ".join(f"of the w{n}x{place}" for place in range(40))) for n in range(50)]
+    docs = corpus(spark, [*rows, (50, "the end of the w1x1 the"), (51, None)])
+    expected = Counter(train_ngram_model(corpus(spark, rows)).score(docs).collect())
+
+    request.getfixturevalue("tiny_buckets")
+    monkeypatch.setattr(ngrams, "_SAMPLE_STEP", 2)
+    spread = train_ngram_model(corpus(spark, rows))
+    assert Counter(spread.score(docs).collect()) == expected
+    assert Counter(spread.score(docs, max_broadcast_bytes=0).collect()) == expected
+    segments = spread.counts.table.collect()
+    set_bits = [int.from_bytes(row.bits, "big").bit_count() for row in segments]
+    assert len(set_bits) > 5
+    assert max(set_bits) < 1.3 * np.mean(set_bits)
+
+
 @pytest.mark.parametrize("max_frequent_words", [20, 10**6])
 def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, max_frequent_words):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
