@@ -9,7 +9,7 @@ Keys are evenly spread 64-bit hashes. A *segment* holds an equal range of them,
 blocks as its own counts need.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -20,13 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondrecon.llm.support import arrays
-from bondrecon.llm.support.packets import Chunk, Packets, Records
 
 # Gives the estimated count of each key.
 Lookup = Callable[[np.ndarray], np.ndarray]
 
 _LAST_KEY = 2**64 - 1
 
+# So many keys are inserted or probed together, which keeps the work within the processor's cache.
+_KEYS_AT_ONCE = 1 << 15
+
 BLOCK_BYTES = 256
 _BLOCK_WORDS = BLOCK_BYTES // 8
 _WORD_SHIFT = 65 - _BLOCK_WORDS.bit_length()
@@ -46,6 +48,7 @@ ESTIMATES = np.concatenate([[0], (_LEVELS[:-1] + _LEVELS[1:] - 1) / 2, _LEVELS[-
 _PATTERN_BITS, _PATTERN_COUNT = 4, 1 << 12
 _SIZE_PER_BIT_SET = 1.6
 _LEAST_COUNT_PER_PROBE = np.concatenate([_LEVELS[:1], _LEVELS])
+_FACTOR_AFTER_PROBES = np.array([arrays.GOLDEN**n % 2**64 for n in range(256)], np.uint64)
 _SHUFFLED_BITS = arrays.mix(np.arange(_PATTERN_COUNT * 64)).reshape(-1, 64).argsort(axis=1)
 _PATTERNS = (np.uint64(1) << _SHUFFLED_BITS[:, :_PATTERN_BITS].astype(np.uint64)).sum(axis=1)
 
@@ -91,9 +94,16 @@ def quantised(counts: np.ndarray) -> np.ndarray:
     return ESTIMATES[np.searchsorted(_LEVELS, counts, "right")]
 
 
+def probes_for(counts: np.ndarray) -> np.ndarray:
+    """How many probes a key is sure to pass once it is inserted with each positive count."""
+    probes, more = np.full(len(counts), 2, np.uint8), np.flatnonzero(counts > 1)
+    probes[more] = np.searchsorted(_LEAST_COUNT_PER_PROBE, counts.take(more), "right")
+    return probes
+
+
 def bits_to_set(counts: np.ndarray) -> int:
     """How many bits inserting these positive ``counts`` sets at most."""
-    return _PATTERN_BITS * int(np.searchsorted(_LEAST_COUNT_PER_PROBE, counts, "right").sum())
+    return _PATTERN_BITS * int(probes_for(counts).sum())
 
 
 def blocks_for(set_bits: int) -> int:
@@ -109,9 +119,10 @@ def fill_segment(keys: np.ndarray, counts: np.ndarray, segments: int) -> bytes:
     return bits.tobytes()
 
 
-def parts_of(segments: int, turns: int) -> list[range]:
-    """The segments in up to ``turns`` ranges of about equal length."""
-    bounds = sorted({segments * turn // turns for turn in range(turns + 1)})
+def parts_of(segments: int, turns: int, taper: float = 1) -> list[range]:
+    """The segments in up to ``turns`` ranges, each about ``taper`` times as long as the last."""
+    ends = np.cumsum(taper ** np.arange(turns))
+    bounds = sorted({0, segments, *(int(segments * end // ends[-1]) for end in ends[:-1])})
     return [range(start, stop) for start, stop in pairwise(bounds)]
 
 
@@ -120,6 +131,13 @@ def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
     return np.minimum(keys // (_LAST_KEY // segments), segments - 1).view(np.int64)
 
 
+def in_part(keys: np.ndarray, part: range, segments: int) -> np.ndarray:
+    """Whether the ``segment_of`` each key is in ``part``."""
+    width = _LAST_KEY // segments
+    last = part.stop * width - 1 if part.stop < segments else _LAST_KEY
+    return (keys >= part.start * width) & (keys <= last)
+
+
 def beside(keys: np.ndarray, others: np.ndarray, segments: int) -> np.ndarray:
     """The ``keys`` scaled down so that each lies in the same segment as its one of ``others``."""
     width = _LAST_KEY // segments
@@ -144,14 +162,25 @@ def block_order(keys: np.ndarray) -> np.ndarray:
     return (np.sort(placed) & (1 << bits) - 1).view(np.int64)
 
 
+def rank_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key first occurs, by ascending key, and each key's place in that list."""
+    order = block_order(keys)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        # Only keys that differ in their last bits alone are out of order.
+        exact = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(exact), ordered.take(exact)
+    opens = np.ones(len(keys), bool)
+    opens[1:] = ordered[1:] != ordered[:-1]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(opens) - 1
+    return order.compress(opens), ranks
+
+
 def insert(bits: np.ndarray, block: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
     """Set the bits of each key's levels in its ``block`` of ``bits``."""
-    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, keys | 1
-    for least in _LEAST_COUNT_PER_PROBE:
-        if not len(reach := np.flatnonzero(counts >= least)):
-            break
-        starts, hashes, counts = starts[reach], hashes[reach], counts[reach]
-        np.bitwise_or.at(words, *_next_probe(starts, hashes))
+    for some in _slices(len(keys)):
+        _insert(bits.view(np.uint64), block[some] * _BLOCK_WORDS, keys[some] | 1, counts[some])
 
 
 def probe(bits: np.ndarray, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -159,36 +188,43 @@ def probe(bits: np.ndarray, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return ESTIMATES[levels_at(bits, block, keys)]
 
 
-def levels_at(bits: np.ndarray, block: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For each key, the last level before one that is absent."""
-    words, starts, hashes = bits.view(np.uint64), block * _BLOCK_WORDS, keys | 1
-    levels, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-    for level in range(len(_LEAST_COUNT_PER_PROBE)):
+def levels_at(
+    bits: np.ndarray, block: np.ndarray, keys: np.ndarray, inserted: np.ndarray | None = None
+) -> np.ndarray:
+    """For each key, the last level before one that is absent.
+
+    Given the counts that the keys were ``inserted`` with, probing starts above their own levels.
+    """
+    passed = np.zeros(len(keys), np.uint8) if inserted is None else probes_for(inserted)
+    for some in _slices(len(keys)):
+        hashes = (keys[some] | 1) * _FACTOR_AFTER_PROBES.take(passed[some])
+        passed[some] += _probes_passed(bits.view(np.uint64), block[some] * _BLOCK_WORDS, hashes)
+    return passed.clip(1, len(_LEAST_COUNT_PER_PROBE)) - 1
+
+
+def _slices(keys: int) -> list[slice]:
+    return [slice(start, start + _KEYS_AT_ONCE) for start in range(0, keys, _KEYS_AT_ONCE)]
+
+
+def _insert(words: np.ndarray, starts: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> None:
+    for least in _LEAST_COUNT_PER_PROBE:
+        if not len(reach := np.flatnonzero(counts >= least)):
+            break
+        if len(reach) < len(counts):
+            starts, hashes, counts = starts.take(reach), hashes.take(reach), counts.take(reach)
+        np.bitwise_or.at(words, *_next_probe(starts, hashes))
+
+
+def _probes_passed(words: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    passed, alive = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
+    for before in range(len(_LEAST_COUNT_PER_PROBE)):
         word, pattern = _next_probe(starts, hashes)
         if not len(present := np.flatnonzero(words.take(word) & pattern == pattern)):
             break
-        starts, hashes, alive = starts.take(present), hashes.take(present), alive.take(present)
-        levels[alive] = level
-    return levels
-
-
-def add_up(records: Records) -> Records:
-    """One record per ``key``, with the sum of its ``count``."""
-    keys = records["key"]
-    first = arrays.first_equal(arrays.mix(keys), lambda a, b: keys[a] != keys[b])
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, first, records["count"].astype(np.int64, copy=False))
-    distinct = np.flatnonzero(totals)
-    return {name: values[distinct] for name, values in (records | {"count": totals}).items()}
-
-
-def bucket_totals(chunks: Iterator[Chunk], layout: Packets) -> Iterator[Records]:
-    """The ``add_up`` of whole buckets."""
-    carried = []
-    for packets, continues in chunks:
-        carried = [add_up(layout.unpack(packets, *carried))]
-        if not continues:
-            yield carried.pop()
+        if len(present) < len(alive):
+            starts, hashes, alive = starts.take(present), hashes.take(present), alive.take(present)
+        passed[alive] = before + 1
+    return passed
 
 
 def _next_probe(starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,14 +6,16 @@ n-grams of a *crowded* context, which would swamp a segment, are spread over all
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from bondrecon.llm.language_model import bloom
 from bondrecon.llm.support.arrays import mix
 
+# The directory of the crowded contexts has 2 to this power times as many slots as entries.
+_SPARE_BITS = 6
+
 
 @dataclass(frozen=True)
 class Keys:
@@ -29,7 +31,7 @@ class Keys:
 
 @dataclass(frozen=True)
 class Layout:
-    """The number of ``segments``, and the hashes of the ``crowded`` contexts."""
+    """The number of ``segments``, and the ``crowded`` contexts' hashes, sorted as signed."""
 
     segments: int
     crowded: np.ndarray
@@ -39,14 +41,35 @@ class Layout:
         return mix(words)
 
     def keys(self, ngrams: np.ndarray, contexts: np.ndarray) -> Keys:
-        """The filter's keys for the hashes of longer n-grams and of their contexts."""
+        """The filter's keys for hashes of n-grams and contexts; a single token is its own."""
         own, home, crowd = mix(ngrams), mix(contexts), self._crowd(contexts)
-        return Keys(np.where(crowd < 0, bloom.beside(own, home, self.segments), own), home, crowd)
+        moved = (crowd < 0) & (ngrams != contexts)
+        return Keys(np.where(moved, bloom.beside(own, home, self.segments), own), home, crowd)
+
+    def in_part(self, ngrams: np.ndarray, contexts: np.ndarray, part: range) -> np.ndarray:
+        """Whether each n-gram's segment is in ``part``; a single token is its own context."""
+        deciding = ngrams - contexts
+        deciding *= self._search(contexts)[1]
+        deciding += contexts
+        return bloom.in_part(mix(deciding), part, self.segments)
+
+    @cached_property
+    def _directory(self) -> tuple[int, np.ndarray, np.ndarray]:
+        """The shift from hash to slot, each slot's first place in the list, and that list."""
+        bits = len(self.crowded).bit_length() + _SPARE_BITS
+        listed = np.append(self.crowded.view(np.int64), np.iinfo(np.int64).max)
+        return 64 - bits, np.searchsorted(listed, np.arange(1 << bits) << 64 - bits), listed
 
-    def segment_of(self, ngrams: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-        """The segment of each n-gram; a single token is given as its own context."""
-        deciding = np.where(self._crowd(contexts) < 0, contexts, ngrams)
-        return bloom.segment_of(mix(deciding), self.segments)
+    def _search(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each context belongs among the crowded ones, and whether it is there."""
+        (shift, first, listed), wanted = self._directory, contexts.view(np.int64)
+        place = first.take((contexts >> shift).view(np.int64))
+        found = listed.take(place)
+        later = np.flatnonzero(found < wanted)
+        place[later] = np.searchsorted(listed, wanted[later])
+        found[later] = listed[place[later]]
+        return place, found == wanted
 
     def _crowd(self, contexts: np.ndarray) -> np.ndarray:
-        return pc.index_in(contexts, pa.array(self.crowded)).fill_null(-1).to_numpy()
+        place, is_crowded = self._search(contexts)
+        return (place + 1) * is_crowded - 1

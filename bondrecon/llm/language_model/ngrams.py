@@ -12,9 +12,9 @@ for ``N`` training tokens of ``V`` kinds. All unknown words together count as on
 the few crowded contexts, ``t`` is added up over all segments and kept beside the filter.
 """
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import islice
 
@@ -22,17 +22,15 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bondrecon.llm.language_model import bloom, sharded
+from bondrecon.llm.language_model import askers, bloom, counting, sharded
 from bondrecon.llm.language_model.layout import Keys, Layout
 from bondrecon.llm.support import arrays, frames
 from bondrecon.llm.support.frames import Columns
-from bondrecon.llm.support.packets import Chunk, Packets, Records, Shuffle, bucket_count
+from bondrecon.llm.support.packets import Records, bucket_count
 from bondrecon.llm.support.words import LOWER_CASE, Words
-from bondrecon.session import setting
-from bondrecon.storage.scratch import materialized
 
 ORDER = 3
 DISCOUNT = 0.75
@@ -46,12 +44,12 @@ _TYPICAL_TOKEN_BYTES = 6
 _CROWDED_SHARE = 1 / 8
 _SAMPLE_STEP = 32
 
-_LARGE_ROWS_PER_FILE = 12
+# Finished segments take disk too, so each turn fills only this share of the number before.
+_TURN_TAPER = 0.8
+_ANSWER_TURNS = 2
 
-# An n-gram's key is its context's key plus a ``tail`` taken from the hash of its last word.
-_NGRAMS = Packets(key=np.uint64, tail=np.uint32, count=np.int32)
-_SEGMENTS = "segment long, bits binary, tokens long, kinds long, followers map<int, long>"
 _SCORES = "n_tokens long, score double"
+_KEYED_SCORES = f"{frames.TEXT_KEY}, {_SCORES}"
 
 # A batch of texts as one row: their keys and token counts, and the tokens as ids in a vocabulary.
 _BATCH = "row_id binary, row_digest binary, counts binary, vocabulary binary, ids binary"
@@ -74,6 +72,7 @@ class NgramModel:
     counts: bloom.CountFilter
     layout: Layout
     crowd_followers: np.ndarray
+    known_scores: DataFrame | None = None  # by ``text_key``
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """Add ``n_tokens`` and ``score``, the log10 probability of each whole ``text``.
@@ -81,9 +80,12 @@ class NgramModel:
         They replace columns of the same names. A null or empty text is the end token alone, equal
         texts score the same, and an untrained model gives every text 0.
 
-        The filter is broadcast if it has at most ``max_broadcast_bytes``. A larger one stays
-        spread over the cluster and the keys travel to it, with the same scores.
+        If training has scored all these rows, the filter is not probed again. Otherwise it is
+        broadcast if it has at most ``max_broadcast_bytes``. A larger one stays spread over the
+        cluster and the keys travel to it. The scores are the same in each case.
         """
+        if self._has_scored(docs):
+            return frames.attach(docs, self.known_scores, **frames.text_key())
         scorer = _Scorer(self.shape, self.layout, self.crowd_followers)
         if self.counts.size_bytes <= max_broadcast_bytes:
             bits = docs.sparkSession.sparkContext.broadcast(self.counts.collect())
@@ -91,71 +93,88 @@ class NgramModel:
             return frames.with_fields(docs, frames.text_function(score, _SCORES, text=docs["text"]))
         return frames.attach(docs, self._score_sharded(docs, scorer), **frames.text_key())
 
+    def _has_scored(self, docs: DataFrame) -> bool:
+        if self.known_scores is None:
+            return False
+        keys = docs.select(*frames.named(frames.text_key()))
+        return keys.join(self.known_scores, keys.columns, "anti").isEmpty()
+
     def _score_sharded(self, docs: DataFrame, scorer: "_Scorer") -> DataFrame:
-        """The scores under each ``text_key``. Texts are cut into tokens once, in fixed batches."""
-        spark, key, turns = docs.sparkSession, frames.text_key(), self.shape.order + 1
-        batches = frames.map_texts(docs.select(*frames.named(key), "text"), _pack_batch, _BATCH)
-        score = partial(_score_from_levels, scorer=scorer)
-        with ExitStack() as held:
-            with frames.staging(spark), _large_rows(spark):
-                numbered = batches.withColumn("asker", F.monotonically_increasing_id())
-                askers = held.enter_context(materialized(numbered))
+        """The scores under each ``text_key``."""
+        turns, score = self.shape.order + 1, partial(_score_from_levels, scorer=scorer)
+        with _batches(docs) as batches:
             informed = sharded.fetch_levels(
-                self.counts, askers, lambda row: scorer.probes(_Tokens.unpack(row)).keys(), turns
+                self.counts, batches, lambda row: scorer.probes(_Tokens.unpack(row)).keys(), turns
             )
-            scores = frames.stage(frames.map_rows(informed, score, f"{frames.TEXT_KEY}, {_SCORES}"))
-        return scores.dropDuplicates(list(key))
+            scores = frames.stage(frames.map_rows(informed, score, _KEYED_SCORES))
+        return scores.dropDuplicates(list(frames.text_key()))
 
 
-def train_ngram_model(docs: DataFrame, order: int = ORDER) -> NgramModel:
+def train_ngram_model(
+    docs: DataFrame, order: int = ORDER, held_out: DataFrame | None = None
+) -> NgramModel:
     """Count the n-grams up to ``order`` in every row's ``text``, repeated rows included.
 
     Each segment of the filter is sized to what was counted, so the error rate has the same bound
     for any corpus. Segments are filled in turns, and only the n-grams of one turn are on disk.
+
+    To score the corpus that the model learns from, give the rest of it as ``held_out``, even if
+    that is no rows. Those are not counted. Each segment is then probed for both tables as soon as
+    it is filled, which spares ``score`` a second shuffle of all n-grams. Both need a ``doc_id``.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     texts = docs.select("text")
     size = F.sum(F.zeroifnull(F.octet_length("text")) / _TYPICAL_TOKEN_BYTES + 1)
     layout = _layout_for(texts, order, texts.agg(size).first()[0] or 0)
-    parts = bloom.parts_of(layout.segments, max(order - 1, 1))
-    filled = reduce(DataFrame.union, (_filled(texts, order, layout, part) for part in parts))
-
-    tokens, kinds = filled.agg(*(F.zeroifnull(F.sum(name)) for name in ("tokens", "kinds"))).first()
-    totals = filled.select(F.explode("followers")).groupBy("key").agg(F.sum("value"))
-    followers = np.zeros(len(layout.crowded), np.int64)
-    for crowd, total in totals.collect():
-        followers[crowd] = total
-    stored = bloom.CountFilter(layout.segments, filled.select("segment", "bits"))
-    return NgramModel(Shape(order, tokens, kinds), stored, layout, bloom.quantised(followers))
+    if held_out is None:
+        with _batches(texts.withColumn("doc_id", F.lit(0))) as training:
+            return _model_in(_filled(order, layout, training), order, layout)
+
+    with _batches(docs) as training, _batches(held_out, apart=True) as others:
+        batches = training.union(others)
+        home = askers.WayHome.of(counting.ANSWERS, batches.count())
+        filled = _filled(order, layout, training, others, home)
+        model = _model_in(filled, order, layout)
+        score = partial(_score_answered, scorer=_Scorer(model.shape, layout, model.crowd_followers))
+        answers = filled.select(F.inline("answers"))
+        turns = home.deliver(batches, answers, score, _KEYED_SCORES, _ANSWER_TURNS)
+        scores = reduce(DataFrame.union, map(frames.stage, turns))
+    return replace(model, known_scores=scores.dropDuplicates(list(frames.text_key())))
 
 
 @dataclass(frozen=True)
 class _Tokens:
-    hashes: np.ndarray
+    vocabulary: np.ndarray  # the hashes of the distinct tokens
+    ids: np.ndarray
     counts: np.ndarray  # per text
 
     @staticmethod
     def of(texts: pa.Array) -> "_Tokens":
         words = Words.split(texts, LOWER_CASE)
-        return _Tokens(np.insert(words.hashes(), words.text_offsets[1:], _END), words.counts() + 1)
+        hashes = np.insert(words.hashes(), words.text_offsets[1:], _END)
+        coded = pa.array(hashes).dictionary_encode()
+        return _Tokens(coded.dictionary.to_numpy(), coded.indices.to_numpy(), words.counts() + 1)
 
     @staticmethod
     def unpack(row: Columns) -> "_Tokens":
         """The tokens in a ``_BATCH`` row."""
-        hashes = np.frombuffer(row["vocabulary"], np.uint64).take(_unpack_ids(row["ids"]))
-        return _Tokens(hashes, np.frombuffer(row["counts"], np.int64))
+        vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+        return _Tokens(vocabulary, _unpack_ids(row["ids"]), np.frombuffer(row["counts"], np.int64))
 
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """From order 1 up: the key and context key of the n-gram that ends at each token, and
         whether that n-gram lies within its text."""
-        place, tails = arrays.ranges(np.zeros_like(self.counts), self.counts), self.hashes >> 32 | 1
-        keys = contexts = self.hashes
+        keys = contexts = self.vocabulary.take(self.ids)
+        tails, whole = keys >> 32 | 1, np.ones(len(keys), bool)
         for n in range(1, order + 1):
             if n > 1:
                 contexts = arrays.mix(np.roll(keys, 1))
                 keys = contexts + tails
-            yield keys, contexts, place >= n - 2
+            if n > 2:
+                whole = np.roll(whole, 1)
+                whole[arrays.offsets_of(self.counts)[:-1]] = False
+            yield keys, contexts, whole
 
 
 @dataclass(frozen=True)
@@ -163,7 +182,8 @@ class _Probes:
     """The filter's keys at each token of a batch of texts."""
 
     counts: np.ndarray  # of tokens, per text
-    words: np.ndarray
+    words: np.ndarray  # of the vocabulary
+    ids: np.ndarray
     longer: list[tuple[Keys, np.ndarray]]  # per order, with whether the n-gram is within its text
 
     def keys(self) -> np.ndarray:
@@ -183,11 +203,10 @@ class _Scorer:
     def probes(self, tokens: _Tokens) -> _Probes:
         orders = islice(tokens.ngrams(self.shape.order), 1, None)
         longer = [(self.layout.keys(keys, contexts), whole) for keys, contexts, whole in orders]
-        return _Probes(tokens.counts, self.layout.word_keys(tokens.hashes), longer)
+        return _Probes(tokens.counts, self.layout.word_keys(tokens.vocabulary), tokens.ids, longer)
 
     def score(self, probes: _Probes, lookup: bloom.Lookup) -> Columns:
-        """Interpolate the orders. An n-gram is probed only if its parts are present, and its count
-        is capped by theirs, which screens out most of the filter's false positives."""
+        """``interpolate`` with each distinct key looked up once, in the order of the filter."""
 
         def look_up_where(chosen: np.ndarray, keys: np.ndarray) -> np.ndarray:
             found, asked = np.zeros(len(keys)), np.flatnonzero(chosen)
@@ -196,15 +215,23 @@ class _Scorer:
             found[asked] = np.repeat(lookup(keys[asked[first]]), copies)
             return found
 
+        return self.interpolate(probes, look_up_where)
+
+    def interpolate(
+        self, probes: _Probes, look_up_where: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> Columns:
+        """Interpolate the orders. An n-gram is probed only if its parts are present, and its count
+        is capped by theirs, which screens out most of the filter's false positives."""
         shape, if_crowded = self.shape, np.append(self.crowd_followers, 0)
         count = look_up_where(np.ones(len(probes.words), bool), probes.words)
         spread = DISCOUNT * shape.kinds / (shape.kinds + 1) if shape.kinds else 1
         probability = (np.maximum(count - DISCOUNT, 0) + spread) / max(shape.tokens, 1)
+        count, probability = count.take(probes.ids), probability.take(probes.ids)
         for keys, whole in probes.longer:
             context_count = np.roll(count, 1) * whole
             followers = look_up_where((context_count > 0) & (keys.crowd < 0), keys.contexts)
             followers = np.minimum(followers + if_crowded.take(keys.crowd), context_count)
-            bound = np.where(followers > 0, np.minimum(count, context_count), 0)
+            bound = np.minimum(count, context_count) * (followers > 0)
             count = np.minimum(look_up_where(bound > 0, keys.ngrams), bound)
             weight = np.maximum(count - DISCOUNT, 0) + DISCOUNT * followers * probability
             np.divide(weight, context_count, out=probability, where=followers > 0)
@@ -212,9 +239,37 @@ class _Scorer:
         return {"n_tokens": probes.counts, "score": arrays.sums(logs, probes.counts)}
 
 
-def _large_rows(spark: SparkSession) -> AbstractContextManager[None]:
-    """Parquet is read in batches of thousands of rows, so a file may hold only a few large ones."""
-    return setting(spark, "spark.sql.files.maxRecordsPerFile", str(_LARGE_ROWS_PER_FILE))
+def _batches(docs: DataFrame, apart: bool = False) -> AbstractContextManager[DataFrame]:
+    """The texts cut into tokens once, as ``_BATCH`` rows; see ``askers.numbered``."""
+    keyed = docs.select(*frames.named(frames.text_key()), "text")
+    return askers.numbered(frames.map_texts(keyed, _pack_batch, _BATCH), apart)
+
+
+def _filled(
+    order: int,
+    layout: Layout,
+    training: DataFrame,
+    held_out: DataFrame | None = None,
+    home: askers.WayHome | None = None,
+) -> DataFrame:
+    """All segments, filled in turns; see ``counting.fill_part``."""
+    ngrams_of = partial(_ngrams_in_part, order=order, layout=layout)
+    turns = (
+        counting.fill_part(part, layout, ngrams_of, training, held_out, home)
+        for part in bloom.parts_of(layout.segments, order, _TURN_TAPER)
+    )
+    with askers.large_rows(training.sparkSession):
+        return reduce(DataFrame.union, map(frames.stage, turns))
+
+
+def _model_in(filled: DataFrame, order: int, layout: Layout) -> NgramModel:
+    tokens, kinds = filled.agg(*(F.zeroifnull(F.sum(name)) for name in ("tokens", "kinds"))).first()
+    totals = filled.select(F.explode("followers")).groupBy("key").agg(F.sum("value"))
+    followers = np.zeros(len(layout.crowded), np.int64)
+    for crowd, total in totals.collect():
+        followers[crowd] = total
+    stored = bloom.CountFilter(layout.segments, filled.select("segment", "bits").dropna())
+    return NgramModel(Shape(order, tokens, kinds), stored, layout, bloom.quantised(followers))
 
 
 def _layout_for(texts: DataFrame, order: int, expected_tokens: float) -> Layout:
@@ -234,60 +289,23 @@ def _ngrams_in(batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarra
     return keys[whole], contexts[whole]
 
 
-def _add_up(keys: np.ndarray, contexts: np.ndarray, **more: np.ndarray) -> Records:
-    ones = np.ones(len(keys), np.int64)
-    return bloom.add_up({"key": keys, "tail": keys - contexts, "count": ones} | more)
-
-
 def _sample_contexts(batch: pa.RecordBatch, order: int, step: int) -> Columns:
-    counted = _add_up(*_ngrams_in(batch, order))
-    contexts = (counted["key"] - counted["tail"])[counted["tail"] > 0]
-    return {"context": contexts.view(np.int64)[::step]}
-
-
-def _filled(texts: DataFrame, order: int, layout: Layout, part: range) -> DataFrame:
-    """The ``_SEGMENTS`` in ``part``, each of which is one bucket of a shuffle."""
-    shuffle = Shuffle(_NGRAMS, len(part))
-    count = partial(_count, order=order, layout=layout, part=part, shuffle=shuffle)
-    packets = frames.map_texts(texts, count, _NGRAMS.ddl)
-    with _large_rows(texts.sparkSession):
-        return frames.stage(shuffle.reduce(packets, partial(_fill, layout=layout), _SEGMENTS))
+    keys, contexts = _ngrams_in(batch, order)
+    first = np.sort(bloom.rank_keys(arrays.mix(keys))[0])
+    longer = first[keys[first] != contexts[first]]
+    return {"context": contexts[longer].view(np.int64)[::step]}
 
 
-def _count(
-    batch: pa.RecordBatch, order: int, layout: Layout, part: range, shuffle: Shuffle
-) -> Columns:
-    keys, contexts = _ngrams_in(batch, order)
-    segment = layout.segment_of(keys, contexts)
-    due = np.flatnonzero((segment >= part.start) & (segment < part.stop))
-    counted = _add_up(keys[due], contexts[due], bucket=segment[due] - part.start)
-    return shuffle.pack(counted["bucket"], counted)
-
-
-def _fill(chunks: Iterator[Chunk], layout: Layout) -> Iterator[Columns]:
-    for totals in bloom.bucket_totals(chunks, _NGRAMS):
-        keys, contexts, counts = totals["key"], totals["key"] - totals["tail"], totals["count"]
-        segment = layout.segment_of(keys, contexts)
-        for start, size in zip(*arrays.runs(segment)):
-            own = slice(start, start + size)
-            filled = _segment(keys[own], contexts[own], counts[own], layout)
-            yield {"segment": [segment[start]]} | filled
-
-
-def _segment(keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray, layout: Layout) -> Columns:
-    """A segment's bits and statistics, with its part of each crowded context's followers."""
-    single = keys == contexts
-    longer = layout.keys(keys[~single], contexts[~single])
-    followed, followers = np.unique(longer.contexts[longer.crowd < 0], return_counts=True)
-    crowds, shares = np.unique(longer.crowd[longer.crowd >= 0], return_counts=True)
-    stored = np.concatenate([layout.word_keys(keys[single]), longer.ngrams, followed])
-    values = np.concatenate([counts[single], counts[~single], followers])
-    return {
-        "bits": [bloom.fill_segment(stored, values, layout.segments)],
-        "tokens": [counts[single].sum()],
-        "kinds": [single.sum()],
-        "followers": [list(zip(crowds.tolist(), shares.tolist()))],
-    }
+def _ngrams_in_part(
+    row: Columns, part: range, order: int, layout: Layout
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, context keys and counts of a ``_BATCH`` row's n-grams in these segments."""
+    tokens, found = _Tokens.unpack(row), []
+    words = (tokens.vocabulary, tokens.vocabulary, np.bincount(tokens.ids))
+    for keys, contexts, counts in (words, *islice(tokens.ngrams(order), 1, None)):
+        due = np.flatnonzero(np.logical_and(layout.in_part(keys, contexts, part), counts))
+        found.append((keys.take(due), contexts.take(due), counts.take(due)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _score_by_probing(batch: pa.RecordBatch, bits: Broadcast, scorer: _Scorer) -> Columns:
@@ -296,15 +314,13 @@ def _score_by_probing(batch: pa.RecordBatch, bits: Broadcast, scorer: _Scorer) -
 
 def _pack_batch(batch: pa.RecordBatch) -> Columns:
     tokens = _Tokens.of(batch["text"])
-    coded = pa.array(tokens.hashes).dictionary_encode()
     fields = {
         "row_id": batch["row_id"],
         "row_digest": batch["row_digest"],
         "counts": tokens.counts,
-        "vocabulary": coded.dictionary,
+        "vocabulary": tokens.vocabulary,
     }
-    packed = {name: [np.asarray(values).tobytes()] for name, values in fields.items()}
-    return packed | {"ids": [_pack_ids(coded.indices.to_numpy())]}
+    return askers.as_row(fields) | {"ids": [_pack_ids(tokens.ids)]}
 
 
 def _pack_ids(ids: np.ndarray) -> bytes:
@@ -316,11 +332,32 @@ def _pack_ids(ids: np.ndarray) -> bytes:
 
 def _unpack_ids(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    codes = np.stack(planes, axis=1).ravel().view("<i4")
-    return np.where(codes == 0, np.cumsum(codes == 0), codes) - 1
+    codes = planes[0].astype(np.int32)
+    for place in np.flatnonzero(planes[1:].max(axis=1)) + 1:
+        codes |= planes[place].astype(np.int32) << 8 * int(place)
+    first = np.flatnonzero(codes == 0)
+    codes[first] = np.arange(1, len(first) + 1)
+    return np.subtract(codes, 1, dtype=np.int64)
 
 
 def _score_from_levels(row: Columns, scorer: _Scorer) -> Columns:
     probes = scorer.probes(_Tokens.unpack(row))
     scores = scorer.score(probes, sharded.lookup_in(probes.keys(), row["levels"]))
-    return {name: np.frombuffer(row[name], np.int64) for name in ("row_id", "row_digest")} | scores
+    return askers.text_keys(row) | scores
+
+
+def _score_answered(row: Columns, answers: Records, scorer: _Scorer) -> Columns:
+    """Score with each key replaced by the place of its estimate among those that came back."""
+    probes, found = scorer.probes(_Tokens.unpack(row)), counting.estimates_in(answers)
+    # An n-gram that is not within its text was not sent and is not read; any sent key stands in.
+    sent = [probes.words]
+    sent += (np.where(whole, keys.ngrams, probes.words[0]) for keys, whole in probes.longer)
+    ranks = bloom.rank_keys(np.concatenate(sent))[1]
+    words, *places = np.split(ranks, np.cumsum(list(map(len, sent)))[:-1])
+    longer = [
+        (Keys(place, place + len(found) // 2, keys.crowd), whole)
+        for place, (keys, whole) in zip(places, probes.longer)
+    ]
+    placed = replace(probes, words=words, longer=longer)
+    scores = scorer.interpolate(placed, lambda chosen, place: found.take(place) * chosen)
+    return askers.text_keys(row) | scores

@@ -1,10 +1,11 @@
 """An exact, additively smoothed unigram model: the baseline that an n-gram model has to beat.
 
 Frequent words are looked up in a broadcast table. The long tail of the vocabulary grows with the
-corpus and is joined instead; by construction it has no hot word.
+corpus and stays in buckets, to which each batch of texts sends its other words, each of them once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from math import log10
 
@@ -15,9 +16,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bondrecon.llm.language_model import askers
 from bondrecon.llm.support import arrays, frames
 from bondrecon.llm.support.frames import Columns
-from bondrecon.llm.support.words import LOWER_CASE, Words, cut_bytes
+from bondrecon.llm.support.packets import (
+    BUCKET_SIZE,
+    Chunk,
+    Packets,
+    Records,
+    Shuffle,
+    bucket_count,
+)
+from bondrecon.llm.support.words import LOWER_CASE, SPACE, Words, cut_bytes, text_bytes
 
 SMOOTHING = 0.1
 
@@ -25,8 +35,24 @@ SMOOTHING = 0.1
 MAX_FREQUENT_WORDS = 1 << 21
 _MAX_FREQUENT_BYTES = 32
 
-# A task holds about this many partial counts before it passes them on.
-_HELD_COUNTS = 1 << 19
+# A task counts about this many tokens together before it passes the counts on.
+_HELD_TOKENS = 1 << 21
+_TYPICAL_BYTES_PER_COUNT = 32
+
+# The tokens that reach some position, and their next eight bytes, filled up with zeros.
+_Eights = tuple[np.ndarray | slice, np.ndarray]
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+# A batch of texts as one row: their sums over the frequent words, and their other tokens as ids
+# among so many ``kinds`` of ``rare`` words.
+_BATCH = (
+    "row_id binary, row_digest binary, tokens binary, known binary, logs binary, "
+    "ids binary, kinds long, rare binary, rare_lengths binary"
+)
+_COUNTS = Packets(n=np.int64, token=bytes)
+_QUESTIONS = Packets(asker=np.int64, id=np.int32, token=bytes)
+_ANSWERS = Packets(asker=np.int64, id=np.int32, n=np.int64)
+_SUMS = f"{frames.TEXT_KEY}, n_tokens long, n_known long, logs double"
 
 
 def score_unigrams(
@@ -46,42 +72,100 @@ def score_unigrams(
 
     Repeated rows count as often as they occur and get equal scores.
     """
-    parts = frames.map_batches(training.select("text"), _count_tokens, "token binary, n long")
-    counts = frames.stage(parts.groupBy("token").agg(F.sum("n").alias("n")))
+    counts = _counts(training.select("text"))
     tokens, kinds = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
 
     is_short = F.length("token") <= _MAX_FREQUENT_BYTES
     frequent = (F.col("n") > tokens / max_frequent_words) & is_short
-    table = docs.sparkSession.sparkContext.broadcast(counts.where(frequent).toArrow())
-    texts = frames.stage(
-        frames.map_texts(
-            docs.select(*frames.named(frames.text_key()), "text"),
-            partial(_score_frequent, frequent=table, smoothing=smoothing),
-            f"{frames.TEXT_KEY}, tokens long, known long, logs double, rare array<binary>",
-        )
-    )
+    table = docs.sparkSession.sparkContext.broadcast(_Frequent.of(counts.where(frequent).toArrow()))
+    keyed = docs.select(*frames.named(frames.text_key()), "text")
+    score = partial(_score_frequent, frequent=table, smoothing=smoothing)
+    with askers.numbered(frames.map_texts(keyed, score, _BATCH)) as batches:
+        sums = _with_rare_words(batches, counts, kinds, smoothing)
 
-    key, count = list(frames.text_key()), F.zeroifnull("n")
-    known = F.least(count, F.lit(1))
-    rare = (
-        texts.select(*key, F.explode("rare").alias("token"))
-        .join(counts.where(~frequent), "token", "left")
-        .select(*key, known.alias("known"), F.log10(count + smoothing).alias("logs"))
+    key = list(frames.text_key())
+    normaliser = F.col("n_tokens") * log10(tokens + smoothing * (kinds + 1))
+    scores = sums.dropDuplicates(key).select(
+        *(*key, "n_tokens", "n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") - normaliser).alias("base_score"),
     )
-    copies = F.count("tokens")
-    normaliser = F.max("tokens") * log10(tokens + smoothing * (kinds + 1))
-    scores = (
-        texts.drop("rare")
-        .unionByName(rare, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            F.max("tokens").alias("n_tokens"),
-            (F.sum("known") / copies).cast("long").alias("n_known"),
-            F.lit(tokens).cast("long").alias("train_tokens"),
-            (F.sum("logs") / copies - normaliser).alias("base_score"),
-        )
+    return frames.attach(docs, scores, **frames.text_key())
+
+
+@dataclass(frozen=True)
+class _Frequent:
+    """Words in the ``slots`` of their hashes; one that loses its slot is treated as rare."""
+
+    slots: np.ndarray
+    spellings: np.ndarray  # a row for each eight bytes, and a column for each word
+    counts: np.ndarray
+
+    @staticmethod
+    def of(words: pa.Table) -> "_Frequent":
+        """From the ``token`` and count ``n`` of each word. Place 0 stands for all other words."""
+        words = words.sort_by([("n", "descending"), ("token", "ascending")])
+        tokens, places = words["token"].combine_chunks(), np.arange(1, len(words) + 1)
+        spellings = np.zeros((_MAX_FREQUENT_BYTES // 8, len(words) + 1), np.uint64)
+        eights, slots = list(_eights(tokens)), np.zeros(4 << len(words).bit_length(), np.int32)
+        for row, (which, values) in zip(spellings, eights):
+            row[places[which]] = values
+        taken, first = np.unique(_slot_of(eights, len(slots)), return_index=True)
+        slots[taken] = places[first]
+        return _Frequent(slots, spellings, np.append(0, words["n"].to_numpy()))
+
+    def places(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's place. Only its last byte is a space, so equal bytes mean equal lengths."""
+        eights = list(_eights(tokens))
+        places = self.slots.take(_slot_of(eights, len(self.slots))).astype(np.int64)
+        for row, (which, values) in zip(self.spellings, eights):
+            places[which] *= row.take(places[which]) == values
+        return places
+
+
+def _eights(tokens: pa.Array) -> Iterator[_Eights]:
+    """The first ``_MAX_FREQUENT_BYTES`` of each token, eight at a time; the end is a space."""
+    data, offsets = text_bytes(tokens)
+    view, lengths = arrays.eight_byte_view(np.append(data, np.uint8(0))), np.diff(offsets)
+    for start in range(0, _MAX_FREQUENT_BYTES, 8):
+        which = np.flatnonzero(lengths > start) if start else slice(None)
+        left = lengths[which] - start
+        values = view[offsets[:-1][which] + start] & _LOW_BYTES.take(left, mode="clip")
+        values[left == 0] = SPACE
+        yield which, values
+
+
+def _slot_of(eights: list[_Eights], slots: int) -> np.ndarray:
+    hashes = np.zeros_like(eights[0][1])
+    for which, values in eights:
+        hashes[which] = (hashes[which] + values) * arrays.GOLDEN
+    return (hashes >> 65 - slots.bit_length()).view(np.int64)
+
+
+def _counts(texts: DataFrame) -> DataFrame:
+    """Each distinct ``token`` and its count ``n``."""
+    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    shuffle = Shuffle(_COUNTS, bucket_count(size / _TYPICAL_BYTES_PER_COUNT))
+    parts = frames.map_batches(texts, partial(_count_tokens, shuffle=shuffle), _COUNTS.ddl)
+    return frames.stage(shuffle.reduce(parts, _add_up, "token binary, n long"))
+
+
+def _with_rare_words(
+    batches: DataFrame, counts: DataFrame, kinds: int, smoothing: float
+) -> DataFrame:
+    """The ``_SUMS`` of every text, given the ``counts`` of all ``kinds`` of token."""
+    rows, questions = batches.agg(F.count("*"), F.zeroifnull(F.sum("kinds"))).first()
+    buckets, home = bucket_count(kinds + questions), askers.WayHome.of(_ANSWERS, rows)
+    counted, asked = Shuffle(_COUNTS, buckets), Shuffle(_QUESTIONS, buckets)
+    answers = askers.meet(
+        counted.route(frames.map_batches(counts, partial(_offer, shuffle=counted), _COUNTS.ddl)),
+        asked.route(frames.map_rows(batches, partial(_ask, shuffle=asked), _QUESTIONS.ddl)),
+        buckets,
+        partial(_answer, home=home),
+        _ANSWERS.ddl,
     )
-    return frames.attach(docs, frames.stage(scores), **frames.text_key())
+    (sums,) = home.deliver(batches, answers, partial(_score_rare, smoothing=smoothing), _SUMS)
+    return frames.stage(sums)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -92,36 +176,87 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(words.data, offsets), words.counts() + 1
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    held: list[pa.StructArray] = []
+def _count_tokens(batches: Iterator[pa.RecordBatch], shuffle: Shuffle) -> Iterator[Columns]:
+    def counted(parts: list[pa.Array]) -> Columns:
+        tokens, counts = pa.chunked_array(parts).value_counts().flatten()
+        return _pack(tokens, {"n": counts.to_numpy()}, shuffle)
+
+    held: list[pa.Array] = []
     for batch in frames.text_batches(batches):
-        if sum(map(len, held)) > _HELD_COUNTS:
-            yield _merged(held)
+        if sum(map(len, held)) > _HELD_TOKENS:
+            yield counted(held)
             held = []
-        held.append(_tokens(batch["text"])[0].value_counts())
+        held.append(_tokens(batch["text"])[0])
     if held:
-        yield _merged(held)
+        yield counted(held)
 
 
-def _merged(parts: list[pa.StructArray]) -> Columns:
-    tokens, counts = pa.concat_arrays(parts).flatten()
-    distinct = tokens.dictionary_encode()
-    totals = np.bincount(distinct.indices.to_numpy(), counts.to_numpy())
-    return {"token": distinct.dictionary, "n": totals.astype(np.int64)}
+def _add_up(chunks: Iterator[Chunk]) -> Iterator[Columns]:
+    carried = []
+    for packets, continues in chunks:
+        counts = _COUNTS.unpack(packets, *carried)
+        distinct = counts["token"].dictionary_encode()
+        totals = np.bincount(distinct.indices.to_numpy(), counts["n"])
+        carried = [{"token": distinct.dictionary, "n": totals.astype(np.int64)}]
+        if not continues:
+            yield carried.pop()
 
 
 def _score_frequent(batch: pa.RecordBatch, frequent: Broadcast, smoothing: float) -> Columns:
     tokens, lengths = _tokens(batch["text"])
-    counts = frequent.value["n"].take(pc.index_in(tokens, frequent.value["token"]))
-    counts = counts.fill_null(0).to_numpy()
-    known = arrays.sums(counts > 0, lengths)
-    return {
+    places = frequent.value.places(tokens)
+    rare = tokens.take(np.flatnonzero(places == 0)).dictionary_encode()
+    logs = np.append(0, np.log10(frequent.value.counts[1:] + smoothing))
+    fields = {
         "row_id": batch["row_id"],
         "row_digest": batch["row_digest"],
         "tokens": lengths,
-        "known": known,
-        "logs": arrays.sums(np.where(counts > 0, np.log10(counts + smoothing), 0), lengths),
-        "rare": pa.ListArray.from_arrays(
-            arrays.offsets_of(lengths - known), tokens.filter(counts == 0)
-        ),
+        "known": arrays.sums(places > 0, lengths),
+        "logs": arrays.sums(logs.take(places), lengths),
+        "ids": rare.indices,
+        "rare": text_bytes(rare.dictionary)[0],
+        "rare_lengths": pc.binary_length(rare.dictionary),
+    }
+    return askers.as_row(fields) | {"kinds": [len(rare.dictionary)]}
+
+
+def _pack(tokens: pa.Array, records: Records, shuffle: Shuffle) -> Columns:
+    """Packets that take the ``records`` to the buckets of their ``tokens``."""
+    data, offsets = text_bytes(tokens, b" ")
+    hashes = Words(data, offsets, np.array([0, len(tokens)]), offsets[1:] - 1).hashes()
+    return shuffle.pack(shuffle.bucket_of(hashes), records | {"token": tokens})
+
+
+def _offer(batches: Iterator[pa.RecordBatch], shuffle: Shuffle) -> Iterator[Columns]:
+    for batch in frames.rebatch(batches, BUCKET_SIZE):
+        yield _pack(batch["token"], {"n": batch["n"].to_numpy()}, shuffle)
+
+
+def _ask(row: Columns, shuffle: Shuffle) -> Columns:
+    offsets = arrays.offsets_of(np.frombuffer(row["rare_lengths"], np.int32))
+    questions = {"asker": np.full(row["kinds"], row["asker"]), "id": np.arange(row["kinds"])}
+    return _pack(cut_bytes(np.frombuffer(row["rare"], np.uint8), offsets), questions, shuffle)
+
+
+def _answer(
+    _: int, counted: pa.RecordBatch, asked: Iterable[pa.RecordBatch], home: askers.WayHome
+) -> Iterator[Columns]:
+    """The counts of the words that are known, found by their spelling."""
+    counts = _COUNTS.unpack(counted)
+    for questions in map(_QUESTIONS.unpack, asked):
+        places = pc.index_in(questions["token"], counts["token"]).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        answers = {name: questions[name].take(known) for name in ("asker", "id")}
+        yield home.pack(answers | {"n": counts["n"].take(places.take(known))})
+
+
+def _score_rare(row: Columns, answers: Records, smoothing: float) -> Columns:
+    tokens, known = (np.frombuffer(row[name], np.int64) for name in ("tokens", "known"))
+    counts = np.zeros(row["kinds"], np.int64)
+    counts[answers["id"]] = answers["n"]
+    counts, rare = counts.take(np.frombuffer(row["ids"], np.int32)), tokens - known
+    return askers.text_keys(row) | {
+        "n_tokens": tokens,
+        "n_known": known + arrays.sums(counts > 0, rare),
+        "logs": np.frombuffer(row["logs"]) + arrays.sums(np.log10(counts + smoothing), rare),
     }

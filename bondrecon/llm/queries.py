@@ -16,7 +16,7 @@ from bondrecon.llm.quality_rules import LikelihoodRatio, judge_quality
 from bondrecon.llm.simhash.groups import simhash_groups
 from bondrecon.llm.substring_dedup import remove_repeated_windows
 from bondrecon.llm.suffix_dedup.removal import remove_repeated_bytes
-from bondrecon.llm.support.frames import stage
+from bondrecon.llm.support.frames import stage, text_key
 from bondrecon.llm.support.words import words_of
 from bondrecon.llm.tables import read_corpus_table
 
@@ -27,8 +27,12 @@ _MAX_BROADCAST_IDS = 2_000_000
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under models that learn from nine documents in ten."""
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _fold(10) == 0)
+    # The two scores meet by a key that is taken first, so that no text is shuffled.
+    docs, key = docs.withColumns(text_key()), list(text_key())
     training = docs.where("NOT held_out")
-    scored = score_unigrams(train_ngram_model(training).score(docs), training)
+    model = train_ngram_model(training, held_out=docs.where("held_out IS NOT FALSE"))
+    scores = model.score(docs).select(*key, "score").dropDuplicates(key)
+    scored = score_unigrams(docs, training).join(scores, key)
     counts = ("n_tokens", "n_known", "train_tokens")
     return stage(scored.select("doc_id", "held_out", *counts, "base_score", "score"))
 

@@ -12,6 +12,7 @@ import pytest
 
 from bondrecon.llm import queries
 from bondrecon.llm.language_model import bloom, ngrams, sharded
+from bondrecon.llm.language_model.layout import Layout
 from bondrecon.llm.language_model.ngrams import train_ngram_model
 from bondrecon.llm.language_model.unigrams import score_unigrams
 from bondrecon.storage.scratch import shared_folder
@@ -131,6 +132,71 @@ def test_levels_fetched_from_many_segments_equal_those_probed_in_place(spark, ti
         assert np.array_equal(sharded.lookup_in(asked, row.levels)(asked), expected)
 
 
+def forbid_probing_again(monkeypatch):
+    def fail(*_):
+        pytest.fail("the finished filter was collected, or keys were sent to it")
+
+    monkeypatch.setattr(sharded, "fetch_levels", fail)
+    monkeypatch.setattr(bloom.CountFilter, "collect", fail)
+
+
+@pytest.mark.parametrize(("order", "training"), [(3, TRAINING), (1, TRAINING), (4, ROWS), (3, [])])
+def test_scoring_while_training_gives_the_same_filter_and_scores(
+    spark, request, monkeypatch, order, training
+):
+    if training is TRAINING:
+        request.getfixturevalue("tiny_buckets")
+        monkeypatch.setattr(ngrams, "_SAMPLE_STEP", 2)
+    docs = corpus(spark, training + ROWS)
+    plain = train_ngram_model(corpus(spark, training).select("text"), order)
+    expected = Counter(plain.score(docs).collect())
+
+    forbid_probing_again(monkeypatch)
+    trained = train_ngram_model(corpus(spark, training), order, held_out=corpus(spark, ROWS))
+    assert trained.shape == plain.shape
+    assert sorted(trained.counts.table.collect()) == sorted(plain.counts.table.collect())
+    assert Counter(trained.score(docs).collect()) == expected
+
+
+def test_a_model_that_scored_its_corpus_still_scores_other_texts(spark, model):
+    trained = train_ngram_model(corpus(spark, TRAINING), held_out=corpus(spark, []))
+    docs = corpus(spark, TRAINING + ROWS)
+    expected = Counter(model.score(docs).collect())
+    assert Counter(trained.score(docs).collect()) == expected
+    assert Counter(trained.score(docs, max_broadcast_bytes=0).collect()) == expected
+
+
+def test_the_query_sends_its_ngrams_to_the_filter_only_once(spark, tmp_path, monkeypatch):
+    corpus(spark, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    forbid_probing_again(monkeypatch)
+    found = queries.language_model_scores(spark, str(tmp_path)).collect()
+    assert Counter((row.doc_id, row.n_tokens) for row in found) == Counter(
+        (doc_id, len(tokens(text))) for doc_id, text in ROWS
+    )
+    assert all(row.score < 0 for row in found)
+
+
+def test_keys_that_differ_only_in_their_last_bits_are_ranked_exactly():
+    keys = np.array([2**63 + 1, 5, 2**63, 4, 2**63 + 1, 5, 2**64 - 1], np.uint64)
+    first, ranks = bloom.rank_keys(keys)
+    assert (first.tolist(), ranks.tolist()) == ([3, 1, 2, 0, 6], [3, 1, 2, 0, 3, 1, 4])
+
+
+def test_the_layout_finds_every_crowded_context_and_puts_each_ngram_in_one_part():
+    rng = np.random.default_rng(2)
+    crowded = np.unique([*rng.integers(-(2**63), 2**63, 300), -2, -1, 0, 1, 3]).view(np.uint64)
+    contexts = np.concatenate([crowded, crowded + 1, rng.integers(0, 2**64, 5000, np.uint64)])
+    hashes = contexts + rng.integers(0, 3, len(contexts), np.uint64)
+    layout, places = Layout(23, crowded), {value: n for n, value in enumerate(crowded.tolist())}
+    keys = layout.keys(hashes, contexts)
+    assert keys.crowd.tolist() == [places.get(value, -1) for value in contexts.tolist()]
+    parts = bloom.parts_of(23, 4, taper=0.8)
+    assert [segment for part in parts for segment in part] == list(range(23))
+    for part in parts:
+        expected = np.isin(bloom.segment_of(keys.ngrams, 23), part)
+        assert np.array_equal(layout.in_part(hashes, contexts, part), expected)
+
+
 def test_counts_do_not_depend_on_batches_or_buckets(spark, model, tiny_buckets):
     retrained = train_ngram_model(corpus(spark, TRAINING, partitions=5))
     assert retrained.shape == model.shape
@@ -187,6 +253,26 @@ def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, max_frequ
     corpora.assert_clashing_columns_kept(found)
 
 
+def test_the_baseline_does_not_depend_on_batches_or_buckets(spark, request):
+    docs = corpus(spark, [*ROWS, *((n, f"{'long' * 10} unseen") for n in range(200))])
+    training = corpus(spark, [*TRAINING, (0, "long" * 10)])
+    expected = Counter(score_unigrams(docs, training, max_frequent_words=20).collect())
+    request.getfixturevalue("tiny_buckets")
+    assert Counter(score_unigrams(docs, training, max_frequent_words=20).collect()) == expected
+
+
+def test_the_baseline_tells_apart_words_that_begin_alike(spark):
+    alike = ["x" * length + end for length in range(41) for end in ("a", "b", "\0", "a\0")]
+    training = corpus(spark, [(n, f"{word} " * (n % 3)) for n, word in enumerate(alike)])
+    denominator = sum(n % 3 + 1 for n in range(len(alike))) + 0.1 * (len(alike) * 2 // 3 + 2)
+    found = score_unigrams(corpus(spark, list(enumerate(alike))), training).collect()
+    assert len(found) == len(alike)
+    for row in found:
+        seen = (row.doc_id % 3, len(alike))
+        assert row.n_known == sum(map(bool, seen))
+        assert row.base_score == pytest.approx(sum(log10((c + 0.1) / denominator) for c in seen))
+
+
 def test_without_training_every_text_scores_zero(spark):
     empty, docs = corpus(spark, []), corpus(spark, [(1, "a b"), (2, None)])
     untrained = train_ngram_model(empty)
