@@ -1,4 +1,5 @@
 from collections import Counter
+from contextlib import closing
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from uuid import uuid4
@@ -129,6 +130,24 @@ def test_the_digest_keeps_the_days_last_quote_by_its_time_of_day(spark, tmp_path
     assert digest.select("cusip", "indicated_at", "mid_price").collect() == quotes[1:]
 
 
+def test_dividing_by_cusip_piles_up_no_warnings_on_a_connection(spark, database_url):
+    # Made-up CUSIPs, with some that are missing, short or too long.
+    cusips = [f"{n:03}456AB7" for n in range(200)] + [None, "", "1", "100", "ab ", "9" * 300]
+    spark.createDataFrame(list(zip(cusips)), "CUSIP string").write.jdbc(database_url, "Quotes")
+    conditions = Database(spark, database_url)._prefix_cuts("Quotes", '"CUSIP"', "1 = 1")
+    assert len(conditions) == 8
+
+    fetched = 0
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(database_url)) as connection:
+        for condition in conditions:
+            sql = f"SELECT COUNT(*) FROM Quotes WHERE {condition}"
+            result = connection.createStatement().executeQuery(sql)
+            result.next()
+            assert result.getWarnings() is None, result.getWarnings().toString()
+            fetched += result.getInt(1)
+    assert fetched == len(cusips)
+
+
 def test_a_database_keeps_its_login_out_of_messages(spark):
     # The password is made up for the test.
     assert "hunter2" not in repr(Database(spark, "jdbc:x;pwd=hunter2", {"password": "hunter2"}))
