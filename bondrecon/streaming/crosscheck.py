stream_broker_crosscheck: read a batch once, pair only disputed quotes

Symptom: Every batch was read twice, and all its quotes were expanded sixfold three times over, although few of them conflict.
Evidence: On 1,604,983 quotes the query read 9,728,655 rows and shuffled 791 MB, most of it expanded rows on their way to the less-than join.
Fix: Take the days to look up from the batch's counted quotes, and expand only quotes that conflict with the extreme prices of a bond and date that has a new quote.
Effect: at 1 GB of input CPU 970 -> 536 s, shuffle 9.50 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.73 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 3864 -> 1686 s, shuffle 57.09 -> 15.63 GB, spill 3.70 -> 0.00 GB, read 23.43 -> 22.58 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 1040 -> 369 MB; with hot keys, at 1 GB of input CPU 892 -> 560 s, shuffle 9.51 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.72 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bondrecon.functions.prices import is_two_sided
 from bondrecon.operators.inequality import less_than_join
-from bondrecon.operators.skew import repeat_rows
+from bondrecon.operators.skew import repeat_rows, skew_join
 from bondrecon.plans.feeds.daily import BOND_DAY, keyed, priced
 from bondrecon.storage.scratch import cached
 from bondrecon.storage.table import BucketedTable, Table
@@ -42,24 +42,57 @@ class BrokerCrosscheck(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Flag the pairs that the batch completes. Its quotes are stored only after that."""
-        arrived = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        earlier = self._stored_around(batch, like=arrived).withColumn("is_new", F.lit(False))
-        with cached(arrived.withColumn("is_new", F.lit(True)).unionByName(earlier)) as quotes:
-            with cached(_new_conflicts(quotes)) as conflicts:
+        with cached(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))) as arrived:
+            with (
+                cached(self._stored_around(arrived)) as earlier,
+                cached(_in_dispute(arrived, earlier)) as quotes,
+                cached(_new_conflicts(quotes)) as conflicts,
+            ):
                 self.flagged.append(repeat_rows(conflicts, "copies"), batch_id)
-            self.quotes.append(quotes.where("is_new").drop("is_new"), batch_id)
+            self.quotes.append(arrived, batch_id)
 
     def read(self) -> DataFrame:
         return self.flagged.read()
 
-    def _stored_around(self, batch: DataFrame, like: DataFrame) -> DataFrame:
+    def _stored_around(self, batch: DataFrame) -> DataFrame:
         """The stored quotes within a day of the batch's; the calendar bounds the list of days."""
         days = _with_shifts(batch).select((_arrival_day() + F.col("shift")).alias("day"))
         spans = days.groupBy(F.trunc("day", "week")).agg(F.min("day"), F.max("day") + 1).collect()
         arrival, is_near = F.col("received_at"), F.lit(False)
         for _, first, end in spans:
             is_near |= (arrival >= F.lit(first)) & (arrival < F.lit(end))
-        return self.quotes.read([week for week, *_ in spans], like).where(is_near)
+        return self.quotes.read([week for week, *_ in spans], like=batch).where(is_near)
+
+
+def _in_dispute(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The quotes that conflict in price with any of their bond and date, with an ``is_new``.
+
+    The extreme prices tell that without pairing, which takes several rows for each quote. A bond
+    and date without a new quote has been dealt with.
+    """
+    quotes = arrived.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False))
+    )
+    extremes = (
+        quotes.groupBy(*BOND_DAY)
+        .agg(
+            F.min("mid_price").alias("lowest_mid"),
+            F.max("mid_price").alias("highest_mid"),
+            F.max("bid_price").alias("highest_bid"),
+            F.min("ask_price").alias("lowest_ask"),
+            F.bool_or("is_new").alias("has_new"),
+        )
+        .where("has_new AND (lowest_mid < highest_bid OR highest_mid > lowest_ask)")
+    )
+    # Both sides grow with the batch, so neither is to be broadcast.
+    return (
+        skew_join(quotes, extremes.hint("merge"), BOND_DAY)
+        .where(
+            "mid_price < highest_bid OR mid_price > lowest_ask"
+            " OR bid_price > lowest_mid OR ask_price < highest_mid"
+        )
+        .select(*quotes.columns)
+    )
 
 
 def _arrival() -> Column:

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from bondrecon.plans.book.active import Book
 from bondrecon.sources.folder import read_table
 from bondrecon.storage.table import Table
+from bondrecon.streaming import crosscheck
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
 from bondrecon.streaming.crosscheck import BrokerCrosscheck
@@ -39,11 +40,14 @@ class Landing:
         self.folder = folder
         self.deliveries = 0
 
-    def deliver(self, job, tables):
+    def drop(self, tables):
         self.deliveries += 1
         for name, rows in tables.items():
             (self.folder / name).mkdir(parents=True, exist_ok=True)
             pq.write_table(rows, self.folder / name / f"{self.deliveries}.parquet")
+
+    def deliver(self, job, tables):
+        self.drop(tables)
         self.run(job)
 
     def deliver_quotes(self, job, **feeds):
@@ -59,7 +63,10 @@ class Landing:
         self.deliver(job, tables)
 
     def run(self, job):
-        job.catch_up({t: read_arrivals(job.spark, str(self.folder / t), t) for t in job.inputs})
+        job.catch_up(self.streams(job))
+
+    def streams(self, job):
+        return {t: read_arrivals(job.spark, str(self.folder / t), t) for t in job.inputs}
 
 
 @pytest.fixture
@@ -177,6 +184,55 @@ def test_crosscheck_pairs_up_to_24_hours_however_late_a_quote_comes(spark, landi
     assert column_of(job.read(), "mid_price") == [90, 90]
 
 
+@pytest.mark.parametrize("name", ["stream_broker_crosscheck"])
+def test_a_batch_is_read_once(spark, tiny_dir, landing, output, name):
+    job = create(name, spark, output, tiny_dir)
+    tables = {feed: pq.read_table(f"{tiny_dir}/{feed}.parquet") for feed in job.inputs}
+    landing.drop(tables)
+    query = job.start(landing.streams(job))
+    query.awaitTermination()
+    rows_read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert rows_read == sum(map(len, tables.values()))
+
+
+def test_crosscheck_pairs_only_quotes_in_a_new_dispute(spark, landing, output, monkeypatch):
+    def quotes(cusip, *prices):
+        bond = {"cusip": cusip, "indication_date": RUN_DATE, "received_at": "2024-06-28 09:00"}
+        return [bond | {"mid_price": p, "bid_price": p - 1, "ask_price": p + 1} for p in prices]
+
+    def deliver(ak, rbc):
+        feeds = {"quotes_ak": ak, "quotes_rbc": rbc}
+        landing.deliver(job, {name: arrow_table(name, rows) for name, rows in feeds.items()})
+
+    paired, join = [], crosscheck.less_than_join
+
+    def watched_join(mids, markets, *arguments):
+        paired.append(set(rows_of(mids, "cusip_key", "mid_price")))
+        paired.append(set(rows_of(markets, "cusip_key", "bid_price")))
+        return join(mids, markets, *arguments)
+
+    job = BrokerCrosscheck(spark, output)
+    deliver(quotes("OLD", 90) + quotes("LOW", 90), quotes("OLD", 100) + quotes("HIGH", 100))
+    monkeypatch.setattr(crosscheck, "less_than_join", watched_join)
+    deliver(
+        quotes("HIGH", 101, 110) + quotes("AGREED", 99, 101) + quotes("ALONE", 50),
+        quotes("LOW", 91, 100) + quotes("AGREED", 100),
+    )
+    assert paired == [{("LOW", 90), ("HIGH", 110)}, {("LOW", 99), ("HIGH", 99)}]
+    assert sorted(column_of(job.read(), "cusip_key")) == ["HIGH", "LOW", "OLD"]
+
+
+def test_crosscheck_skips_incomplete_quotes_and_multiplies_repeated_ones(spark, landing, output):
+    quote = {"cusip": "A", "indication_date": RUN_DATE, "received_at": "2024-06-28 09:00"}
+    quote |= {"mid_price": 90, "bid_price": 99, "ask_price": 101}
+    odd = [{"cusip": " "}, *({name: None} for name in ("cusip", "indication_date", "received_at"))]
+    odd.append({"mid_price": None, "ask_price": None})
+    job = BrokerCrosscheck(spark, output)
+    for rows in ([], [quote, quote], [quote | change for change in odd], [quote]):
+        landing.deliver(job, {feed: arrow_table(feed, rows) for feed in job.inputs})
+    assert rows_of(job.read(), "cusip_key", "mid_price", "bid_price") == {("A", 90, 99): 9}
+
+
 def test_crosscheck_copes_with_a_bond_that_turns_hot(spark, landing, output):
     job = BrokerCrosscheck(spark, output)
     landing.deliver_quotes(job, ak=[("06-28 09:00", 95)] * 3)
