@@ -53,18 +53,21 @@ class PriceAlerts(StreamJob):
         The last prices are written second, so a batch that stops halfway is repeated from the
         same starting point.
         """
-        buckets = self.last_prices.partitions_in(batch)
-        quotes = batch.unionByName(self.last_prices.read(buckets, like=batch))
-        with cached(_series(quotes)) as series:
-            part = F.when(F.col("is_newest"), self.last_prices.partition()).otherwise(_SETTLED)
-            alerts = series.where(has_moved(*_PRICES, self.tolerance)).select(
-                *("cusip_key", "received_at", "prev_mid_price", "curr_mid_price"),
-                price_change(*_PRICES),
-                part.alias(_PART),
-            )
-            self.alerts.replace(alerts, buckets, batch_id)
-            newest = series.where("is_newest").select(*batch.columns)
-            self.last_prices.replace(newest, buckets, batch_id)
+        is_alert = has_moved(*_PRICES, self.tolerance)
+        # Spark would read a batch's files anew for each of its three uses.
+        with cached(batch):
+            buckets = self.last_prices.partitions_in(batch)
+            quotes = batch.unionByName(self.last_prices.read(buckets, like=batch))
+            with cached(_series(quotes).where(is_alert | F.col("is_newest"))) as series:
+                part = F.when(F.col("is_newest"), self.last_prices.partition()).otherwise(_SETTLED)
+                alerts = series.where(is_alert).select(
+                    *("cusip_key", "received_at", "prev_mid_price", "curr_mid_price"),
+                    price_change(*_PRICES),
+                    part.alias(_PART),
+                )
+                self.alerts.replace(alerts, buckets, batch_id)
+                newest = series.where("is_newest").select(*batch.columns)
+                self.last_prices.replace(newest, buckets, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read().drop(_PART)

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from bondrecon.plans.book.active import Book
 from bondrecon.sources.folder import read_table
 from bondrecon.storage.table import Table
-from bondrecon.streaming import crosscheck
+from bondrecon.streaming import crosscheck, price_alerts
 from bondrecon.streaming.arrivals import FeedArrivals
 from bondrecon.streaming.bars import PriceBars
 from bondrecon.streaming.crosscheck import BrokerCrosscheck
@@ -170,6 +170,40 @@ def test_price_alerts_survive_a_stop_between_their_two_writes(spark, landing, ou
     assert sorted(column_of(job.read(), "curr_mid_price")) == [80, 90]
 
 
+def test_price_alerts_cache_only_observations_to_be_written(spark, landing, output, monkeypatch):
+    kept, cached = [], price_alerts.cached
+
+    def watched_cached(rows):
+        if "is_newest" in rows.columns:
+            kept.extend(column_of(rows, "curr_mid_price"))
+        return cached(rows)
+
+    monkeypatch.setattr(price_alerts, "cached", watched_cached)
+    job, prices = PriceAlerts(spark, output), [100, 101, 102, 90, 91, 92]
+    landing.deliver_quotes(job, swissre=[(f"06-28 1{n}:00", p) for n, p in enumerate(prices)])
+    assert sorted(kept) == [90, 92]
+    assert rows_of(job.last_prices.read(), "prev_mid_price", "curr_mid_price") == {(91, 92): 1}
+
+
+def test_price_alerts_with_incomplete_repeated_and_late_quotes(spark, landing, output):
+    def quote(hour, price):
+        time = f"2024-06-28 {hour}:00"
+        return {"cusip": "A", "indication_date": RUN_DATE, "received_at": time, "mid_price": price}
+
+    incomplete = [{"cusip": None}, {"cusip": " "}, {"indication_date": None}, {"mid_price": None}]
+    timeless = quote(10, 5) | {"cusip": "B", "received_at": None}
+    job = PriceAlerts(spark, output)
+    for rows in (
+        [],
+        [quote(10, 100), quote(12, 101), timeless] * 2,
+        [quote(13, 5) | change for change in incomplete],
+        [quote(11, 50), quote(14, 90), quote(14, 90)],
+    ):
+        landing.deliver(job, {"quotes_swissre": arrow_table("quotes_swissre", rows)})
+    assert rows_of(job.read(), "prev_mid_price", "curr_mid_price") == {(101, 90): 1}
+    assert rows_of(job.last_prices.read(), "cusip_key", "curr_mid_price") == {("A", 90): 1}
+
+
 def test_an_alert_is_stored_by_the_batch_that_shows_it(spark, landing, output):
     job = PriceAlerts(spark, output)
     landing.deliver_quotes(job, swissre=[("06-28 09:00", 100), ("06-28 10:00", 50)])
@@ -184,7 +218,7 @@ def test_crosscheck_pairs_up_to_24_hours_however_late_a_quote_comes(spark, landi
     assert column_of(job.read(), "mid_price") == [90, 90]
 
 
-@pytest.mark.parametrize("name", ["stream_broker_crosscheck"])
+@pytest.mark.parametrize("name", ["stream_broker_crosscheck", "stream_price_alerts"])
 def test_a_batch_is_read_once(spark, tiny_dir, landing, output, name):
     job = create(name, spark, output, tiny_dir)
     tables = {feed: pq.read_table(f"{tiny_dir}/{feed}.parquet") for feed in job.inputs}
