@@ -164,7 +164,9 @@ def _with_rare_words(
         partial(_answer, home=home),
         _ANSWERS.ddl,
     )
-    (sums,) = home.deliver(batches, answers, partial(_score_rare, smoothing=smoothing), _SUMS)
+    # Answers name their words by id. Spark cannot see that, and would shuffle the spellings again.
+    waiting = batches.drop("rare", "rare_lengths")
+    (sums,) = home.deliver(waiting, answers, partial(_score_rare, smoothing=smoothing), _SUMS)
     return frames.stage(sums)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from bondrecon.llm import queries
-from bondrecon.llm.language_model import bloom, ngrams, sharded
+from bondrecon.llm.language_model import askers, bloom, ngrams, sharded
 from bondrecon.llm.language_model.layout import Layout
 from bondrecon.llm.language_model.ngrams import train_ngram_model
 from bondrecon.llm.language_model.unigrams import score_unigrams
@@ -253,6 +253,28 @@ def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, max_frequ
     corpora.assert_clashing_columns_kept(found)
 
 
+def test_the_baseline_scores_odd_rows_without_taking_rare_words_home(spark, monkeypatch):
+    shuffled, deliver = [], askers.WayHome.deliver
+
+    def watched_deliver(self, rows, *arguments):
+        shuffled.extend(rows.collect())
+        return deliver(self, rows, *arguments)
+
+    monkeypatch.setattr(askers.WayHome, "deliver", watched_deliver)
+    rows = [(1, "quokka wombat"), (1, "quokka wombat"), (1, "Quokka"), (None, "numbat")]
+    rows += [(2, None), (3, ""), (4, " \n")]
+    training = corpus(spark, [(0, "quokka quokka wombat")])
+    found = score_unigrams(corpus(spark, rows), training, 0.1, max_frequent_words=1).collect()
+    assert shuffled
+    assert "quokka" not in repr(shuffled)
+
+    counts = Counter(tokens("quokka quokka wombat"))
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
+    for row in found:
+        expected = sum(log10((counts[token] + 0.1) / 4.4) for token in tokens(row.text))
+        assert row.base_score == pytest.approx(expected)
+
+
 def test_the_baseline_does_not_depend_on_batches_or_buckets(spark, request):
     docs = corpus(spark, [*ROWS, *((n, f"{'long' * 10} unseen") for n in range(200))])
     training = corpus(spark, [*TRAINING, (0, "long" * 10)])
